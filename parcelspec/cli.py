@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from decimal import Decimal
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -36,6 +37,14 @@ FOLDERS = {
 }
 
 
+def number(text: str) -> Decimal:
+    """Unlike `Decimal` itself, fails with the kind of error that the parser reports."""
+    return Decimal(str(float(text)))
+
+
+READERS = {date: date.fromisoformat, Decimal: number}
+
+
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
     flag = "--" + name.replace("_", "-")
     if kind is bool:
@@ -46,7 +55,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
     shown = " ".join(map(str, default)) if many else default
     parser.add_argument(
         flag,
-        type=date.fromisoformat if item is date else item,
+        type=READERS.get(item, item),
         nargs="*" if many else None,
         default=default,
         help=f"default: {shown or 'none'}",
@@ -104,6 +113,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
     if "published" in options and not (options.published or options.source):
         parser.error("give --source or --published")
+    if getattr(options, "drop", None) and not options.output:
+        parser.error("--drop needs --output, or statements would be archived without their rows being kept")
     try:
         arguments = job_arguments(options)
     except ValueError as error:

@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and never fail on bad input."""
+"""Column expressions, built from Spark's own functions. None of them fails on bad input.
+
+They take column names, or SQL expressions over them, and hand Spark each expression in one piece:
+building it operator by operator costs a call into the JVM for every node.
+"""

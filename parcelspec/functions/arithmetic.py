@@ -8,29 +8,35 @@ from pyspark.sql.types import DecimalType
 
 # Weights, sides and money as they are read and published.
 AMOUNT = DecimalType(18, 2)
+AMOUNT_SQL = AMOUNT.simpleString()
 
 # Room for medians and quartiles, which fall between hundredths.
-FINE = DecimalType(18, 6)
+FINE_SQL = "decimal(18,6)"
 
 
-def total(amounts: Column | str) -> Column:
+def total(amounts: str) -> Column:
     """Aggregate: the sum of amounts, 0 without any."""
-    return F.zeroifnull(F.sum(amounts)).cast(AMOUNT)
+    return F.expr(f"CAST(coalesce(sum({amounts}), 0) AS {AMOUNT_SQL})")
 
 
-def half_even(value: Column | str, decimals: int = 2) -> Column:
+def total_or_null(amounts: str) -> Column:
+    """Aggregate: the sum of amounts, null without any."""
+    return F.expr(f"CAST(sum({amounts}) AS {AMOUNT_SQL})")
+
+
+def half_even(value: str, decimals: int = 2) -> Column:
     """An amount rounded with halves going to the even neighbour, which keeps averages unbiased."""
-    return F.bround(value, decimals).cast(AMOUNT)
+    return F.expr(f"CAST(bround({value}, {decimals}) AS {AMOUNT_SQL})")
 
 
 def relative_change(new: str, old: str) -> Column:
-    """(new - old) / old, null when `old` is null or 0.
+    """(new - old) / old rounded half to even, null when `old` is null or 0.
 
-    For amounts the quotient keeps 19 decimals: enough to tell a true half from a near one.
+    For amounts the quotient has 19 decimals before rounding: enough to tell a true half from a near one.
     """
-    return F.try_divide(F.col(new) - F.col(old), old)
+    return half_even(f"try_divide({new} - {old}, {old})")
 
 
-def zero_to_null(value: Column | str) -> Column:
+def zero_to_null(value: str) -> Column:
     """The carriers write 0 for a measure that they did not take."""
-    return F.nullif(value, F.lit(0))
+    return F.expr(f"IF({value} = 0, NULL, {value})")

@@ -9,31 +9,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from parcelspec.columns import SIDES
-from parcelspec.functions.arithmetic import FINE
+from parcelspec.functions.arithmetic import FINE_SQL
 
 
 def sides_in_order(sides: Sequence[str] = SIDES) -> dict[str, Column]:
     """Three non-null sides from largest to smallest, for `withColumns`: a turned box is the same box."""
-    first, second, third = sides
-    middle = F.greatest(F.least(first, second), F.least(F.greatest(first, second), third))
-    return {first: F.greatest(*sides), second: middle, third: F.least(*sides)}
+    a, b, c = sides
+    return {
+        a: F.expr(f"greatest({a}, {b}, {c})"),
+        b: F.expr(f"greatest(least({a}, {b}), least(greatest({a}, {b}), {c}))"),
+        c: F.expr(f"least({a}, {b}, {c})"),
+    }
 
 
 def sum_of_sides(sides: Sequence[str] = SIDES) -> Column:
-    first, second, third = map(F.col, sides)
-    return (first + second + third).cast(FINE)
+    return F.expr(f"CAST({' + '.join(sides)} AS {FINE_SQL})")
 
 
 def girth() -> Column:
     """The longest side plus the way around the other two, which is how carriers size a parcel."""
-    return (F.col("height") + 2 * (F.col("length") + F.col("width"))).cast(FINE)
+    return F.expr(f"CAST(height + 2 * (length + width) AS {FINE_SQL})")
 
 
-def side_bin(side: str, tolerance: Decimal | Column) -> Column:
-    """How many whole tolerances fit into a side."""
-    return F.floor(F.col(side) / tolerance).cast("bigint")
-
-
-def box_bin(tolerance: Decimal | Column) -> Column:
-    """The name of a box type: with tolerance 2, sides of 13, 9.5 and 4 give `6_4_2`."""
-    return F.concat_ws("_", *(side_bin(side, tolerance) for side in SIDES))
+def box_bin(tolerance: Decimal | str) -> Column:
+    """The name of a box type: with tolerance 2, a number or a column, 13, 9.5 and 4 give `6_4_2`."""
+    bins = (f"CAST(floor({side} / {tolerance}) AS BIGINT)" for side in SIDES)
+    return F.expr(f"concat_ws('_', {', '.join(bins)})")

@@ -5,60 +5,71 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelspec.functions.arithmetic import AMOUNT
+from parcelspec.functions.arithmetic import AMOUNT_SQL
 
-NUMBER_TEXT = r"^ *-?[0-9]{1,7}(\.[0-9]+)? *\z"
+NUMBER = r" *(-?\d{1,7}(?:\.\d+)?) *"
 
-_YEAR = r"(?!0000)[0-9]{4}"
-DATE_TEXT = rf"^ *({_YEAR}-[0-9][0-9]-[0-9][0-9]|[0-9][0-9]?/[0-9][0-9]?/{_YEAR})( |\z)"
+_YEAR = r"(?!0000)(\d{4})"
+_ANY_TIME = r"(?s: .*)?\z"
+ISO_DATE = rf"^ *{_YEAR}-\d\d-\d\d{_ANY_TIME}"
+US_DATE = rf"^ *(\d\d?)/(\d\d?)/{_YEAR}{_ANY_TIME}"
+
+# A size is cut at its first two x. Each pattern reads one side, whatever the other two hold.
+_CUT = "[^xX]*[xX]"
+SIZE_SIDES = (f"^{NUMBER}[xX]{_CUT}", f"^{_CUT}{NUMBER}[xX]", rf"^{_CUT}{_CUT}{NUMBER}\z")
 
 SHORTEST_SIZE = len("1x1x1")
 
 
-def has_text(text: Column | str) -> Column:
+def has_text(text: str) -> Column:
     """Holds for text with anything but spaces in it. Null for null, so meant for conditions."""
-    return F.trim(text) != ""
+    return F.expr(f"trim({text}) <> ''")
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(text: str) -> Column:
     """True for null, empty text and spaces only; never null."""
-    return F.coalesce(F.trim(text), F.lit("")) == ""
+    return F.expr(f"coalesce(trim({text}), '') = ''")
 
 
-def read_number(text: Column | str) -> Column:
+def read_number(text: str) -> Column:
     """A plain decimal number as an amount. `N/A`, `1,5`, `$7.20` and `1e3` give null."""
-    return F.when(F.regexp_like(text, F.lit(NUMBER_TEXT)), F.trim(text).cast(AMOUNT))
+    return F.expr(rf"CAST(IF({text} RLIKE r'^{NUMBER}\z', {text}, NULL) AS {AMOUNT_SQL})")
 
 
-def read_date(text: Column | str) -> Column:
+def read_date(text: str) -> Column:
     """The day in `yyyy-MM-dd` or `M/d/yyyy` text, ignoring any time after it. Null unless it is real."""
-    day = F.regexp_extract(text, DATE_TEXT, 1)
-    return F.regexp_replace(day, r"^(\d+)/(\d+)/(\d+)", "$3-$1-$2").try_cast("date")
+    return F.expr(
+        f"""try_cast(CASE WHEN {text} RLIKE r'{ISO_DATE}' THEN left(ltrim({text}), 10)
+            WHEN {text} RLIKE r'{US_DATE}' THEN regexp_replace({text}, r'{US_DATE}', '$3-$1-$2') END AS DATE)"""
+    )
 
 
-def read_size(text: Column | str) -> list[Column]:
+def read_size(text: str) -> list[Column]:
     """Height, length and width of `HxLxW` text. Each is null if unreadable, all without two `x`."""
-    parts = F.split(F.replace(text, F.lit("X"), F.lit("x")), "x", 3)
-    complete = F.size(parts) == 3
-    return [F.when(complete, read_number(F.get(parts, place))) for place in range(3)]
+    sides = (f"regexp_extract({text}, r'{pattern}')" for pattern in SIZE_SIDES)
+    return [F.expr(f"try_cast({side} AS {AMOUNT_SQL})") for side in sides]
 
 
-def is_size_length(text: Column | str) -> Column:
+def is_size_length(text: str) -> Column:
     """Whether text is long enough for three sides. Shorter entries are notes such as `ENV`."""
-    return F.length(F.rtrim(text)) >= SHORTEST_SIZE
+    return F.expr(f"length(rtrim({text})) >= {SHORTEST_SIZE}")
 
 
-def read_flag(text: Column | str) -> Column:
+def read_flag(text: str) -> Column:
     """`true` or `false` in any letter case. Guessing at `Y` or `0` is left out on purpose."""
-    word = F.lower(text)
-    return F.when(word.isin("true", "false"), word == "true")
+    return F.expr(f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END")
 
 
-def folded(text: Column | str) -> Column:
+def folded(text: str) -> Column:
     """A key that ignores letter case and trailing spaces, but not accents or leading spaces."""
-    return F.lower(F.rtrim(text))
+    return F.expr(f"lower(rtrim({text}))")
 
 
-def percent_label(fraction: Column) -> Column:
+def percent_label(fraction: str) -> Column:
     """A fraction as text such as `12.50%`; null stays null."""
-    return F.when(fraction.isNotNull(), F.format_string("%.2f%%", fraction * 100))
+    return F.expr(f"IF({fraction} IS NULL, NULL, format_string('%.2f%%', {fraction} * 100))")
+
+
+def dollar_label(amount: str) -> Column:
+    """An amount as text such as `-$1,234.50`; null stays null."""
+    return F.expr(f"concat(IF({amount} < 0, '-$', '$'), format_number(abs({amount}), 2))")

@@ -23,10 +23,13 @@ SPELLINGS = (
     ("(?s)^ACE.*", "EA"),
 )
 
+# Most rows carry a normal code already, and one match spares them all the replacements.
+ALREADY_NORMAL = r"^(EA|CS|PK)(_\d+)?\z"
 
-def normal_uom(code: Column | str = "uom_code") -> Column:
+
+def normal_uom(code: str = "uom_code") -> Column:
     """`case 12`, `CASE OF 12` and `CS/12` all give `CS_12`. Unknown units are only upper-cased."""
-    spelling = F.upper(code)
+    spelling = f"upper({code})"
     for pattern, replacement in SPELLINGS:
-        spelling = F.regexp_replace(spelling, pattern, replacement)
-    return spelling
+        spelling = f"regexp_replace({spelling}, r'{pattern}', '{replacement}')"
+    return F.expr(f"IF({code} RLIKE r'{ALREADY_NORMAL}', {code}, {spelling})")

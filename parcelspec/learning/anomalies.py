@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelspec.columns import MEASURES, NORMAL_UNIT, PARCEL, SHIPMENT, SIDES
-from parcelspec.functions.arithmetic import AMOUNT, half_even
+from parcelspec.functions.arithmetic import half_even, total_or_null
 from parcelspec.functions.boxes import sides_in_order
 from parcelspec.operators.distributions import medians
 from parcelspec.operators.joins import skew_join
@@ -36,7 +36,7 @@ FEWEST_PEERS = 5
 
 def billed_parcels(shipments: DataFrame, charges: DataFrame) -> DataFrame:
     """Each shipment's figures with its parcel's whole charge. What is not above 0 counts as unknown."""
-    paid = charges.groupBy(*PARCEL).agg(F.sum("charge").cast(AMOUNT).alias("charge"))
+    paid = charges.groupBy(*PARCEL).agg(total_or_null("charge").alias("charge"))
     has_size = F.expr(" AND ".join(f"{side} > 0" for side in SIDES))
     known = {side: F.when(has_size, ordered) for side, ordered in sides_in_order().items()}
     known |= {name: F.expr(f"IF({name} > 0, {name}, NULL)") for name in ("weight", "charge")}

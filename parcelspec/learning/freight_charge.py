@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelspec.columns import PARCEL
-from parcelspec.functions.arithmetic import AMOUNT
+from parcelspec.functions.arithmetic import total_or_null
 from parcelspec.functions.text import has_text, read_size
 from parcelspec.learning.regression import mean_absolute_error, robust_line
 from parcelspec.operators.ranking import first_per_key
@@ -23,7 +23,7 @@ DOLLAR_NOISE = 2.0
 
 def _volume(size_text: str) -> Column:
     height, length, width = (side.cast("double") for side in read_size(size_text))
-    return F.abs(height * length * width)
+    return F.when(has_text(size_text), F.abs(height * length * width))
 
 
 def first_invoices(ups_invoices: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def first_invoices(ups_invoices: DataFrame) -> DataFrame:
         .groupBy(*PARCEL, "invoice_date")
         .agg(
             F.max("billed_weight").alias("billed_weight"),
-            F.sum("net_amount").cast(AMOUNT).alias("charge"),
+            total_or_null("net_amount").alias("charge"),
             F.max(F.coalesce(_volume("package_dimensions"), _volume("keyed_dimensions"))).alias("volume"),
         )
     )

@@ -34,7 +34,7 @@ def weekly_sales(order_revenue: DataFrame, cutoff: date) -> DataFrame:
     ).agg(total("total_sales").alias("sales"))
 
     def series(weeks: range) -> Column:
-        return F.array(*(total(F.expr(f"IF(week = {week}, sales, NULL)")) for week in weeks))
+        return F.array(*(total(f"IF(week = {week}, sales, NULL)") for week in weeks))
 
     return (
         weekly.groupBy("sku")

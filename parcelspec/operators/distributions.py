@@ -1,9 +1,10 @@
 """Exact modes, medians, quartiles and outlier treatment per group.
 
 All of them work on a group's tally: its distinct values with their frequencies. Counting is combined
-before the shuffle, and measures come in hundredths, so a best seller with billions of shipments has a
-tally of some thousand rows. Only tallies pass through windows, which spill to disk, where Spark's
-`percentile` and `mode` would keep a map per group in memory. Results return to the rows by `skew_join`.
+before the shuffle and spread over the cluster by value, and measures come in hundredths, so a best
+seller with billions of shipments has a tally of some thousand rows. Only tallies pass through windows,
+which spill to disk. Spark's `percentile` and `mode` would instead merge one map from every input task
+in the memory of a single one. Results return to the rows by `skew_join`.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelspec.functions.arithmetic import FINE
+from parcelspec.functions.arithmetic import FINE_SQL
 from parcelspec.operators.joins import skew_join
 from parcelspec.operators.ranking import first_per_key
 
@@ -26,68 +27,55 @@ def tally(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataF
     """
     return (
         rows.unpivot(list(key), list(measures), "measure", "value")
+        .where("value IS NOT NULL")
         .groupBy(*key, "measure", "value")
-        .agg(F.count("value").alias("frequency"))
-        .where("frequency > 0")
+        .agg(F.expr("count(*) AS frequency"))
         .repartition(*key)
     )
 
 
-def with_positions(counts: DataFrame, group: Sequence[str], frequency: str = "frequency") -> DataFrame:
-    """Add the stretch from `start` to `end` that each value takes among its group's `size` sorted ones."""
-    by_value = Window.partitionBy(*group).orderBy("value")
-    so_far = by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = F.sum(frequency)
-    ended = counts.withColumns({"end": counted.over(so_far), "size": counted.over(whole)})
-    return ended.withColumn("start", F.col("end") - F.col(frequency))
+def with_positions(counts: DataFrame, group: Sequence[str], weight: str = "frequency") -> DataFrame:
+    """Add the stretch from `start` to `end` that each value takes among its group's `size` sorted ones.
+
+    `weight` is how often a value counts. Where it is 0, the value is left out of the sorted ones.
+    """
+    by_value = f"PARTITION BY {', '.join(group)} ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    sums = {
+        "end": F.expr(f"sum({weight}) OVER ({by_value} CURRENT ROW)"),
+        "size": F.expr(f"sum({weight}) OVER ({by_value} UNBOUNDED FOLLOWING)"),
+    }
+    return counts.withColumns(sums).withColumn("start", F.expr(f"end - {weight}"))
 
 
-def quartile_share(quartile: int) -> Column:
-    """What a value contributes to quartile 1, 2 or 3 of its group; summed, these give the quartile.
+def quartile(number: int, scope: str = "") -> Column:
+    """Aggregate of a tally with positions: quartile 1, 2 or 3. `scope` is a FILTER or OVER clause.
 
     Interpolating linearly at position p is averaging the sorted values over the stretch from p to
     p + 1, so a value counts by its overlap with that stretch. Positions are in quarters to stay whole.
     """
-    position = f"{quartile} * (size - 1)"
+    position = f"{number} * (size - 1)"
     overlap = f"least(4 * end, {position} + 4) - greatest(4 * start, {position})"
-    return F.expr(f"IF({overlap} > 0, value * CAST({overlap} AS TINYINT) * 0.25, NULL)").cast(FINE)
+    share = f"IF({overlap} > 0, value * CAST({overlap} AS TINYINT) * 0.25, NULL)"
+    return F.expr(f"CAST(sum({share}) {scope} AS {FINE_SQL})")
 
 
 def fences(factor: Decimal) -> dict[str, Column]:
     """`low_fence` and `high_fence` from columns `q1` and `q3`, for `withColumns`."""
-    q1, q3 = F.col("q1"), F.col("q3")
-    reach = (q3 - q1) * factor
-    return {"low_fence": q1 - reach, "high_fence": q3 + reach}
-
-
-def with_fences(
-    counts: DataFrame, group: Sequence[str], factor: Decimal, frequency: str = "frequency"
-) -> DataFrame:
-    """Add to a tally its group's quartiles and fences, and whether each value is an `outlier`."""
-    whole = Window.partitionBy(*group)
-    quartiles = {f"q{n}": F.sum(quartile_share(n)).over(whole).cast(FINE) for n in (1, 2, 3)}
-    return (
-        with_positions(counts, group, frequency)
-        .withColumns(quartiles)
-        .withColumns(fences(factor))
-        .withColumn("outlier", F.expr("value < low_fence OR value > high_fence"))
-    )
+    reach = f"(q3 - q1) * {factor:f}"
+    return {"low_fence": F.expr(f"q1 - {reach}"), "high_fence": F.expr(f"q3 + {reach}")}
 
 
-def _of_measure(measure: str, value: Column) -> Column:
-    return F.when(F.col("measure") == measure, value)
+def with_fences(placed: DataFrame, group: Sequence[str], factor: Decimal) -> DataFrame:
+    """Add to a tally with positions its group's quartiles and fences, and if a value is an `outlier`."""
+    quartiles = {f"q{n}": quartile(n, f"OVER (PARTITION BY {', '.join(group)})") for n in (1, 2, 3)}
+    fenced = placed.withColumns(quartiles).withColumns(fences(factor))
+    return fenced.withColumn("outlier", F.expr("value < low_fence OR value > high_fence"))
 
 
 def medians(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One row per key with the median of each measure, nulls skipped, the middle two averaged."""
-    placed = with_positions(tally(rows, key, measures), [*key, "measure"])
-    share = F.col("share")
-    return (
-        placed.withColumn("share", quartile_share(2))
-        .groupBy(*key)
-        .agg(*(F.sum(_of_measure(measure, share)).cast(FINE).alias(measure) for measure in measures))
-    )
+    """Per key with any value, the median of each measure: nulls skipped, the middle two averaged."""
+    middles = (quartile(2, f"FILTER (WHERE measure = '{name}')").alias(name) for name in measures)
+    return with_positions(tally(rows, key, measures), [*key, "measure"]).groupBy(*key).agg(*middles)
 
 
 def fill_with_mode(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
@@ -95,48 +83,49 @@ def fill_with_mode(rows: DataFrame, key: Sequence[str], column: str) -> DataFram
 
     Only the rows with a gap take part in the join; the rest are not shuffled at all.
     """
-    known = rows.where(F.isnotnull(column))
-    counts = known.groupBy(*key, column).count()
-    modes = first_per_key(counts, key, [F.desc("count"), column]).drop("count")
-    return known.unionByName(skew_join(rows.where(F.isnull(column)).drop(column), modes, key, "left"))
+    known, gaps = rows.where(F.isnotnull(column)), rows.where(F.isnull(column)).drop(column)
+    modes = first_per_key(known.groupBy(*key, column).count(), key, [F.desc("count"), column]).drop("count")
+    return known.unionByName(skew_join(gaps, modes, key, "left"))
+
+
+def _inlier_ranges(rows: DataFrame, key: Sequence[str], measures: Sequence[str], factor: Decimal) -> DataFrame:
+    """Per key, the lowest, highest and median inlier of each measure that has any outlier."""
+    group = [*key, "measure"]
+    varied = with_positions(tally(rows, key, measures), group).where("frequency < size")
+    judged = with_fences(varied, group, factor).selectExpr(*group, "value", "frequency", "outlier", "size AS all")
+    inliers = with_positions(judged.where("NOT outlier"), group).where("size < all")
+    figures = []
+    for name in measures:
+        own = f"FILTER (WHERE measure = '{name}')"
+        figures += [
+            F.expr(f"min(value) {own} AS _{name}_low"),
+            F.expr(f"max(value) {own} AS _{name}_high"),
+            quartile(2, own).alias(f"_{name}_median"),
+        ]
+    return inliers.groupBy(*key).agg(*figures)
 
 
 def with_replacements(
     rows: DataFrame, key: Sequence[str], measures: Sequence[str], factor: Decimal
 ) -> DataFrame:
     """Add `<measure>_replacement`: for an outlier the median of its key's other values, else null."""
-    group = [*key, "measure"]
-    judged = with_fences(tally(rows, key, measures), group, factor)
-    inliers = with_positions(judged.withColumn("kept", F.expr("IF(outlier, 0, frequency)")), group, "kept")
-    per_measure = (
-        inliers.groupBy(*group)
-        .agg(
-            F.expr("min(value) FILTER (WHERE NOT outlier) AS low"),
-            F.expr("max(value) FILTER (WHERE NOT outlier) AS high"),
-            F.sum(quartile_share(2)).cast(FINE).alias("median"),
-            F.bool_or("outlier").alias("needed"),
-        )
-        .where("needed")
-    )
-    bounds = [(measure, bound) for measure in measures for bound in ("low", "high", "median")]
-    per_key = per_measure.groupBy(*key).agg(
-        *(F.expr(f"max({bound}) FILTER (WHERE measure = '{name}') AS _{name}_{bound}") for name, bound in bounds)
-    )
-    replacements = [
+    replacements = (
         f"IF({name} < _{name}_low OR {name} > _{name}_high, _{name}_median, NULL) AS {name}_replacement"
         for name in measures
-    ]
-    return skew_join(rows, per_key, key, "left").selectExpr(*rows.columns, *replacements)
+    )
+    ranges = _inlier_ranges(rows, key, measures, factor)
+    return skew_join(rows, ranges, key, "left").selectExpr(*rows.columns, *replacements)
 
 
 def replace_outliers(
     rows: DataFrame, key: Sequence[str], measures: Sequence[str], factor: Decimal
 ) -> DataFrame:
     """Replace each measure's outliers with the median of the key's other values. No row is lost."""
-    treated = {name: F.coalesce(f"{name}_replacement", F.col(name).cast(FINE)) for name in measures}
-    return with_replacements(rows, key, measures, factor).withColumns(treated).select(*rows.columns)
+    treated = {name: f"coalesce({name}_replacement, CAST({name} AS {FINE_SQL})) AS {name}" for name in measures}
+    columns = (treated.get(name, name) for name in rows.columns)
+    return with_replacements(rows, key, measures, factor).selectExpr(*columns)
 
 
 def bin_center(value: str, width: Decimal) -> Column:
     """The histogram bin of a value. Bins are centred on multiples of the width and closed above."""
-    return F.ceil(F.col(value) / width - Decimal("0.5")) * width
+    return F.expr(f"ceil({value} / {width:f} - 0.5) * {width:f}")

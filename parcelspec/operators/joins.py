@@ -22,8 +22,11 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     Either side may be hot in an inner join, only the left one in a left, semi or anti join. A side
     that Spark finds to be small is still broadcast.
     """
-    route = F.xxhash64(*on)
-    return left.withColumn(_ROUTE, route).join(right.withColumn(_ROUTE, route), [_ROUTE, *on], how).drop(_ROUTE)
+    for key in on:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
+            raise TypeError(f"{key} must have the same type on both sides, or equal values hash differently")
+    route = f"hash({', '.join(on)}) AS {_ROUTE}"
+    return left.selectExpr("*", route).join(right.selectExpr("*", route), [_ROUTE, *on], how).drop(_ROUTE)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

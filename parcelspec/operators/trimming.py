@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelspec.operators.distributions import tally, with_fences
+from parcelspec.operators.distributions import tally, with_fences, with_positions
 from parcelspec.storage.scratch import stage
 
 # Passes share one shuffle and one sort, so several are chained before the lineage is cut.
@@ -38,7 +38,7 @@ def trim_until_stable(rows: DataFrame, key: Sequence[str], column: str, factor:
 
 
 def _trim_once(counts: DataFrame, key: Sequence[str], factor: Decimal, number: int) -> DataFrame:
-    remaining = counts.selectExpr("*", "IF(removed_in IS NULL, frequency, 0) AS remaining")
-    return with_fences(remaining, key, factor, "remaining").selectExpr(
+    remaining = with_positions(counts, key, "IF(removed_in IS NULL, frequency, 0)")
+    return with_fences(remaining, key, factor).selectExpr(
         *key, "value", "frequency", f"coalesce(removed_in, IF(outlier, {number}, NULL)) AS removed_in"
     )

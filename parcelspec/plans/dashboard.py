@@ -54,7 +54,9 @@ def dashboard_load(
         )
         side_by_side(spark, (partial(step, run, outputs) for step in steps))
     loaded = Published(outputs)
-    return views.filter_choices(loaded.filled, loaded.compliance, loaded.logged_changes, loaded.logged_costs)
+    return views.filter_choices(
+        loaded.filled, loaded.predictions, loaded.compliance, loaded.logged_changes, loaded.logged_costs
+    )
 
 
 def sku_history_download(
@@ -182,6 +184,17 @@ def cost_kpis(
     return views.cost_kpis(_costs(spark, source, published, dates, weeks))
 
 
+def cost_headlines(
+    spark: SparkSession,
+    source: Source,
+    published: Folder = None,
+    dates: Sequence[date] = (),
+    weeks: Sequence[int] = (),
+) -> DataFrame:
+    """The headline cost figures with dollar and percent signs, ready for a tile or a message."""
+    return views.cost_headlines(_costs(spark, source, published, dates, weeks))
+
+
 def cost_over_estimate(
     spark: SparkSession,
     source: Source,

@@ -11,6 +11,11 @@ from parcelspec.sources.tables import Source, open_tables
 from parcelspec.streaming.drop_folder import DropFolder, load_statements, open_weekly_table
 
 
+def statement_request(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which week's statement to ask the carrier for on the run date, and whether any of it is in yet."""
+    return postal.request_calendar(open_tables(spark, source)["usps_weekly"], settings.run_date)
+
+
 def statement_request_weeks(spark: SparkSession, source: Source) -> DataFrame:
     """For each day, which week's statement to ask the carrier for, in words, and how much of it is in."""
     return postal.request_calendar(open_tables(spark, source)["usps_weekly"])

@@ -105,6 +105,10 @@ class Published:
     """The five datasets that the dashboard reads, under the names that they have in a `WeeklyRun`."""
 
     def __init__(self, outputs: Outputs) -> None:
+        needed = (outputs.history, outputs.predictions, outputs.compliance, outputs.change_log, outputs.cost_log)
+        for dataset in (open_dataset() for open_dataset in needed):
+            if not dataset.parts():
+                raise FileNotFoundError(f"nothing is published in {dataset.path}")
         self.outputs = outputs
 
     @cached_property

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelspec.columns import NORMAL_UNIT
 from parcelspec.rules import (
+    billing,
     box_model,
     carriers,
     catalog,
@@ -78,7 +79,7 @@ class WeeklyRun:
 
     @cached_property
     def ups_shipments(self) -> DataFrame:
-        return carriers.ups_shipments(self.ups_lines, packing.box_summary(self.boxes))
+        return billing.ups_shipments(self.ups_lines, self.boxes)
 
     @cached_property
     def usps_shipments(self) -> DataFrame:
@@ -114,9 +115,9 @@ class WeeklyRun:
 
     @cached_property
     def newest(self) -> DataFrame:
-        boxes = packing.box_summary(self.boxes)
-        billing = carriers.newest_billing(self.fedex_lines, self.ups_lines, self.usps_lines, boxes)
-        return orders.newest_shipments(billing, self.single_unit_lines)
+        self.tables.check("fedex_invoices", "ups_invoices", "usps_monthly", "usps_weekly", "packed_boxes")
+        billed = billing.newest_billing(self.fedex_lines, self.ups_lines, self.usps_lines, self.boxes)
+        return orders.newest_shipments(billed, self.single_unit_lines)
 
     @cached_property
     def filled(self) -> DataFrame:

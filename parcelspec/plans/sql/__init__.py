@@ -91,8 +91,11 @@ PAST_RUNS_REPLAY = "\nUNION ALL\n".join(
 
 ARCHIVE_MODAL_BOXES = complete(STATEMENTS["modal_boxes"], shipment_weights_extract=STATEMENTS["archived_invoices"])
 
+STATEMENT_REQUEST = complete(STATEMENTS["statement_request_weeks"], run_days="SELECT @run_date() AS day")
+
 # The complete query of each job with its default parameters, and of each step on the way.
 EXPECTED_SQL = {name: complete(statement) for name, statement in STATEMENTS.items()} | {
     "past_runs_replay": PAST_RUNS_REPLAY,
     "archive_modal_boxes": ARCHIVE_MODAL_BOXES,
+    "statement_request": STATEMENT_REQUEST,
 }

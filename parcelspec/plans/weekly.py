@@ -136,6 +136,11 @@ def shipment_costs(
     return publishing.append_costs(WeeklyRun(spark, source, settings), Outputs(spark, output)).drop("run_date")
 
 
+def weekly_cost_savings(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The run's parcels that cost less than estimated, to look over before anything is logged."""
+    return costs.savings(WeeklyRun(spark, source, settings).shipment_costs.drop("run_date"))
+
+
 def claim_export(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: Folder = None
 ) -> DataFrame:

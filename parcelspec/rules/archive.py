@@ -11,7 +11,7 @@ from parcelspec.columns import MEASURES, PARCEL, SHIPMENT, SIDES, UNIT
 from parcelspec.functions.boxes import sides_in_order
 from parcelspec.functions.dates import week_start, year_month
 from parcelspec.functions.units import normal_uom
-from parcelspec.operators.distributions import tally, with_fences
+from parcelspec.operators.distributions import tally, with_fences, with_positions
 from parcelspec.operators.joins import as_of_join
 from parcelspec.operators.ranking import first_per_key, largest
 from parcelspec.operators.sequences import backfill
@@ -62,7 +62,7 @@ def outlier_fences(records: DataFrame, factor: Decimal) -> DataFrame:
     group = [*UNIT, "measure"]
     statistics = ("q1", "q2", "q3", "low_fence", "high_fence")
     return (
-        with_fences(tally(records, UNIT, MEASURES), group, factor)
+        with_fences(with_positions(tally(records, UNIT, MEASURES), group), group, factor)
         .groupBy(*group)
         .agg(
             F.sum("frequency").alias("shipments"),

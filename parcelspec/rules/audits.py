@@ -110,7 +110,7 @@ def invoice_delays(charges: DataFrame, late_after_days: int) -> DataFrame:
         .groupBy(*group, "value")
         .agg(F.count("*").alias("frequency"), F.sum("charge").alias("charge"))
     )
-    late = F.col("value") > late_after_days
+    late = f"value > {late_after_days}"
     return (
         with_positions(delays, group)
         .groupBy(*group)
@@ -119,8 +119,8 @@ def invoice_delays(charges: DataFrame, late_after_days: int) -> DataFrame:
             F.expr("min(value) FILTER (WHERE 100 * end >= 50 * size)").alias("median_days"),
             F.expr("min(value) FILTER (WHERE 100 * end >= 95 * size)").alias("p95_days"),
             F.max("value").alias("max_days"),
-            F.sum(F.when(late, F.col("frequency")).otherwise(0)).alias("late_charges"),
-            total(F.when(late, F.col("charge"))).alias("late_amount"),
+            F.expr(f"sum(IF({late}, frequency, 0))").alias("late_charges"),
+            total(f"IF({late}, charge, NULL)").alias("late_amount"),
         )
         .withColumn("ship_month", year_month("ship_month"))
     )

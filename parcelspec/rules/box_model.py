@@ -58,7 +58,7 @@ def tolerance_sweep(shipments: DataFrame, tolerances: Sequence[int]) -> DataFram
     variants = sizes.selectExpr("*", "stack(2, 'raw', uom_code, 'normalised', uom_norm) AS (unit_key, uom)")
     variants = variants.withColumn("box_tolerance", F.explode(F.lit(sorted(set(tolerances)))))
     unit = ["box_tolerance", "unit_key", "sku", "uom"]
-    types = variants.groupBy(*unit, box_bin(F.col("box_tolerance"))).agg(F.sum("count").alias("shipments"))
+    types = variants.groupBy(*unit, box_bin("box_tolerance")).agg(F.sum("count").alias("shipments"))
     equally_frequent = types.groupBy(*unit, "shipments").agg(F.count("*").alias("types"))
     units = equally_frequent.groupBy(*unit).agg(
         F.sum("types").alias("types"),

@@ -2,12 +2,12 @@
 
 The `*_lines` functions bring a carrier's invoice lines into one layout, row by row, and mark with
 `lacks_<measure>` what that carrier leaves to the box. The `*_shipments` functions list the completed
-lines. `newest_billing` answers the one question that the box model has, without building those lists.
+lines; where just one per parcel is wanted, `billing` finds it without building these lists.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,12 +17,10 @@ from parcelspec.columns import MEASURES, PARCEL, SIDES
 from parcelspec.functions.arithmetic import zero_to_null
 from parcelspec.functions.text import has_text, is_blank, is_size_length, read_number, read_size
 from parcelspec.operators.joins import fan_out_join
-from parcelspec.operators.ranking import first_per_key, largest
 from parcelspec.settings import Period
 
 INVOICE = ("tran_date", "inv_date", "tracking_number")
 SHIPMENT_COLUMNS = (*INVOICE, *MEASURES, "order_number")
-LACKS = tuple(f"lacks_{measure}" for measure in MEASURES)
 
 # Where the size of a UPS line comes from, the most trusted first.
 MEASURED, KEYED, PACKED = 1, 2, 3
@@ -30,15 +28,14 @@ MEASURED, KEYED, PACKED = 1, 2, 3
 
 def by_carrier(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Stack the carriers' tables of one layout, with the carrier's name in front."""
-    named = (rows.select(F.lit(name).alias("carrier"), "*") for name, rows in tables.items())
+    named = (rows.selectExpr(f"'{name}' AS carrier", "*") for name, rows in tables.items())
     return reduce(DataFrame.unionByName, named)
 
 
 def fedex_parcels(invoices: DataFrame) -> DataFrame:
     """Add the common key columns. FedEx splits the tracking number in two and gives no shipping day."""
-    day = F.col("invoice_date")
-    number = F.concat("tracking_prefix", "tracking_id")
-    keyed = invoices.withColumns({"tran_date": day, "inv_date": day, "tracking_number": number})
+    number = "concat(tracking_prefix, tracking_id) AS tracking_number"
+    keyed = invoices.selectExpr("*", "invoice_date AS tran_date", "invoice_date AS inv_date", number)
     return keyed.where(has_text("tracking_number"))
 
 
@@ -50,16 +47,13 @@ def ups_parcels(invoices: DataFrame) -> DataFrame:
 
 def fedex_lines(invoices: DataFrame, period: Period) -> DataFrame:
     """A blank side is left to the box; a garbled side and the weight never are."""
+    sides = {side: read_number(f"dim_{side}") for side in SIDES}
+    lacking = {f"lacks_{side}": is_blank(f"dim_{side}") for side in SIDES}
     return (
         fedex_parcels(invoices)
         .where(period.covers("inv_date"))
-        .select(
-            *INVOICE,
-            F.col("actual_weight").alias("weight"),
-            *(read_number(f"dim_{side}").alias(side) for side in SIDES),
-            F.lit(False).alias("lacks_weight"),
-            *(is_blank(f"dim_{side}").alias(f"lacks_{side}") for side in SIDES),
-        )
+        .withColumns(sides | lacking)
+        .selectExpr(*INVOICE, "actual_weight AS weight", *sides, "false AS lacks_weight", *lacking)
     )
 
 
@@ -72,16 +66,15 @@ def usps_lines(transactions: DataFrame) -> DataFrame:
 def ups_lines(invoices: DataFrame, period: Period) -> DataFrame:
     """Entered weight goes before billed weight, and all three sides come from one `dims_source`."""
     measured, keyed = has_text("package_dimensions"), is_size_length("keyed_dimensions")
-    size = F.when(measured, F.col("package_dimensions")).when(keyed, F.col("keyed_dimensions"))
+    size = f"CASE dims_source WHEN {MEASURED} THEN package_dimensions WHEN {KEYED} THEN keyed_dimensions END"
+    weight = F.coalesce(zero_to_null("entered_weight"), zero_to_null("billed_weight"))
+    lacking = ("weight IS NULL AS lacks_weight", *(f"dims_source = {PACKED} AS lacks_{side}" for side in SIDES))
     return (
         ups_parcels(invoices)
         .where(period.covers("inv_date"))
-        .select(
-            *INVOICE,
-            F.when(measured, MEASURED).when(keyed, KEYED).otherwise(PACKED).alias("dims_source"),
-            F.coalesce(zero_to_null("entered_weight"), zero_to_null("billed_weight")).alias("weight"),
-            *(side.alias(name) for name, side in zip(SIDES, read_size(size))),
-        )
+        .withColumn("dims_source", F.when(measured, MEASURED).when(keyed, KEYED).otherwise(PACKED))
+        .withColumns({"weight": weight, **dict(zip(SIDES, read_size(size)))})
+        .selectExpr(*INVOICE, *MEASURES, *lacking, "dims_source")
     )
 
 
@@ -104,67 +97,3 @@ def fedex_shipments(lines: DataFrame, parcel_boxes: DataFrame) -> DataFrame:
 def usps_shipments(lines: DataFrame, parcel_boxes: DataFrame) -> DataFrame:
     """Every distinct way in which a parcel's transactions and boxes describe it."""
     return _with_each_box(lines, parcel_boxes).distinct()
-
-
-def ups_shipments(lines: DataFrame, box_summary: DataFrame) -> DataFrame:
-    """Each parcel's best line: the most trusted size, then the latest, then the largest once completed.
-
-    Lines that lack the same things are completed alike, which keeps their order. So only two per parcel
-    can win, the best with a weight and the best without, and just those two meet the boxes.
-    """
-    standing = F.struct((-F.col("dims_source")).alias("trust"), "inv_date", "tran_date", *MEASURES)
-    best = (F.max(F.when(kind("weight"), standing)) for kind in (F.isnotnull, F.isnull))
-    finalists = (
-        lines.groupBy(*PARCEL)
-        .agg(F.array(*best).alias("finalists"))
-        .join(box_summary, list(PARCEL), "left")
-        .select("*", F.inline("finalists"))
-        .where("trust IS NOT NULL")
-        .withColumn("dims_source", -F.col("trust"))
-    )
-    no_weight, no_size = "weight IS NULL", f"dims_source = {PACKED}"
-    completed = finalists.selectExpr(
-        *INVOICE,
-        f"coalesce(weight, IF({no_size}, for_both.weight, for_weight.weight)) AS weight",
-        *(f"IF({no_size}, IF({no_weight}, for_both.{s}, for_size.{s}), {s}) AS {s}" for s in SIDES),
-        f"""CASE WHEN {no_weight} AND {no_size} THEN for_both.order_number
-                 WHEN {no_weight} THEN for_weight.order_number
-                 WHEN {no_size} THEN for_size.order_number
-                 ELSE box_order END AS order_number""",
-        "dims_source",
-    )
-    order = ["dims_source", *largest("inv_date", "tran_date", *MEASURES, "order_number")]
-    return first_per_key(completed, PARCEL, order)
-
-
-def _largest_on_newest_invoice(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per parcel, its newest dated invoice and each column's largest value among that invoice's lines."""
-    newest = (F.max(F.struct("inv_date", "tran_date", name)).alias(name) for name in columns)
-    return (
-        lines.where("tran_date IS NOT NULL")
-        .groupBy(*PARCEL)
-        .agg(*newest)
-        .selectExpr(
-            f"{columns[0]}.tran_date",
-            f"{columns[0]}.inv_date",
-            *PARCEL,
-            *(f"{name}.{name}" for name in columns),
-        )
-    )
-
-
-def newest_billing(fedex: DataFrame, ups: DataFrame, usps: DataFrame, box_summary: DataFrame) -> DataFrame:
-    """One row per parcel: its newest invoice with a shipping day, and the largest measures billed on it.
-
-    Takes the three carriers' lines. The largest measure over all pairs of a line and a box is the larger
-    of the lines' own largest and, if any line lacks it, the boxes' largest. So each side is reduced to
-    one row per parcel first, and every join and aggregate after that shares their partitioning.
-    """
-    completed = (f"greatest({name}, IF(lacks_{name}, box_{name}, NULL)) AS {name}" for name in MEASURES)
-    others = (
-        _largest_on_newest_invoice(fedex.unionByName(usps), (*MEASURES, *LACKS))
-        .join(box_summary, list(PARCEL), "left")
-        .selectExpr(*INVOICE, *completed)
-    )
-    from_ups = ups_shipments(ups, box_summary).select(*INVOICE, *MEASURES)
-    return _largest_on_newest_invoice(others.unionByName(from_ups), MEASURES)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelspec.columns import PUBLISHED_SIDES, UNIT
-from parcelspec.functions.arithmetic import AMOUNT, half_even, relative_change
+from parcelspec.functions.arithmetic import AMOUNT, relative_change
 from parcelspec.functions.boxes import sum_of_sides
 from parcelspec.operators.joins import skew_join
 from parcelspec.rules.catalog import published_figures
@@ -25,8 +25,8 @@ def _with_changes(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(sums).withColumns(
         {
             "iso_week": F.weekofyear("run_date"),
-            "weight_change": half_even(relative_change("weight", "published_weight")),
-            "dims_change": half_even(relative_change("sum_dims", "published_sum_dims")),
+            "weight_change": relative_change("weight", "published_weight"),
+            "dims_change": relative_change("sum_dims", "published_sum_dims"),
         }
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelspec.columns import MEASURES, NORMAL_UNIT, SIDES, SUPPLIER_MEASURES, SUPPLIER_SIDES, UNIT
-from parcelspec.functions.arithmetic import AMOUNT, FINE, half_even
+from parcelspec.functions.arithmetic import AMOUNT_SQL, FINE_SQL, half_even
 from parcelspec.functions.boxes import sum_of_sides
 from parcelspec.functions.units import normal_uom
 from parcelspec.operators.distributions import medians
@@ -43,21 +43,21 @@ MEDIANS = ("weight", "min_weight", "max_weight", "sum_dims", "min_dims", "max_di
 def upper_limit(measure: str) -> Column:
     """The supplier's figure for a measure plus the allowance for the product's weight class."""
     light, heavy = (LIGHT.pounds, HEAVY.pounds) if measure == "weight" else (LIGHT.inches, HEAVY.inches)
-    allowance = F.when(F.col("supplier_weight") < LIGHT_BELOW_POUNDS, light).otherwise(heavy)
-    return (F.col(f"supplier_{measure}") + allowance).cast(AMOUNT)
+    allowance = f"IF(supplier_weight < {LIGHT_BELOW_POUNDS}, {light}, {heavy})"
+    return F.expr(f"CAST(supplier_{measure} + {allowance} AS {AMOUNT_SQL})")
 
 
 def with_limits(rows: DataFrame) -> DataFrame:
     """Add `max_<measure>` for base units, and blank the supplier's figures for all others."""
-    base = F.col("base_unit")
-    figures = rows.withColumns({name: F.when(base, F.col(name)) for name in SUPPLIER_MEASURES})
+    figures = rows.withColumns({name: F.expr(f"IF(base_unit, {name}, NULL)") for name in SUPPLIER_MEASURES})
     return figures.withColumns({f"max_{measure}": upper_limit(measure) for measure in MEASURES})
 
 
 def range_flag(value: str, low: str, high: str, under: str, over: str) -> Column:
     """Where a value lies against its limits; one on a limit is within range."""
-    measured = F.col(value)
-    return F.when(measured > F.col(high), over).when(measured < F.col(low), under).otherwise(WITHIN_RANGE)
+    return F.expr(
+        f"CASE WHEN {value} > {high} THEN '{over}' WHEN {value} < {low} THEN '{under}' ELSE '{WITHIN_RANGE}' END"
+    )
 
 
 def weight_flag() -> Column:
@@ -93,8 +93,8 @@ def metrics(cleaned: DataFrame) -> DataFrame:
     key = [*NORMAL_UNIT, "base_unit"]
     values = with_limits(cleaned.fillna(False, ["base_unit"])).withColumns(
         {
-            "min_weight": F.col("supplier_weight").cast(FINE),
-            "max_weight": F.col("max_weight").cast(FINE),
+            "min_weight": F.col("supplier_weight").cast(FINE_SQL),
+            "max_weight": F.col("max_weight").cast(FINE_SQL),
             "sum_dims": sum_of_sides(),
             "min_dims": sum_of_sides(SUPPLIER_SIDES),
             "max_dims": sum_of_sides([f"max_{side}" for side in SIDES]),

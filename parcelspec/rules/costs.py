@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelspec.columns import CHARGED_LINE, PARCEL, SIDES, UNIT
-from parcelspec.functions.arithmetic import AMOUNT, half_even, relative_change, total
+from parcelspec.functions.arithmetic import relative_change, total, total_or_null
 from parcelspec.functions.dates import week_start
 from parcelspec.functions.units import normal_uom
 from parcelspec.operators.joins import skew_join
@@ -22,7 +22,7 @@ def fedex_charges(invoices: DataFrame) -> DataFrame:
 
 def ups_charges(invoices: DataFrame) -> DataFrame:
     """UPS bills freight, surcharges and corrections on separate lines, so they add up."""
-    return ups_parcels(invoices).groupBy(*INVOICE).agg(F.sum("net_amount").cast(AMOUNT).alias("charge"))
+    return ups_parcels(invoices).groupBy(*INVOICE).agg(total_or_null("net_amount").alias("charge"))
 
 
 def usps_charges(transactions: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def with_cost_change(costs: DataFrame) -> DataFrame:
     return costs.withColumns(
         {
             "uom_norm": normal_uom(),
-            "cost_change": half_even(relative_change("cost", "estimated_cost")),
+            "cost_change": relative_change("cost", "estimated_cost"),
             "iso_week": F.weekofyear("inv_date"),
         }
     )
@@ -48,13 +48,18 @@ def shipment_costs(charges: DataFrame, lines: DataFrame, period: Period) -> Data
     """
     daily = charges.where(period.covers("inv_date")).groupBy(*PARCEL, "inv_date")
     costs = (
-        skew_join(lines, daily.agg(F.sum("charge").cast(AMOUNT).alias("charge")), PARCEL)
+        skew_join(lines, daily.agg(total_or_null("charge").alias("charge")), PARCEL)
         .groupBy(*CHARGED_LINE)
-        .agg(F.sum("charge").cast(AMOUNT).alias("cost"), F.max("estimated_cost").alias("estimated_cost"))
+        .agg(total_or_null("charge").alias("cost"), F.max("estimated_cost").alias("estimated_cost"))
     )
     return with_cost_change(costs)
 
 
+def savings(costs: DataFrame) -> DataFrame:
+    """The costs that came in below a real estimate by over half a percent, the largest saving first."""
+    return costs.where("cost_change < 0").orderBy("cost_change")
+
+
 def claims(costs: DataFrame, modal_boxes: DataFrame) -> DataFrame:
     """Charges with the size and weight that the product should have had, as carriers want them."""
     return skew_join(costs, modal_boxes, UNIT, "left").selectExpr(
@@ -78,7 +83,7 @@ def overrun_ranking(cost_log: DataFrame, places: int) -> DataFrame:
         F.count("*").alias("shipments"),
         total("cost").alias("total_cost"),
         total("estimated_cost").alias("total_estimated"),
-        total(F.col("cost") - F.col("estimated_cost")).alias("overrun"),
+        total("cost - estimated_cost").alias("overrun"),
     )
     ranked = top_per_key(weekly.where("overrun > 0"), ["week_start"], [F.desc("overrun"), "sku"], places, "place")
     return ranked.select("week_start", "place", *weekly.columns[1:])

@@ -7,36 +7,17 @@ from pyspark.sql import functions as F
 
 from parcelspec.columns import MEASURES, PARCEL, SIDES
 from parcelspec.functions.text import has_text, is_size_length, read_date, read_size
+from parcelspec.operators.parsing import computed_once
 
 
 def dated_boxes(packed_boxes: DataFrame) -> DataFrame:
     """The boxes with a readable date. Sides are 0 if no size was entered and null if it is garbled."""
     entered = is_size_length("dimensions")
-    sides = zip(SIDES, read_size("dimensions"))
-    return packed_boxes.select(
-        "tracking_number",
-        read_date("order_date").alias("order_date"),
-        "weight",
-        *(F.when(entered, side).otherwise(0).alias(name) for name, side in sides),
-        "order_number",
-    ).where("order_date IS NOT NULL")
+    sides = {name: F.when(entered, side).otherwise(0) for name, side in zip(SIDES, read_size("dimensions"))}
+    boxes = computed_once(packed_boxes, order_date=read_date("order_date"), **sides)
+    return boxes.where("order_date IS NOT NULL").select(*PARCEL, "order_date", *MEASURES, "order_number")
 
 
 def parcel_boxes(boxes: DataFrame) -> DataFrame:
     """The differing boxes of each parcel."""
     return boxes.where(has_text("tracking_number")).drop("order_date").distinct()
-
-
-def box_summary(boxes: DataFrame) -> DataFrame:
-    """One row per parcel, however many boxes it has, so that joining invoices to it multiplies nothing.
-
-    `box_<measure>` is the largest of each measure. The structs hold the best box for an invoice line
-    that lacks its weight, its size or both: the largest in what is lacking, then by order number.
-    """
-    return boxes.groupBy(*PARCEL).agg(
-        *(F.max(measure).alias(f"box_{measure}") for measure in MEASURES),
-        F.max("order_number").alias("box_order"),
-        F.max(F.struct("weight", "order_number")).alias("for_weight"),
-        F.max(F.struct(*SIDES, "order_number")).alias("for_size"),
-        F.max(F.struct(*MEASURES, "order_number")).alias("for_both"),
-    )

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelspec.columns import SIDES
-from parcelspec.functions.arithmetic import AMOUNT
+from parcelspec.functions.arithmetic import total_or_null
 from parcelspec.functions.dates import spoken_day, week_start
 from parcelspec.functions.text import has_text, read_date
+from parcelspec.operators.parsing import computed_once
 from parcelspec.settings import Settings
 
 
@@ -17,14 +20,16 @@ def transactions(statement: DataFrame) -> DataFrame:
 
     Tracking numbers come wrapped in apostrophes, which keep spreadsheets from reading them as numbers.
     """
-    return statement.select(
-        read_date("postmark_date").alias("tran_date"),
-        read_date("transaction_date").alias("inv_date"),
-        F.replace("tracking_number", F.lit("'")).alias("tracking_number"),
-        F.col("weight_lb").alias("weight"),
-        *(F.col(f"package_{side}").alias(side) for side in SIDES),
-        F.col("transaction_amount").alias("amount"),
-    ).where(F.isnotnull("inv_date") & has_text("tracking_number"))
+    dated = computed_once(statement, inv_date=read_date("transaction_date")).where("inv_date IS NOT NULL")
+    renamed = computed_once(dated, tran_date=read_date("postmark_date")).selectExpr(
+        "tran_date",
+        "inv_date",
+        r"replace(tracking_number, '\'') AS tracking_number",
+        "weight_lb AS weight",
+        *(f"package_{side} AS {side}" for side in SIDES),
+        "transaction_amount AS amount",
+    )
+    return renamed.where(has_text("tracking_number"))
 
 
 def recent_transactions(monthly: DataFrame, weekly: DataFrame, settings: Settings) -> DataFrame:
@@ -41,9 +46,8 @@ def reconcile(monthly: DataFrame, weekly: DataFrame) -> DataFrame:
     amounts = both.groupBy("tracking_number", "inv_date", "amount").agg(
         F.bool_or("monthly").alias("in_monthly"), F.bool_or(~F.col("monthly")).alias("in_weekly")
     )
-    monthly_amount, weekly_amount = (
-        F.sum(F.when(F.col(feed), F.col("amount"))).cast(AMOUNT) for feed in ("in_monthly", "in_weekly")
-    )
+    monthly_amount = total_or_null("IF(in_monthly, amount, NULL)")
+    weekly_amount = total_or_null("IF(in_weekly, amount, NULL)")
     status = (
         F.when(~F.bool_or("in_weekly"), "monthly_only")
         .when(~F.bool_or("in_monthly"), "weekly_only")
@@ -64,10 +68,12 @@ def week_to_request(run_days: DataFrame) -> DataFrame:
     )
 
 
-def request_calendar(weekly: DataFrame) -> DataFrame:
-    """For every day in the weekly feed, the week to request on it and how many of its rows are loaded."""
+def request_calendar(weekly: DataFrame, run_day: date | None = None) -> DataFrame:
+    """The week to request and how many of its rows are loaded, on `run_day` or on every day in the feed."""
     days = weekly.groupBy(read_date("transaction_date").alias("run_day")).count().dropna()
     weeks = days.groupBy(week_start("run_day").alias("week_start")).agg(F.sum("count").alias("loaded"))
+    if run_day is not None:
+        days = weekly.sparkSession.sql("SELECT :day AS run_day", {"day": run_day})
     return (
         week_to_request(days)
         .join(weeks, "week_start", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspec.columns import NORMAL_UNIT, PARCEL
-from parcelspec.functions.arithmetic import AMOUNT, half_even, relative_change, total
+from parcelspec.functions.arithmetic import half_even, total
 from parcelspec.functions.dates import year_month
 from parcelspec.operators.joins import fan_out_join, skew_join
 from parcelspec.operators.ranking import first_per_key, largest, smallest
@@ -70,19 +70,16 @@ def sales_by_unit(monthly: DataFrame, months: Sequence[str], shown: Sequence[str
     needed: the changes between the unit's own months are divided by the number of months since its first.
     """
     earlier = F.lag("total_sales").over(Window.partitionBy(*NORMAL_UNIT).orderBy("year_month"))
-    calendar = F.lit(sorted(months)).cast("array<string>")
-    months_since_first = len(months) - F.array_position(calendar, F.min("year_month"))
-    mean_change = F.try_divide(F.sum(relative_change("total_sales", "earlier")), months_since_first)
-    month, sales = F.col("year_month"), F.col("total_sales")
+    calendar = ", ".join(f"'{month}'" for month in sorted(months))
+    months_since_first = f"{len(months)} - array_position(array({calendar}), min(year_month))"
+    mean_change = f"coalesce(try_divide(sum((total_sales - earlier) / earlier), {months_since_first}), 0)"
+    sold = (total(f"IF(year_month = '{month}', total_sales, NULL)").alias(month_column(month)) for month in shown)
+    # Nine decimals first, so that thirds which add up to an exact half are rounded as one.
+    trend = half_even(f"round({mean_change}, 9)")
     return (
         monthly.withColumn("earlier", earlier)
         .groupBy(*NORMAL_UNIT)
-        .agg(
-            *(total(F.when(month == name, sales)).alias(month_column(name)) for name in shown),
-            F.count("*").cast("int").alias("months_sold"),
-            # Nine decimals first, so that thirds which add up to an exact half are rounded as one.
-            half_even(F.round(F.zeroifnull(mean_change), 9)).alias("trend"),
-        )
+        .agg(*sold, F.count("*").cast("int").alias("months_sold"), trend.alias("trend"))
     )
 
 
@@ -91,7 +88,7 @@ def margin_after_shipping(shipments: DataFrame, entries: DataFrame, charges: Dat
     parcels = shipments.groupBy(*PARCEL).count().where("count = 1")
     freight = charges.groupBy(*PARCEL).agg(total("charge").alias("shipping"))
     unshared = parcels.join(freight, list(PARCEL), "left").fillna(0, ["shipping"])
-    margin = F.col("total_sales") - F.col("total_cost") - F.col("shipping")
+    margin = "total_sales - total_cost - shipping"
     return (
         skew_join(with_main_sale(shipments, entries), unshared, PARCEL)
         .groupBy(*NORMAL_UNIT)
@@ -101,6 +98,6 @@ def margin_after_shipping(shipments: DataFrame, entries: DataFrame, charges: Dat
             total("total_cost").alias("total_cost"),
             total("shipping").alias("total_shipping"),
             total(margin).alias("margin"),
-            F.count_if(margin < 0).alias("losing_shipments"),
+            F.expr(f"count_if({margin} < 0)").alias("losing_shipments"),
         )
     )

@@ -20,11 +20,8 @@ QUANTILE_ACCURACY = 1000
 # Distinct counts are exact up to 2 ** 14 values and have a standard error of 0.8% beyond.
 DISTINCT_SKETCH_BITS = 14
 
-# The frequent-items sketch miscounts by at most 3.5 / TRACKED_SIZES of all boxes, under 0.1%.
-TRACKED_SIZES = 4096
-
-# Sketches of the whole table are first merged in this many lanes, so that no task merges them all.
-MERGE_LANES = 256
+# The table is sketched in this many lanes, so that no task merges the sketches of all input tasks.
+LANES = 256
 
 
 def measure_quartiles(records: DataFrame, factor: Decimal) -> DataFrame:
@@ -70,21 +67,23 @@ def weekly_distinct_counts(shipping_lines: DataFrame) -> DataFrame:
 
 
 def frequent_sizes(boxes: DataFrame, share: float) -> DataFrame:
-    """Every size that makes up at least `share` of the boxes, and none under half of that."""
-    candidates = ceil(2 / share)
-    tracked = max(TRACKED_SIZES, 20 * candidates)
+    """Every size that makes up at least `share` of the boxes, and none under half of that.
+
+    Each lane reports its leading sizes from a frequent-items sketch. A size that a lane miscounts or
+    leaves out is off by under a fifth of `share`, so cutting at three quarters of it is safe both ways.
+    """
+    reported = ceil(10 / share)
     lanes = (
-        boxes.select(F.concat_ws("x", *SIDES).alias("size"), (F.spark_partition_id() % MERGE_LANES).alias("lane"))
+        boxes.select(F.concat_ws("x", *SIDES).alias("size"), (F.spark_partition_id() % LANES).alias("lane"))
         .groupBy("lane")
-        .agg(F.expr(f"approx_top_k_accumulate(size, {tracked}) AS sketch"), F.count("*").alias("boxes"))
-    )
-    merged = lanes.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("boxes").alias("total_boxes")
+        .agg(F.expr(f"approx_top_k(size, {reported}, {4 * reported}) AS leaders"), F.count("*").alias("boxes"))
     )
+    reports = lanes.selectExpr("flatten(collect_list(leaders)) AS leaders", "sum(boxes) AS total_boxes")
     sides = F.split("size", "x")
     return (
-        merged.where("total_boxes > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates})) AS (size, boxes)", "total_boxes")
+        reports.selectExpr("inline(leaders) AS (size, boxes)", "total_boxes")
+        .groupBy("size", "total_boxes")
+        .agg(F.sum("boxes").alias("boxes"))
         .where(F.col("boxes") >= F.col("total_boxes") * (0.75 * share))
         .select(*(sides[i].cast(AMOUNT).alias(side) for i, side in enumerate(SIDES)), "boxes", "total_boxes")
     )

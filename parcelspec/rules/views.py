@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspec.columns import MEASURES, NORMAL_UNIT, PUBLISHED_MEASURES, SHIPMENT, UNIT
-from parcelspec.functions.arithmetic import AMOUNT, half_even, relative_change, total
-from parcelspec.functions.text import percent_label
+from parcelspec.functions.arithmetic import AMOUNT, total
+from parcelspec.functions.text import dollar_label, percent_label
 from parcelspec.operators.distributions import bin_center
 from parcelspec.operators.ranking import page_of, smallest
 
@@ -141,10 +141,21 @@ def cost_kpis(costs: DataFrame) -> DataFrame:
         *(F.zeroifnull(F.sum(name)).alias(name) for name in ("over_count", "under_count")),
         *(total(name).alias(name) for name in ("total_cost", "total_estimated")),
     )
-    deviation = F.bround(relative_change("total_cost", "total_estimated"), 4)
+    deviation = F.expr("bround(try_divide(total_cost - total_estimated, total_estimated), 4)")
     return kpis.withColumn("deviation_pct", (deviation * 100).cast(AMOUNT))
 
 
+def cost_headlines(costs: DataFrame) -> DataFrame:
+    """The cost figures worded as the dashboard's tiles show them."""
+    return cost_kpis(costs).withColumns(
+        {
+            "total_cost": dollar_label("total_cost"),
+            "total_estimated": dollar_label("total_estimated"),
+            "deviation_pct": F.concat("deviation_pct", F.lit("%")),
+        }
+    )
+
+
 def _cost_gaps(costs: DataFrame, condition: str) -> DataFrame:
     gap = (F.col("cost") - F.col("estimated_cost")).cast(AMOUNT)
     return costs.where(condition).select(
@@ -164,13 +175,13 @@ def _cost_gaps(costs: DataFrame, condition: str) -> DataFrame:
 def over_estimate(costs: DataFrame) -> DataFrame:
     """The shipments that cost more than estimated, the worst first."""
     rows = _cost_gaps(costs, "cost > estimated_cost").orderBy(F.desc_nulls_last("deviation"))
-    return rows.withColumn("deviation_label", percent_label(F.col("deviation")))
+    return rows.withColumn("deviation_label", percent_label("deviation"))
 
 
 def under_estimate(costs: DataFrame) -> DataFrame:
     """The shipments that cost less than estimated, the largest relative saving first."""
     rows = _cost_gaps(costs, "cost < estimated_cost").orderBy(F.asc_nulls_last("deviation"))
-    return rows.withColumn("deviation_label", percent_label(F.col("deviation")))
+    return rows.withColumn("deviation_label", percent_label("deviation"))
 
 
 def over_estimate_page(costs: DataFrame, search: str, size: int | None, number: int) -> DataFrame:
@@ -183,19 +194,27 @@ def over_estimate_page(costs: DataFrame, search: str, size: int | None, number:
     return page_of(_cost_gaps(costs, "cost > estimated_cost"), [deviation.desc_nulls_last(), *ties], size, number)
 
 
-def _choices(rows: DataFrame, *filters: tuple[str, str, str]) -> DataFrame:
+def _choices(rows: DataFrame, *filters: tuple[str, str, str], weight: int = 1) -> DataFrame:
     """Each filter is its name, the column that its choices are listed under, and the column they are."""
     cells = (f"'{name}', CAST({parent} AS STRING), CAST({choice} AS STRING)" for name, parent, choice in filters)
-    return rows.selectExpr(f"stack({len(filters)}, {', '.join(cells)}) AS (filter_name, parent, choice)")
+    stacked = f"stack({len(filters)}, {', '.join(cells)}) AS (filter_name, parent, choice)"
+    return rows.selectExpr(stacked, f"{weight} AS weight")
 
 
-def filter_choices(history: DataFrame, compliance: DataFrame, changes: DataFrame, costs: DataFrame) -> DataFrame:
-    """What each filter offers, with the number of rows behind each choice. Units are listed per SKU."""
+def filter_choices(
+    history: DataFrame, predictions: DataFrame, compliance: DataFrame, changes: DataFrame, costs: DataFrame
+) -> DataFrame:
+    """What each filter offers, with the number of rows behind each choice. Units are listed per SKU.
+
+    The SKU and unit filters select from history and predictions alike, but count shipments only.
+    """
+    product = (("sku", "NULL", "sku"), ("uom", "sku", "uom_norm"))
     offers = [
-        _choices(history, ("sku", "NULL", "sku"), ("uom", "sku", "uom_norm")),
+        _choices(history, *product),
+        _choices(predictions, *product, weight=0),
         _choices(compliance, ("weight_flag", "NULL", "weight_flag"), ("dim_flag", "NULL", "dim_flag")),
         _choices(changes, ("change_date", "NULL", "run_date"), ("change_week", "NULL", "iso_week")),
         _choices(costs, ("cost_date", "NULL", "inv_date"), ("cost_week", "NULL", "iso_week")),
     ]
     offered = reduce(DataFrame.unionByName, offers)
-    return offered.groupBy("filter_name", "parent", "choice").agg(F.count("*").alias("row_count"))
+    return offered.groupBy("filter_name", "parent", "choice").agg(F.sum("weight").alias("row_count"))

@@ -16,8 +16,10 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A weekly run compiles several hundred distinct classes; the default cache of 100 keeps evicting.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Without a stage number in their names, equal steps of different jobs share one compiled class.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

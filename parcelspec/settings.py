@@ -26,8 +26,8 @@ class Period:
 
     def covers(self, column: str) -> Column:
         """A plain comparison with literals, so that it reaches the scan."""
-        day = F.col(column)
-        return day >= self.first if self.last is None else day.between(self.first, self.last)
+        upper_limit = f" AND {column} <= DATE '{self.last}'" if self.last else ""
+        return F.expr(f"{column} >= DATE '{self.first}'{upper_limit}")
 
 
 @dataclass(frozen=True)

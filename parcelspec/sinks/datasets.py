@@ -60,6 +60,8 @@ class Dataset:
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named parts, by default of all. Later writes don't change the result."""
         stored = self.parts()
+        if missing := set(parts or ()) - set(stored):
+            raise FileNotFoundError(f"{self.path} has no finished part {', '.join(sorted(missing))}")
         folders = [literal(stored[part]) for part in (stored if parts is None else parts)]
         if not folders:
             return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
@@ -128,7 +130,7 @@ class CsvDataset(Dataset):
     def _load(self, folders: list[str]) -> DataFrame:
         # The reader keeps "" apart from an empty cell only while null is spelled some third way.
         reader = self.spark.read.schema(self.schema).options(nullValue=uuid.uuid4().hex, **CSV_DIALECT)
-        return reader.csv(folders, header=True, lineSep="\n", multiLine=True, mode="FAILFAST")
+        return reader.csv(folders, header=True, enforceSchema=False, lineSep="\n", multiLine=True, mode="FAILFAST")
 
 
 class KeyedDataset:

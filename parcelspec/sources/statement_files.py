@@ -1,7 +1,8 @@
 """Weekly postal statements as they arrive in a drop folder, in CSV files or spreadsheet workbooks.
 
 Both formats become a stream of the same lines: the file's `path`, `size` and `modified_ms`, the
-statement's cells as text, `row_no`, `is_header`, and a `problem` where the line could not be read.
+statement's cells as text, `row_no`, `is_header`, how many `extra_cells` follow the statement's in a
+CSV line, and the `damage` that ended the reading of a workbook.
 """
 
 from __future__ import annotations
@@ -25,7 +26,14 @@ from parcelspec.storage.files import literal
 CELLS = tuple(POSTAL_STATEMENT.names)
 
 LINES = columns(
-    path=TEXT, size=BIGINT, modified_ms=BIGINT, **each(CELLS, TEXT), row_no=INT, is_header=FLAG, problem=TEXT
+    path=TEXT,
+    size=BIGINT,
+    modified_ms=BIGINT,
+    **each(CELLS, TEXT),
+    row_no=INT,
+    is_header=FLAG,
+    extra_cells=INT,
+    damage=TEXT,
 )
 
 # The path comes as a URI, in which a plus sign is no space.
@@ -63,13 +71,13 @@ def csv_lines(
     is_header = F.lit(True)
     for column in CELLS:
         is_header &= _heads(column)
-    unreadable_number = F.isnotnull("row_no") & F.col("row_no").try_cast("int").isNull()
-    return lines.select(
-        *map(F.expr, _FILE),
+    return lines.withColumn("is_header", is_header.eqNullSafe(True)).selectExpr(
+        *_FILE,
         *CELLS,
-        F.col("row_no").try_cast("int").alias("row_no"),
-        is_header.eqNullSafe(True).alias("is_header"),
-        F.when(is_header, None).when(F.isnotnull("surplus") | unreadable_number, "too many cells").alias("problem"),
+        "try_cast(row_no AS INT) AS row_no",
+        "is_header",
+        "CASE WHEN surplus IS NOT NULL THEN 2 WHEN row_no IS NOT NULL THEN 1 ELSE 0 END AS extra_cells",
+        "CAST(NULL AS STRING) AS damage",
     )
 
 
@@ -112,4 +120,4 @@ def _statement_lines(content: bytes) -> Iterator[dict]:
             if not complete:
                 return
     except xlsx.DAMAGE as error:
-        yield {"is_header": False, "problem": f"damaged workbook: {error!r}"}
+        yield {"is_header": False, "damage": f"damaged workbook: {error!r}"}

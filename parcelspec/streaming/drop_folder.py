@@ -82,23 +82,21 @@ def load_statements(spark: SparkSession, drop: DropFolder, outputs: Outputs, run
 
 
 def _receipts(lines: DataFrame) -> DataFrame:
-    """One row per file, with the first reason to reject it, if there is any."""
-    bad_numbers = (
+    """One row per file, with a reason to reject it, if there is any."""
+    faults = (
         F.when(is_unreadable(name, "number"), F.format_string(f"{name} is not a number: '%s'", name))
         for name in NUMBERS
     )
-    problem = F.when(~F.col("is_header"), F.coalesce("problem", *bad_numbers))
-    first = F.min(F.when(F.isnotnull("fault"), F.struct("row_no", "fault")))
-    where = F.coalesce(F.concat(F.lit("row "), first["row_no"], F.lit(": ")), F.lit(""))
-    no_header = F.when(F.count_if("is_header") != 1, "expected one header of the columns " + ", ".join(CELLS))
-    damage = F.min(F.when(F.startswith("problem", F.lit("damaged")), F.col("problem")))
+    problem = f"""CASE
+        WHEN count(damage) > 0 THEN min(damage)
+        WHEN count_if(is_header) <> 1 THEN 'expected one header of the columns {", ".join(CELLS)}'
+        WHEN max(extra_cells) > max(extra_cells) FILTER (WHERE is_header) THEN 'a row has more cells than the header'
+        ELSE min(concat(coalesce('row ' || row_no || ': ', ''), fault)) FILTER (WHERE NOT is_header)
+    END"""
     return (
-        lines.withColumn("fault", problem)
+        lines.withColumn("fault", F.coalesce(*faults))
         .groupBy(*File._fields)
-        .agg(
-            F.count_if(~F.col("is_header")).alias("row_count"),
-            F.coalesce(damage, no_header, F.concat(where, first["fault"])).alias("problem"),
-        )
+        .agg(F.count_if(~F.col("is_header")).alias("row_count"), F.expr(problem).alias("problem"))
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import prod
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -21,15 +23,21 @@ def assign_cartons(boxes: DataFrame, cartons: int, seed: int = 0) -> DataFrame:
     every box and is smaller by orders of magnitude.
     """
     sizes = stage(boxes.groupBy(*SIDES).agg(F.count("*").alias("boxes")), "box-sizes")
-    centres = [[0.0, 0.0, 0.0]]
-    if not sizes.isEmpty():
-        points = sizes.withColumn("features", array_to_vector(F.array(*SIDES).cast("array<double>")))
-        model = KMeans(k=cartons, weightCol="boxes", tol=SETTLED_INCHES, maxIter=200, seed=seed).fit(points)
-        centres = [centre.tolist() for centre in sorted(model.clusterCenters(), key=lambda sides: sides.prod())]
     offers = []
-    for number, centre in enumerate(centres, start=1):
+    for number, centre in enumerate(sorted(_centres(sizes, cartons, seed), key=prod), start=1):
         distance = " + ".join(f"pow({side} - {inches!r}D, 2)" for side, inches in zip(SIDES, centre))
         sides = ", ".join(f"{inches!r}D AS carton_{side}" for side, inches in zip(SIDES, centre))
         offers.append(f"struct({distance} AS distance, {number} AS carton_no, {sides})")
     nearest = sizes.selectExpr("*", f"array_min(array({', '.join(offers)})) AS nearest")
     return nearest.select(*sizes.columns, "nearest.*").drop("distance")
+
+
+def _centres(sizes: DataFrame, cartons: int, seed: int) -> list[list[float]]:
+    """With no more sizes than cartons there is nothing to fit: each size is its own centre."""
+    points = sizes.select(F.array(*SIDES).cast("array<double>").alias("sides"), "boxes")
+    few = points.take(cartons + 1)
+    if len(few) <= cartons:
+        return [row.sides for row in few] or [[0.0] * len(SIDES)]
+    means = KMeans(k=cartons, weightCol="boxes", initSteps=5, tol=SETTLED_INCHES, maxIter=200, seed=seed)
+    model = means.fit(points.withColumn("features", array_to_vector("sides")))
+    return [centre.tolist() for centre in model.clusterCenters()]

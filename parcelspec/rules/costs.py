@@ -52,7 +52,9 @@ def shipment_costs(charges: DataFrame, lines: DataFrame, period: Period) -> Data
         .groupBy(*CHARGED_LINE)
         .agg(total_or_null("charge").alias("cost"), F.max("estimated_cost").alias("estimated_cost"))
     )
-    return with_cost_change(costs)
+    return with_cost_change(costs).select(
+        *CHARGED_LINE, "uom_norm", "cost", "estimated_cost", "cost_change", "iso_week"
+    )
 
 
 def savings(costs: DataFrame) -> DataFrame:

@@ -77,6 +77,8 @@ def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
     if "drop" in parameters:
         parser.add_argument("--archive", help="where loaded statements are moved; default: <drop>/_loaded")
         parser.add_argument("--no-line-breaks", action="store_true", help="CSV cells hold none: split large files")
+    if "inbox" in parameters:
+        parser.add_argument("--state-partitions", type=int, help="default: spark.sql.shuffle.partitions")
     if "drop" in parameters or "inbox" in parameters:
         parser.add_argument("--files-per-batch", type=int, help="default: all that are new")
     parser.add_argument("--save", metavar="FOLDER", help="write the result as Parquet into this new folder")
@@ -102,7 +104,7 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
             line_breaks = not options.no_line_breaks
             arguments[name] = DropFolder(options.drop, options.archive, options.files_per_batch, line_breaks)
         elif name == "inbox":
-            arguments[name] = Inbox(options.inbox, options.files_per_batch)
+            arguments[name] = Inbox(options.inbox, options.files_per_batch, options.state_partitions)
         elif name != "spark":
             arguments[name] = getattr(options, name)
     return arguments

@@ -1,6 +1,6 @@
 """Parcels whose weight, sides and charge together are unlike their product's other parcels.
 
-Fences judge one measure at a time. Here a parcel also stands out when each figure is plausible alone
+Fences look at one measure at a time. Here a parcel also stands out when each figure is plausible alone
 but they don't go together, such as a high charge on a light and small parcel.
 """
 

@@ -35,16 +35,16 @@ def tally(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataF
 
 
 def with_positions(counts: DataFrame, group: Sequence[str], weight: str = "frequency") -> DataFrame:
-    """Add the stretch from `start` to `end` that each value takes among its group's `size` sorted ones.
+    """Add how many of its group's `group_size` values lie `below` each value, and `up_to` and with it.
 
-    `weight` is how often a value counts. Where it is 0, the value is left out of the sorted ones.
+    `weight` is how often a value counts. Where it is 0, the value is left out of its group.
     """
     by_value = f"PARTITION BY {', '.join(group)} ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    sums = {
-        "end": F.expr(f"sum({weight}) OVER ({by_value} CURRENT ROW)"),
-        "size": F.expr(f"sum({weight}) OVER ({by_value} UNBOUNDED FOLLOWING)"),
-    }
-    return counts.withColumns(sums).withColumn("start", F.expr(f"end - {weight}"))
+    sums = (
+        f"sum({weight}) OVER ({by_value} CURRENT ROW) AS up_to",
+        f"sum({weight}) OVER ({by_value} UNBOUNDED FOLLOWING) AS group_size",
+    )
+    return counts.selectExpr("*", *sums).selectExpr("*", f"up_to - {weight} AS below")
 
 
 def quartile(number: int, scope: str = "") -> Column:
@@ -53,8 +53,8 @@ def quartile(number: int, scope: str = "") -> Column:
     Interpolating linearly at position p is averaging the sorted values over the stretch from p to
     p + 1, so a value counts by its overlap with that stretch. Positions are in quarters to stay whole.
     """
-    position = f"{number} * (size - 1)"
-    overlap = f"least(4 * end, {position} + 4) - greatest(4 * start, {position})"
+    position = f"{number} * (group_size - 1)"
+    overlap = f"least(4 * up_to, {position} + 4) - greatest(4 * below, {position})"
     share = f"IF({overlap} > 0, value * CAST({overlap} AS TINYINT) * 0.25, NULL)"
     return F.expr(f"CAST(sum({share}) {scope} AS {FINE_SQL})")
 
@@ -91,9 +91,10 @@ def fill_with_mode(rows: DataFrame, key: Sequence[str], column: str) -> DataFram
 def _inlier_ranges(rows: DataFrame, key: Sequence[str], measures: Sequence[str], factor: Decimal) -> DataFrame:
     """Per key, the lowest, highest and median inlier of each measure that has any outlier."""
     group = [*key, "measure"]
-    varied = with_positions(tally(rows, key, measures), group).where("frequency < size")
-    judged = with_fences(varied, group, factor).selectExpr(*group, "value", "frequency", "outlier", "size AS all")
-    inliers = with_positions(judged.where("NOT outlier"), group).where("size < all")
+    varied = with_positions(tally(rows, key, measures), group).where("frequency < group_size")
+    kept = with_fences(varied, group, factor).where("NOT outlier")
+    kept = kept.selectExpr(*group, "value", "frequency", "group_size AS with_outliers")
+    inliers = with_positions(kept, group).where("group_size < with_outliers")
     figures = []
     for name in measures:
         own = f"FILTER (WHERE measure = '{name}')"

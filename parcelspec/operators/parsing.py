@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -13,6 +12,5 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     mention of it, so a date that is parsed and then compared is parsed three or four times. It cannot
     push a filter below the generator that makes the column. Filters on other columns still pass.
     """
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
     kept = (name for name in rows.columns if name not in columns)
-    return rows.select(*kept, F.inline(F.array(row)))
+    return rows.withColumns(columns).selectExpr(*kept, f"inline(array(struct({', '.join(columns)})))")

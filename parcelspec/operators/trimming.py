@@ -30,9 +30,9 @@ def trim_until_stable(rows: DataFrame, key: Sequence[str], column: str, factor:
             passes += 1
             shrinking = _trim_once(shrinking, key, factor, passes)
         last_removal = F.max("removed_in").over(Window.partitionBy(*key))
-        judged = stage(shrinking.withColumn("shrinking", last_removal.eqNullSafe(passes)), "trimmed")
-        settled.append(judged.where("NOT shrinking").drop("shrinking"))
-        shrinking = judged.where("shrinking").drop("shrinking")
+        trimmed = stage(shrinking.withColumn("shrinking", last_removal.eqNullSafe(passes)), "trimmed")
+        settled.append(trimmed.where("NOT shrinking").drop("shrinking"))
+        shrinking = trimmed.where("shrinking").drop("shrinking")
         if shrinking.isEmpty():
             return reduce(DataFrame.unionByName, settled)
 

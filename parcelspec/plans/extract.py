@@ -25,7 +25,8 @@ def usps_statements(spark: SparkSession, source: Source, settings: Settings = DE
 
 def fedex_shipments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Recent FedEx parcels, with the sides that FedEx did not measure taken from the packed box."""
-    return WeeklyRun(spark, source, settings).fedex_shipments
+    run = WeeklyRun(spark, source, settings)
+    return run.with_each_box(fedex=run.fedex_lines).drop("carrier")
 
 
 def ups_shipments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -35,7 +36,8 @@ def ups_shipments(spark: SparkSession, source: Source, settings: Settings = DEFA
 
 def usps_shipments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Recent postal parcels, with missing measures taken from the packed box."""
-    return WeeklyRun(spark, source, settings).usps_shipments
+    run = WeeklyRun(spark, source, settings)
+    return run.with_each_box(usps=run.usps_lines).drop("carrier")
 
 
 def carrier_shipments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

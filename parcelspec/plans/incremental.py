@@ -23,13 +23,14 @@ def stream_usps_statements(spark: SparkSession, inbox: Inbox, output: Folder = N
 
 def stream_newest_invoices(spark: SparkSession, inbox: Inbox, output: Folder = None) -> DataFrame:
     """Keep each shipment's newest billing record as records arrive out of order."""
-    return running_totals.keep_newest_invoices(inbox.stream(spark, "shipment_archive"), Outputs(spark, output))
+    records = inbox.stream(spark, "shipment_archive")
+    return running_totals.keep_newest_invoices(records, Outputs(spark, output), inbox.state_partitions)
 
 
 def stream_weekly_carrier_spend(spark: SparkSession, inbox: Inbox, output: Folder = None) -> DataFrame:
     """Keep weekly totals of FedEx and UPS invoices, late lines included."""
     fedex, ups = inbox.stream(spark, "fedex_invoices"), inbox.stream(spark, "ups_invoices")
-    return running_totals.keep_weekly_spend(fedex, ups, Outputs(spark, output))
+    return running_totals.keep_weekly_spend(fedex, ups, Outputs(spark, output), inbox.state_partitions)
 
 
 def stream_modal_boxes(
@@ -37,7 +38,8 @@ def stream_modal_boxes(
 ) -> DataFrame:
     """Keep each unit's most frequent box as shipments arrive."""
     records = inbox.stream(spark, "shipment_archive")
-    return running_totals.keep_modal_boxes(records, Outputs(spark, output), settings)
+    outputs = Outputs(spark, output)
+    return running_totals.keep_modal_boxes(records, outputs, settings.box_tolerance, inbox.state_partitions)
 
 
 def stream_weight_alerts(spark: SparkSession, source: Source, inbox: Inbox, output: Folder = None) -> DataFrame:

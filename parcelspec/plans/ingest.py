@@ -22,7 +22,7 @@ def statement_request_weeks(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def statement_ingest(
-    spark: SparkSession, source: Source, drop: DropFolder, settings: Settings = DEFAULTS, output: Folder = None
+    spark: SparkSession, source: Source, drop: DropFolder, output: Folder, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load the CSV files and workbooks that wait in the drop folder, and return the whole weekly table."""
     outputs = Outputs(spark, output)

@@ -42,7 +42,7 @@ def publish_predictions(run: WeeklyRun, outputs: Outputs) -> DataFrame:
 
 
 def publish_compliance(run: WeeklyRun, outputs: Outputs) -> DataFrame:
-    """Also records the nulls in each metrics column, which show how much the catalog leaves unjudged."""
+    """Also records the nulls in each metrics column, which show how much the catalog leaves unchecked."""
     dataset = outputs.compliance(_sales_columns(run.compliance.columns))
     dataset.overwrite(run.compliance)
     published = dataset.read()

@@ -27,6 +27,8 @@ from parcelspec.settings import DEFAULTS, Settings
 from parcelspec.sources.tables import Source, open_tables
 from parcelspec.storage.scratch import stage
 
+INVOICE_TABLES = ("fedex_invoices", "ups_invoices", "usps_monthly", "usps_weekly")
+
 
 class WeeklyRun:
     """Every intermediate table of one run, built on first use from just the sources that it needs.
@@ -73,25 +75,22 @@ class WeeklyRun:
     def usps_lines(self) -> DataFrame:
         return carriers.usps_lines(self.postal_transactions)
 
-    @cached_property
-    def fedex_shipments(self) -> DataFrame:
-        return carriers.fedex_shipments(self.fedex_lines, packing.parcel_boxes(self.boxes))
-
     @cached_property
     def ups_shipments(self) -> DataFrame:
         return billing.ups_shipments(self.ups_lines, self.boxes)
 
-    @cached_property
-    def usps_shipments(self) -> DataFrame:
-        return carriers.usps_shipments(self.usps_lines, packing.parcel_boxes(self.boxes))
+    def with_each_box(self, **lines: DataFrame) -> DataFrame:
+        return carriers.with_each_box(lines, packing.parcel_boxes(self.boxes))
 
     @cached_property
     def carrier_shipments(self) -> DataFrame:
-        from_ups = self.ups_shipments.drop("dims_source")
-        return carriers.by_carrier({"fedex": self.fedex_shipments, "ups": from_ups, "usps": self.usps_shipments})
+        self.tables.check(*INVOICE_TABLES, "packed_boxes")
+        from_ups = carriers.by_carrier({"ups": self.ups_shipments.drop("dims_source")})
+        return self.with_each_box(fedex=self.fedex_lines, usps=self.usps_lines).unionByName(from_ups)
 
     @cached_property
     def charges(self) -> DataFrame:
+        self.tables.check(*INVOICE_TABLES)
         return carriers.by_carrier(
             {
                 "fedex": costs.fedex_charges(self.tables["fedex_invoices"]),
@@ -115,7 +114,7 @@ class WeeklyRun:
 
     @cached_property
     def newest(self) -> DataFrame:
-        self.tables.check("fedex_invoices", "ups_invoices", "usps_monthly", "usps_weekly", "packed_boxes")
+        self.tables.check(*INVOICE_TABLES, "packed_boxes", "shipping_lines")
         billed = billing.newest_billing(self.fedex_lines, self.ups_lines, self.usps_lines, self.boxes)
         return orders.newest_shipments(billed, self.single_unit_lines)
 

@@ -38,7 +38,8 @@ EXPRESSIONS = {
         ''), '_', '/'), '^(PACK|PA)/', 'PK/'), '^(CS|PK) OF (\p{{Nd}})', '\1/\2'), '/', '_'), '(?s)^ACE.*', 'EA')""",
     "gaps": """{'row_count': count(*), 'null_count': count(*) - count(COLUMNS($1)),
         'blank_count': count(if(trim(COLUMNS($1)::VARCHAR, ' ') = '', 1, NULL)),
-        'zero_count': count(if(typeof(COLUMNS($1)) <> 'VARCHAR' AND COLUMNS($1)::VARCHAR IN ('0', '0.00'), 1, NULL))}""",
+        'zero_count': count(if(typeof(COLUMNS($1)) <> 'VARCHAR'
+            AND COLUMNS($1)::VARCHAR IN ('0', '0.00'), 1, NULL))}""",
     # $1 / $2 rounded half to even to $3 decimals, in whole numbers since DuckDB divides in floating point.
     "quotient": """list_transform(
         [{'a': ($1::DECIMAL(30, 6) * 1000000)::HUGEINT * (10 ** $3)::HUGEINT,

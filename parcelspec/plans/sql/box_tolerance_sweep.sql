@@ -13,6 +13,7 @@ WITH named AS (
     FROM types GROUP BY ALL
 )
 SELECT box_tolerance, unit_key, count(*) AS units, sum(types)::BIGINT AS box_type_count,
-    sum(most)::BIGINT AS modal_shipments, sum(most) / sum(shipments) AS modal_share, count(*) FILTER (tied) AS tied_units
+    sum(most)::BIGINT AS modal_shipments, sum(most) / sum(shipments) AS modal_share,
+    count(*) FILTER (tied) AS tied_units
 FROM units
 GROUP BY ALL

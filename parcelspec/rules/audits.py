@@ -116,8 +116,8 @@ def invoice_delays(charges: DataFrame, late_after_days: int) -> DataFrame:
         .groupBy(*group)
         .agg(
             F.sum("frequency").alias("charges"),
-            F.expr("min(value) FILTER (WHERE 100 * end >= 50 * size)").alias("median_days"),
-            F.expr("min(value) FILTER (WHERE 100 * end >= 95 * size)").alias("p95_days"),
+            F.expr("min(value) FILTER (WHERE 100 * up_to >= 50 * group_size)").alias("median_days"),
+            F.expr("min(value) FILTER (WHERE 100 * up_to >= 95 * group_size)").alias("p95_days"),
             F.max("value").alias("max_days"),
             F.expr(f"sum(IF({late}, frequency, 0))").alias("late_charges"),
             total(f"IF({late}, charge, NULL)").alias("late_amount"),

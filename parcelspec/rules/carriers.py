@@ -1,8 +1,8 @@
 """What FedEx, UPS and USPS billed for each parcel's weight and size, completed from the packed boxes.
 
 The `*_lines` functions bring a carrier's invoice lines into one layout, row by row, and mark with
-`lacks_<measure>` what that carrier leaves to the box. The `*_shipments` functions list the completed
-lines; where just one per parcel is wanted, `billing` finds it without building these lists.
+`lacks_<measure>` what that carrier leaves to the box. `with_each_box` lists the completed lines;
+where just one per parcel is wanted, `billing` finds it without building that list.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from parcelspec.operators.joins import fan_out_join
 from parcelspec.settings import Period
 
 INVOICE = ("tran_date", "inv_date", "tracking_number")
-SHIPMENT_COLUMNS = (*INVOICE, *MEASURES, "order_number")
 
 # Where the size of a UPS line comes from, the most trusted first.
 MEASURED, KEYED, PACKED = 1, 2, 3
@@ -78,22 +77,19 @@ def ups_lines(invoices: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def _with_each_box(lines: DataFrame, parcel_boxes: DataFrame) -> DataFrame:
+def with_each_box(lines: Mapping[str, DataFrame], parcel_boxes: DataFrame) -> DataFrame:
+    """FedEx and USPS lines by carrier, each completed from every box of its parcel.
+
+    USPS keeps every distinct outcome. FedEx keeps one row per parcel, invoice day and size, with the
+    largest weight and order number. Both go through one join, so that the boxes are read once.
+    """
     boxes = parcel_boxes.withColumnsRenamed({measure: f"box_{measure}" for measure in MEASURES})
     completed = (f"IF(lacks_{name}, box_{name}, {name}) AS {name}" for name in MEASURES)
-    return fan_out_join(lines.distinct(), boxes, PARCEL).selectExpr(*INVOICE, *completed, "order_number")
-
-
-def fedex_shipments(lines: DataFrame, parcel_boxes: DataFrame) -> DataFrame:
-    """One row per parcel, invoice day and size, with the largest weight billed."""
+    merged = ("weight", "order_number")
     return (
-        _with_each_box(lines, parcel_boxes)
-        .groupBy(*INVOICE, *SIDES)
-        .agg(F.max("weight").alias("weight"), F.max("order_number").alias("order_number"))
-        .select(*SHIPMENT_COLUMNS)
+        fan_out_join(by_carrier(lines).distinct(), boxes, PARCEL)
+        .selectExpr("carrier", *INVOICE, *completed, "order_number")
+        .groupBy("carrier", *INVOICE, *SIDES, *(F.expr(f"IF(carrier = 'usps', {name}, NULL)") for name in merged))
+        .agg(*(F.max(name).alias(name) for name in merged))
+        .select("carrier", *INVOICE, *MEASURES, "order_number")
     )
-
-
-def usps_shipments(lines: DataFrame, parcel_boxes: DataFrame) -> DataFrame:
-    """Every distinct way in which a parcel's transactions and boxes describe it."""
-    return _with_each_box(lines, parcel_boxes).distinct()

@@ -88,7 +88,7 @@ def metrics(cleaned: DataFrame) -> DataFrame:
     """Flag each unit by its median shipment against its median limits.
 
     Takes cleaned shipments with their supplier figures. A unit of which the catalog does not say
-    whether it is a base unit has nothing to be judged by, and counts as none here.
+    whether it is a base unit has no limits to be held to, and counts as none here.
     """
     key = [*NORMAL_UNIT, "base_unit"]
     values = with_limits(cleaned.fillna(False, ["base_unit"])).withColumns(

@@ -11,7 +11,7 @@ from parcelspec.functions.dates import week_start
 from parcelspec.functions.units import normal_uom
 from parcelspec.operators.joins import skew_join
 from parcelspec.operators.ranking import first_per_key, largest, top_per_key
-from parcelspec.rules.carriers import INVOICE, by_carrier, fedex_parcels, ups_parcels
+from parcelspec.rules.carriers import INVOICE, fedex_parcels, ups_parcels
 from parcelspec.settings import Period
 
 

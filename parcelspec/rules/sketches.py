@@ -24,6 +24,10 @@ DISTINCT_SKETCH_BITS = 14
 LANES = 256
 
 
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % LANES)
+
+
 def measure_quartiles(records: DataFrame, factor: Decimal) -> DataFrame:
     """Per unit and measure, values close in rank to the quartiles, and the fences that follow from them."""
     sketched = records.groupBy(*UNIT).agg(
@@ -47,23 +51,22 @@ def weekly_distinct_counts(shipping_lines: DataFrame) -> DataFrame:
     the smallest hashes of its values, so neither the order of rows nor repeats can move an estimate.
     """
     counted = {"sku_count": "sku", "order_count": "order_number", "parcel_count": "tracking_number"}
-    sketches = (
+    sketches = [F.count("*").alias("line_count")] + [
         F.theta_sketch_agg(F.when(has_text(column), F.col(column)), DISTINCT_SKETCH_BITS).alias(name)
         for name, column in counted.items()
-    )
-    estimates = (
+    ]
+    merged = [F.sum("line_count").alias("line_count")] + [
         F.theta_sketch_estimate(F.theta_union_agg(name, DISTINCT_SKETCH_BITS)).alias(name) for name in counted
+    ]
+    lanes = (
+        _in_lanes(shipping_lines.where("order_date IS NOT NULL").select("order_date", *counted.values()))
+        .groupBy(week_start("order_date").alias("week_start"), "lane")
+        .agg(*sketches)
     )
-    overall = shipping_lines.sparkSession.sql("SELECT 0L AS line_count")
-    return (
-        shipping_lines.where("order_date IS NOT NULL")
-        .groupBy(week_start("order_date").alias("week_start"))
-        .agg(F.count("*").alias("line_count"), *sketches)
-        .withColumn("week_start", F.explode(F.array("week_start", F.lit(None))))
-        .unionByName(overall, allowMissingColumns=True)
-        .groupBy("week_start")
-        .agg(F.sum("line_count").alias("line_count"), *estimates)
-    )
+    # Sketches of nothing, so that the overall row is there even without input.
+    nothing = shipping_lines.limit(0).agg(F.lit(None).cast("date"), *sketches)
+    scopes = lanes.withColumn("week_start", F.explode(F.array("week_start", F.lit(None)))).drop("lane")
+    return scopes.union(nothing).groupBy("week_start").agg(*merged)
 
 
 def frequent_sizes(boxes: DataFrame, share: float) -> DataFrame:
@@ -74,7 +77,7 @@ def frequent_sizes(boxes: DataFrame, share: float) -> DataFrame:
     """
     reported = ceil(10 / share)
     lanes = (
-        boxes.select(F.concat_ws("x", *SIDES).alias("size"), (F.spark_partition_id() % LANES).alias("lane"))
+        _in_lanes(boxes.select(F.concat_ws("x", *SIDES).alias("size")))
         .groupBy("lane")
         .agg(F.expr(f"approx_top_k(size, {reported}, {4 * reported}) AS leaders"), F.count("*").alias("boxes"))
     )

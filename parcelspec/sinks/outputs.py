@@ -76,7 +76,7 @@ USPS_WEEKLY = columns(
     **each(["tracking_number", "postmark_date", "transaction_date"], TEXT),
     **each(["weight_lb", *(f"package_{side}" for side in SIDES), "transaction_amount"], AMOUNT),
 )
-RECEIPTS = columns(path=TEXT, size=BIGINT, modified_ms=BIGINT, row_count=BIGINT, problem=TEXT)
+RECEIPTS = columns(path=TEXT, size=BIGINT, modified_ms=BIGINT, fingerprint=TEXT, row_count=BIGINT, problem=TEXT)
 QUARANTINE = columns(
     table_name=TEXT, bad_cells=ArrayType(columns(column_name=TEXT, bad_text=TEXT, expected=TEXT)), record=TEXT
 )
@@ -103,6 +103,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, folder: Folder = None) -> None:
         self.spark = spark
+        self.is_dry_run = not folder
         self.folder = str(folder or scratch_folder(spark, "output"))
 
     def path(self, name: str) -> str:

@@ -25,10 +25,13 @@ class Inbox:
     Attributes:
         path: The folder.
         files_per_batch: The most files of a table to take in one step; by default all that are new.
+        state_partitions: Into how many parts an aggregating job cuts its state; by default the session's
+            shuffle partitions. Every part is committed in every step, and the first run fixes the number.
     """
 
     path: str
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
         reader = arriving_files(spark, self.files_per_batch).schema(SCHEMAS[table])

@@ -60,7 +60,7 @@ class Tables(ABC):
         return self._opened[table]
 
     def check(self, *tables: str) -> None:
-        """Open tables ahead of their use, so that a missing column stops a job before it stores anything."""
+        """Open several tables at once and ahead of their use, so that a missing column shows early."""
         side_by_side(self.spark, (partial(self.__getitem__, table) for table in tables))
 
     @abstractmethod

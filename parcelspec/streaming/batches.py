@@ -9,17 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelspec.session import configured
 from parcelspec.sinks.datasets import Dataset
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+# Invoices come months late, so no watermark may expire state, and it would outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = Lock()
+
 
 def batch_part(number: int, feed: str = "batch") -> str:
     return f"{feed}-{number:09d}"
@@ -31,30 +37,30 @@ def earlier_batches(table: Dataset, number: int) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Invoices come months late, so no watermark may expire state, and it would outgrow the heap.
-
-    Applies only to streams started inside the block, and only if the session has no choice of its own.
-    """
-    unset = [key for key in _ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they are changed for just that moment."""
+    with _starting:
+        wanted = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        if state_partitions:
+            wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with configured(spark, wanted):
+            yield
 
 
 def drain(
-    stream: DataFrame, table_path: str, store: Callable[[DataFrame, int], None], feed: str = "batch"
+    stream: DataFrame,
+    table_path: str,
+    store: Callable[[DataFrame, int], None],
+    state_partitions: int | None = None,
+    feed: str = "batch",
 ) -> None:
     """Hand everything that has arrived to `store`, batch by batch, and return when it is done.
 
-    An aggregating stream hands over just the groups that a batch changed.
+    An aggregating stream hands over just the groups that a batch changed. Its state is cut into
+    `state_partitions` on the first run, by default the session's shuffle partitions, and stays so.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _stream_settings(stream.sparkSession, state_partitions):
         query = writer.start(checkpointLocation=f"{table_path}/_checkpoints/{feed}")
     try:
         query.awaitTermination()

@@ -1,11 +1,18 @@
-"""Loading the weekly postal statements that are dropped into a folder, each wholly and exactly once."""
+"""Loading the weekly postal statements that are dropped into a folder, each wholly and exactly once.
+
+A stream's checkpoint knows files by name alone, but statements are corrected under the same name, and
+the next week's may reuse it. So a checkpoint lasts only as long as the same files are waiting, and what
+is loaded is told by receipts: a file counts as loaded once rows are stored for its name and content.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +31,9 @@ from parcelspec.streaming.batches import batch_part, drain
 NUMBERS = tuple(column.name for column in POSTAL_STATEMENT if isinstance(column.dataType, DecimalType))
 
 # A statement's number is the last one in its file's name, as in `statement_12.csv`.
-FILE_ID = r"((?<=_)-[0-9]+|[0-9]+)[^0-9/]*$"
+FILE_ID = r"((?<=_)-\d+|\d+)[^\d/]*$"
 
-NOT_READ = "empty, or its name was used before; deliver it again under a new name"
+NO_LINES = "the file is empty, or changed while it was read"
 
 
 @dataclass(frozen=True)
@@ -54,84 +61,88 @@ def open_weekly_table(outputs: Outputs, usps_weekly: DataFrame) -> None:
 
 def dropped_rows(outputs: Outputs) -> DataFrame:
     """The statement rows that came through the drop folder, in any run."""
-    table = outputs.usps_weekly()
-    return table.read([part for part in table.parts() if part != OPENING]).select(*CELLS)
+    return outputs.usps_weekly().read(_stored_batches(outputs)).select(*CELLS)
 
 
 def load_statements(spark: SparkSession, drop: DropFolder, outputs: Outputs, run_date: date) -> dict[str, str]:
     """Append the waiting statements to the weekly table and archive them under the run date.
 
     A file with any unreadable number is rejected whole and stays in place; its name and the reason
-    are recorded and returned. Files are moved only after all rows are stored, so a stop in between
-    leaves nothing to do but the move. A corrected file needs a new name to be looked at again.
+    are recorded and returned. Files are moved only after all rows are stored.
     """
+    if outputs.is_dry_run:
+        raise ValueError("loading a drop folder needs an output folder, or archived files' rows would be lost")
     files = Files(spark, drop.path)
     readers = {"csv": partial(csv_lines, line_breaks=drop.line_breaks), "xlsx": workbook_lines}
-    waiting: list[File] = []
+    problems: dict[File, str | None] = {}
     for suffix, read in readers.items():
-        if found := files.find(drop.path, f"[!._]*.{suffix}"):
-            store = partial(_store_batch, outputs, suffix)
-            drain(read(spark, drop.path, drop.files_per_batch), outputs.usps_weekly().path, store, suffix)
-            waiting += found
-    problems = _problems(outputs, waiting)
-    loaded = [file for file in waiting if problems[file] is None]
-    _archive(spark, files, loaded, drop.archive or f"{drop.path}/_loaded", run_date)
+        if waiting := files.find(drop.path, f"[!._]*.{suffix}"):
+            problems |= _load(read(spark, drop.path, drop.files_per_batch), waiting, outputs)
+    loaded = [file for file, problem in problems.items() if problem is None]
+    archive = partial(_archive, files, drop.archive or f"{drop.path}/_loaded", run_date)
+    side_by_side(spark, (partial(archive, file) for file in loaded))
     rejected = {file.name: problem for file, problem in problems.items() if problem}
     outputs.record("drop_folder", "loaded", run_date=run_date, files=len(loaded), rejected=rejected)
     return rejected
 
 
-def _receipts(lines: DataFrame) -> DataFrame:
-    """One row per file, with a reason to reject it, if there is any."""
-    faults = (
-        F.when(is_unreadable(name, "number"), F.format_string(f"{name} is not a number: '%s'", name))
-        for name in NUMBERS
-    )
-    problem = f"""CASE
-        WHEN count(damage) > 0 THEN min(damage)
-        WHEN count_if(is_header) <> 1 THEN 'expected one header of the columns {", ".join(CELLS)}'
-        WHEN max(extra_cells) > max(extra_cells) FILTER (WHERE is_header) THEN 'a row has more cells than the header'
-        ELSE min(concat(coalesce('row ' || row_no || ': ', ''), fault)) FILTER (WHERE NOT is_header)
-    END"""
-    return (
-        lines.withColumn("fault", F.coalesce(*faults))
-        .groupBy(*File._fields)
-        .agg(F.count_if(~F.col("is_header")).alias("row_count"), F.expr(problem).alias("problem"))
-    )
+def _stored_batches(outputs: Outputs) -> list[str]:
+    return [part for part in outputs.usps_weekly().parts() if part != OPENING]
 
 
-def _typed_rows(lines: DataFrame) -> DataFrame:
-    cells = {name: read_number(name) if name in NUMBERS else F.when(has_text(name), F.col(name)) for name in CELLS}
-    file_id = F.regexp_extract(F.substring_index("path", "/", -1), FILE_ID, 1).try_cast("bigint")
-    return lines.where("NOT is_header").withColumns({**cells, "file_id": file_id})
+def _load(lines: DataFrame, waiting: list[File], outputs: Outputs) -> dict[File, str | None]:
+    """Stream the waiting files in, and tell each one's problem: None if its rows are stored."""
+    delivery = "drop-" + hashlib.sha256(repr(waiting).encode()).hexdigest()[:16]
+    drain(lines, outputs.usps_weekly().path, partial(_store_batch, outputs, delivery), feed=delivery)
+    receipts = outputs.receipts().read([part for part in _stored_batches(outputs) if part.startswith(delivery)])
+    verdicts = {File(row.path, row.size, row.modified_ms): row.problem for row in receipts.toLocalIterator()}
+    return {file: verdicts.get(file, NO_LINES) for file in waiting}
 
 
-def _store_batch(outputs: Outputs, feed: str, lines: DataFrame, number: int) -> None:
-    part = batch_part(number, feed)
+def _store_batch(outputs: Outputs, delivery: str, lines: DataFrame, number: int) -> None:
+    part = batch_part(number, delivery)
     receipts = outputs.receipts()
     lines.persist()
     try:
         receipts.append_once(_receipts(lines), part)
-        accepted = receipts.read([part]).where("problem IS NULL").select("path")
-        outputs.usps_weekly().append_once(_typed_rows(skew_join(lines, accepted, ["path"], "left_semi")), part)
+        loaded = receipts.read(_stored_batches(outputs)).where("problem IS NULL")
+        new = receipts.read([part]).where("problem IS NULL").join(loaded, "fingerprint", "left_anti")
+        accepted = skew_join(lines, new.select("path"), ["path"], "left_semi")
+        outputs.usps_weekly().append_once(_typed_rows(accepted), part)
     finally:
         lines.unpersist()
 
 
-def _problems(outputs: Outputs, waiting: list[File]) -> dict[File, str | None]:
-    """The verdict on each waiting file: None if exactly this file, by size and time too, was loaded."""
-    if not waiting:
-        return {}
-    receipts = outputs.receipts().read().where(F.col("modified_ms") >= min(file.modified_ms for file in waiting))
-    verdicts = {File(row.path, row.size, row.modified_ms): row.problem for row in receipts.toLocalIterator()}
-    return {file: verdicts.get(file, NOT_READ) for file in waiting}
+def _receipts(lines: DataFrame) -> DataFrame:
+    """One row per file, with a fingerprint of its name and cells, and any reason to reject it."""
+    faults = (
+        F.when(is_unreadable(name, "number"), F.format_string(f"{name} is not a number: '%s'", name))
+        for name in NUMBERS
+    )
+    cells = ", ".join(f"coalesce({name}, '')" for name in CELLS)
+    figures = (
+        f"substring_index(path, '/', -1) || ':' || sum(CAST(xxhash64({cells}) AS DECIMAL(20))) AS fingerprint",
+        "count_if(NOT is_header) AS row_count",
+        f"""CASE
+            WHEN count(damage) > 0 THEN min(damage)
+            WHEN count_if(is_header) <> 1 THEN 'expected one header of the columns {", ".join(CELLS)}'
+            WHEN max(extra_cells) > max(extra_cells) FILTER (WHERE is_header)
+                THEN 'a row has more cells than the header'
+            ELSE min(coalesce('row ' || row_no || ': ', '') || fault) FILTER (WHERE NOT is_header)
+        END AS problem""",
+    )
+    return lines.withColumn("fault", F.coalesce(*faults)).groupBy(*File._fields).agg(*map(F.expr, figures))
+
 
+def _typed_rows(lines: DataFrame) -> DataFrame:
+    cells = {name: read_number(name) if name in NUMBERS else F.when(has_text(name), F.col(name)) for name in CELLS}
+    file_id = F.regexp_extract("path", FILE_ID, 1).try_cast("bigint")
+    return lines.where("NOT is_header").withColumns({**cells, "file_id": file_id})
 
-def _archive(spark: SparkSession, files: Files, loaded: list[File], archive: str, run_date: date) -> None:
-    def move(file: File) -> None:
-        stem, suffix = posixpath.splitext(file.name)
-        files.move(file.path, f"{archive}/{stem}_{run_date}{suffix}")
 
-    if loaded:
-        files.make_folder(archive)
-        side_by_side(spark, (partial(move, file) for file in loaded))
+def _archive(files: Files, archive: str, run_date: date, file: File) -> None:
+    """Move a file under its name and the run date, with a count if that name is taken already."""
+    stem, suffix = posixpath.splitext(file.name)
+    names = (f"{archive}/{stem}_{run_date}{f'_{copy}' if copy > 1 else ''}{suffix}" for copy in count(1))
+    files.make_folder(archive)
+    files.move(file.path, next(name for name in names if not files.exists(name)))

@@ -5,6 +5,8 @@ All aggregates combine before the shuffle, so a hot key costs one state update p
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +15,14 @@ from parcelspec.functions.arithmetic import total
 from parcelspec.functions.dates import week_start
 from parcelspec.rules import archive, box_model
 from parcelspec.rules.carriers import by_carrier
-from parcelspec.settings import DEFAULTS, Settings
 from parcelspec.sinks.datasets import KeyedDataset
 from parcelspec.sinks.outputs import Outputs
 from parcelspec.streaming.batches import drain
 
 
-def keep_newest_invoices(shipment_archive: DataFrame, outputs: Outputs) -> DataFrame:
+def keep_newest_invoices(
+    shipment_archive: DataFrame, outputs: Outputs, state_partitions: int | None = None
+) -> DataFrame:
     """Keep each shipment's newest billing record, however out of order the records arrive."""
     newest = (
         archive.identified_records(shipment_archive)
@@ -28,11 +31,13 @@ def keep_newest_invoices(shipment_archive: DataFrame, outputs: Outputs) -> DataF
         .select(*SHIPMENT, *(f"newest.{name}" for name in ("tran_date", "inv_date", *MEASURES)), "records")
     )
     table = KeyedDataset(outputs.spark, outputs.path("newest_invoices"), newest.schema, SHIPMENT)
-    drain(newest, table.path, lambda changed, _: table.upsert(changed))
+    drain(newest, table.path, lambda changed, _: table.upsert(changed), state_partitions)
     return table.read()
 
 
-def keep_weekly_spend(fedex_invoices: DataFrame, ups_invoices: DataFrame, outputs: Outputs) -> DataFrame:
+def keep_weekly_spend(
+    fedex_invoices: DataFrame, ups_invoices: DataFrame, outputs: Outputs, state_partitions: int | None = None
+) -> DataFrame:
     """Keep what each courier invoiced per week. A late line still counts in the week of its invoice."""
     lines = by_carrier(
         {
@@ -51,18 +56,20 @@ def keep_weekly_spend(fedex_invoices: DataFrame, ups_invoices: DataFrame, output
         )
     )
     table = KeyedDataset(outputs.spark, outputs.path("weekly_spend"), spend.schema, ["carrier", "week_start"])
-    drain(spend, table.path, lambda changed, _: table.upsert(changed))
+    drain(spend, table.path, lambda changed, _: table.upsert(changed), state_partitions)
     return table.read()
 
 
-def keep_modal_boxes(shipment_archive: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> DataFrame:
+def keep_modal_boxes(
+    shipment_archive: DataFrame, outputs: Outputs, tolerance: Decimal, state_partitions: int | None = None
+) -> DataFrame:
     """Keep each unit's most frequent box, without outlier treatment.
 
     A box type's count and girth only ever grow. So only a type that the batch changed can take the
     lead, and the best of those need only be set against the stored leader.
     """
-    types = box_model.box_types(archive.measured_records(shipment_archive), settings.box_tolerance)
+    types = box_model.box_types(archive.measured_records(shipment_archive), tolerance)
     leading = box_model.most_frequent_first()
     table = KeyedDataset(outputs.spark, outputs.path("modal_boxes"), types.schema, UNIT, leading)
-    drain(types, table.path, lambda changed, _: table.upsert(box_model.modal_types(changed)))
+    drain(types, table.path, lambda changed, _: table.upsert(box_model.modal_types(changed)), state_partitions)
     return box_model.as_published(table.read())

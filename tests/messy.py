@@ -61,6 +61,9 @@ def messy_tables(seed: int, parcels: int = 300) -> dict[str, list[tuple]]:
         ids = pick([f"O{order}"] * 30 + ["", " "], 0.02), pick(DAYS), pick(["F1", "F2", ""]), parcel()
         return *ids, sku, pick(UNITS, 0.03), pieces, ordered, number(MONEY)
 
+    def box() -> tuple:
+        return parcel(), day_text(), pick(WEIGHTS), size(), pick(["O1", "O2", "O3"])
+
     def fedex_line() -> tuple:
         whole, cut = parcel(), random.randrange(2)
         parts = (whole[cut:], pick([whole[:cut]], 0.03)) if whole is not None else (None, "T")
@@ -98,7 +101,7 @@ def messy_tables(seed: int, parcels: int = 300) -> dict[str, list[tuple]]:
     monthly = rows(parcels // 2, postal_line)
     return {
         "shipping_lines": rows(4 * parcels, order_line),
-        "packed_boxes": rows(2 * parcels, lambda: (parcel(), day_text(), pick(WEIGHTS), size(), pick(["O1", "O2", "O3"]))),
+        "packed_boxes": rows(2 * parcels, box),
         "fedex_invoices": rows(parcels // 2, fedex_line),
         "ups_invoices": rows(parcels, ups_line),
         "usps_monthly": monthly,

@@ -1,14 +1,14 @@
-"""Running jobs under special conditions: several at once, with other settings, or stopped halfway."""
+"""Running jobs under special conditions: several at once, or stopped halfway."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import re
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import SparkSession
 
 from parcelspec.sinks.datasets import MARKER
 from parcelspec.storage.files import Files
@@ -22,25 +22,13 @@ def run_cases(request: pytest.FixtureRequest, parameter: str, run: Callable) ->
         return {case: pool.submit(run, case) for case in cases}
 
 
-@contextmanager
-def configured(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in config}
-    for key, value in config.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 @contextmanager
 def stopped_at(place: str, after_commit: bool = False) -> Iterator[None]:
-    """Expect the job to die just before, or just after, it commits a version whose path holds `place`."""
+    """Expect the job to die just before, or just after, it commits a version whose path matches `place`."""
     write_text = Files.write_text
 
     def write_or_stop(files: Files, path: str, text: str) -> None:
-        stop = place in path and path.endswith(MARKER)
+        stop = re.search(place, path) and path.endswith(MARKER)
         if after_commit or not stop:
             write_text(files, path, text)
         if stop:

@@ -27,7 +27,8 @@ def test_lists_may_be_given_or_emptied():
 
 def test_folders_take_their_options():
     assert arguments("weekly_batch --source data")["drop"] is None
-    assert arguments("statement_ingest --source data --output out --drop in --archive old")["drop"] == DropFolder("in", "old")
+    ingest = arguments("statement_ingest --source data --output out --drop in --archive old")
+    assert ingest["drop"] == DropFolder("in", "old")
     assert arguments("stream_modal_boxes --inbox in --files-per-batch 2")["inbox"] == Inbox("in", 2)
 
 

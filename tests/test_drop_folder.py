@@ -8,12 +8,13 @@ from unittest.mock import patch
 import pytest
 
 from parcelspec.plans.ingest import statement_ingest
+from parcelspec.session import configured
 from parcelspec.sinks.outputs import Outputs
 from parcelspec.storage.files import Files
-from parcelspec.streaming.drop_folder import NOT_READ, DropFolder, load_statements
+from parcelspec.streaming.drop_folder import NO_LINES, DropFolder, load_statements
 from tests.comparing import assert_rows
 from tests.making import write_tables
-from tests.running import configured, stopped_at
+from tests.running import stopped_at
 from tests.workbooks import text_row, workbook
 
 HEADINGS = ["Tracking Number", "Postmark Date", "Transaction Date (GMT)", "Weight (lb)"]
@@ -68,7 +69,7 @@ def test_good_files_load_and_bad_ones_stay_with_their_reason(office):
     assert rejected["bad_number.csv"] == "transaction_amount is not a number: '1,5'"
     assert rejected["swapped.csv"].startswith("expected one header")
     assert rejected["shifted.csv"].endswith("more cells than the header")
-    assert rejected["nothing.csv"] == NOT_READ
+    assert rejected["nothing.csv"] == NO_LINES
 
 
 def test_workbooks_load_by_their_headings_and_damaged_ones_are_skipped(office):
@@ -91,25 +92,35 @@ def test_workbooks_load_by_their_headings_and_damaged_ones_are_skipped(office):
 def test_each_file_loads_once_wherever_the_job_stops(office):
     for name in "abc":
         office.deliver(f"{name}.csv", statement(name, name))
-    with stopped_at("usps_weekly/csv-000000000"):
+    with stopped_at("usps_weekly/.*-000000000/"):
         office.load(files_per_batch=1)
-    with stopped_at("usps_weekly/csv-000000001", after_commit=True):
+    with stopped_at("usps_weekly/.*-000000001/", after_commit=True):
         office.load(files_per_batch=1)
+    office.deliver("d.csv", statement("d"))
     with patch.object(Files, "move", side_effect=OSError("no archive")), pytest.raises(OSError, match="no archive"):
         office.load(files_per_batch=1)
     assert office.load(files_per_batch=1) == {}
-    assert office.parcels() == list("aabbcc")
+    assert office.parcels() == list("aabbccd")
     assert office.names() == []
 
 
-def test_an_old_file_still_loads_and_a_reused_name_is_not_archived_unread(office):
-    office.deliver("a.csv", statement("first"))
+def test_files_are_told_apart_by_name_and_content_and_not_by_age(office):
+    for name in ("resent", "reused"):
+        office.deliver(f"{name}.csv", statement(name))
+    office.deliver("corrected.csv", statement("corrected") + "P,,,tbd,,,,\n")
     office.load()
-    office.deliver("a.csv", statement("same name"))
-    office.deliver("old.csv", statement("old"))
+    for name, parcel in {"resent": "resent", "reused": "next week", "corrected": "corrected", "old": "old"}.items():
+        office.deliver(f"{name}.csv", statement(parcel))
     os.utime(office.folder / "old.csv", (1e9, 1e9))
-    assert office.load() == {"a.csv": NOT_READ}
-    assert office.parcels() == ["first", "old"]
+    assert office.load() == {}
+    assert office.parcels() == ["corrected", "next week", "old", "resent", "reused"]
+    assert office.names("_loaded")[-2:] == ["reused_2025-06-16.csv", "reused_2025-06-16_2.csv"]
+
+
+def test_a_dry_run_archives_nothing(spark, office):
+    office.deliver("a.csv", statement("a"))
+    with pytest.raises(ValueError, match="output folder"):
+        load_statements(spark, DropFolder(str(office.folder)), Outputs(spark), RUN_DATE)
     assert office.names() == ["a.csv"]
 
 

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelspec.functions import arithmetic, boxes, dates, text, units
+from parcelspec.session import configured
 from tests.making import frame
-from tests.running import configured
 
 
 def check(spark, kind, expression, examples):
@@ -35,7 +35,8 @@ def test_number_text(any_mode):
 def test_date_text(any_mode):
     readable = ["2025-06-01", " 2025-06-01 25:61 ", "6/1/2025", "06/01/2025 9:05", "6/1/2025 two\nlines"]
     unreadable = [None, "", "2025-02-30", "2/29/2025", "45790", "2025-06-01T10:00", "0000-01-01", "6/1/25", "2025"]
-    check(any_mode, "string", text.read_date("x"), dict.fromkeys(readable, date(2025, 6, 1)) | dict.fromkeys(unreadable))
+    examples = dict.fromkeys(readable, date(2025, 6, 1)) | dict.fromkeys(unreadable)
+    check(any_mode, "string", text.read_date("x"), examples)
 
 
 def test_size_text(any_mode):

@@ -49,7 +49,10 @@ def recorded_error(output):
 
 @pytest.mark.parametrize(
     ("job", "examples", "scale"),
-    [(learned.learned_shipping_weight, UNIT_WEIGHTS, np.log), (learned.learned_freight_charge, FIRST_INVOICES, np.array)],
+    [
+        (learned.learned_shipping_weight, UNIT_WEIGHTS, np.log),
+        (learned.learned_freight_charge, FIRST_INVOICES, np.array),
+    ],
     ids=["weight", "charge"],
 )
 def test_regressions_beat_a_least_squares_line(spark, samples, tmp_path, job, examples, scale):
@@ -76,7 +79,8 @@ def test_the_forecast_beats_the_recent_mean(spark, samples, tmp_path):
 def tables_with_held_out(figure):
     """A few rows on each side of every cutoff; `figure` is the weight or amount of the held-out ones."""
     cases = [(f"S{n}", n < 6, 1 + n % 4) for n in range(9)]
-    sales = [(sku, date(2025, 6, 9) - timedelta(weeks=back), size) for sku, _, size in cases for back in range(0, 16, size)]
+    mondays = [date(2025, 6, 9) - timedelta(weeks=back) for back in range(16)]
+    sales = [(sku, monday, size) for sku, _, size in cases for monday in mondays[::size]]
     return {
         "sku_specs": [{"sku": sku, "uom_code": "EA", "supplier_weight": str(size)} for sku, _, size in cases],
         "shipment_archive": [

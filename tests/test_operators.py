@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from parcelspec.operators import distributions, joins, ranking, sequences
 from parcelspec.operators.components import connected_components
 from parcelspec.operators.proximity import with_cluster
+from parcelspec.session import configured
 from tests import brute_force
 from tests.comparing import assert_rows
 from tests.making import frame
-from tests.running import configured
 
 
 @pytest.fixture(scope="module")

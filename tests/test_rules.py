@@ -40,7 +40,8 @@ def test_a_ups_line_takes_the_box_that_is_largest_in_what_it_lacks(spark, tmp_pa
         packed_boxes=[(parcel, DAY, *box) for parcel in lines for box in boxes],
     )
     found = extract.ups_shipments(spark, source).select("tracking_number", "weight", "height", "order_number")
-    expected = [("nothing", 2, 9, "newest"), ("weight", 8, 9, "heavy"), ("size", 3, 7, "large"), ("both", 8, 1, "heavy")]
+    expected = [("nothing", 2, 9, "newest"), ("weight", 8, 9, "heavy")]
+    expected += [("size", 3, 7, "large"), ("both", 8, 1, "heavy")]
     assert_rows(found, expected)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from parcelspec.operators.distributions import replace_outliers
 from parcelspec.plans import extract, model
 from parcelspec.plans.run import WeeklyRun
+from parcelspec.session import configured
 from tests.making import write_tables
-from tests.running import configured
 
 # Nothing is small enough to broadcast, and a few kilobytes already count as skew.
 AS_IF_LARGE = {

@@ -30,7 +30,8 @@ def test_quartiles_are_within_a_hundredth_in_rank(spark, source):
 
 
 def test_distinct_counts_are_within_five_percent(spark, source):
-    counts = (f"count(DISTINCT {name}) FILTER (trim({name}, ' ') <> '')" for name in ("sku", "order_number", "tracking_number"))
+    counted = ("sku", "order_number", "tracking_number")
+    counts = (f"count(DISTINCT {name}) FILTER (trim({name}, ' ') <> '')" for name in counted)
     exact = f"""SELECT date_trunc('week', order_date)::DATE AS week, count(*), {", ".join(counts)}
         FROM shipping_lines WHERE order_date IS NOT NULL GROUP BY ROLLUP (week)"""
     expected = {row[:2]: row[2:] for row in run_sql(exact, source)[1]}

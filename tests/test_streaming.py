@@ -44,7 +44,7 @@ def test_a_postal_transaction_is_stored_once(feed):
         return parcel, None, day, None, 3, 2, 1, 5
 
     first = {"usps_monthly": [], "usps_weekly": [charged("'P'", "6/2/2025 9:00")] * 2 + [charged("Q", "1/6/2020")]}
-    late = [charged("P", "2025-06-02"), charged("Q", "2020-01-06"), charged("R", "2020-01-06"), charged("''", "1/6/2020")]
+    late = [charged("P", "2025-06-02"), charged("Q", "2020-01-06"), charged("R", "1/6/2020"), charged("''", "1/6/2020")]
     found = feed(incremental.stream_usps_statements, "postal_transactions", first, {"usps_monthly": late})
     assert_rows(found.select("tracking_number", "inv_date"), [("P", JUNE), ("Q", LONG_AGO), ("R", LONG_AGO)])
 
@@ -73,7 +73,9 @@ def test_the_modal_box_changes_only_when_overtaken(feed):
     small, large = (2, 4, 3), (9, 12.5, 8)
     first = [record("P", MAY, 1.02, sides, sku) for sku in "AB" for sides in (small, small, large)]
     second = [record("P", MAY, 1.03, large, "A"), record("P", MAY, 5, (30, 30, 30), "B")]
-    found = feed(incremental.stream_modal_boxes, "modal_boxes", {"shipment_archive": first}, {"shipment_archive": second})
+    found = feed(
+        incremental.stream_modal_boxes, "modal_boxes", {"shipment_archive": first}, {"shipment_archive": second}
+    )
     weight = Decimal("1.02")
     assert_rows(found, [("A", "EA", "6_4_4", 2, weight, 12, 9, 8), ("B", "EA", "2_1_1", 2, weight, 4, 3, 2)])
 
@@ -100,7 +102,11 @@ def test_invoices_and_lines_match_whichever_comes_first(feed):
         "shipping_lines": [line("line first", "2025-01-01"), line("too late", "2025-01-01"), line("together", MAY)],
     }
     second = {
-        "ups_invoices": [invoice("line first", "2025-05-01"), invoice("too late", "2025-05-02"), invoice("together", MAY)],
+        "ups_invoices": [
+            invoice("line first", "2025-05-01"),
+            invoice("too late", "2025-05-02"),
+            invoice("together", MAY),
+        ],
         "shipping_lines": [line("invoice first", "2025-01-01"), line("together", MAY), line("together", MAY, 2)],
     }
     found = feed(incremental.stream_invoice_line_match, "invoice_matches", first, second)

@@ -48,7 +48,8 @@ def test_the_logs_hold_their_past_and_this_run_once(spark, output, messy, messy_
     outputs = Outputs(spark, output)
     assert_matches_sql(outputs.prediction_history().read(), EXPECTED_SQL["prediction_history_append"], messy)
     new_costs, new_changes, old_changes = (
-        len(run_sql(EXPECTED_SQL[name], messy)[1]) for name in ("shipment_costs", "spec_change_report", "spec_change_table")
+        len(run_sql(EXPECTED_SQL[name], messy)[1])
+        for name in ("shipment_costs", "spec_change_report", "spec_change_table")
     )
     assert outputs.cost_log().read().count() == len(messy_rows["cost_log"]) + new_costs
     assert outputs.change_log().read().count() == old_changes + new_changes

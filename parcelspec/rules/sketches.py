@@ -37,11 +37,9 @@ def measure_quartiles(records: DataFrame, factor: Decimal) -> DataFrame:
             for name in MEASURES
         ),
     )
-    return (
-        sketched.unpivot([*UNIT, "shipments"], list(MEASURES), "measure", "found")
-        .selectExpr(*UNIT, "measure", "shipments", "found[0] AS q1", "found[1] AS q2", "found[2] AS q3")
-        .withColumns(fences(factor))
-    )
+    cells = ", ".join(f"'{name}', shipments, {name}[0], {name}[1], {name}[2]" for name in MEASURES)
+    stacked = f"stack({len(MEASURES)}, {cells}) AS (measure, shipments, q1, q2, q3)"
+    return sketched.selectExpr(*UNIT, stacked).withColumns(fences(factor))
 
 
 def weekly_distinct_counts(shipping_lines: DataFrame) -> DataFrame:

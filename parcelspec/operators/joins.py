@@ -30,7 +30,10 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left join for when the right side may be hot too: the matches, plus the rows without any."""
+    """A left join for when the right side may be hot too: the matches, plus the rows without any.
+
+    Both sides appear twice in the plan, so stage one that is costly to compute.
+    """
     unmatched = skew_join(left, right.select(*on).distinct(), on, "left_anti")
     return skew_join(left, right, on).unionByName(unmatched, allowMissingColumns=True)
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelspec.columns import UNIT
 from parcelspec.functions.units import normal_uom
 from parcelspec.plans.run import WeeklyRun
 from parcelspec.rules import catalog, sales
 from parcelspec.rules.carriers import INVOICE
 from parcelspec.settings import DEFAULTS, Settings
 from parcelspec.sources.tables import Source, open_tables
+from parcelspec.storage.scratch import stage
 
 
 def box_dimensions(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,7 +65,7 @@ def single_unit_shipments(spark: SparkSession, source: Source, settings: Setting
 def shipments_with_revenue(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each single-unit shipment with every recent sale and refund booked on it."""
     run = WeeklyRun(spark, source, settings)
-    shipments = run.single_unit_shipments.select(*INVOICE, "sku", "uom_code", "uom_quantity", "weight")
+    shipments = stage(run.single_unit_shipments.select(*INVOICE, *UNIT, "uom_quantity", "weight"), "shipments")
     return sales.with_every_entry(shipments, run.revenue).select(*shipments.columns, *sales.SALE)
 
 

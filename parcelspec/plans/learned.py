@@ -50,8 +50,7 @@ def sku_sales_forecast(
 
 def learned_carton_sizes(spark: SparkSession, source: Source, carton_count: int = 12) -> DataFrame:
     """Learn a range of typical cartons from all packed boxes, and assign each box size to its nearest."""
-    boxes = packing.dated_boxes(open_tables(spark, source)["packed_boxes"])
-    return cartons.assign_cartons(archive.with_real_size(boxes), carton_count)
+    return cartons.assign_cartons(packing.box_sizes(open_tables(spark, source)["packed_boxes"]), carton_count)
 
 
 def invoice_anomaly_scores(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

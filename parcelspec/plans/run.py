@@ -172,7 +172,9 @@ class WeeklyRun:
 
     @cached_property
     def compliance(self) -> DataFrame:
-        return self.metrics.join(self.unit_sales.drop("months_sold"), list(NORMAL_UNIT), "left")
+        halves = (partial(stage, self.metrics, "metrics"), lambda: self.unit_sales)
+        metrics, unit_sales = side_by_side(self.spark, halves)
+        return metrics.join(unit_sales.drop("months_sold"), list(NORMAL_UNIT), "left")
 
     @cached_property
     def shipment_costs(self) -> DataFrame:

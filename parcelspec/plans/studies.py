@@ -79,5 +79,4 @@ def approx_weekly_distinct_counts(spark: SparkSession, source: Source) -> DataFr
 
 def approx_frequent_box_sizes(spark: SparkSession, source: Source, share: float = 0.01) -> DataFrame:
     """The box sizes that make up at least a given share of all packed boxes, with approximate counts."""
-    boxes = packing.dated_boxes(open_tables(spark, source)["packed_boxes"])
-    return sketches.frequent_sizes(archive.with_real_size(boxes), share)
+    return sketches.frequent_sizes(packing.box_sizes(open_tables(spark, source)["packed_boxes"]), share)

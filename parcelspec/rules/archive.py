@@ -17,6 +17,7 @@ from parcelspec.operators.ranking import first_per_key, largest
 from parcelspec.operators.sequences import backfill
 from parcelspec.rules.box_model import box_types
 from parcelspec.rules.cleaning import zeros_as_missing
+from parcelspec.rules.packing import with_real_size
 
 # Which of a shipment's billing records is the newest: the largest in these columns, nulls last.
 RECENCY = ("inv_date", "tran_date", *MEASURES)
@@ -33,11 +34,6 @@ def weighed_records(archive: DataFrame) -> DataFrame:
     return archive.dropna(subset=list(UNIT)).where("weight > 0")
 
 
-def with_real_size(rows: DataFrame) -> DataFrame:
-    """The rows whose three sides are all above 0, with the sides in order."""
-    return rows.where("height > 0 AND length > 0 AND width > 0").withColumns(sides_in_order())
-
-
 def measured_records(archive: DataFrame) -> DataFrame:
     """The records with a unit and four real measures, sides in order. Works on streams too."""
     return with_real_size(weighed_records(archive))

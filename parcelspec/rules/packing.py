@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelspec.columns import MEASURES, PARCEL, SIDES
+from parcelspec.functions.boxes import sides_in_order
 from parcelspec.functions.text import has_text, is_size_length, read_date, read_size
 from parcelspec.operators.parsing import computed_once
 
@@ -14,8 +15,19 @@ def dated_boxes(packed_boxes: DataFrame) -> DataFrame:
     """The boxes with a readable date. Sides are 0 if no size was entered and null if it is garbled."""
     entered = is_size_length("dimensions")
     sides = {name: F.when(entered, side).otherwise(0) for name, side in zip(SIDES, read_size("dimensions"))}
-    boxes = computed_once(packed_boxes, order_date=read_date("order_date"), **sides)
-    return boxes.where("order_date IS NOT NULL").select(*PARCEL, "order_date", *MEASURES, "order_number")
+    dated = computed_once(packed_boxes, order_date=read_date("order_date")).where("order_date IS NOT NULL")
+    return dated.withColumns(sides).select(*PARCEL, "order_date", *MEASURES, "order_number")
+
+
+def with_real_size(rows: DataFrame) -> DataFrame:
+    """The rows whose three sides are all above 0, with the sides in order."""
+    return rows.where("height > 0 AND length > 0 AND width > 0").withColumns(sides_in_order())
+
+
+def box_sizes(packed_boxes: DataFrame) -> DataFrame:
+    """The sides in order of every dated box with a real size."""
+    sides = dated_boxes(packed_boxes).select(*SIDES)
+    return with_real_size(computed_once(sides, **{side: F.col(side) for side in SIDES}))
 
 
 def parcel_boxes(boxes: DataFrame) -> DataFrame:

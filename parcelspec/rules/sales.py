@@ -71,7 +71,7 @@ def sales_by_unit(monthly: DataFrame, months: Sequence[str], shown: Sequence[str
     """
     earlier = F.lag("total_sales").over(Window.partitionBy(*NORMAL_UNIT).orderBy("year_month"))
     calendar = ", ".join(f"'{month}'" for month in sorted(months))
-    months_since_first = f"{len(months)} - array_position(array({calendar}), min(year_month))"
+    months_since_first = f"{len(months)} - min(array_position(array({calendar}), year_month))"
     mean_change = f"coalesce(try_divide(sum((total_sales - earlier) / earlier), {months_since_first}), 0)"
     sold = (total(f"IF(year_month = '{month}', total_sales, NULL)").alias(month_column(month)) for month in shown)
     # Nine decimals first, so that thirds which add up to an exact half are rounded as one.

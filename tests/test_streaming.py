@@ -19,9 +19,10 @@ LONG_AGO = date(2020, 1, 6)
 @pytest.fixture
 def feed(spark, tmp_path):
     """Runs a job on a first delivery, then with two stops on a second one, and returns its table."""
+    inbox = Inbox(str(tmp_path / "inbox"), state_partitions=2)
 
     def run(job, table, first, second):
-        start = partial(job, spark, inbox=Inbox(str(tmp_path / "inbox")), output=tmp_path / "output")
+        start = partial(job, spark, inbox=inbox, output=tmp_path / "output")
         for name, rows in first.items():
             write_file(tmp_path / "inbox" / name / "first.parquet", name, rows)
         start()

@@ -3,43 +3,70 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# How many copies of one row a single task writes out before the work is shared.
-COPIES_PER_TASK = 100_000
+from parcelspec.operators.joins import skew_join
+from parcelspec.operators.ranking import largest, number_rows
+from parcelspec.storage.scratch import stage
+
+# A key with more rows than this is cut into stretches of this length, each a window of its own.
+LONGEST_WINDOW = 10_000
 
 
 def backfill(
-    rows: DataFrame, key: Sequence[str], rank_by: Sequence[str], columns: Sequence[str], name: str
+    rows: DataFrame,
+    key: Sequence[str],
+    rank_by: Sequence[str],
+    columns: Sequence[str],
+    name: str,
+    longest: int = LONGEST_WINDOW,
 ) -> DataFrame:
-    """Number each key's rows from 1 and fill nulls in `columns` from the nearest higher number.
+    """Number each key's rows from 1 in `name`, and fill nulls in `columns` from the nearest higher number.
 
-    Rows rank by the largest `rank_by` columns, nulls last. Copies of a row pass through the window as
-    one counted row, and come out again with consecutive numbers.
+    Rows rank by the largest `rank_by` columns, nulls last. Keys must not be null. Counts them at once,
+    to find any that is too crowded for one window.
     """
+    fill = partial(_fill_windows, rank_by=rank_by, columns=columns, name=name)
+    crowded = rows.groupBy(*key).count().where(F.col("count") > longest)
+    if crowded.isEmpty():
+        return fill(rows, key)
+    crowded = stage(crowded, "crowded-keys")
+    usual = fill(skew_join(rows, crowded, key, "left_anti"), key)
+    # Sorting by where a row came from, last of all, lets the sort spread even copies of a single row.
+    hot = skew_join(rows, crowded, key, "left_semi").withColumn("_origin", F.spark_partition_id())
+    in_order = number_rows(hot, [*key, *largest(*rank_by), "_origin"], "_place")
+    stretches = in_order.selectExpr(*rows.columns, f"_place DIV {longest} AS _stretch")
+    filled = stage(fill(stretches, [*key, "_stretch"]), "stretches")
+    return usual.unionByName(_join_stretches(filled, key, columns, name))
+
+
+def _fill_windows(
+    rows: DataFrame, key: Sequence[str], rank_by: Sequence[str], columns: Sequence[str], name: str
+) -> DataFrame:
     # Looking back along the reversed order takes one pass; looking ahead rescans the rest for each row.
     upward = Window.partitionBy(*key).orderBy(*rank_by)
     so_far = upward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = upward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    copies = F.sum("_copies")
     filled = {column: F.last(column, ignorenulls=True).over(so_far) for column in columns}
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    numbered = distinct.withColumns({**filled, name: copies.over(whole) - copies.over(so_far) + 1})
-    return unfold_copies(numbered, "_copies", name)
-
-
-def unfold_copies(rows: DataFrame, copies: str, number: str, per_task: int = COPIES_PER_TASK) -> DataFrame:
-    """Repeat each row `copies` times, counting `number` up. Many copies are spread over the cluster."""
-    first, last = F.col(number), F.col("_last")
-    ranges = rows.withColumn("_last", first + F.col(copies) - 1)
-    many = F.col(copies) > per_task
-    spread = (
-        ranges.where(many)
-        .withColumn(number, F.explode(F.sequence(first, last, F.lit(per_task))))
-        .withColumn("_last", F.least(last, first + (per_task - 1)))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, first)
+    return rows.withColumns({**filled, name: F.count("*").over(whole) - F.count("*").over(so_far) + 1})
+
+
+def _join_stretches(filled: DataFrame, key: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
+    """Continue numbers and values across stretches. Once filled, its first row speaks for a whole stretch."""
+    stretch = [*key, "_stretch"]
+    firsts = (F.expr(f"max({column}) FILTER (WHERE {name} = 1) AS {column}") for column in columns)
+    above, below = (
+        Window.partitionBy(*key).orderBy(direction("_stretch")).rowsBetween(Window.unboundedPreceding, -1)
+        for direction in (F.asc, F.desc)
+    )
+    handed_on = filled.groupBy(*stretch).agg(F.count("*").alias("_rows"), *firsts).select(
+        *stretch,
+        F.zeroifnull(F.sum("_rows").over(above)).alias("_above"),
+        *(F.last(column, ignorenulls=True).over(below).alias(f"_next_{column}") for column in columns),
     )
-    short = ranges.where(~many).unionByName(spread)
-    return short.withColumn(number, F.explode(F.sequence(first, last))).drop(copies, "_last")
+    continued = {column: F.coalesce(column, f"_next_{column}") for column in columns}
+    continued[name] = F.col(name) + F.col("_above")
+    return skew_join(filled, handed_on, stretch).withColumns(continued).select(*filled.columns).drop("_stretch")

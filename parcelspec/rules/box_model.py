@@ -33,7 +33,7 @@ def box_types(shipments: DataFrame, tolerance: Decimal, key: Sequence[str] = UNI
 
 
 def most_frequent_first() -> list[Column]:
-    """The order of a unit's box types. Of equally frequent ones the bulkier wins: it under-quotes less."""
+    """The order of a unit's box types. Of equally frequent ones the bulkier wins."""
     return [F.desc("shipments"), F.desc("girth"), F.asc("box_bin")]
 
 

@@ -81,7 +81,7 @@ def with_each_box(lines: Mapping[str, DataFrame], parcel_boxes: DataFrame) -> Da
     """FedEx and USPS lines by carrier, each completed from every box of its parcel.
 
     USPS keeps every distinct outcome. FedEx keeps one row per parcel, invoice day and size, with the
-    largest weight and order number. Both go through one join, so that the boxes are read once.
+    largest weight and order number. Both carriers share one join with the boxes.
     """
     boxes = parcel_boxes.withColumnsRenamed({measure: f"box_{measure}" for measure in MEASURES})
     completed = (f"IF(lacks_{name}, box_{name}, {name}) AS {name}" for name in MEASURES)

@@ -16,7 +16,7 @@ from parcelspec.settings import Period
 
 
 def fedex_charges(invoices: DataFrame) -> DataFrame:
-    """FedEx restates a parcel's whole charge on each line, so the day's largest counts."""
+    """Of a parcel's FedEx lines on one day, only the largest counts."""
     return fedex_parcels(invoices).groupBy(*INVOICE).agg(F.max("net_charge").alias("charge"))
 
 

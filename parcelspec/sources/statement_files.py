@@ -103,7 +103,7 @@ def _unpack_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _statement_lines(content: bytes) -> Iterator[dict]:
-    """Damage that shows only halfway ends the lines with a problem, which rejects the whole file."""
+    """Damage that shows only halfway ends the lines with one that says so, which rejects the whole file."""
     names: dict[int, str] = {}
     try:
         for number, cells in xlsx.sheet_rows(content):

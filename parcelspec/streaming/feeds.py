@@ -20,7 +20,7 @@ from parcelspec.sinks.outputs import Outputs
 from parcelspec.storage.scratch import stage
 from parcelspec.streaming.batches import batch_part, drain, earlier_batches
 
-# Carriers reuse tracking numbers, so an invoice belongs only to an order of at most this many days before.
+# An invoice belongs only to an order placed at most this many days before it.
 MATCH_DAYS = 120
 
 

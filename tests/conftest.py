@@ -4,14 +4,51 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
 from parcelspec.session import start_session
+from parcelspec.storage.files import Files
 from tests.making import write_tables
 from tests.messy import messy_tables
+from tests.stopping import write_or_stop
+
+OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.fixture(autouse=True)
+def run_together(request, tmp_path_factory) -> None:
+    """The first of a module's tests marked `together` runs them all at once: a small job mostly waits.
+
+    Such tests must leave the session's settings alone, and take no per-test fixture but `tmp_path`.
+    """
+    if OUTCOME in request.node.stash or not request.node.get_closest_marker("together"):
+        return
+
+    def argument(test: pytest.Function, name: str) -> object:
+        if hasattr(test, "callspec") and name in test.callspec.params:
+            return test.callspec.params[name]
+        return tmp_path_factory.mktemp("test") if name == "tmp_path" else request.getfixturevalue(name)
+
+    with ThreadPoolExecutor(8) as pool:
+        for test in request.session.items:
+            if test.parent is request.node.parent and test.get_closest_marker("together"):
+                arguments = {name: argument(test, name) for name in signature(test.function).parameters}
+                test.stash[OUTCOME] = pool.submit(test.function, **arguments)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Report a test that has run already instead of running it again."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +64,8 @@ def spark() -> Iterator[SparkSession]:
     }
     session = start_session("parcelspec tests", config)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with patch.object(Files, "write_text", write_or_stop):
+        yield session
     session.stop()
 
 

@@ -36,7 +36,8 @@ def arrow_table(schema: StructType, rows: Iterable[Mapping | Sequence]) -> pa.Ta
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(StructType.fromDDL(schema), rows))
+    layout = spark.sql(f"SELECT CAST(NULL AS STRUCT<{schema}>)").schema[0].dataType
+    return spark.createDataFrame(arrow_table(layout, rows))
 
 
 def write_file(path: Path, table: str, rows: Iterable[Mapping | Sequence]) -> None:

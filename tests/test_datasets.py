@@ -10,7 +10,9 @@ from parcelspec.sinks.datasets import CsvDataset, Dataset, KeyedDataset, superse
 from parcelspec.storage.scratch import shared_folder, stage
 from tests.comparing import assert_rows
 from tests.making import frame
-from tests.running import stopped_at
+from tests.stopping import stopped_at
+
+pytestmark = pytest.mark.together
 
 PAIRS = "key string, value int"
 
@@ -49,7 +51,7 @@ def test_a_stopped_overwrite_leaves_the_old_rows(spark, tmp_path):
     old, new = frame(spark, PAIRS, [("a", 1)]), frame(spark, PAIRS, [("b", 2)])
     dataset = Dataset(spark, str(tmp_path / "table"), old.schema)
     dataset.overwrite(old)
-    with stopped_at("table"):
+    with stopped_at(tmp_path):
         dataset.overwrite(new)
     before = dataset.read()
     assert superseded_versions(spark, str(tmp_path)) == []

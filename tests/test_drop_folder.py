@@ -14,7 +14,7 @@ from parcelspec.storage.files import Files
 from parcelspec.streaming.drop_folder import NO_LINES, DropFolder, load_statements
 from tests.comparing import assert_rows
 from tests.making import write_tables
-from tests.running import stopped_at
+from tests.stopping import stopped_at
 from tests.workbooks import text_row, workbook
 
 HEADINGS = ["Tracking Number", "Postmark Date", "Transaction Date (GMT)", "Weight (lb)"]
@@ -49,12 +49,9 @@ class Office:
         return sorted(file.name for file in (self.folder / subfolder).glob("[!._]*"))
 
 
-@pytest.fixture
-def office(spark, tmp_path):
-    return Office(spark, tmp_path)
-
-
-def test_good_files_load_and_bad_ones_stay_with_their_reason(office):
+@pytest.mark.together
+def test_good_files_load_and_bad_ones_stay_with_their_reason(spark, tmp_path):
+    office = Office(spark, tmp_path)
     office.deliver("week 7.csv", f'﻿{HEADER},row_no\r\n" a,""b ",,  ," 1.005 ",,0,-1,2,1\r\n')
     office.deliver("header_only.csv", statement())
     office.deliver("bad_number.csv", statement("lost") + 'lost,,,1,2,3,4,"1,5"\n')
@@ -72,7 +69,9 @@ def test_good_files_load_and_bad_ones_stay_with_their_reason(office):
     assert rejected["nothing.csv"] == NO_LINES
 
 
-def test_workbooks_load_by_their_headings_and_damaged_ones_are_skipped(office):
+@pytest.mark.together
+def test_workbooks_load_by_their_headings_and_damaged_ones_are_skipped(spark, tmp_path):
+    office = Office(spark, tmp_path)
     cells = ["P", "6/2/2025", "6/3/2025", "1", "2", "3", "4", "5"]
     good = text_row("Remark", *reversed(HEADINGS)) + "<row/>" + text_row("ignored", *reversed(cells))
     office.deliver("statement_3.xlsx", workbook(good))
@@ -89,12 +88,15 @@ def test_workbooks_load_by_their_headings_and_damaged_ones_are_skipped(office):
     }
 
 
-def test_each_file_loads_once_wherever_the_job_stops(office):
+@pytest.mark.together
+def test_each_file_loads_once_wherever_the_job_stops(spark, tmp_path):
+    office = Office(spark, tmp_path)
     for name in "abc":
         office.deliver(f"{name}.csv", statement(name, name))
-    with stopped_at("usps_weekly/.*-000000000/"):
+    table = office.outputs.usps_weekly().path
+    with stopped_at(table, "-000000000"):
         office.load(files_per_batch=1)
-    with stopped_at("usps_weekly/.*-000000001/", after_commit=True):
+    with stopped_at(table, "-000000001", after_commit=True):
         office.load(files_per_batch=1)
     office.deliver("d.csv", statement("d"))
     with patch.object(Files, "move", side_effect=OSError("no archive")), pytest.raises(OSError, match="no archive"):
@@ -104,7 +106,9 @@ def test_each_file_loads_once_wherever_the_job_stops(office):
     assert office.names() == []
 
 
-def test_files_are_told_apart_by_name_and_content_and_not_by_age(office):
+@pytest.mark.together
+def test_files_are_told_apart_by_name_and_content_and_not_by_age(spark, tmp_path):
+    office = Office(spark, tmp_path)
     for name in ("resent", "reused"):
         office.deliver(f"{name}.csv", statement(name))
     office.deliver("corrected.csv", statement("corrected") + "P,,,tbd,,,,\n")
@@ -117,14 +121,17 @@ def test_files_are_told_apart_by_name_and_content_and_not_by_age(office):
     assert office.names("_loaded")[-2:] == ["reused_2025-06-16.csv", "reused_2025-06-16_2.csv"]
 
 
-def test_a_dry_run_archives_nothing(spark, office):
+@pytest.mark.together
+def test_a_dry_run_archives_nothing(spark, tmp_path):
+    office = Office(spark, tmp_path)
     office.deliver("a.csv", statement("a"))
     with pytest.raises(ValueError, match="output folder"):
         load_statements(spark, DropFolder(str(office.folder)), Outputs(spark), RUN_DATE)
     assert office.names() == ["a.csv"]
 
 
-def test_a_file_read_in_blocks_is_still_judged_whole(spark, office):
+def test_a_file_read_in_blocks_is_still_judged_whole(spark, tmp_path):
+    office = Office(spark, tmp_path)
     parcels = [f"P{number:04d}" for number in range(400)]
     office.deliver("good.csv", statement(*parcels))
     office.deliver("bad.csv", statement(*parcels) + "last,,,tbd,,,,\n")
@@ -133,6 +140,7 @@ def test_a_file_read_in_blocks_is_still_judged_whole(spark, office):
     assert office.parcels() == parcels
 
 
+@pytest.mark.together
 def test_without_a_drop_folder_the_table_is_just_its_opening_copy(spark, tmp_path):
     row = ("P", "pending", None, 1, 2, 3, 4, 5)
     source = write_tables(tmp_path / "source", usps_weekly=[row, row])

@@ -11,6 +11,8 @@ from tests import brute_force
 from tests.comparing import assert_rows, run_sql
 from tests.making import write_tables
 
+pytestmark = pytest.mark.together
+
 
 @pytest.fixture(scope="module")
 def source(messy_rows, tmp_path_factory):

@@ -13,6 +13,8 @@ from parcelspec.plans.sql import EXPECTED_SQL
 from tests.comparing import assert_rows, in_order, run_sql
 from tests.making import frame, write_tables
 
+pytestmark = pytest.mark.together
+
 UNIT_WEIGHTS = f"""
 SELECT sku, uom_code, supplier_weight, actual_weight, first_day < '2024-12-01' AS training
 FROM (

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from parcelspec.operators import distributions, joins, ranking, sequences
 from parcelspec.operators.components import connected_components
 from parcelspec.operators.proximity import with_cluster
-from parcelspec.session import configured
 from tests import brute_force
 from tests.comparing import assert_rows
 from tests.making import frame
 
+pytestmark = pytest.mark.together
+
 
 @pytest.fixture(scope="module")
 def measured():
@@ -92,12 +93,6 @@ def test_as_of_join_takes_the_latest_version_before_the_day(spark):
     assert_rows(found, [*expected, (2, 9, None, None)])
 
 
-def test_rows_are_numbered_across_blocks(spark):
-    rows = spark.range(3000, numPartitions=5).select((F.col("id") * 7919 % 1000).alias("value"))
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert_rows(ranking.number_rows(rows, ["value"], "place"), [(n + 1, n // 3) for n in range(3000)])
-
-
 @pytest.mark.parametrize(
     ("size", "number", "places"),
     [(10, 2, range(11, 21)), (500, 3, range(1001, 1201)), (500, 4, []), (None, 1, range(1, 1201))],
@@ -119,12 +114,17 @@ def test_backfill_flows_only_from_lower_ranks(spark):
     assert_rows(found, [(1, 9, 70, 1), (1, 9, 70, 2), (1, 7, 70, 3), (1, 5, 50, 4), (1, 3, None, 5)])
 
 
-def test_many_copies_are_written_out_by_several_tasks(spark):
-    rows = frame(spark, "key int, place bigint, copies bigint", [(1, 1, 2), (2, 3, 1003)])
-    found = sequences.unfold_copies(rows, "copies", "place", per_task=10).withColumn("task", F.spark_partition_id())
-    unfolded = found.collect()
-    assert_rows([row[:2] for row in unfolded], [(1 if place < 3 else 2, place) for place in range(1, 1006)])
-    assert len({row.task for row in unfolded if row.key == 2}) >= min(2, spark.sparkContext.defaultParallelism)
+def test_backfill_carries_across_the_stretches_of_a_crowded_key(spark):
+    random = Random(4)
+    rows = [(key, random.randrange(9), random.randrange(1, 30)) for key in (1, 2, 3) for _ in range(2 * key**3)]
+    rows = [(key, day, value if value < 4 else None) for key, day, value in rows]
+    expected = []
+    for group in brute_force.grouped(rows, lambda row: row[0]).values():
+        group.sort(key=lambda row: (row[1], row[2] or 0), reverse=True)
+        for place, (key, day, _) in enumerate(group):
+            expected.append((key, day, next((row[2] for row in group[place:] if row[2]), None), place + 1))
+    days = frame(spark, "key int, day int, a int", rows)
+    assert_rows(sequences.backfill(days, ["key"], ["day", "a"], ["a"], "place", longest=3), expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):

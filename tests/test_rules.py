@@ -3,11 +3,15 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from parcelspec.plans import extract, model
 from parcelspec.rules import box_model, compliance, postal, sales, views
 from tests.comparing import assert_rows
 from tests.making import frame, write_tables
 
+pytestmark = pytest.mark.together
+
 DAY = "2025-06-01"
 
 

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelspec.operators.distributions import replace_outliers
+from parcelspec.operators.ranking import number_rows
 from parcelspec.plans import extract, model
 from parcelspec.plans.run import WeeklyRun
 from parcelspec.session import configured
+from tests.comparing import assert_rows
 from tests.making import write_tables
 
 # Nothing is small enough to broadcast, and a few kilobytes already count as skew.
@@ -58,6 +60,11 @@ def test_a_placeholder_parcel_on_both_sides_forms_no_pairs(spark, tmp_path):
     assert found == [(Decimal(count - 1) / 100, count - 1)]
 
 
+def test_rows_are_numbered_across_blocks(large):
+    rows = large.range(3000, numPartitions=5).select((F.col("id") * 7919 % 1000).alias("value"))
+    assert_rows(number_rows(rows, ["value"], "place"), [(n + 1, n // 3) for n in range(3000)])
+
+
 def test_look_backs_reach_the_scans(large, messy):
     run = WeeklyRun(large, messy)
     assert plan_of(run.newest).count("GreaterThanOrEqual(invoice_date,2025-03-17)") == 2

@@ -10,26 +10,28 @@ from parcelspec.plans import incremental
 from parcelspec.sources.streams import Inbox
 from tests.comparing import assert_rows
 from tests.making import write_file, write_tables
-from tests.running import stopped_at
+from tests.stopping import stopped_at
+
+pytestmark = pytest.mark.together
 
 MAY, JUNE = date(2025, 5, 5), date(2025, 6, 2)
 LONG_AGO = date(2020, 1, 6)
 
 
-@pytest.fixture
-def feed(spark, tmp_path):
+@pytest.fixture(scope="module")
+def feed(spark, tmp_path_factory):
     """Runs a job on a first delivery, then with two stops on a second one, and returns its table."""
-    inbox = Inbox(str(tmp_path / "inbox"), state_partitions=2)
 
     def run(job, table, first, second):
-        start = partial(job, spark, inbox=inbox, output=tmp_path / "output")
+        inbox, output = tmp_path_factory.mktemp("inbox"), tmp_path_factory.mktemp("output")
+        start = partial(job, spark, inbox=Inbox(str(inbox), state_partitions=2), output=output)
         for name, rows in first.items():
-            write_file(tmp_path / "inbox" / name / "first.parquet", name, rows)
+            write_file(inbox / name / "first.parquet", name, rows)
         start()
         for name, rows in second.items():
-            write_file(tmp_path / "inbox" / name / "second.parquet", name, rows)
+            write_file(inbox / name / "second.parquet", name, rows)
         for after_commit in (False, True):
-            with stopped_at(f"/output/{table}/", after_commit):
+            with stopped_at(output / table, after_commit=after_commit):
                 start()
         return start()
 

@@ -17,7 +17,9 @@ from parcelspec.sources.schemas import POSTAL_STATEMENT
 from parcelspec.sources.tables import SchemaError
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 from tests.making import frame, write_tables
-from tests.running import stopped_at
+from tests.stopping import stopped_at
+
+pytestmark = pytest.mark.together
 
 RUN_DATE = date(2025, 6, 16)
 
@@ -32,7 +34,7 @@ def output(spark, messy_rows, tmp_path_factory):
         csv.writer(file).writerows([POSTAL_STATEMENT.names, *messy_rows["usps_weekly"]])
     command = f"""weekly_batch --source {source} --drop {folder}/drop --output {folder}/output
         --run-date {RUN_DATE} --upload-rows 40 --save {folder}/totals""".split()
-    with stopped_at("/output/predictions/"):
+    with stopped_at(folder / "output" / "predictions"):
         cli.main(command)
     cli.main(command)
     return folder / "output"
@@ -151,7 +153,7 @@ def test_a_second_upload_leaves_no_piece_of_the_first(spark, empty, tmp_path):
 
 def test_a_replay_redoes_only_unfinished_dates(spark, messy, tmp_path):
     days = [date(2025, 5, 31), date(2025, 6, 3)]
-    with stopped_at(str(days[1])):
+    with stopped_at(tmp_path, str(days[1])):
         weekly.past_runs_replay(spark, messy, output=tmp_path, run_dates=days)
     found = weekly.past_runs_replay(spark, messy, output=tmp_path, run_dates=days)
     expected = " UNION ALL ".join(f"({complete(DATED_MODAL_BOXES, day, **KNOWN_INVOICES)})" for day in days)

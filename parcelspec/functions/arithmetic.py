@@ -37,6 +37,11 @@ def relative_change(new: str, old: str) -> Column:
     return half_even(f"try_divide({new} - {old}, {old})")
 
 
+def percentage(part: str, whole: str) -> Column:
+    """100 * part / whole rounded half to even, null when `whole` is null or 0."""
+    return F.expr(f"CAST(100 * bround(try_divide({part}, {whole}), 4) AS {AMOUNT_SQL})")
+
+
 def zero_to_null(value: str) -> Column:
     """The carriers write 0 for a measure that they did not take."""
     return F.expr(f"IF({value} = 0, NULL, {value})")

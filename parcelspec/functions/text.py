@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelspec.functions.arithmetic import AMOUNT_SQL
+from parcelspec.functions.arithmetic import AMOUNT_SQL, percentage
 
 NUMBER = r" *(-?\d{1,7}(?:\.\d+)?) *"
 
@@ -65,9 +65,9 @@ def folded(text: str) -> Column:
     return F.expr(f"lower(rtrim({text}))")
 
 
-def percent_label(fraction: str) -> Column:
-    """A fraction as text such as `12.50%`; null stays null."""
-    return F.expr(f"IF({fraction} IS NULL, NULL, format_string('%.2f%%', {fraction} * 100))")
+def percent_label(part: str, whole: str) -> Column:
+    """One amount against another as text such as `12.50%`; null when `whole` is null or 0."""
+    return F.concat(percentage(part, whole), F.lit("%"))
 
 
 def dollar_label(amount: str) -> Column:

@@ -60,7 +60,8 @@ def _linked_cells(touching: DataFrame, points: DataFrame, edge: int) -> DataFram
     Measured from each cell's own corner in the direction of the step, that is so when the point here
     is strictly ahead of the point there on every axis along which the step moves. Being ahead on x
     means having a 1 where the other has a 0 after the same leading bits, which is an equality to
-    partition by. Sorting takes care of y, and a running maximum of z.
+    partition by. Sorting takes care of y, and a running maximum of z. A sweep has one row per value of
+    y, so at most `edge` rows however many points the cells hold.
     """
     ends = touching.selectExpr("*", "stack(2, 1, here, 0, there) AS (is_here, cell)")
     # On an axis without movement any point here counts as ahead. Such an axis is taken for x if there
@@ -81,10 +82,12 @@ def _linked_cells(touching: DataFrame, points: DataFrame, edge: int) -> DataFram
         *(f"along[{i}].ahead AS {name}" for i, name in enumerate("xyz")),
         f"explode(sequence(0, IF(along[0].moves, {top_bit}, 0))) AS bit",
     ).where("getbit(x, bit) = is_here")
-    leading_bits = F.expr("shiftright(x, bit + 1)")
-    further = Window.partitionBy("here", "there", "bit", leading_bits).orderBy(F.desc("y"), "is_here")
-    return (
-        probes.withColumn("best_z", F.max(F.expr("IF(is_here = 1, z, NULL)")).over(further))
-        .where("is_here = 0 AND best_z > z")
-        .select("here", "there")
+    sweep = ["here", "there", "bit", "leading_bits"]
+    levels = (
+        probes.withColumn("leading_bits", F.expr("shiftright(x, bit + 1)"))
+        .groupBy(*sweep, "y")
+        .agg(F.expr("max(IF(is_here = 1, z, NULL)) AS z_here"), F.expr("min(IF(is_here = 0, z, NULL)) AS z_there"))
     )
+    further = Window.partitionBy(*sweep).orderBy(F.desc("y")).rowsBetween(Window.unboundedPreceding, -1)
+    linked = F.max("z_here").over(further) > F.col("z_there")
+    return levels.withColumn("linked", linked).where("linked").select("here", "there")

@@ -70,7 +70,8 @@ def sku_history_download(
 ) -> DataFrame:
     """Look up one SKU's shipments, optionally of one unit, and write them as a dated download."""
     rows = views.sku_history(_datasets(spark, source, published, settings, sku).filled, sku, unit)
-    Outputs(spark, output).export("sku_history", settings.run_date, rows.drop("uom_quantity"))
+    # Rebalancing makes one file of an ordinary SKU and several of a best seller.
+    Outputs(spark, output).export("sku_history", settings.run_date, rows.drop("uom_quantity").hint("rebalance"))
     return rows
 
 

@@ -1,6 +1,5 @@
 SELECT inv_date, weekofyear(inv_date)::INT AS iso_week, tracking_number, fulfillment_number, sku, uom_code,
     estimated_cost, cost, cost - estimated_cost AS cost_gap,
-    (cost_gap * 100)::DOUBLE / nullif(estimated_cost * 100, 0)::DOUBLE AS deviation,
-    if(deviation < 0, '-', '')
-        || round(abs(deviation * 100)::DECIMAL(30, 10), 2)::DECIMAL(30, 2)::VARCHAR || '%' AS deviation_label
-FROM cost_log
+    cents::DOUBLE / nullif(estimated_cost * 100, 0)::DOUBLE AS deviation,
+    (@quotient(cents, estimated_cost, 2))::VARCHAR || '%' AS deviation_label
+FROM (SELECT *, (cost - estimated_cost) * 100 AS cents FROM cost_log)

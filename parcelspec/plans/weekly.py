@@ -56,7 +56,7 @@ def weekly_batch(
         }
         upkeep = (_keep_prediction_history, publishing.open_cost_log, publishing.open_change_log)
         stored = side_by_side(spark, (partial(step, run, outputs) for step in (*steps.values(), *upkeep)))
-    return _control_totals(dict(zip(steps, stored)))
+    return _control_totals(spark, dict(zip(steps, stored)))
 
 
 def _keep_prediction_history(run: WeeklyRun, outputs: Outputs) -> None:
@@ -64,17 +64,24 @@ def _keep_prediction_history(run: WeeklyRun, outputs: Outputs) -> None:
     publishing.append_predictions(run, outputs)
 
 
-def _control_totals(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    totals = (
-        rows.agg(
-            F.lit(name).alias("dataset"),
-            F.count("*").alias("row_count"),
+def _control_totals(spark: SparkSession, datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, SKUs and summed weight or cost of each dataset; an empty one has its row too."""
+    figures = (
+        rows.select(F.lit(name), F.lit(1), "sku", "cost" if "cost" in rows.columns else "weight")
+        for name, rows in datasets.items()
+    )
+    names = spark.range(1).select(F.explode(F.lit(list(datasets))).alias("dataset"))
+    return (
+        reduce(DataFrame.union, figures)
+        .toDF("dataset", "row", "sku", "figure")
+        .unionByName(names, allowMissingColumns=True)
+        .groupBy("dataset")
+        .agg(
+            F.count("row").alias("row_count"),
             F.count_distinct("sku").alias("sku_count"),
-            total("weight" if "weight" in rows.columns else "cost").alias("total"),
+            total("figure").alias("total"),
         )
-        for name, rows in datasets.items()
     )
-    return reduce(DataFrame.unionByName, totals)
 
 
 def shipment_history(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspec.columns import MEASURES, NORMAL_UNIT, PUBLISHED_MEASURES, SHIPMENT, UNIT
-from parcelspec.functions.arithmetic import AMOUNT, total
+from parcelspec.functions.arithmetic import AMOUNT, percentage, total
 from parcelspec.functions.text import dollar_label, percent_label
 from parcelspec.operators.distributions import bin_center
 from parcelspec.operators.ranking import page_of, smallest
@@ -141,8 +141,7 @@ def cost_kpis(costs: DataFrame) -> DataFrame:
         *(F.zeroifnull(F.sum(name)).alias(name) for name in ("over_count", "under_count")),
         *(total(name).alias(name) for name in ("total_cost", "total_estimated")),
     )
-    deviation = F.expr("bround(try_divide(total_cost - total_estimated, total_estimated), 4)")
-    return kpis.withColumn("deviation_pct", (deviation * 100).cast(AMOUNT))
+    return kpis.withColumn("deviation_pct", percentage("total_cost - total_estimated", "total_estimated"))
 
 
 def cost_headlines(costs: DataFrame) -> DataFrame:
@@ -175,13 +174,13 @@ def _cost_gaps(costs: DataFrame, condition: str) -> DataFrame:
 def over_estimate(costs: DataFrame) -> DataFrame:
     """The shipments that cost more than estimated, the worst first."""
     rows = _cost_gaps(costs, "cost > estimated_cost").orderBy(F.desc_nulls_last("deviation"))
-    return rows.withColumn("deviation_label", percent_label("deviation"))
+    return rows.withColumn("deviation_label", percent_label("cost_gap", "estimated_cost"))
 
 
 def under_estimate(costs: DataFrame) -> DataFrame:
     """The shipments that cost less than estimated, the largest relative saving first."""
     rows = _cost_gaps(costs, "cost < estimated_cost").orderBy(F.asc_nulls_last("deviation"))
-    return rows.withColumn("deviation_label", percent_label("deviation"))
+    return rows.withColumn("deviation_label", percent_label("cost_gap", "estimated_cost"))
 
 
 def over_estimate_page(costs: DataFrame, search: str, size: int | None, number: int) -> DataFrame:

@@ -65,7 +65,8 @@ def test_folding_keeps_accents_and_leading_spaces(spark):
 
 
 def test_labels(spark):
-    check(spark, "double", text.percent_label("x"), {0.125: "12.50%", -2.0: "-200.00%", None: None})
+    percents = {1: "12.50%", 1.15: "14.38%", 0.01: "0.12%", -16: "-200.00%", None: None}
+    check(spark, "decimal(18,2)", text.percent_label("x", "CAST(8 AS DECIMAL(18, 2))"), percents)
     check(spark, "decimal(18,2)", text.dollar_label("x"), {-1234.5: "-$1,234.50", 0: "$0.00", None: None})
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from parcelspec.functions.arithmetic import FINE_SQL
 from parcelspec.operators.joins import skew_join
 from parcelspec.operators.ranking import first_per_key
+from parcelspec.storage.scratch import stage
 
 
 def tally(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -81,11 +82,13 @@ def medians(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> Dat
 def fill_with_mode(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
     """Replace nulls with the key's most frequent value, the smallest on ties.
 
-    Only the rows with a gap take part in the join; the rest are not shuffled at all.
+    Only the rows with a gap take part in the join; the rest are not shuffled at all. Runs at once: the
+    rows and the filled gaps are staged, so the result is just two scans however often it is read.
     """
+    rows = stage(rows, "unfilled")
     known, gaps = rows.where(F.isnotnull(column)), rows.where(F.isnull(column)).drop(column)
     modes = first_per_key(known.groupBy(*key, column).count(), key, [F.desc("count"), column]).drop("count")
-    return known.unionByName(skew_join(gaps, modes, key, "left"))
+    return known.unionByName(stage(skew_join(gaps, modes, key, "left"), "filled-gaps"))
 
 
 def _inlier_ranges(rows: DataFrame, key: Sequence[str], measures: Sequence[str], factor: Decimal) -> DataFrame:

@@ -120,8 +120,8 @@ class WeeklyRun:
 
     @cached_property
     def filled(self) -> DataFrame:
-        """Runs the joins of all feeds at once and stages them: each later step reads them several times."""
-        return cleaning.fill_gaps(stage(self.newest, "newest"))
+        """The first use runs the joins of all feeds; every later step starts from their staged result."""
+        return cleaning.fill_gaps(self.newest)
 
     @cached_property
     def cleaned(self) -> DataFrame:

@@ -8,7 +8,6 @@ from parcelspec.columns import MEASURES, UNIT
 from parcelspec.rules import archive, box_model, cleaning, costs, groups, packing, sketches
 from parcelspec.settings import DEFAULTS, Settings
 from parcelspec.sources.tables import Source, open_tables
-from parcelspec.storage.scratch import stage
 
 
 def _archive(spark: SparkSession, source: Source) -> DataFrame:
@@ -22,7 +21,7 @@ def _measured(spark: SparkSession, source: Source) -> DataFrame:
 def archive_modal_boxes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the weekly cleaning and box model over the whole archive."""
     newest = archive.newest_records(_archive(spark, source)).select(*UNIT, "uom_norm", *MEASURES)
-    cleaned = cleaning.treat_outliers(cleaning.fill_gaps(stage(newest, "newest")), settings.outlier_factor)
+    cleaned = cleaning.treat_outliers(cleaning.fill_gaps(newest), settings.outlier_factor)
     return box_model.modal_boxes(cleaned, settings.box_tolerance)
 
 

@@ -42,7 +42,6 @@ def weekly_batch(
         run.usps_weekly = run.usps_weekly.unionByName(dropped_rows(outputs))
 
         run.keep("single_unit_lines", "preferred_figures")
-        run.keep("filled")
         run.keep("cleaned", "sold")
         run.keep("predictions")
 

@@ -1 +1,4 @@
-"""The business rules, as lazy functions from DataFrames to DataFrames. They read and write nothing."""
+"""The business rules, as functions from DataFrames to DataFrames.
+
+They know no paths and publish nothing. They are lazy unless they say that they run at once.
+"""

@@ -23,7 +23,7 @@ def zeros_as_missing(shipments: DataFrame) -> DataFrame:
 def fill_gaps(shipments: DataFrame) -> DataFrame:
     """Give shipments without a weight their unit's most frequent one, and drop what stays unusable.
 
-    A missing height alone drops nothing and becomes 0. Reads its input three times, so stage it.
+    A missing height alone drops nothing and becomes 0. Runs at once and stages the shipments.
     """
     weighed = fill_with_mode(zeros_as_missing(shipments), NORMAL_UNIT, "weight")
     usable = weighed.dropna(subset=["weight", "length", "width"]).fillna(0, ["height"])

@@ -1,6 +1,6 @@
 """Answers that take repeated passes: fully trimmed weights, chains of box sizes and of shared parcels.
 
-Unlike the other rules these start Spark jobs when called, and stage their passes on shared storage.
+These run at once, and stage their passes on shared storage.
 """
 
 from __future__ import annotations

@@ -46,7 +46,7 @@ EXPRESSIONS = {
           'b': nullif(($2::DECIMAL(30, 6) * 1000000)::HUGEINT, 0)}],
         lambda f: sign(f.a) * sign(f.b) * (abs(f.a) // abs(f.b)
             + (2 * (abs(f.a) % abs(f.b)) + (abs(f.a) // abs(f.b)) % 2 > abs(f.b))::INT)
-        )[1]::DECIMAL(16, 0) * (0.1 ** $3)::DECIMAL(3, 2)""",
+        )[1]::DECIMAL(30, 0) * (0.1 ** $3)::DECIMAL(3, 2)""",
 }
 
 STATEMENTS = {

@@ -7,8 +7,6 @@ batch can touch. Those joins can split a hot parcel, which the state store canno
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +22,12 @@ from parcelspec.streaming.batches import batch_part, drain, earlier_batches
 MATCH_DAYS = 120
 
 
-def _within(day: str, first: date | None, last: date | None, margin: int = 0) -> Column:
-    """A filter that reaches the scan and lets it skip files. Without limits it keeps nothing."""
-    low, high = (F.lit(limit).cast("date") for limit in (first, last))
-    return F.col(day).between(F.date_sub(low, margin), F.date_add(high, margin))
+def _near_days_of(batch: DataFrame, day: str, margin: int = 0) -> Column:
+    """The batch's range of days as literals, so that a scan can skip files. An empty batch has none."""
+    first, last = batch.agg(F.unix_date(F.min(day)) - margin, F.unix_date(F.max(day)) + margin).first()
+    if first is None:
+        return F.lit(False)
+    return F.col(day).between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
 
 
 def merge_postal_feeds(usps_monthly: DataFrame, usps_weekly: DataFrame, outputs: Outputs) -> DataFrame:
@@ -38,8 +38,7 @@ def merge_postal_feeds(usps_monthly: DataFrame, usps_weekly: DataFrame, outputs:
     def store(batch: DataFrame, number: int) -> None:
         distinct = batch.distinct().persist()
         try:
-            first, last = distinct.agg(F.min("inv_date"), F.max("inv_date")).first()
-            stored = earlier_batches(table, number).where(_within("inv_date", first, last))
+            stored = earlier_batches(table, number).where(_near_days_of(distinct, "inv_date"))
             table.append_once(distinct.subtract(stored), batch_part(number))
         finally:
             distinct.unpersist()
@@ -87,8 +86,7 @@ def match_invoices_to_lines(ups_invoices: DataFrame, shipping_lines: DataFrame,
         part = batch_part(number)
         arrivals.append_once(batch, part)
         new = arrivals.read([part])
-        first, last = new.agg(F.min("day"), F.max("day")).first()
-        old = earlier_batches(arrivals, number).where(_within("day", first, last, MATCH_DAYS))
+        old = earlier_batches(arrivals, number).where(_near_days_of(new, "day", MATCH_DAYS))
         table.append_once(matches(new, old.unionByName(new)).unionByName(matches(old, new)), part)
 
     drain(arriving, table.path, store)

@@ -104,6 +104,7 @@ def test_invoices_and_lines_match_whichever_comes_first(feed):
         "ups_invoices": [invoice("invoice first", "2025-05-01"), invoice("together", MAY)],
         "shipping_lines": [line("line first", "2025-01-01"), line("too late", "2025-01-01"), line("together", MAY)],
     }
+    first["shipping_lines"] += [line("together", "0001-01-01"), line("together", "9999-12-31")]
     second = {
         "ups_invoices": [
             invoice("line first", "2025-05-01"),

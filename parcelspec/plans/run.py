@@ -7,7 +7,8 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspec.columns import NORMAL_UNIT
+from parcelspec.columns import NORMAL_UNIT, PARCEL
+from parcelspec.operators.joins import skew_join
 from parcelspec.rules import (
     billing,
     box_model,
@@ -115,8 +116,13 @@ class WeeklyRun:
     @cached_property
     def newest(self) -> DataFrame:
         self.tables.check(*INVOICE_TABLES, "packed_boxes", "shipping_lines")
-        billed = billing.newest_billing(self.fedex_lines, self.ups_lines, self.usps_lines, self.boxes)
-        return orders.newest_shipments(billed, self.single_unit_lines)
+        feeds = [self.fedex_lines, self.ups_lines, self.usps_lines, self.boxes]
+        if self.sku is not None:
+            # Once staged their size is known, and a few parcels filter the feeds without any shuffle.
+            self.keep("single_unit_lines")
+            parcels = self.single_unit_lines.select(*PARCEL).distinct()
+            feeds = [skew_join(rows, parcels, PARCEL, "left_semi") for rows in feeds]
+        return orders.newest_shipments(billing.newest_billing(*feeds), self.single_unit_lines)
 
     @cached_property
     def filled(self) -> DataFrame:

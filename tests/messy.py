@@ -15,13 +15,19 @@ UNITS = ["EA"] * 8 + ["ea", " each", "EA ", "ACE-10", "CASE OF 12", "cs/12", "CS
 WEIGHTS = ["1.02", "1.03"] * 4 + ["0.05", "0.25", "0.99", "1", "1.3", "1.31", "2.5", "4", "4.01", "90", "0", "-1.25"]
 SIDES = ["10", "9.5", "10.5", "12.5"] * 3 + ["2", "4", "7.99", "8", "11.99", "13.5", "20", "77", "0", "-3"]
 MONEY = ["0", "8", "8", "8.04", "9", "8.2", "16", "-8", "0.01", "3", "200", "7.99"]
+
+# The largest figures that the columns hold.
+WEIGHTS += ["9999999.99", "-9999999.99"]
+SIDES += ["9999999.99"]
+MONEY += ["9999999999.99"]
+
 GARBLED = ["N/A", "1,5", "$7.20", "1e3", "+4", "4.", ".5", "12345678", "5\n", "\t5", "٣", "", "  "]
 BAD_SIZES = ["ENV", "9x6", "9x6     ", "custom", "10x8x4x2", "11xx4", "9x?x3", "12×9×4", " 1x2", "", "   ", "x x x"]
 BAD_DAYS = ["2025-02-30", "45790", "13/1/2025", "2025-6-1", "2025-06-01T10:00", "pending", "", " "]
 
-# The limit days of the look-backs with their neighbours, and a few days between and after.
+# The limit days of the look-backs with their neighbours, a few days between, and placeholders.
 DAYS = ["2025-02-02", "2025-02-15", "2025-02-16", "2025-02-17", "2025-03-09", "2025-03-16", "2025-03-17"]
-DAYS += ["2025-04-16", "2025-04-17", "2025-05-20", "2025-06-17", "2025-07-01"]
+DAYS += ["2025-04-16", "2025-04-17", "2025-05-20", "2025-06-17", "2025-07-01", "1900-01-01", "9999-12-31"]
 DAYS += ["2025-05-01", "2025-06-02", "2025-06-03", "2025-06-09", "2025-06-16"] * 3
 RUN_DAYS = [str(date(2024, 6, 10)), "2024-12-30", *(str(date(2025, 6, 16) - timedelta(weeks=n)) for n in range(16))]
 

@@ -113,7 +113,7 @@ def test_held_out_figures_influence_no_prediction(spark, tmp_path, job):
 
 
 @pytest.mark.parametrize("job", PREDICTING)
-@pytest.mark.parametrize("cutoff", [date(2025, 1, 6), date(2025, 2, 17)], ids=["nothing earlier", "little earlier"])
+@pytest.mark.parametrize("cutoff", [date(1899, 12, 25), date(2025, 2, 17)], ids=["nothing earlier", "little earlier"])
 def test_predictions_stay_finite_on_messy_tables(spark, messy, job, cutoff):
     predicted = column(job(spark, messy, cutoff=cutoff).collect(), -1)
     assert np.isfinite(predicted).all() and (predicted >= 0).all()

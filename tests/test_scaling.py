@@ -73,8 +73,11 @@ def test_look_backs_reach_the_scans(large, messy):
     assert "GreaterThanOrEqual(ordered_at,2025-02-16" in plan_of(run.revenue)
 
 
-def test_a_lookup_of_one_sku_reaches_the_scan(large, messy):
-    assert "EqualTo(sku,HW-2)" in plan_of(WeeklyRun(large, messy, sku="HW-2").newest)
+def test_a_lookup_of_one_sku_filters_lines_and_feeds_before_they_are_shuffled(spark, messy):
+    run = WeeklyRun(spark, messy, sku="HW-2")
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert "EqualTo(sku,HW-2)" in plan_of(run.single_unit_lines)
+    assert len(re.findall("BroadcastHashJoin .* LeftSemi", plan_of(run.newest))) >= 4
 
 
 def test_the_box_model_scans_each_feed_once_and_no_money_columns(large, messy):

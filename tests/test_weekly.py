@@ -15,6 +15,7 @@ from parcelspec.plans.sql import DATED_MODAL_BOXES, EXPECTED_SQL, KNOWN_INVOICES
 from parcelspec.sinks.outputs import UPLOAD, Outputs
 from parcelspec.sources.schemas import POSTAL_STATEMENT
 from parcelspec.sources.tables import SchemaError
+from tests.brute_force import grouped
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 from tests.making import frame, write_tables
 from tests.stopping import stopped_at
@@ -28,10 +29,12 @@ RUN_DATE = date(2025, 6, 16)
 def output(spark, messy_rows, tmp_path_factory):
     """A run on the messy tables, with the weekly statement still in the drop folder, that took two starts."""
     folder = tmp_path_factory.mktemp("weekly")
-    source = write_tables(folder / "source", **{**messy_rows, "usps_weekly": []})
+    # An amount of over seven digits is no number text and would reject its file, so such rows start loaded.
+    by_width = grouped(messy_rows["usps_weekly"], lambda row: float(row[-1] or 0) >= 1e7)
+    source = write_tables(folder / "source", **{**messy_rows, "usps_weekly": by_width[True]})
     (folder / "drop").mkdir()
     with open(folder / "drop" / "statement_1.csv", "w", newline="") as file:
-        csv.writer(file).writerows([POSTAL_STATEMENT.names, *messy_rows["usps_weekly"]])
+        csv.writer(file).writerows([POSTAL_STATEMENT.names, *by_width[False]])
     command = f"""weekly_batch --source {source} --drop {folder}/drop --output {folder}/output
         --run-date {RUN_DATE} --upload-rows 40 --save {folder}/totals""".split()
     with stopped_at(folder / "output" / "predictions"):

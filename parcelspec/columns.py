@@ -11,6 +11,9 @@ PUBLISHED_MEASURES = ("published_weight", *PUBLISHED_SIDES)
 
 PARCEL = ("tracking_number",)
 
+# One billing of a parcel: the day it was shipped or corrected, and the day it was invoiced.
+INVOICE = ("tran_date", "inv_date", *PARCEL)
+
 # A product unit as the order spells it, and with all spellings of its unit of measure taken together.
 UNIT = ("sku", "uom_code")
 NORMAL_UNIT = ("sku", "uom_norm")

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspec.columns import UNIT
+from parcelspec.columns import INVOICE, UNIT
 from parcelspec.functions.units import normal_uom
 from parcelspec.plans.run import WeeklyRun
-from parcelspec.rules import catalog, sales
-from parcelspec.rules.carriers import INVOICE
+from parcelspec.rules import carriers, catalog, sales
 from parcelspec.settings import DEFAULTS, Settings
 from parcelspec.sources.tables import Source, open_tables
 from parcelspec.storage.scratch import stage
@@ -28,7 +27,7 @@ def usps_statements(spark: SparkSession, source: Source, settings: Settings = DE
 def fedex_shipments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Recent FedEx parcels, with the sides that FedEx did not measure taken from the packed box."""
     run = WeeklyRun(spark, source, settings)
-    return run.with_each_box(fedex=run.fedex_lines).drop("carrier")
+    return carriers.with_each_box({"fedex": run.fedex_lines}, run.boxes).drop("carrier")
 
 
 def ups_shipments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -39,7 +38,7 @@ def ups_shipments(spark: SparkSession, source: Source, settings: Settings = DEFA
 def usps_shipments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Recent postal parcels, with missing measures taken from the packed box."""
     run = WeeklyRun(spark, source, settings)
-    return run.with_each_box(usps=run.usps_lines).drop("carrier")
+    return carriers.with_each_box({"usps": run.usps_lines}, run.boxes).drop("carrier")
 
 
 def carrier_shipments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

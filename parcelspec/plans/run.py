@@ -80,14 +80,12 @@ class WeeklyRun:
     def ups_shipments(self) -> DataFrame:
         return billing.ups_shipments(self.ups_lines, self.boxes)
 
-    def with_each_box(self, **lines: DataFrame) -> DataFrame:
-        return carriers.with_each_box(lines, packing.parcel_boxes(self.boxes))
-
     @cached_property
     def carrier_shipments(self) -> DataFrame:
         self.tables.check(*INVOICE_TABLES, "packed_boxes")
         from_ups = carriers.by_carrier({"ups": self.ups_shipments.drop("dims_source")})
-        return self.with_each_box(fedex=self.fedex_lines, usps=self.usps_lines).unionByName(from_ups)
+        others = carriers.with_each_box({"fedex": self.fedex_lines, "usps": self.usps_lines}, self.boxes)
+        return others.unionByName(from_ups)
 
     @cached_property
     def charges(self) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelspec.columns import CHARGED_LINE, PARCEL, SIDES, UNIT
+from parcelspec.columns import CHARGED_LINE, INVOICE, PARCEL, SIDES, UNIT
 from parcelspec.functions.arithmetic import relative_change, total, total_or_null
 from parcelspec.functions.dates import week_start
 from parcelspec.functions.units import normal_uom
 from parcelspec.operators.joins import skew_join
 from parcelspec.operators.ranking import first_per_key, largest, top_per_key
-from parcelspec.rules.carriers import INVOICE, fedex_parcels, ups_parcels
+from parcelspec.rules.carriers import fedex_parcels, ups_parcels
 from parcelspec.settings import Period
 
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelspec.columns import MEASURES, PARCEL, SHIPMENT, UNIT
+from parcelspec.columns import INVOICE, MEASURES, PARCEL, SHIPMENT, UNIT
 from parcelspec.functions.text import has_text, read_number
 from parcelspec.functions.units import normal_uom
 from parcelspec.operators.joins import skew_join
 from parcelspec.operators.ranking import first_per_key
-from parcelspec.rules.carriers import INVOICE
 from parcelspec.settings import Period
 
 

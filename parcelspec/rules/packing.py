@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelspec.columns import MEASURES, PARCEL, SIDES
 from parcelspec.functions.boxes import sides_in_order
-from parcelspec.functions.text import has_text, is_size_length, read_date, read_size
+from parcelspec.functions.text import is_size_length, read_date, read_size
 from parcelspec.operators.parsing import computed_once
 
 
@@ -28,8 +28,3 @@ def box_sizes(packed_boxes: DataFrame) -> DataFrame:
     """The sides in order of every dated box with a real size."""
     sides = dated_boxes(packed_boxes).select(*SIDES)
     return with_real_size(computed_once(sides, **{side: F.col(side) for side in SIDES}))
-
-
-def parcel_boxes(boxes: DataFrame) -> DataFrame:
-    """The differing boxes of each parcel."""
-    return boxes.where(has_text("tracking_number")).drop("order_date").distinct()

@@ -48,16 +48,18 @@ def test_a_key_with_a_third_of_the_rows_is_cleaned_by_many_tasks(large):
 
 
 def test_a_placeholder_parcel_on_both_sides_forms_no_pairs(spark, tmp_path):
-    """Pairing these lines with these boxes would give 900 million rows."""
+    """Pairing either carrier's lines with these boxes would give 900 million rows."""
     count, day = 30_000, "2025-06-01"
     source = write_tables(
         tmp_path,
         ups_invoices=[("PICKUP", day, day, None, Decimal(n) / 100, "", "", 5) for n in range(count)],
+        fedex_invoices=[("PICKUP", "", "2025-05-01", 1, str(n), "2", "", 5) for n in range(count)],
         packed_boxes=[("PICKUP", day, 1, f"{n}x2x1", f"O{n}") for n in range(count)],
         shipping_lines=[(f"O{n}", day, "F", "PICKUP", "A", "EA", 1, 1, "5") for n in range(count)],
     )
     found = model.newest_invoices(spark, source).select("weight", "height").collect()
     assert found == [(Decimal(count - 1) / 100, count - 1)]
+    assert extract.fedex_shipments(spark, source).where("width = 1 AND order_number = 'O9999'").count() == count
 
 
 def test_rows_are_numbered_across_blocks(large):

@@ -11,7 +11,7 @@ _ROUTE = "_route"
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose oversized partitions adaptive execution is always able to split.
+    """An equi-join whose oversized partitions adaptive execution is able to split.
 
     Spark splits a skewed partition only if both inputs come straight from a shuffle and nothing after
     the join relies on its partitioning. Joining rows to their own group's statistics breaks both

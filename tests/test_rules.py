@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from parcelspec import Settings
 from parcelspec.plans import extract, model
 from parcelspec.rules import box_model, compliance, postal, sales, views
 from tests.comparing import assert_rows
@@ -70,6 +71,22 @@ def test_the_modal_box_goes_by_count_then_girth_then_name(spark):
     assert_rows(found.select("sku", "box_bin", "weight", "height"), expected)
 
 
+@pytest.mark.parametrize(
+    ("settings", "expected"),
+    [
+        (Settings(), ("5_2_2", 3, 2, 11)),
+        (Settings(box_tolerance=5), ("2_0_0", 5, Decimal("2.5"), 13)),
+        (Settings(box_tolerance=5, outlier_factor=8), ("2_0_0", 5, 6, 13)),
+    ],
+)
+def test_tolerance_and_outlier_factor_steer_the_prediction(spark, tmp_path, settings, expected):
+    billed = {"A": (1, 10), "B": (2, 11), "C": (3, 11), "D": (4, 12), "E": (20, 13)}
+    statement = [(parcel, DAY, DAY, weight, height, 4, 4, 5) for parcel, (weight, height) in billed.items()]
+    source = write_tables(tmp_path, usps_weekly=statement, shipping_lines=[line(parcel, "S") for parcel in billed])
+    found = model.modal_boxes(spark, source, settings)
+    assert_rows(found.select("box_bin", "shipments", "weight", "height"), [expected])
+
+
 def test_allowances_change_at_one_pound(spark):
     rows = frame(spark, "supplier_weight decimal(18,2), supplier_height int", [(0.99, 10), (1, 10), (None, None)])
     found = rows.select(compliance.upper_limit("weight"), compliance.upper_limit("height"))

@@ -162,3 +162,16 @@ def test_a_replay_redoes_only_unfinished_dates(spark, messy, tmp_path):
     expected = " UNION ALL ".join(f"({complete(DATED_MODAL_BOXES, day, **KNOWN_INVOICES)})" for day in days)
     assert_matches_sql(found, expected, messy)
     assert [len(list((tmp_path / "replayed_runs" / str(day)).iterdir())) for day in days] == [1, 2]
+
+
+def test_merging_the_same_predictions_again_changes_no_figure(spark, messy, tmp_path):
+    first, second = (weekly.catalog_upsert(spark, messy, output=tmp_path) for _ in range(2))
+    assert_rows(second.drop("outcome"), first.drop("outcome").collect())
+    assert_rows(second.select("outcome").distinct(), [("confirmed",), ("untouched",)])
+
+
+def test_a_stopped_and_repeated_cost_merge_doubles_nothing(spark, messy, tmp_path):
+    for after_commit in (False, True):
+        with stopped_at(tmp_path, "2-changes", after_commit):
+            weekly.cost_log_upsert(spark, messy, output=tmp_path)
+    assert_matches_sql(weekly.cost_log_upsert(spark, messy, output=tmp_path), EXPECTED_SQL["cost_log_upsert"], messy)

@@ -35,6 +35,10 @@ class Files:
         found = self._system.globStatus(self._path(f"{literal(folder)}/{pattern}")) or []
         return sorted(File(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found)
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

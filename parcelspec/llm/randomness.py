@@ -50,9 +50,10 @@ def p_value(token: str, encoding: str) -> float:
 
 
 def uniformity(counts: np.ndarray, sizes: np.ndarray) -> float:
-    """Pearson's chi-squared test that counts are in proportion to sizes."""
+    """Pearson's chi-squared test that counts are in proportion to sizes, with Yates' correction for two."""
     expected = counts.sum() * sizes / sizes.sum()
-    return chi_squared_tail(float(((counts - expected) ** 2 / expected).sum()), len(counts) - 1)
+    distances = np.maximum(np.abs(counts - expected) - (0.5 if len(counts) == 2 else 0), 0)
+    return chi_squared_tail(float((distances**2 / expected).sum()), len(counts) - 1)
 
 
 def runs(high: np.ndarray) -> float:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelspec.columns import INVOICE, UNIT
 from parcelspec.functions.units import normal_uom
 from parcelspec.plans.run import WeeklyRun
-from parcelspec.rules import carriers, catalog, sales
+from parcelspec.rules import catalog, completion, orders, sales
 from parcelspec.settings import DEFAULTS, Settings
 from parcelspec.sources.tables import Source, open_tables
 from parcelspec.storage.scratch import stage
@@ -26,8 +26,7 @@ def usps_statements(spark: SparkSession, source: Source, settings: Settings = DE
 
 def fedex_shipments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Recent FedEx parcels, with the sides that FedEx did not measure taken from the packed box."""
-    run = WeeklyRun(spark, source, settings)
-    return carriers.with_each_box({"fedex": run.fedex_lines}, run.boxes).drop("carrier")
+    return completion.outcomes(*WeeklyRun(spark, source, settings).lines_and_boxes("fedex")).drop("carrier")
 
 
 def ups_shipments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -37,8 +36,7 @@ def ups_shipments(spark: SparkSession, source: Source, settings: Settings = DEFA
 
 def usps_shipments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Recent postal parcels, with missing measures taken from the packed box."""
-    run = WeeklyRun(spark, source, settings)
-    return carriers.with_each_box({"usps": run.usps_lines}, run.boxes).drop("carrier")
+    return completion.outcomes(*WeeklyRun(spark, source, settings).lines_and_boxes("usps")).drop("carrier")
 
 
 def carrier_shipments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -64,7 +62,8 @@ def single_unit_shipments(spark: SparkSession, source: Source, settings: Setting
 def shipments_with_revenue(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each single-unit shipment with every recent sale and refund booked on it."""
     run = WeeklyRun(spark, source, settings)
-    shipments = stage(run.single_unit_shipments.select(*INVOICE, *UNIT, "uom_quantity", "weight"), "shipments")
+    invoiced = orders.invoiced_units(completion.invoice_maxima(*run.parsed_feeds), run.single_unit_lines)
+    shipments = stage(invoiced.select(*INVOICE, *UNIT, "uom_quantity", "weight"), "shipments")
     return sales.with_every_entry(shipments, run.revenue).select(*shipments.columns, *sales.SALE)
 
 

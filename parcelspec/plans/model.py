@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspec.columns import MEASURES, NORMAL_UNIT
+from parcelspec.columns import MEASURES
 from parcelspec.plans.run import WeeklyRun
 from parcelspec.rules import box_model, catalog, cleaning, sales
 from parcelspec.settings import DEFAULTS, Settings
@@ -77,7 +77,7 @@ def monthly_sales(spark: SparkSession, source: Source, settings: Settings = DEFA
 
 def sales_trend(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each unit's mean relative change in sales from one month to the next."""
-    return WeeklyRun(spark, source, settings).unit_sales.select(*NORMAL_UNIT, "months_sold", "trend")
+    return WeeklyRun(spark, source, settings).unit_trends
 
 
 def monthly_sales_pivot(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -16,6 +16,7 @@ from parcelspec.rules import (
     catalog,
     changes,
     cleaning,
+    completion,
     compliance,
     costs,
     orders,
@@ -26,7 +27,7 @@ from parcelspec.rules import (
 from parcelspec.session import side_by_side
 from parcelspec.settings import DEFAULTS, Settings
 from parcelspec.sources.tables import Source, open_tables
-from parcelspec.storage.scratch import stage
+from parcelspec.storage.scratch import stage, stage_all
 
 INVOICE_TABLES = ("fedex_invoices", "ups_invoices", "usps_monthly", "usps_weekly")
 
@@ -48,8 +49,7 @@ class WeeklyRun:
 
     def keep(self, *steps: str) -> None:
         """Compute these independent steps now, so that the several steps after them share the work."""
-        staging = [partial(stage, getattr(self, step), step) for step in steps]
-        for step, staged in zip(steps, side_by_side(self.spark, staging)):
+        for step, staged in zip(steps, stage_all(**{step: getattr(self, step) for step in steps})):
             setattr(self, step, staged)
 
     @cached_property
@@ -80,12 +80,22 @@ class WeeklyRun:
     def ups_shipments(self) -> DataFrame:
         return billing.ups_shipments(self.ups_lines, self.boxes)
 
+    def lines_and_boxes(self, *names: str) -> tuple[DataFrame, DataFrame]:
+        """These carriers' lines and the boxes to complete them from, each scanned and parsed now and once."""
+        lines = completion.gapped_lines({name: getattr(self, f"{name}_lines") for name in names})
+        lines, self.boxes = stage_all(lines=lines, boxes=self.boxes)
+        return lines, self.boxes
+
     @cached_property
-    def carrier_shipments(self) -> DataFrame:
+    def parsed_feeds(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The FedEx and USPS lines, the boxes, and the UPS shipments, which need no more completing."""
         self.tables.check(*INVOICE_TABLES, "packed_boxes")
-        from_ups = carriers.by_carrier({"ups": self.ups_shipments.drop("dims_source")})
-        others = carriers.with_each_box({"fedex": self.fedex_lines, "usps": self.usps_lines}, self.boxes)
-        return others.unionByName(from_ups)
+        return *self.lines_and_boxes("fedex", "usps"), self.ups_shipments.drop("dims_source")
+
+    @cached_property
+    def carrier_shipments(self) -> DataFrame:
+        lines, boxes, ups = self.parsed_feeds
+        return completion.outcomes(lines, boxes).unionByName(carriers.by_carrier({"ups": ups}))
 
     @cached_property
     def charges(self) -> DataFrame:
@@ -105,7 +115,7 @@ class WeeklyRun:
 
     @cached_property
     def single_unit_shipments(self) -> DataFrame:
-        return orders.single_unit_shipments(self.carrier_shipments, self.single_unit_lines)
+        return orders.single_unit_shipments(completion.invoice_totals(*self.parsed_feeds), self.single_unit_lines)
 
     @cached_property
     def preferred_figures(self) -> DataFrame:
@@ -163,12 +173,21 @@ class WeeklyRun:
     def monthly_sales(self) -> DataFrame:
         return sales.monthly_sales(self.sold)
 
+    @cached_property
+    def sales_months(self) -> list[str]:
+        self.keep("monthly_sales")
+        return sales.months_with_sales(self.monthly_sales)
+
+    @cached_property
+    def unit_trends(self) -> DataFrame:
+        months = self.sales_months
+        return sales.sales_by_unit(self.monthly_sales, months)
+
     @cached_property
     def unit_sales(self) -> DataFrame:
         """Per unit, the trend and a column for each report month and each other month with sales."""
-        monthly = stage(self.monthly_sales, "monthly_sales")
-        months = sales.months_with_sales(monthly)
-        return sales.sales_by_unit(monthly, months, sorted({*months, *self.settings.report_months}))
+        months = self.sales_months
+        return sales.sales_by_unit(self.monthly_sales, months, sorted({*months, *self.settings.report_months}))
 
     @cached_property
     def metrics(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """What FedEx, UPS and USPS billed for each parcel's weight and size, completed from the packed boxes.
 
 The `*_lines` functions bring a carrier's invoice lines into one layout, row by row, and mark with
-`lacks_<measure>` what that carrier leaves to the box. `with_each_box` lists the completed lines;
+`lacks_<measure>` what that carrier leaves to the box. `completion` lists the completed lines;
 where just one per parcel is wanted, `billing` finds it without building that list.
 """
 
@@ -13,15 +13,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelspec.columns import INVOICE, MEASURES, PARCEL, SIDES
+from parcelspec.columns import INVOICE, MEASURES, SIDES
 from parcelspec.functions.arithmetic import zero_to_null
 from parcelspec.functions.text import has_text, is_blank, is_size_length, read_number, read_size
-from parcelspec.operators.joins import fan_out_join, skew_join
 from parcelspec.settings import Period
 
 # Where the size of a UPS line comes from, the most trusted first.
 MEASURED, KEYED, PACKED = 1, 2, 3
 
+# Cubic inches that UPS bills as one pound.
+UPS_VOLUME_DIVISOR = 139
+
 
 def by_carrier(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Stack the carriers' tables of one layout, with the carrier's name in front."""
@@ -73,27 +75,3 @@ def ups_lines(invoices: DataFrame, period: Period) -> DataFrame:
         .withColumns({"weight": weight, **dict(zip(SIDES, read_size(size)))})
         .selectExpr(*INVOICE, *MEASURES, *lacking, "dims_source")
     )
-
-
-def _merged(rows: DataFrame, *columns: str) -> DataFrame:
-    """The distinct rows. FedEx rows that differ only in `columns` become one, with the largest of each."""
-    key = (name for name in rows.columns if name not in columns)
-    kept_apart = (F.expr(f"IF(carrier = 'fedex', NULL, {name})") for name in columns)
-    return rows.groupBy(*key, *kept_apart).agg(*(F.max(name).alias(name) for name in columns)).select(*rows.columns)
-
-
-def with_each_box(lines_by_carrier: Mapping[str, DataFrame], boxes: DataFrame) -> DataFrame:
-    """FedEx and USPS lines, each completed from every box of its parcel.
-
-    USPS keeps every distinct outcome. FedEx keeps one row per parcel, invoice day and size, with the
-    largest weight and order number. The boxes are first cut down to what the parcel's lines lack and
-    merged likewise, so a line meets only boxes that give it different outcomes: the work follows the
-    size of the result, and not lines times boxes.
-    """
-    lines = by_carrier(lines_by_carrier)
-    gap = [*PARCEL, "carrier", *(f"lacks_{name}" for name in MEASURES)]
-    offered = (f"IF(lacks_{name}, {name}, NULL) AS box_{name}" for name in MEASURES)
-    fills = fan_out_join(lines.select(*gap).distinct(), boxes, PARCEL).selectExpr(*gap, *offered, "order_number")
-    outcomes = skew_join(_merged(lines, "weight"), _merged(fills, "order_number"), gap)
-    completed = (f"coalesce(box_{name}, {name}) AS {name}" for name in MEASURES)
-    return _merged(outcomes.selectExpr("carrier", *INVOICE, *completed, "order_number"), "weight", "order_number")

@@ -19,6 +19,12 @@ def one_unit_lines(shipping_lines: DataFrame) -> DataFrame:
     return lines.withColumn("estimated_cost", read_number("estimated_cost"))
 
 
+def packed_lines(shipping_lines: DataFrame) -> DataFrame:
+    """The lines that put goods in a parcel, with the number of `units` that their pieces make."""
+    goods = shipping_lines.where("sku IS NOT NULL AND quantity > 0 AND uom_quantity > 0")
+    return goods.where(has_text("tracking_number")).withColumn("units", F.expr("quantity / uom_quantity"))
+
+
 def single_sku_orders(shipping_lines: DataFrame, period: Period) -> DataFrame:
     """The orders whose lines of the period name exactly one SKU. Fee lines without a SKU don't count."""
     return (
@@ -38,24 +44,27 @@ def single_unit_lines(shipping_lines: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def single_unit_shipments(carrier_shipments: DataFrame, lines: DataFrame) -> DataFrame:
+def invoiced_units(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every invoice with each unit that single-unit lines put in its parcel, and the number of `order_lines`."""
+    units = lines.groupBy(*PARCEL, *UNIT, "uom_quantity").agg(F.count("*").alias("order_lines"))
+    return skew_join(invoices, units, PARCEL)
+
+
+def single_unit_shipments(invoice_totals: DataFrame, lines: DataFrame) -> DataFrame:
     """Every invoice of every single-unit line, with its largest measures and its `invoice_rank`.
 
     The rank is 1 plus the number of pairs of a carrier row and an order line that were invoiced later
-    for the same shipping day and unit. The pairs are counted as a product and never formed.
+    for the same shipping day and unit. The pairs are counted as a product and never formed. A rank
+    beyond the range of its 32-bit column, as on a placeholder number, is null.
     """
-    invoices = carrier_shipments.groupBy(*INVOICE).agg(
-        F.count("*").alias("carrier_rows"), *(F.max(measure).alias(measure) for measure in MEASURES)
-    )
-    units = lines.groupBy(*PARCEL, *UNIT, "uom_quantity").agg(F.count("*").alias("order_lines"))
     later = (
         Window.partitionBy("tran_date", *PARCEL, *UNIT)
         .orderBy(F.unix_date("inv_date").desc())
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    rank = 1 + F.zeroifnull(F.sum(F.col("carrier_rows") * F.col("order_lines")).over(later))
-    return skew_join(invoices, units, PARCEL).select(
-        *INVOICE, *UNIT, "uom_quantity", *MEASURES, rank.cast("int").alias("invoice_rank")
+    rank = 1 + F.zeroifnull(F.sum(F.col("carrier_rows").cast("decimal(19)") * F.col("order_lines")).over(later))
+    return invoiced_units(invoice_totals, lines).select(
+        *INVOICE, *UNIT, "uom_quantity", *MEASURES, rank.try_cast("int").alias("invoice_rank")
     )
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelspec.session import side_by_side
 from parcelspec.storage.files import Files, literal
 
 
@@ -44,3 +45,9 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal(folder))
+
+
+def stage_all(**tables: DataFrame) -> list[DataFrame]:
+    """Stage independent tables at the same time, each under its name."""
+    spark = next(iter(tables.values())).sparkSession
+    return side_by_side(spark, (partial(stage, rows, label) for label, rows in tables.items()))

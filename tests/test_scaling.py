@@ -2,14 +2,16 @@
 
 import re
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from parcelspec.operators.distributions import replace_outliers
 from parcelspec.operators.ranking import number_rows
 from parcelspec.plans import extract, model
-from parcelspec.plans.run import WeeklyRun
+from parcelspec.plans.run import INVOICE_TABLES, WeeklyRun
 from parcelspec.session import configured
 from tests.comparing import assert_rows
 from tests.making import write_tables
@@ -62,6 +64,37 @@ def test_a_placeholder_parcel_on_both_sides_forms_no_pairs(spark, tmp_path):
     assert extract.fedex_shipments(spark, source).where("width = 1 AND order_number = 'O9999'").count() == count
 
 
+def test_a_placeholder_parcel_with_postal_lines_of_every_gap_forms_no_pairs(spark, tmp_path):
+    """The later invoice alone has 900 million outcomes, which are counted without being listed."""
+    count, day = 30_000, "2025-06-01"
+
+    def measures(n):
+        return [None if n % 15 >> place & 1 else n for place in range(4)]
+
+    source = write_tables(
+        tmp_path,
+        usps_weekly=[("PICKUP", day, "2025-06-02" if n else day, *measures(n), 5) for n in range(count + 1)],
+        packed_boxes=[("PICKUP", day, n, f"{n}x{n}x{n}", f"O{n}") for n in range(count)],
+        shipping_lines=[("O", day, "F", "PICKUP", "A", "EA", 1, 1, "5")],
+    )
+    for job in (extract.single_unit_shipments, extract.shipment_weights_extract):
+        assert_rows(job(spark, source).select("weight", "invoice_rank"), [(count, 1), (0, 1 + count * count)])
+    assert_rows(extract.shipments_with_revenue(spark, source).select("weight"), [(count,), (0,)])
+
+
+@pytest.mark.parametrize("job", [extract.carrier_shipments, extract.single_unit_shipments])
+def test_each_carrier_feed_and_the_boxes_are_scanned_once(large, messy, job):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", recorded):
+        plans.append(plan_of(job(large, messy)))
+    assert ["".join(plans).count(f"{table}.parquet") for table in (*INVOICE_TABLES, "packed_boxes")] == [1] * 5
+
+
 def test_rows_are_numbered_across_blocks(large):
     rows = large.range(3000, numPartitions=5).select((F.col("id") * 7919 % 1000).alias("value"))
     assert_rows(number_rows(rows, ["value"], "place"), [(n + 1, n // 3) for n in range(3000)])

@@ -1,8 +1,8 @@
 """Weekly postal statements as they arrive in a drop folder, in CSV files or spreadsheet workbooks.
 
 Both formats become a stream of the same lines: the file's `path`, `size` and `modified_ms`, the
-statement's cells as text, `row_no`, `is_header`, how many `extra_cells` follow the statement's in a
-CSV line, and the `damage` that ended the reading of a workbook.
+statement's cells as text, `row_no` where the file states it, `is_header`, the `cell_count` of a CSV line
+and the `block` of its file that it lies in, and the `damage` that ended the reading of a workbook.
 """
 
 from __future__ import annotations
@@ -13,15 +13,17 @@ from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from parcelspec.operators.joins import skew_join
 from parcelspec.sources import tables, xlsx
 from parcelspec.sources.schemas import BIGINT, FLAG, INT, POSTAL_STATEMENT, TEXT, columns, each
 from parcelspec.sources.streams import arriving_files
 from parcelspec.sources.tables import HEADING_ALIASES, plain_name
 from parcelspec.storage.files import literal
+from parcelspec.storage.scratch import stage
 
 CELLS = tuple(POSTAL_STATEMENT.names)
 
@@ -32,7 +34,8 @@ LINES = columns(
     **each(CELLS, TEXT),
     row_no=INT,
     is_header=FLAG,
-    extra_cells=INT,
+    cell_count=INT,
+    block=BIGINT,
     damage=TEXT,
 )
 
@@ -65,24 +68,39 @@ def csv_lines(
     The header is read as a line like any other, so that a file with other columns is merely rejected
     and does not stop the stream. If no cell can hold `line_breaks`, a large file is read in parallel.
     """
-    layout = columns(**each([*CELLS, "row_no", "surplus"], TEXT))
+    layout = columns(**each([*CELLS, "misfit"], TEXT))
     reader = arriving_files(spark, files_per_batch).schema(layout).option("pathGlobFilter", "*.csv")
-    lines = reader.csv(literal(folder), escape='"', multiLine=line_breaks)
+    # A line with more or fewer cells than the statement has is also handed over whole, as `misfit`.
+    lines = reader.csv(literal(folder), escape='"', multiLine=line_breaks, columnNameOfCorruptRecord="misfit")
+    separators = """length(regexp_replace(misfit, '"[^"]*"|[^,]', ''))"""
     is_header = F.lit(True)
     for column in CELLS:
         is_header &= _heads(column)
     return lines.withColumn("is_header", is_header.eqNullSafe(True)).selectExpr(
         *_FILE,
         *CELLS,
-        "try_cast(row_no AS INT) AS row_no",
+        r"""try_cast(regexp_extract(misfit, r',"?(-?\d+)"?\s*$') AS INT) AS row_no""",
         "is_header",
-        "CASE WHEN surplus IS NOT NULL THEN 2 WHEN row_no IS NOT NULL THEN 1 ELSE 0 END AS extra_cells",
+        f"coalesce({separators} + 1, {len(CELLS)}) AS cell_count",
+        "_metadata.file_block_start AS block",
         "CAST(NULL AS STRING) AS damage",
     )
 
 
+def numbered(lines: DataFrame) -> DataFrame:
+    """A batch of lines, read now, where a line without a `row_no` has its place after its file's header.
+
+    Each block of a file counts its own lines and is shifted by the sizes of the blocks before it.
+    """
+    placed = stage(lines.withColumn("serial", F.monotonically_increasing_id()), "statement-lines")
+    blocks = placed.groupBy("path", "block").agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    shift = F.sum("lines").over(Window.partitionBy("path").orderBy("block")) - F.col("last") - 1
+    shifted = skew_join(placed, blocks.select("path", "block", shift.alias("shift")), ["path", "block"], "left")
+    return shifted.withColumn("row_no", F.expr("coalesce(row_no, int(serial + shift))")).select(*lines.columns)
+
+
 def workbook_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the first sheet of the folder's `.xlsx` files, with columns found by their headings.
+    """The lines of every statement sheet of the folder's `.xlsx` files, with columns found by their headings.
 
     A workbook is a zip archive and cannot be split, but the format limits a sheet to about a million
     rows. Each is unpacked in one task and handed on in small batches.
@@ -98,26 +116,33 @@ def _unpack_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         for place in range(batch.num_rows):
             file = batch.slice(place, 1).to_pylist()[0]
-            for lines in batched(_statement_lines(file.pop("content")), _LINES_PER_BATCH):
+            for lines in batched(statement_lines(file.pop("content")), _LINES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist([file | line for line in lines], schema)
 
 
-def _statement_lines(content: bytes) -> Iterator[dict]:
-    """Damage that shows only halfway ends the lines with one that says so, which rejects the whole file."""
-    names: dict[int, str] = {}
+def statement_lines(content: bytes) -> Iterator[dict]:
+    """The rows of all statement sheets, numbered through, and then a line that says if there was such a sheet.
+
+    Damage that shows only halfway ends the lines with one that says so, which rejects the whole file.
+    So does a sheet with most but not all of the headings, whose rows would otherwise go missing.
+    """
+    found, row_no = False, 0
     try:
-        for number, cells in xlsx.sheet_rows(content):
-            if not cells:
-                continue
-            if names:
-                line = {name: cells.get(column) for column, name in names.items()}
-                yield {**line, "row_no": number - header_number, "is_header": False}
+        for rows in xlsx.sheets(content):
+            filled = ((number, cells) for number, cells in rows if cells)
+            header_number, headings = next(filled, (0, {}))
+            names = {column: plain_name(text) for column, text in headings.items() if plain_name(text) in CELLS}
+            if 2 * len(names) <= len(CELLS):
                 continue
-            header_number = number
-            names = {column: plain_name(text) for column, text in cells.items() if plain_name(text) in CELLS}
-            complete = sorted(names.values()) == sorted(CELLS)
-            yield {"is_header": complete}
-            if not complete:
-                return
-    except xlsx.DAMAGE as error:
-        yield {"is_header": False, "damage": f"damaged workbook: {error!r}"}
+            if not (found := sorted(names.values()) == sorted(CELLS)):
+                break
+            shift = row_no - header_number
+            for number, cells in filled:
+                row_no = number + shift
+                yield {name: cells.get(column) for column, name in names.items()} | {"row_no": row_no, "is_header": False}
+        yield {"is_header": found}
+    except MemoryError:
+        raise
+    except Exception as error:
+        # The bytes are already in memory, so whatever else goes wrong is the fault of the file.
+        yield {"is_header": False, "damage": f"damaged workbook: {error!a}"}

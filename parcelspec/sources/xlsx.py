@@ -1,4 +1,4 @@
-"""The cells of a workbook's first sheet as text. Runs inside tasks, so it uses the standard library only."""
+"""The cells of a workbook's sheets as text. Runs inside tasks, so it uses the standard library only."""
 
 from __future__ import annotations
 
@@ -6,59 +6,61 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from xml.etree import ElementTree
 
-# What reading a truncated, encrypted or otherwise broken workbook can raise.
-DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    ValueError,
-    ArithmeticError,
-    RuntimeError,
-)
-
 # The built-in number formats that show a date.
 DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
+LAST_ROW = 1 << 20
+
+Rows = Iterator[tuple[int, dict[int, str]]]
+
 
+def sheets(content: bytes) -> Iterator[Rows]:
+    """The sheets in tab order: each row's number with its cells by column number, both from 1.
 
-def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
-    """Each row's number with its cells by column number, both from 1. Dates come as ISO text."""
+    Dates come as ISO text. A sheet's rows can be read only until the next sheet is asked for.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         book = ElementTree.fromstring(package.read("xl/workbook.xml"))
         in_1904 = any(option.get("date1904") in ("1", "true") for option in book.iterfind("{*}workbookPr"))
         day_zero = datetime(1904, 1, 1) if in_1904 else datetime(1899, 12, 30)
+        if broken := package.testzip():
+            raise zipfile.BadZipFile(f"{broken} is corrupt")
         shared = [_text(item) for item in _elements(package, "xl/sharedStrings.xml", "si", required=False)]
         date_styles = _date_styles(package)
-        number = 0
-        for row in _elements(package, _first_sheet(package, book), "row"):
-            number = int(row.get("r", number + 1))
-            cells, column = {}, 0
-            for cell in row.iterfind("{*}c"):
-                column = _column_number(cell.get("r", "")) or column + 1
-                kind, value = cell.get("t", "n"), cell.findtext("{*}v")
-                if kind == "inlineStr":
-                    cells[column] = "".join(map(_text, cell.iterfind("{*}is")))
-                elif not value:
-                    continue
-                elif kind == "s":
-                    cells[column] = shared[int(value)]
-                elif kind == "b":
-                    cells[column] = str(value == "1")
-                elif kind != "n":
-                    cells[column] = value
-                elif int(cell.get("s", 0)) in date_styles:
-                    cells[column] = str(day_zero + timedelta(seconds=round(float(value) * 86400)))
-                else:
-                    # A spreadsheet shows 15 digits, so that 1.0049999999999999 is the 1.005 once typed.
-                    cells[column] = f"{Decimal(f'{float(value):.15g}'):f}"
-            yield number, cells
+        for member in _sheet_members(package, book):
+            yield _rows(_elements(package, member, "row"), shared, date_styles, day_zero)
+
+
+def _rows(rows: Iterator[ElementTree.Element], shared: list[str], date_styles: set[int], day_zero: datetime) -> Rows:
+    number = 0
+    for row in rows:
+        number = int(row.get("r", number + 1))
+        cells, column = {}, 0
+        for cell in row.iterfind("{*}c"):
+            column = _column_number(cell.get("r", "")) or column + 1
+            kind, value = cell.get("t", "n"), cell.findtext("{*}v")
+            if kind == "inlineStr":
+                cells[column] = "".join(map(_text, cell.iterfind("{*}is")))
+            elif not value:
+                continue
+            elif kind == "s":
+                cells[column] = shared[int(value)]
+            elif kind == "b":
+                cells[column] = str(value == "1")
+            elif kind != "n":
+                cells[column] = value
+            elif int(cell.get("s", 0)) in date_styles:
+                cells[column] = str(day_zero + timedelta(seconds=round(float(value) * 86400)))
+            else:
+                # A spreadsheet shows 15 digits, so that 1.0049999999999999 is the 1.005 once typed.
+                cells[column] = f"{Decimal(f'{float(value):.15g}'):f}"
+        if not 0 < number <= LAST_ROW:
+            raise ValueError(f"no sheet has a row {number}")
+        yield number, cells
 
 
 def _elements(
@@ -74,12 +76,12 @@ def _elements(
                 element.clear()
 
 
-def _first_sheet(package: zipfile.ZipFile, book: ElementTree.Element) -> str:
+def _sheet_members(package: zipfile.ZipFile, book: ElementTree.Element) -> Iterator[str]:
     links = _elements(package, "xl/_rels/workbook.xml.rels", "Relationship")
     targets = {link.attrib["Id"]: link.attrib["Target"] for link in links}
-    sheet = book.findall("{*}sheets/{*}sheet")[0]
-    attributes = {name.rpartition("}")[2]: value for name, value in sheet.attrib.items()}
-    return posixpath.normpath(posixpath.join("xl", targets[attributes["id"]])).lstrip("/")
+    for sheet in book.iterfind("{*}sheets/{*}sheet"):
+        attributes = {name.rpartition("}")[2]: value for name, value in sheet.attrib.items()}
+        yield posixpath.normpath(posixpath.join("xl", targets[attributes["id"]])).lstrip("/")
 
 
 def _date_styles(package: zipfile.ZipFile) -> set[int]:

@@ -24,7 +24,7 @@ from parcelspec.rules.audits import is_unreadable
 from parcelspec.session import side_by_side
 from parcelspec.sinks.outputs import OPENING, Outputs
 from parcelspec.sources.schemas import POSTAL_STATEMENT
-from parcelspec.sources.statement_files import CELLS, csv_lines, workbook_lines
+from parcelspec.sources.statement_files import CELLS, csv_lines, numbered, workbook_lines
 from parcelspec.storage.files import File, Files
 from parcelspec.streaming.batches import batch_part, drain
 
@@ -67,8 +67,8 @@ def dropped_rows(outputs: Outputs) -> DataFrame:
 def load_statements(spark: SparkSession, drop: DropFolder, outputs: Outputs, run_date: date) -> dict[str, str]:
     """Append the waiting statements to the weekly table and archive them under the run date.
 
-    A file with any unreadable number is rejected whole and stays in place; its name and the reason
-    are recorded and returned. Files are moved only after all rows are stored.
+    A file with any unreadable number or cut-off line is rejected whole and stays in place; its name and
+    the reason are recorded and returned. Files are moved only after all rows are stored.
     """
     if outputs.is_dry_run:
         raise ValueError("loading a drop folder needs an output folder, or archived files' rows would be lost")
@@ -100,17 +100,12 @@ def _load(lines: DataFrame, waiting: list[File], outputs: Outputs) -> dict[File,
 
 
 def _store_batch(outputs: Outputs, delivery: str, lines: DataFrame, number: int) -> None:
-    part = batch_part(number, delivery)
-    receipts = outputs.receipts()
-    lines.persist()
-    try:
-        receipts.append_once(_receipts(lines), part)
-        loaded = receipts.read(_stored_batches(outputs)).where("problem IS NULL")
-        new = receipts.read([part]).where("problem IS NULL").join(loaded, "fingerprint", "left_anti")
-        accepted = skew_join(lines, new.select("path"), ["path"], "left_semi")
-        outputs.usps_weekly().append_once(_typed_rows(accepted), part)
-    finally:
-        lines.unpersist()
+    part, receipts, lines = batch_part(number, delivery), outputs.receipts(), numbered(lines)
+    receipts.append_once(_receipts(lines), part)
+    loaded = receipts.read(_stored_batches(outputs)).where("problem IS NULL")
+    new = receipts.read([part]).where("problem IS NULL").join(loaded, "fingerprint", "left_anti")
+    accepted = skew_join(lines, new.select("path"), ["path"], "left_semi")
+    outputs.usps_weekly().append_once(_typed_rows(accepted), part)
 
 
 def _receipts(lines: DataFrame) -> DataFrame:
@@ -126,8 +121,8 @@ def _receipts(lines: DataFrame) -> DataFrame:
         f"""CASE
             WHEN count(damage) > 0 THEN min(damage)
             WHEN count_if(is_header) <> 1 THEN 'expected one header of the columns {", ".join(CELLS)}'
-            WHEN max(extra_cells) > max(extra_cells) FILTER (WHERE is_header)
-                THEN 'a row has more cells than the header'
+            WHEN max(cell_count) > max(cell_count) FILTER (WHERE is_header) THEN 'a row has more cells than the header'
+            WHEN min(cell_count) < max(cell_count) THEN 'a row has fewer cells than the header'
             ELSE min(coalesce('row ' || row_no || ': ', '') || fault) FILTER (WHERE NOT is_header)
         END AS problem""",
     )

@@ -10,6 +10,7 @@ import pytest
 from parcelspec.plans.ingest import statement_ingest
 from parcelspec.session import configured
 from parcelspec.sinks.outputs import Outputs
+from parcelspec.sources.statement_files import statement_lines
 from parcelspec.storage.files import Files
 from parcelspec.streaming.drop_folder import NO_LINES, DropFolder, load_statements
 from tests.comparing import assert_rows
@@ -57,15 +58,17 @@ def test_good_files_load_and_bad_ones_stay_with_their_reason(spark, tmp_path):
     office.deliver("bad_number.csv", statement("lost") + 'lost,,,1,2,3,4,"1,5"\n')
     office.deliver("swapped.csv", statement("lost").replace("Height,Package Length", "Length,Package Height"))
     office.deliver("shifted.csv", statement("lost,extra"))
+    office.deliver("cut_off.csv", statement("lost") + 'lost,"6/2,,,,",6/2/2025,1')
     office.deliver("nothing.csv", "")
     office.deliver("notes.txt", "not a statement")
     rejected = office.load()
     assert_rows(office.outputs.usps_weekly().read(), [(7, 1, ' a,"b ', None, None, Decimal("1.01"), None, 0, -1, 2)])
     assert office.names("_loaded") == ["header_only_2025-06-16.csv", "week 7_2025-06-16.csv"]
     assert office.names() == sorted([*rejected, "notes.txt"])
-    assert rejected["bad_number.csv"] == "transaction_amount is not a number: '1,5'"
+    assert rejected["bad_number.csv"] == "row 2: transaction_amount is not a number: '1,5'"
     assert rejected["swapped.csv"].startswith("expected one header")
     assert rejected["shifted.csv"].endswith("more cells than the header")
+    assert rejected["cut_off.csv"].endswith("fewer cells than the header")
     assert rejected["nothing.csv"] == NO_LINES
 
 
@@ -88,6 +91,31 @@ def test_workbooks_load_by_their_headings_and_damaged_ones_are_skipped(spark, tm
     }
 
 
+def sheet(*parcels):
+    return text_row(*HEADINGS) + "".join(text_row(parcel, "", "", *"12345") for parcel in parcels)
+
+
+@pytest.mark.together
+def test_every_statement_sheet_loads_and_all_rows_are_numbered_from_one(spark, tmp_path):
+    office = Office(spark, tmp_path)
+    office.deliver("two_sheets_1.xlsx", workbook(sheet("a", "b"), second=sheet("c")))
+    office.deliver("notes_in_front_2.xlsx", workbook(text_row("Tracking Number", "is missing"), second=sheet("d")))
+    office.deliver("plain_3.csv", statement("e", '"f\ng"') + ",,,,,,,\n")
+    office.deliver("misspelt.xlsx", workbook(sheet("lost"), second=sheet("lost").replace("Width", "Depth")))
+    assert list(office.load()) == ["misspelt.xlsx"]
+    expected = [(1, 1, "a"), (1, 2, "b"), (1, 3, "c"), (2, 1, "d"), (3, 1, "e"), (3, 2, "f\ng"), (3, 3, None)]
+    assert_rows(office.outputs.usps_weekly().read().select("file_id", "row_no", "tracking_number"), expected)
+
+
+def test_whichever_bit_is_flipped_a_workbook_is_read_right_or_rejected():
+    content = workbook(sheet("a"), second=sheet("b"))
+    intact = list(statement_lines(content))
+    for place, byte in enumerate(content):
+        for bit in range(8):
+            lines = list(statement_lines(content[:place] + bytes([byte ^ 1 << bit]) + content[place + 1 :]))
+            assert lines == intact or lines[-1]["damage"].encode()
+
+
 @pytest.mark.together
 def test_each_file_loads_once_wherever_the_job_stops(spark, tmp_path):
     office = Office(spark, tmp_path)
@@ -130,14 +158,14 @@ def test_a_dry_run_archives_nothing(spark, tmp_path):
     assert office.names() == ["a.csv"]
 
 
-def test_a_file_read_in_blocks_is_still_judged_whole(spark, tmp_path):
+def test_a_file_read_in_blocks_is_still_numbered_and_judged_whole(spark, tmp_path):
     office = Office(spark, tmp_path)
     parcels = [f"P{number:04d}" for number in range(400)]
     office.deliver("good.csv", statement(*parcels))
     office.deliver("bad.csv", statement(*parcels) + "last,,,tbd,,,,\n")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         assert list(office.load(line_breaks=False)) == ["bad.csv"]
-    assert office.parcels() == parcels
+    assert_rows(office.outputs.usps_weekly().read().select("row_no", "tracking_number"), enumerate(parcels, 1))
 
 
 @pytest.mark.together

@@ -1,9 +1,15 @@
 """The kinds of cells that spreadsheet programs write."""
 
-from parcelspec.sources.xlsx import sheet_rows
+from parcelspec.sources.xlsx import sheets
 from tests.workbooks import workbook
 
 
+def first_sheet(content):
+    first, notes = (list(rows) for rows in sheets(content))
+    assert notes == [(1, {1: "a note"})]
+    return first
+
+
 def test_cells_read_as_the_spreadsheet_shows_them():
     shared = "<si><t>plain_x000D_</t></si><si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh></si>"
     rows = """<row r="3"><c r="A3" t="s"><v>0</v></c><c t="s"><v>1</v></c><c r="D3"/>
@@ -11,7 +17,7 @@ def test_cells_read_as_the_spreadsheet_shows_them():
         <row><c><v>1.0049999999999999</v></c><c><v>1E-3</v></c><c s="3"><v>7</v></c><c t="e"><v>#N/A</v></c>
             <c s="1"><v>45790</v></c><c s="2"><v>45790.75</v></c><c t="b"><v>1</v></c></row>"""
     shown = ["1.005", "0.001", "7", "#N/A", "2025-05-13 00:00:00", "2025-05-13 18:00:00", "True"]
-    assert list(sheet_rows(workbook(rows, shared))) == [
+    assert first_sheet(workbook(rows, shared)) == [
         (3, {1: "plain\r", 2: "rich", 28: "formula"}),
         (4, dict(enumerate(shown, start=1))),
     ]
@@ -19,4 +25,4 @@ def test_cells_read_as_the_spreadsheet_shows_them():
 
 def test_days_may_be_counted_from_1904():
     content = workbook('<row><c s="1"><v>44328</v></c></row>', options='date1904="1"')
-    assert list(sheet_rows(content)) == [(1, {1: "2025-05-13 00:00:00"})]
+    assert first_sheet(content) == [(1, {1: "2025-05-13 00:00:00"})]

@@ -20,8 +20,8 @@ def text_row(*cells: str) -> str:
     return "<row>" + "".join(f'<c t="inlineStr"><is><t>{cell}</t></is></c>' for cell in cells) + "</row>"
 
 
-def workbook(rows: str, shared: str = "", options: str = "") -> bytes:
-    """A workbook whose first sheet holds `rows`, though it is not the first in the archive."""
+def workbook(rows: str, shared: str = "", options: str = "", second: str = text_row("a note")) -> bytes:
+    """A workbook whose sheets hold `rows` and `second`, though the archive has them the other way around."""
     members = {
         "xl/workbook.xml": f"""<workbook {MAIN} {LINKS}><workbookPr {options}/>
             <sheets><sheet name="Statement" r:id="rId7"/><sheet name="Notes" r:id="rId1"/></sheets></workbook>""",
@@ -29,7 +29,7 @@ def workbook(rows: str, shared: str = "", options: str = "") -> bytes:
             <Relationship Id="rId7" Target="/xl/worksheets/sheet2.xml"/></Relationships>""",
         "xl/styles.xml": STYLES,
         "xl/sharedStrings.xml": f"<sst {MAIN}>{shared}</sst>",
-        "xl/worksheets/sheet1.xml": f"<worksheet {MAIN}><sheetData>{text_row('a note')}</sheetData></worksheet>",
+        "xl/worksheets/sheet1.xml": f"<worksheet {MAIN}><sheetData>{second}</sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {MAIN}><sheetData>{rows}</sheetData></worksheet>",
     }
     content = io.BytesIO()

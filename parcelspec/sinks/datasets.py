@@ -24,7 +24,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from parcelspec.operators.ranking import first_per_key
 from parcelspec.session import side_by_side
-from parcelspec.storage.files import Files, literal
+from parcelspec.storage.files import File, Files, literal
 
 log = logging.getLogger(__name__)
 
@@ -57,15 +57,19 @@ class Dataset:
         versions = [_parent(marker.path) for marker in self._files.find(self.path, f"*/v*/{MARKER}")]
         return {_name(_parent(version)): version for version in versions}
 
+    def has(self, part: str) -> bool:
+        return bool(self._markers(part))
+
+    def version_of(self, part: str) -> str:
+        """The folder of a part's newest version, found without listing any other part."""
+        if markers := self._markers(part):
+            return _parent(markers[-1].path)
+        raise FileNotFoundError(f"{self.path} has no finished part {part}")
+
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named parts, by default of all. Later writes don't change the result."""
-        stored = self.parts()
-        if missing := set(parts or ()) - set(stored):
-            raise FileNotFoundError(f"{self.path} has no finished part {', '.join(sorted(missing))}")
-        folders = [literal(stored[part]) for part in (stored if parts is None else parts)]
-        if not folders:
-            return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
-        return self._load(folders)
+        versions = self.parts().values() if parts is None else map(self.version_of, parts)
+        return self._rows([literal(version) for version in versions])
 
     def overwrite(self, rows: DataFrame, part: str = WHOLE) -> None:
         """Replace one part. Readers see its old rows until all the new ones are stored."""
@@ -74,7 +78,7 @@ class Dataset:
 
     def append_once(self, rows: DataFrame, part: str = WHOLE) -> None:
         """Add a part, unless one of that name is stored already."""
-        if not self._files.find(f"{self.path}/{part}", f"v*/{MARKER}"):
+        if not self.has(part):
             self.overwrite(rows, part)
 
     def clear(self, part: str = WHOLE) -> None:
@@ -82,6 +86,14 @@ class Dataset:
         with self._new_version(part) as folder:
             self._files.make_folder(folder)
 
+    def _markers(self, part: str) -> list[File]:
+        return self._files.find(f"{self.path}/{part}", f"v*/{MARKER}")
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
+        return self._load(folders)
+
     @contextmanager
     def _new_version(self, part: str) -> Iterator[str]:
         earlier = self._files.find(f"{self.path}/{part}", "v[0-9]*-*")

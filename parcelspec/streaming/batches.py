@@ -14,7 +14,6 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelspec.session import configured
-from parcelspec.sinks.datasets import Dataset
 
 # Invoices come months late, so no watermark may expire state, and it would outgrow the heap.
 _STATE_ON_DISK = {
@@ -31,11 +30,6 @@ def batch_part(number: int, feed: str = "batch") -> str:
     return f"{feed}-{number:09d}"
 
 
-def earlier_batches(table: Dataset, number: int) -> DataFrame:
-    """What the batches before this one stored, even if a stopped attempt at this one stored more."""
-    return table.read([part for part in table.parts() if part < batch_part(number)])
-
-
 @contextmanager
 def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they are changed for just that moment."""

@@ -1,0 +1,74 @@
+"""What a stream has seen so far, stored so that a batch can look up just the days that it touches.
+
+Rows lie in one folder per week, in order of day. Parts are merged the way digits carry when counting:
+a batch stores its own rows together with those of the parts that it completes. So every batch commits
+exactly one part, the batch number alone says which parts are live, their number grows only with its
+logarithm, and so does the number of times that a row is rewritten.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from parcelspec.sinks.datasets import Dataset
+from parcelspec.storage.files import literal
+
+PARTS_PER_MERGE = 4
+DAYS_PER_FOLDER = 7
+
+
+def live_parts(batches: int) -> list[str]:
+    """The parts that hold the first so many batches. Each is named after the last batch in it."""
+    names, span = [], 1
+    while batches:
+        while batches % (span * PARTS_PER_MERGE) == 0:
+            span *= PARTS_PER_MERGE
+        names.append(f"through-{batches - 1:09d}")
+        batches -= span
+    return names[::-1]
+
+
+def day_numbers(rows: DataFrame, day: str, before: int = 0, after: int = 0) -> set[int]:
+    """The rows' distinct days and those near them, counted from 1970. The calendar bounds this set."""
+    found = rows.select(F.unix_date(day)).dropna().distinct().collect()
+    return {near for (number,) in found for near in range(number - before, number + after + 1)}
+
+
+class DailyLog(Dataset):
+    """A table that numbered batches append to, laid out by its non-null date column `day`."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str) -> None:
+        super().__init__(spark, path, schema)
+        self.day = day
+
+    def before(self, number: int, days: Collection[int]) -> DataFrame:
+        """What the batches before this one stored on these `day_numbers`. No other week's file is opened."""
+        weeks = {f"week={day // DAYS_PER_FOLDER}" for day in days}
+        stored = (week for part in live_parts(number) for week in self._files.find(self.version_of(part), "week=*"))
+        rows = self._rows([literal(week.path) for week in stored if week.name in weeks])
+        return rows.where(f"{self.day} IN ({', '.join(f'date_from_unix_date({day})' for day in days) or 'NULL'})")
+
+    def append(self, rows: DataFrame, number: int) -> None:
+        """Store a batch once. The parts that it merges become superseded, so do this last in a batch."""
+        *kept, own = live_parts(number + 1)
+        merged = [part for part in live_parts(number) if part not in kept]
+        self.append_once(rows.unionByName(self.read(merged)), own)
+        for part in merged:
+            self.clear(part)
+
+    def parts(self) -> dict[str, str]:
+        """The live parts only, which a stop just after a merge would otherwise leave in doubt."""
+        newest = (part.name for part in reversed(self._files.find(self.path, "through-*")) if self.has(part.name))
+        batches = int(next(newest, "through--1").removeprefix("through-")) + 1
+        return {part: self.version_of(part) for part in live_parts(batches)}
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        weekly = rows.withColumn("week", F.floor(F.unix_date(self.day) / DAYS_PER_FOLDER))
+        weekly.hint("rebalance", "week").sortWithinPartitions("week", self.day).write.partitionBy("week").parquet(folder)
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)

@@ -1,13 +1,16 @@
 """Tables that only grow: each batch appends what is new.
 
 Nothing may be lost for arriving late, so no watermark could ever release a row from Spark's state.
-Where a batch needs the past, it looks it up in the stored table instead, limited to the days that the
-batch can touch. Those joins can split a hot parcel, which the state store cannot.
+Where a batch needs the past, it looks it up in the stored table instead, limited to the days and parcels
+that the batch can touch. Those joins can split a hot parcel, which the state store cannot.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelspec.columns import PARCEL, UNIT
@@ -16,32 +19,36 @@ from parcelspec.operators.joins import skew_join
 from parcelspec.rules import compliance, orders, postal
 from parcelspec.sinks.outputs import Outputs
 from parcelspec.storage.scratch import stage
-from parcelspec.streaming.batches import batch_part, drain, earlier_batches
+from parcelspec.streaming.batches import batch_part, drain
+from parcelspec.streaming.daily_log import DailyLog, day_numbers
 
 # An invoice belongs only to an order placed at most this many days before it.
 MATCH_DAYS = 120
 
 
-def _near_days_of(batch: DataFrame, day: str, margin: int = 0) -> Column:
-    """The batch's range of days as literals, so that a scan can skip files. An empty batch has none."""
-    first, last = batch.agg(F.unix_date(F.min(day)) - margin, F.unix_date(F.max(day)) + margin).first()
-    if first is None:
-        return F.lit(False)
-    return F.col(day).between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
+@contextmanager
+def _held(batch: DataFrame) -> Iterator[DataFrame]:
+    """A batch that is read several times, cached until it is done. Lost blocks are read again from its files."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
+def _on_parcels_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """A held batch has a known size, so the parcels of a small one filter the past without shuffling it."""
+    return skew_join(stored, batch.select(*PARCEL).distinct(), PARCEL, "left_semi").select(*stored.columns)
 
 
 def merge_postal_feeds(usps_monthly: DataFrame, usps_weekly: DataFrame, outputs: Outputs) -> DataFrame:
     """Store each postal transaction once, whichever feed brings it first and however late it repeats."""
     arriving = postal.transactions(usps_monthly.unionByName(usps_weekly))
-    table = outputs.table("postal_transactions", arriving.schema)
+    table = DailyLog(outputs.spark, outputs.path("postal_transactions"), arriving.schema, "inv_date")
 
     def store(batch: DataFrame, number: int) -> None:
-        distinct = batch.distinct().persist()
-        try:
-            stored = earlier_batches(table, number).where(_near_days_of(distinct, "inv_date"))
-            table.append_once(distinct.subtract(stored), batch_part(number))
-        finally:
-            distinct.unpersist()
+        with _held(batch.distinct()) as new:
+            stored = _on_parcels_of(table.before(number, day_numbers(new, "inv_date")), new)
+            table.append(new.subtract(stored), number)
 
     drain(arriving, table.path, store)
     return table.read()
@@ -62,8 +69,8 @@ def raise_weight_alerts(shipment_archive: DataFrame, sku_specs: DataFrame, outpu
 def match_invoices_to_lines(ups_invoices: DataFrame, shipping_lines: DataFrame, outputs: Outputs) -> DataFrame:
     """Store every match of a UPS invoice line with a one-unit order line, whichever arrives first.
 
-    Each batch keeps its arrivals, then matches its invoices with all lines so far and its lines with
-    the earlier invoices. So every match is found once: in the batch that brings its second half.
+    Each batch matches its invoices with all lines so far and its lines with the earlier invoices, then
+    keeps its arrivals. So every match is found once: in the batch that brings its second half.
     """
     invoices = ups_invoices.where(has_text("tracking_number")).select(*PARCEL, "invoice_date", "net_amount")
     lines = orders.one_unit_lines(shipping_lines).select(*PARCEL, "order_number", *UNIT, "order_date", "estimated_cost")
@@ -79,15 +86,15 @@ def match_invoices_to_lines(ups_invoices: DataFrame, shipping_lines: DataFrame,
             .select(*PARCEL, "order_number", *UNIT, "order_date", "invoice_date", "net_amount", "estimated_cost")
         )
 
-    arrivals = outputs.table("invoice_match_arrivals", arriving.schema)
+    arrivals = DailyLog(outputs.spark, outputs.path("invoice_match_arrivals"), arriving.schema, "day")
     table = outputs.table("invoice_matches", matches(arriving, arriving).schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        part = batch_part(number)
-        arrivals.append_once(batch, part)
-        new = arrivals.read([part])
-        old = earlier_batches(arrivals, number).where(_near_days_of(new, "day", MATCH_DAYS))
-        table.append_once(matches(new, old.unionByName(new)).unionByName(matches(old, new)), part)
+        with _held(batch) as new:
+            days = day_numbers(new, "invoice_date", before=MATCH_DAYS) | day_numbers(new, "order_date", after=MATCH_DAYS)
+            old = _on_parcels_of(arrivals.before(number, days), new)
+            table.append_once(matches(new, old.unionByName(new)).unionByName(matches(old, new)), batch_part(number))
+            arrivals.append(new, number)
 
     drain(arriving, table.path, store)
     return table.read()

@@ -1,0 +1,43 @@
+"""A stream's memory: what a batch reads must follow the batch and not the history."""
+
+from datetime import date, timedelta
+
+import pytest
+
+from parcelspec.sinks.datasets import superseded_versions
+from parcelspec.streaming.daily_log import DailyLog, day_numbers, live_parts
+from tests.comparing import assert_rows
+from tests.making import frame
+from tests.stopping import stopped_at
+
+
+@pytest.mark.parametrize(("batches", "last_batches"), [(0, []), (3, [0, 1, 2]), (4, [3]), (22, [15, 19, 20, 21])])
+def test_live_parts_follow_from_the_number_of_batches(batches, last_batches):
+    assert live_parts(batches) == [f"through-{number:09d}" for number in last_batches]
+
+
+def test_live_parts_stay_few():
+    assert max(len(live_parts(batches)) for batches in range(4**7)) == 3 * 7
+
+
+def test_a_late_row_opens_only_its_own_week_and_a_stopped_merge_doubles_nothing(spark, tmp_path):
+    def batch(*rows):
+        return frame(spark, "day date, batch int", rows)
+
+    log = DailyLog(spark, str(tmp_path / "log"), batch().schema, "day")
+    history = [(date(2025, 1, 2) + timedelta(days=7 * n + later), n) for n in range(10) for later in (0, 1)]
+    for number in range(10):
+        rows = batch(*history[2 * number : 2 * number + 2])
+        for after_commit in (False, True) if number == 3 else ():
+            with stopped_at(tmp_path, after_commit=after_commit):
+                log.append(rows, number)
+            assert_rows(log.read(), history[: 2 * (number + after_commit)])
+        log.append(rows, number)
+    assert_rows(log.read(), history)
+    assert len(log.parts()) == 4 and len(superseded_versions(spark, str(tmp_path))) == 7
+
+    touched = log.before(10, day_numbers(batch(history[0], history[-1]), "day"))
+    assert_rows(touched, [history[0], history[-1]])
+    assert len(touched.inputFiles()) == 2
+    assert "In(day" in touched._jdf.queryExecution().executedPlan().toString()
+    assert_rows(log.before(10, set()), [])

@@ -19,6 +19,8 @@ from parcelspec.sources.schemas import SCHEMAS
 # Headings of the postal statements that differ from the declared name by more than spelling.
 HEADING_ALIASES = {"transaction_date_gmt": "transaction_date"}
 
+_SPLIT_OPTIONS = ("partitionColumn", "lowerBound", "upperBound", "numPartitions")
+
 
 class SchemaError(ValueError):
     """A source table lacks a declared column."""
@@ -88,8 +90,8 @@ class External:
     Attributes:
         name: Its name there.
         renames: Its column names mapped to the declared ones, where `plain_name` does not get there.
-        options: Reader options. For a large database table give `partitionColumn`, `lowerBound`,
-            `upperBound` and `numPartitions`, or a single task reads all of it.
+        options: Reader options. A database table needs a `partitionColumn`, or `numPartitions` of 1
+            to say that a single task may read all of it.
     """
 
     name: str
@@ -116,7 +118,11 @@ class CatalogTables(Tables):
 
 
 class JdbcTables(CatalogTables):
-    """Tables of a database. `connection` holds Spark's JDBC options, such as `url` and `user`."""
+    """Tables of a database. `connection` holds Spark's JDBC options, such as `url` and `user`.
+
+    A table is read in ranges of its partition column, by default one per core. Bounds that are not given
+    are asked of the database.
+    """
 
     def __init__(
         self,
@@ -128,8 +134,22 @@ class JdbcTables(CatalogTables):
         self.connection = connection
 
     def _load(self, location: External) -> DataFrame:
-        options = {"fetchsize": "10000", **self.connection, **location.options, "dbtable": location.name}
-        return self.spark.read.format("jdbc").options(preferTimestampNTZ="true", **options).load()
+        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.connection, **location.options}
+        split = {name: options.pop(name) for name in _SPLIT_OPTIONS if name in options}
+        column = split.get("partitionColumn")
+        if column is None and str(split.get("numPartitions")) != "1":
+            raise ValueError(f"give {location.name} a partitionColumn, or numPartitions=1 if it is small")
+        if column is not None:
+            split.setdefault("numPartitions", str(self.spark.sparkContext.defaultParallelism))
+            if not {"lowerBound", "upperBound"} <= split.keys():
+                extremes = f"SELECT min({column}) AS low, max({column}) AS high FROM {location.name}"
+                low, high = self._read(**options, query=extremes).first()
+                # Any bounds would do for a column without values, but they must be of its type.
+                split = {} if low is None else {"lowerBound": str(low), "upperBound": str(high)} | split
+        return self._read(**options, **split, dbtable=location.name)
+
+    def _read(self, **options: str) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**options).load()
 
 
 Source = str | PathLike | Tables

@@ -50,3 +50,18 @@ def test_database_tables_are_read_in_the_given_partitions(foreign_statement):
     session.read.format.assert_called_once_with("jdbc")
     expected = {"url": "jdbc:example://db.invalid", "dbtable": "billing.postage", **split}
     assert expected.items() <= options.call_args.kwargs.items()
+
+
+def test_database_bounds_are_derived_and_a_partitioning_is_required(foreign_statement):
+    session, extremes = Mock(), Mock()
+    session.sparkContext.defaultParallelism, extremes.first.return_value = 64, (3, 900)
+    options = session.read.format.return_value.options
+    options.return_value.load.side_effect = [extremes, foreign_statement]
+    locations = {"usps_weekly": External("postage", {"Paid": "transaction_amount"}, {"partitionColumn": "id"})}
+    tables = JdbcTables(session, {}, locations)
+    assert tables["usps_weekly"].collect() == [ROW]
+    asked, read = (call.kwargs for call in options.call_args_list)
+    assert asked["query"] == "SELECT min(id) AS low, max(id) AS high FROM postage" and "partitionColumn" not in asked
+    assert {"lowerBound": "3", "upperBound": "900", "numPartitions": "64"}.items() <= read.items()
+    with pytest.raises(ValueError, match="give usps_monthly a partitionColumn"):
+        tables["usps_monthly"]

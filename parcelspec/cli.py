@@ -13,6 +13,7 @@ from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
+from parcelspec.operators.browsing import Between, TableView
 from parcelspec.plans import audits, dashboard, extract, incremental, ingest, learned, model, studies, weekly
 from parcelspec.session import start_session
 from parcelspec.settings import Settings
@@ -42,6 +43,13 @@ def number(text: str) -> Decimal:
     return Decimal(str(float(text)))
 
 
+def column_filter(text: str) -> tuple[str, Between | list[str]]:
+    """`column=low..high`, where either end may be left out, or `column=value|value`."""
+    name, wanted = text.split("=", 1)
+    low, is_range, high = wanted.partition("..")
+    return name, Between(low or None, high or None) if is_range else wanted.split("|")
+
+
 READERS = {date: date.fromisoformat, Decimal: number}
 
 
@@ -50,6 +58,9 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
     if kind is bool:
         parser.add_argument(flag, action="store_true")
         return
+    if default is inspect.Parameter.empty:
+        parser.add_argument(flag, type=READERS.get(kind, kind), required=True)
+        return
     many = get_origin(kind) is Sequence
     item = get_args(kind)[0] if many else kind
     shown = " ".join(map(str, default)) if many else default
@@ -62,6 +73,15 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
     )
 
 
+def _add_view(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--search", default="", help="words that must each occur in some column")
+    filters = "COLUMN=LOW..HIGH or COLUMN=VALUE|VALUE; may be repeated"
+    parser.add_argument("--filter", type=column_filter, action="append", default=[], help=filters)
+    parser.add_argument("--order", default="", help="columns to sort by, as in --order=-cost,sku for falling cost")
+    parser.add_argument("--page-size", type=int, help="default: all rows")
+    parser.add_argument("--page", type=int, default=1)
+
+
 def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
     kinds, parameters = get_type_hints(job), inspect.signature(job).parameters
     for name, parameter in parameters.items():
@@ -72,6 +92,8 @@ def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
             defaults = Settings(run_date=date.today())
             for setting, kind in get_type_hints(Settings).items():
                 _add_option(parser, setting, kind, getattr(defaults, setting))
+        elif name == "view":
+            _add_view(parser)
         elif name != "spark":
             _add_option(parser, name, kinds[name], parameter.default)
     if "drop" in parameters:
@@ -105,6 +127,10 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
             arguments[name] = DropFolder(options.drop, options.archive, options.files_per_batch, line_breaks)
         elif name == "inbox":
             arguments[name] = Inbox(options.inbox, options.files_per_batch, options.state_partitions)
+        elif name == "view":
+            order = tuple(filter(None, options.order.split(",")))
+            view = TableView(options.search, dict(options.filter), order, options.page_size, options.page)
+            arguments[name] = None if view == TableView() else view
         elif name != "spark":
             arguments[name] = getattr(options, name)
     return arguments

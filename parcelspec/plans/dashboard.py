@@ -1,31 +1,31 @@
 """The questions that the dashboard asks.
 
 With `published`, the output folder of the weekly run, they are answered from its CSV datasets and the
-source is not touched. Without it they are computed from the source tables. Defaults of filters are
-an example selection; an empty one means all.
+source is not touched. Without it they are computed from the source tables. A filter that is left out
+or empty means all. With a `view`, a table is searched, filtered, sorted and numbered, and one page of it
+is returned; its export holds all the pages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelspec.operators.browsing import ROW_NO, TableView, sort_keys
 from parcelspec.plans import publishing
 from parcelspec.plans.publishing import Published
 from parcelspec.plans.run import WeeklyRun
-from parcelspec.rules import compliance, views
+from parcelspec.rules import views
 from parcelspec.session import side_by_side
 from parcelspec.settings import DEFAULTS, Settings
 from parcelspec.sinks.outputs import Folder, Outputs
 from parcelspec.sources.tables import Source
 from parcelspec.storage.scratch import stage
 
-EXAMPLE_SKU = "HW-1000000"
-EXAMPLE_RUN_DATES = (date(2024, 12, 30), date(2025, 3, 3), date(2025, 6, 9))
-EXAMPLE_WEEKS = (1, 24)
+Export = Callable[[DataFrame], DataFrame]
 
 
 def _datasets(
@@ -34,6 +34,20 @@ def _datasets(
     return Published(Outputs(spark, published)) if published else WeeklyRun(spark, source, settings, sku)
 
 
+def _export(spark: SparkSession, output: Folder, name: str, settings: Settings, *subject: str) -> Export:
+    return partial(Outputs(spark, output).export, name, settings.run_date, subject=subject)
+
+
+def _serve(rows: DataFrame, view: TableView | None, export: Export | None, order: Sequence[str] = ()) -> DataFrame:
+    """A table, or a view's page of it. What is exported is computed once and returned as read back."""
+    if view is None:
+        rows = rows.orderBy(*sort_keys(order)) if order else rows
+        return export(rows) if export else rows
+    if export is None:
+        return view.one_page(rows, order)
+    return export(view.all_rows(rows, order)).where(view.page_number() == view.page).orderBy(ROW_NO)
+
+
 def dashboard_load(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, published: Folder = None
 ) -> DataFrame:
@@ -62,33 +76,37 @@ def dashboard_load(
 def sku_history_download(
     spark: SparkSession,
     source: Source,
+    sku: str,
+    unit: str = "",
     settings: Settings = DEFAULTS,
     output: Folder = None,
     published: Folder = None,
-    sku: str = EXAMPLE_SKU,
-    unit: str = "",
+    view: TableView | None = None,
 ) -> DataFrame:
     """Look up one SKU's shipments, optionally of one unit, and write them as a dated download."""
     rows = views.sku_history(_datasets(spark, source, published, settings, sku).filled, sku, unit)
+    export = _export(spark, output, "sku_history", settings, sku, unit or "all")
+    if view is not None:
+        return _serve(rows, view, export)
     # Rebalancing makes one file of an ordinary SKU and several of a best seller.
-    Outputs(spark, output).export("sku_history", settings.run_date, rows.drop("uom_quantity").hint("rebalance"))
+    export(rows.drop("uom_quantity").hint("rebalance"))
     return rows
 
 
 def sku_prediction_download(
     spark: SparkSession,
     source: Source,
+    sku: str,
+    unit: str = "",
     settings: Settings = DEFAULTS,
     output: Folder = None,
     published: Folder = None,
-    sku: str = EXAMPLE_SKU,
-    unit: str = "EA",
 ) -> DataFrame:
     """Look up one SKU's predictions, optionally of one unit, and write a dated download if it has any."""
     predictions = _datasets(spark, source, published, settings, sku).predictions
     rows = stage(views.sku_prediction(predictions, sku, unit), "sku_prediction")
     if not rows.isEmpty():
-        Outputs(spark, output).export("sku_prediction", settings.run_date, rows.drop("uom_code", "uom_quantity"))
+        _export(spark, output, "sku_prediction", settings, sku, unit or "all")(rows.drop("uom_code", "uom_quantity"))
     return rows
 
 
@@ -118,12 +136,15 @@ def compliance_table(
     source: Source,
     settings: Settings = DEFAULTS,
     published: Folder = None,
-    weight_flags: Sequence[str] = (compliance.UNDERWEIGHT, compliance.OVERWEIGHT),
-    dim_flags: Sequence[str] = (compliance.UNDERSIZE, compliance.OVERSIZE),
+    weight_flags: Sequence[str] = (),
+    dim_flags: Sequence[str] = (),
+    output: Folder = None,
+    view: TableView | None = None,
 ) -> DataFrame:
-    """The units with the chosen flags, with their limits, recent sales and trend."""
+    """The units with the chosen flags, with their limits, recent sales and trend; with `output`, also as CSV."""
     report = publishing.in_report_months(_datasets(spark, source, published, settings).compliance, settings)
-    return views.compliance_table(report, weight_flags, dim_flags)
+    export = _export(spark, output, "compliance_table", settings) if output else None
+    return _serve(views.compliance_table(report, weight_flags, dim_flags), view, export)
 
 
 def _changes(
@@ -138,9 +159,13 @@ def spec_change_table(
     published: Folder = None,
     dates: Sequence[date] = (),
     weeks: Sequence[int] = (),
+    settings: Settings = DEFAULTS,
+    output: Folder = None,
+    view: TableView | None = None,
 ) -> DataFrame:
-    """Whether each logged prediction was above or below the figures published on its day."""
-    return views.change_table(_changes(spark, source, published, dates, weeks))
+    """Whether each logged prediction was above or below the figures then published; with `output`, also as CSV."""
+    export = _export(spark, output, "change_table", settings) if output else None
+    return _serve(views.change_table(_changes(spark, source, published, dates, weeks)), view, export)
 
 
 def spec_change_kpis(
@@ -158,8 +183,8 @@ def spec_change_detail(
     spark: SparkSession,
     source: Source,
     published: Folder = None,
-    dates: Sequence[date] = EXAMPLE_RUN_DATES,
-    weeks: Sequence[int] = EXAMPLE_WEEKS,
+    dates: Sequence[date] = (),
+    weeks: Sequence[int] = (),
     sku: str = "",
     uom_code: str = "",
 ) -> DataFrame:
@@ -204,11 +229,11 @@ def cost_over_estimate(
     published: Folder = None,
     dates: Sequence[date] = (),
     weeks: Sequence[int] = (),
+    view: TableView | None = None,
 ) -> DataFrame:
     """Export the shipments that cost more than estimated, the worst first."""
     rows = views.over_estimate(_costs(spark, source, published, dates, weeks))
-    Outputs(spark, output).export("cost_over_estimate", settings.run_date, rows)
-    return rows
+    return _serve(rows, view, _export(spark, output, "cost_over_estimate", settings), ["-deviation"])
 
 
 def cost_under_estimate(
@@ -219,11 +244,11 @@ def cost_under_estimate(
     published: Folder = None,
     dates: Sequence[date] = (),
     weeks: Sequence[int] = (),
+    view: TableView | None = None,
 ) -> DataFrame:
     """Export the shipments that cost less than estimated, the largest relative saving first."""
     rows = views.under_estimate(_costs(spark, source, published, dates, weeks))
-    Outputs(spark, output).export("cost_under_estimate", settings.run_date, rows)
-    return rows
+    return _serve(rows, view, _export(spark, output, "cost_under_estimate", settings), ["deviation"])
 
 
 def cost_table_page(
@@ -232,9 +257,9 @@ def cost_table_page(
     published: Folder = None,
     dates: Sequence[date] = (),
     weeks: Sequence[int] = (),
-    search: str = "hw-",
-    page_size: int = 10,
-    page: int = 2,
+    search: str = "",
+    page_size: int = 0,
+    page: int = 1,
 ) -> DataFrame:
     """One page of the overruns whose SKU contains the search text. A page size of 0 shows them all."""
     return views.over_estimate_page(_costs(spark, source, published, dates, weeks), search, page_size or None, page)

@@ -172,14 +172,14 @@ def _cost_gaps(costs: DataFrame, condition: str) -> DataFrame:
 
 
 def over_estimate(costs: DataFrame) -> DataFrame:
-    """The shipments that cost more than estimated, the worst first."""
-    rows = _cost_gaps(costs, "cost > estimated_cost").orderBy(F.desc_nulls_last("deviation"))
+    """The shipments that cost more than estimated."""
+    rows = _cost_gaps(costs, "cost > estimated_cost")
     return rows.withColumn("deviation_label", percent_label("cost_gap", "estimated_cost"))
 
 
 def under_estimate(costs: DataFrame) -> DataFrame:
-    """The shipments that cost less than estimated, the largest relative saving first."""
-    rows = _cost_gaps(costs, "cost < estimated_cost").orderBy(F.asc_nulls_last("deviation"))
+    """The shipments that cost less than estimated."""
+    rows = _cost_gaps(costs, "cost < estimated_cost")
     return rows.withColumn("deviation_label", percent_label("cost_gap", "estimated_cost"))
 
 

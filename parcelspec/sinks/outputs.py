@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
+import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
@@ -95,6 +97,12 @@ def compliance_columns(sales_columns: Sequence[str]) -> StructType:
     )
 
 
+def _file_word(text: str) -> str:
+    """Text that is fit for a file name. If it has to be changed, a checksum keeps it apart from its likes."""
+    word = re.sub("[^A-Za-z0-9-]+", "-", text)[:48]
+    return word if word and word == text else f"{word}-{zlib.crc32(text.encode()):08x}"
+
+
 class Outputs:
     """The datasets of one output folder. Without a folder, a dry run into the session's scratch space.
 
@@ -151,11 +159,15 @@ class Outputs:
     def table(self, name: str, schema: StructType) -> Dataset:
         return Dataset(self.spark, self.path(name), schema)
 
-    def export(self, name: str, day: date, rows: DataFrame) -> DataFrame:
-        """Write a report for people to open, in files named after it and the day, and read it back."""
-        report = CsvDataset(self.spark, self.path(name), rows.schema, f"{name}_{day}")
-        report.overwrite(rows, str(day))
-        return report.read([str(day)])
+    def export(self, name: str, day: date, rows: DataFrame, subject: Sequence[str] = ()) -> DataFrame:
+        """Write a report for people to open and read it back. It replaces that of the same day and `subject`.
+
+        Its files are named after all three.
+        """
+        part = "_".join([*map(_file_word, subject), str(day)])
+        report = CsvDataset(self.spark, self.path(name), rows.schema, f"{name}_{part}")
+        report.overwrite(rows, part)
+        return report.read([part])
 
     @contextmanager
     def journal(self, job: str, **facts: object) -> Iterator[None]:

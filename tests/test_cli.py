@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from parcelspec import cli
+from parcelspec.operators.browsing import Between, TableView
 from parcelspec.sources.streams import Inbox
 from parcelspec.streaming.drop_folder import DropFolder
 
@@ -25,6 +26,12 @@ def test_lists_may_be_given_or_emptied():
     assert (parsed["dates"], parsed["weeks"]) == ([date(2025, 6, 9), date(2025, 6, 16)], [])
 
 
+def test_a_table_view_comes_from_options_and_is_absent_without_any():
+    assert arguments("compliance_table --published out")["view"] is None
+    view = arguments("cost_under_estimate --source data --filter cost=..9 --filter sku=A|B --order=-cost --page-size 5")
+    assert view["view"] == TableView("", {"cost": Between(None, "9"), "sku": ["A", "B"]}, ("-cost",), 5)
+
+
 def test_folders_take_their_options():
     assert arguments("weekly_batch --source data")["drop"] is None
     ingest = arguments("statement_ingest --source data --output out --drop in --archive old")
@@ -37,6 +44,7 @@ def test_folders_take_their_options():
     [
         "modal_boxes",
         "cost_kpis",
+        "sku_history_download --source data",
         "modal_boxes --source data --box-tolerance 0",
         "modal_boxes --source data --box-tolerance wide",
         "statement_ingest --source data --drop in",

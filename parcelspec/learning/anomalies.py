@@ -1,7 +1,16 @@
-"""Parcels whose weight, sides and charge together are unlike their product's other parcels.
+"""Parcels whose weight, sides and charge together are unlike what their contents lead one to expect.
 
 Fences look at one measure at a time. Here a parcel also stands out when each figure is plausible alone
-but they don't go together, such as a high charge on a light and small parcel.
+but they don't go together, such as a high charge on a light and small parcel. What is expected depends
+on the parcel's `basis`:
+
+- `peers`: it holds one unit, and is compared with the medians of that unit's other such parcels.
+- `contents`: it holds more, and should weigh the sum of its units' medians. It is no one's peer.
+- `tariff`: it is its unit's only parcel.
+
+Without peers, the charge is compared with what parcels of that weight and volume cost in general, and
+weight and sides with the packing station's record. That record also excuses an unusual measure: a parcel
+that really went in a larger carton is not mis-billed.
 """
 
 from __future__ import annotations
@@ -9,95 +18,183 @@ from __future__ import annotations
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelspec.columns import MEASURES, NORMAL_UNIT, PARCEL, SHIPMENT, SIDES
-from parcelspec.functions.arithmetic import half_even, total_or_null
+from parcelspec.functions.arithmetic import AMOUNT, total_or_null
 from parcelspec.functions.boxes import sides_in_order
-from parcelspec.operators.distributions import medians
+from parcelspec.functions.units import normal_uom
+from parcelspec.learning.regression import robust_line
+from parcelspec.operators.distributions import quartile, tally, with_positions
 from parcelspec.operators.joins import skew_join
-from parcelspec.storage.scratch import stage
+from parcelspec.storage.scratch import stage, stage_all
 
 FIGURES = (*MEASURES, "charge")
+BASES = ("peers", "contents", "tariff")
 
-# A deviation is the logarithm of a figure over its unit's median. Beyond this one it is taken for an
+# A deviation is the logarithm of a figure over what is expected. Beyond this one it is taken for an
 # error, and adds no more to the usual spread.
 LARGEST_USUAL_DEVIATION = 0.5
 SMALLEST_SPREAD = 0.02
+# Usual scatter of the logarithm of a charge at a given weight and volume, mostly from distance.
+TARIFF_NOISE = 0.4
 
 # A unit's spread is pulled towards that of all units as if it had this many more parcels.
 PRIOR_PARCELS = 10
 
-# A suspect lies further out than one in 100,000 normal parcels would, among enough peers to tell.
+# A suspect lies this many usual spreads from what is expected, all figures taken together.
 SUSPECT_SCORE = 5.6
-FEWEST_PEERS = 5
 
 
 def billed_parcels(shipments: DataFrame, charges: DataFrame) -> DataFrame:
-    """Each shipment's figures with its parcel's whole charge. What is not above 0 counts as unknown."""
-    paid = charges.groupBy(*PARCEL).agg(total_or_null("charge").alias("charge"))
-    has_size = F.expr(" AND ".join(f"{side} > 0" for side in SIDES))
-    known = {side: F.when(has_size, ordered) for side, ordered in sides_in_order().items()}
-    known |= {name: F.expr(f"IF({name} > 0, {name}, NULL)") for name in ("weight", "charge")}
-    return skew_join(shipments, paid, PARCEL, "left").withColumns(known).select(*SHIPMENT, "inv_date", *FIGURES)
+    """Each shipment's figures with its parcel's whole charge."""
+    paid = charges.groupBy(*PARCEL).agg(total_or_null("charge").alias("charge")).where("charge > 0")
+    return skew_join(_with_known_measures(shipments), paid, PARCEL, "left").select(*SHIPMENT, "inv_date", *FIGURES)
+
+
+def packed_parcels(boxes: DataFrame) -> DataFrame:
+    """The largest weight and sides that the packing station recorded for each parcel."""
+    return _with_known_measures(boxes).groupBy(*PARCEL).agg(*(F.max(n).alias(f"packed_{n}") for n in MEASURES))
+
 
+def parcel_contents(packed_lines: DataFrame) -> DataFrame:
+    """The number of `units` of each product in each parcel. A line that is recorded twice counts once."""
+    lines = packed_lines.select(*PARCEL, "order_number", "sku", normal_uom().alias("uom_norm"), "units").distinct()
+    return lines.groupBy(*SHIPMENT).agg(F.sum("units").alias("units"))
 
-def score(parcels: DataFrame) -> DataFrame:
-    """Score every parcel by its Mahalanobis distance from its unit's medians.
 
-    Each unit has its own centre and spread; how the figures move together is learned from all units.
+def score(parcels: DataFrame, contents: DataFrame, packed: DataFrame) -> DataFrame:
+    """Score every parcel by its Mahalanobis distance from what is expected of it.
+
+    Each unit has its own spread; how the figures move together is learned from all parcels of a basis.
     An unknown figure counts as usual. `main_cause` is the figure that is furthest out on its own.
     """
-    deviations = stage(_with_deviations(stage(parcels, "billed-parcels")), "deviations")
-    covariance = _pooled_covariance(deviations)
-    spread = np.sqrt(np.diag(covariance))
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance / np.outer(spread, spread)))
-    axes = (" + ".join(f"{weight:.12f}D * z_{name}" for weight, name in zip(row, FIGURES)) for row in whitening)
+    parcels, contents, packed = stage_all(billed=parcels, contents=contents, packed=packed)
+    deviations = stage(_with_deviations(parcels, contents, packed), "deviations")
+    covariances = _pooled_covariances(deviations)
     causes = (f"struct(abs(z_{name}) AS size, '{name}' AS figure)" for name in FIGURES)
-    scored = _standardised(deviations, spread).selectExpr(
+    scored = _standardised(deviations, covariances).select(
         *parcels.columns,
-        "usual_charge",
+        F.round("usual_charge", 2).try_cast(AMOUNT).alias("usual_charge"),
+        "basis",
         "peers",
-        f"round(sqrt({' + '.join(f'pow({axis}, 2)' for axis in axes)}), 4) AS score",
-        f"greatest({', '.join(causes)}).figure AS main_cause",
+        F.round(F.expr(_by_basis({basis: _distance(own) for basis, own in covariances.items()})), 4).alias("score"),
+        F.expr(f"greatest({', '.join(causes)}).figure AS main_cause"),
     )
     return scored.withColumns(
-        {
-            "usual_charge": half_even("usual_charge"),
-            "main_cause": F.expr("IF(score > 0, main_cause, NULL)"),
-            "suspect": F.expr(f"score > {SUSPECT_SCORE} AND peers >= {FEWEST_PEERS}"),
-        }
+        {"main_cause": F.expr("IF(score > 0, main_cause, NULL)"), "suspect": F.col("score") > SUSPECT_SCORE}
     )
 
 
+def _with_known_measures(rows: DataFrame) -> DataFrame:
+    """Sides in order. A weight or a size that is not above 0 counts as unknown."""
+    has_size = F.expr(" AND ".join(f"{side} > 0" for side in SIDES))
+    sides = {side: F.when(has_size, ordered) for side, ordered in sides_in_order().items()}
+    return rows.withColumns(sides | {"weight": F.expr("IF(weight > 0, weight, NULL)")})
+
+
+def _by_basis(expressions: dict[str, str]) -> str:
+    return f"CASE basis {' '.join(f'WHEN {basis!r} THEN {own}' for basis, own in expressions.items())} END"
+
+
+def _distance(covariance: np.ndarray) -> str:
+    """Excusing a weight must not make the charge that goes with it stand out, so the nearer reading counts."""
+    spread = np.sqrt(np.diag(covariance))
+    whitening = np.linalg.inv(np.linalg.cholesky(covariance / np.outer(spread, spread)))
+
+    def squared(prefix: str) -> str:
+        axes = (" + ".join(f"{slope:.12f}D * {prefix}{name}" for slope, name in zip(row, FIGURES)) for row in whitening)
+        return " + ".join(f"pow({axis}, 2)" for axis in axes)
+
+    return f"sqrt(least({squared('z_')}, {squared('unexcused_')}))"
+
+
 def _clipped(figure: str) -> str:
     return f"sign(off_{figure}) * least(abs(off_{figure}), {LARGEST_USUAL_DEVIATION})"
 
 
-def _with_deviations(parcels: DataFrame) -> DataFrame:
-    usual = medians(parcels, NORMAL_UNIT, FIGURES).toDF(*NORMAL_UNIT, *(f"usual_{name}" for name in FIGURES))
-    deviations = (f"ln({name}) - ln(usual_{name}) AS off_{name}" for name in FIGURES)
-    return skew_join(parcels, usual, NORMAL_UNIT, "left").selectExpr(*parcels.columns, "usual_charge", *deviations)
+def _unit_middles(parcels: DataFrame) -> DataFrame:
+    """Per unit its `median_weight`, and for each figure the `count_` and the three `middle_` values in order."""
+    figures = [quartile(2, "FILTER (WHERE measure = 'weight')").alias("median_weight")]
+    for name in FIGURES:
+        own = f"measure = '{name}'"
+        values = (
+            f"max(double(value)) FILTER (WHERE {own} AND group_size DIV 2 + {shift} BETWEEN below + 1 AND up_to)"
+            for shift in range(3)
+        )
+        figures += [
+            F.expr(f"array({', '.join(values)}) AS middle_{name}"),
+            F.expr(f"max(group_size) FILTER (WHERE {own}) AS count_{name}"),
+        ]
+    placed = with_positions(tally(parcels, NORMAL_UNIT, FIGURES), [*NORMAL_UNIT, "measure"])
+    return placed.groupBy(*NORMAL_UNIT).agg(*figures)
+
+
+def _median_of_others(name: str) -> str:
+    """Without the parcel itself. Between two middle values anything is a median, so the nearest is taken."""
+    low, high = (f"IF({name} > middle_{name}[{n}], middle_{name}[{n}], middle_{name}[{n + 1}])" for n in (0, 1))
+    return f"""CASE WHEN {name} IS NULL THEN middle_{name}[1] WHEN count_{name} % 2 = 0 THEN {low}
+        WHEN count_{name} > 1 THEN least(greatest({name}, {low}), {high}) END"""
+
+
+def _tariff(parcels: DataFrame) -> Column:
+    """What a parcel of a row's weight and volume costs in general; null without a weight."""
+    bulk = F.log("height") + F.log("length") + F.log("width")
+    features = [F.log("weight"), F.log1p("weight"), F.zeroifnull(bulk), F.isnull(bulk)]
+    return F.exp(robust_line(parcels.dropna(subset=["weight", "charge"]), features, F.log("charge"), TARIFF_NOISE))
+
+
+def _with_deviations(parcels: DataFrame, contents: DataFrame, packed: DataFrame) -> DataFrame:
+    """Add `off_<figure>` from what is expected, and `own_<figure>` from the tariff or the packing record alone."""
+    shared = contents.groupBy(*PARCEL).agg((F.sum("units") > 1).alias("shared")).where("shared")
+    units = stage(_unit_middles(skew_join(parcels, shared, PARCEL, "left_anti")), "unit-middles")
+    weighed = skew_join(skew_join(contents, shared, PARCEL), units, NORMAL_UNIT, "left").groupBy(*PARCEL, "shared")
+    sums = weighed.agg(F.expr("IF(count(median_weight) = count(*), sum(units * median_weight), NULL) AS summed_weight"))
+    joined = skew_join(parcels, packed.join(sums, list(PARCEL), "full"), PARCEL, "left")
+
+    own = {name: F.col(f"packed_{name}") for name in MEASURES} | {"charge": _tariff(parcels)}
+    usual = {name: F.expr(f"IF(shared, NULL, {_median_of_others(name)})") for name in FIGURES}
+    usual["weight"] = F.coalesce(usual["weight"], "summed_weight")
+    usual = {name: F.coalesce(usual[name], own[name]) for name in FIGURES}
+    others = ", ".join(f"count_{name} - IF({name} IS NULL, 0, 1)" for name in FIGURES)
+    return skew_join(joined, units, NORMAL_UNIT, "left").select(
+        *parcels.columns,
+        usual["charge"].alias("usual_charge"),
+        F.expr(f"IF(shared, 0, greatest(0, {others})) AS peers"),
+        F.expr("CASE WHEN shared THEN 'contents' WHEN peers > 0 THEN 'peers' ELSE 'tariff' END AS basis"),
+        *((F.log(name) - F.log(usual[name])).alias(f"off_{name}") for name in FIGURES),
+        *((F.log(name) - F.log(own[name])).alias(f"own_{name}") for name in FIGURES),
+    )
 
 
-def _pooled_covariance(deviations: DataFrame) -> np.ndarray:
-    """Over all parcels with unknown figures as 0, which keeps the matrix positive definite."""
+def _pooled_covariances(deviations: DataFrame) -> dict[str, np.ndarray]:
+    """Per basis. Correlations count unknown figures as 0, which keeps each matrix positive definite."""
     cells = list(combinations_with_replacement(range(len(FIGURES)), 2))
-    products = (f"avg(coalesce({_clipped(FIGURES[i])} * {_clipped(FIGURES[j])}, 0))" for i, j in cells)
-    covariance = np.zeros((len(FIGURES), len(FIGURES)))
-    for (i, j), mean in zip(cells, deviations.selectExpr(*products).first()):
-        covariance[i, j] = covariance[j, i] = mean or 0.0
-    return covariance + SMALLEST_SPREAD**2 * np.eye(len(FIGURES))
-
-
-def _standardised(deviations: DataFrame, pooled_spread: np.ndarray) -> DataFrame:
-    """Add the unit's number of `peers` and `z_<figure>`, the deviation in the unit's own spreads."""
-    spreads = (
-        f"""sqrt((coalesce(sum(pow({_clipped(name)}, 2)), 0) + {PRIOR_PARCELS * pooled**2:.12f}D)
-            / (count(off_{name}) + {PRIOR_PARCELS})) AS spread_{name}"""
-        for name, pooled in zip(FIGURES, pooled_spread)
-    )
-    units = deviations.groupBy(*NORMAL_UNIT).agg(F.count("*").alias("peers"), *map(F.expr, spreads))
-    scaled = (f"coalesce(off_{name} / spread_{name}, 0) AS z_{name}" for name in FIGURES)
-    return skew_join(deviations, units, NORMAL_UNIT).selectExpr("*", *scaled)
+    products = (f"sum(coalesce({_clipped(FIGURES[i])} * {_clipped(FIGURES[j])}, 0))" for i, j in cells)
+    counts = (f"count(off_{name})" for name in FIGURES)
+    # Every parcel shows how far figures stray from tariff and record, not only those judged by them.
+    on_tariff = deviations.selectExpr("'tariff' AS basis", *(f"own_{name} AS off_{name}" for name in FIGURES))
+    evidence = deviations.where("basis <> 'tariff'").unionByName(on_tariff, allowMissingColumns=True)
+    totals = evidence.groupBy("basis").agg(*(F.expr(f"array({', '.join(sums)})") for sums in (products, counts)))
+    covariances = {basis: SMALLEST_SPREAD**2 * np.eye(len(FIGURES)) for basis in BASES}
+    for basis, sums, known in totals.collect():
+        for (i, j), total in zip(cells, sums):
+            covariances[basis][i, j] += total / max(known[i] * known[j], 1) ** 0.5
+            covariances[basis][j, i] = covariances[basis][i, j]
+    return covariances
+
+
+def _standardised(deviations: DataFrame, covariances: dict[str, np.ndarray]) -> DataFrame:
+    """Add `z_<figure>`: the deviation in spreads of the unit's other parcels, shrunk towards the pooled spread."""
+    group = [*NORMAL_UNIT, "basis"]
+    sums, scaled = [], []
+    for place, name in enumerate(FIGURES):
+        square = f"pow({_clipped(name)}, 2)"
+        prior = _by_basis({basis: f"{PRIOR_PARCELS * own[place, place]:.12f}D" for basis, own in covariances.items()})
+        sums += [f"sum({square}) AS squares_{name}", f"count(off_{name}) AS known_{name}"]
+        spread = f"sqrt((squares_{name} - {square} + {prior}) / (known_{name} - 1 + {PRIOR_PARCELS}))"
+        excused = f"IF({name in MEASURES} AND abs(own_{name}) < abs(off_{name}), own_{name}, off_{name})"
+        scaled.append(f"coalesce({excused} / {spread}, 0) AS z_{name}")
+        scaled.append(f"coalesce(off_{name} / {spread}, 0) AS unexcused_{name}")
+    return skew_join(deviations, deviations.groupBy(*group).agg(*map(F.expr, sums)), group).selectExpr("*", *scaled)

@@ -14,6 +14,8 @@ from parcelspec.storage.scratch import stage
 
 # Fitting ends once no centre moves by more than the precision in which sides are recorded.
 SETTLED_INCHES = 0.01
+# Every pass lowers the loss, so the centres do settle and the number of passes needs no limit.
+UNTIL_SETTLED = 2**31 - 1
 
 
 def assign_cartons(boxes: DataFrame, cartons: int, seed: int = 0) -> DataFrame:
@@ -38,6 +40,6 @@ def _centres(sizes: DataFrame, cartons: int, seed: int) -> list[list[float]]:
     few = points.take(cartons + 1)
     if len(few) <= cartons:
         return [row.sides for row in few] or [[0.0] * len(SIDES)]
-    means = KMeans(k=cartons, weightCol="boxes", initSteps=5, tol=SETTLED_INCHES, maxIter=200, seed=seed)
+    means = KMeans(k=cartons, weightCol="boxes", initSteps=5, tol=SETTLED_INCHES, maxIter=UNTIL_SETTLED, seed=seed)
     model = means.fit(points.withColumn("features", array_to_vector("sides")))
     return [centre.tolist() for centre in model.clusterCenters()]

@@ -12,11 +12,9 @@ from parcelspec.functions.arithmetic import total_or_null
 from parcelspec.functions.text import has_text, read_size
 from parcelspec.learning.regression import mean_absolute_error, robust_line
 from parcelspec.operators.ranking import first_per_key
+from parcelspec.rules.carriers import UPS_VOLUME_DIVISOR
 from parcelspec.storage.scratch import stage
 
-# Cubic inches that UPS bills as one pound.
-DIMENSIONAL_DIVISOR = 139
-
 # Usual scatter of a charge in dollars, from zones and surcharges that the invoice does not name.
 DOLLAR_NOISE = 2.0
 
@@ -48,13 +46,10 @@ def predict_later_parcels(parcels: DataFrame, cutoff: date) -> DataFrame:
     """
     parcels = stage(parcels, "first-invoices")
     pounds = F.col("billed_weight").cast("double")
-    bulk = F.greatest(F.col("volume") / DIMENSIONAL_DIVISOR - pounds, F.lit(0.0))
+    bulk = F.greatest(F.col("volume") / UPS_VOLUME_DIVISOR - pounds, F.lit(0.0))
     features = [pounds, F.sqrt(pounds), F.log1p(bulk), F.isnull("volume").cast("int")]
     earlier = F.col("invoice_date") < cutoff
-    training = parcels.where(earlier)
-    charge = F.lit(0.0)
-    if not training.isEmpty():
-        charge = F.greatest(robust_line(training, features, F.col("charge"), DOLLAR_NOISE), charge)
+    charge = F.greatest(robust_line(parcels.where(earlier), features, F.col("charge"), DOLLAR_NOISE), F.lit(0.0))
     return parcels.where(~earlier).withColumn("predicted_charge", charge).drop("volume")
 
 

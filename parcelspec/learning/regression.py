@@ -4,32 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keeps the equations solvable when features are constant or proportional, as in a small sample.
-RIDGE = 1e-4
+# Keeps the equations well conditioned when features are nearly proportional, as in a small sample.
+RIDGE = 1e-5
+# The line has settled once a refit moves its values by less than this share of the noise.
+SETTLED = 0.002
 
 
-def robust_line(
-    training: DataFrame, features: Sequence[Column], label: Column, noise: float, refits: int = 2
-) -> Column:
-    """Fit `label` on non-null features, and return the fitted line as an expression.
+def robust_line(training: DataFrame, features: Sequence[Column], label: Column, noise: float) -> Column:
+    """Fit `label` on non-null features, and return the fitted line as an expression; 0 without rows.
 
-    Starts from least squares and refits with Huber weights: a row that misses the line by more than
-    `noise` counts less in proportion. `training` must have a row, and is read twice per fit.
+    Starts from least squares and refits with Huber weights, by which a row that misses the line by more
+    than `noise` counts less in proportion, until the line settles. Each fit is one aggregate over
+    `training` that yields the weighted sums of products.
     """
-    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    regression = LinearRegression(solver="normal", regParam=RIDGE, weightCol="trust")
-    trust = F.lit(1.0)
-    for _ in range(1 + refits):
-        model = regression.fit(training.select(vector, label.cast("double"), trust).toDF("features", "label", "trust"))
-        terms = (feature * float(slope) for feature, slope in zip(features, model.coefficients))
-        line = sum(terms, F.lit(model.intercept))
-        trust = noise / F.greatest(F.abs(label - line), F.lit(noise))
-    return line
+    terms = [F.lit(1.0), *(feature.cast("double") for feature in features)]
+    names = [f"x{place}" for place in range(len(terms))]
+    rows = training.select(*terms, label.cast("double")).toDF(*names, "y")
+    trust, slopes = "1D", None
+    while True:
+        products = (f"coalesce(sum(trust * {one} * {other}), 0D)" for one in names for other in (*names, "y"))
+        sums = np.reshape(rows.selectExpr("*", f"{trust} AS trust").selectExpr(*products).first(), (len(names), -1))
+        moments = sums / (sums[0, 0] or 1)
+        gram, before = moments[:, :-1], slopes
+        scale = np.sqrt(np.diag(gram)) + (np.diag(gram) == 0)
+        shrunk = gram + RIDGE * np.diag(np.diag(gram) - gram[0] ** 2)
+        slopes = np.linalg.lstsq(shrunk / np.outer(scale, scale), moments[:, -1] / scale, 1e-12)[0] / scale
+        if before is not None and not (slopes - before) @ gram @ (slopes - before) > (SETTLED * noise) ** 2:
+            return sum((term * slope for term, slope in zip(terms, slopes.tolist())), F.lit(0.0))
+        line = " + ".join(f"{name} * {slope!r}D" for name, slope in zip(names, slopes.tolist()))
+        trust = f"{noise!r}D / greatest(abs(y - ({line})), {noise!r}D)"
 
 
 def mean_absolute_error(held_out: DataFrame, predicted: Column, actual: Column) -> dict[str, float | None]:

@@ -15,8 +15,8 @@ from parcelspec.storage.scratch import stage
 # Usual scatter of the logarithm of a weight around the fitted line.
 LOG_NOISE = 0.1
 
-# A prediction stays within this factor of the supplier's weight, however unusual the product.
-LARGEST_RATIO = 100.0
+# Beyond this logarithm of the ratio, a prediction would leave the range of positive doubles.
+LARGEST_EXPONENT = 600.0
 
 
 def unit_weights(records: DataFrame, typed_specs: DataFrame) -> DataFrame:
@@ -42,12 +42,9 @@ def predict_new_units(units: DataFrame, cutoff: date) -> DataFrame:
     bare = F.col("supplier_weight").cast("double")
     features = [F.log(bare), F.log1p(0.25 / bare), F.zeroifnull(F.log1p(F.col("surface") / 500 / bare))]
     earlier = F.col("first_shipped") < cutoff
-    training = units.where(earlier)
-    ratio = F.lit(1.0)
-    if not training.isEmpty():
-        learned = F.exp(robust_line(training, features, F.log(F.col("actual_weight") / bare), LOG_NOISE))
-        ratio = F.least(F.greatest(learned, F.lit(1 / LARGEST_RATIO)), F.lit(LARGEST_RATIO))
-    predicted = (bare * ratio).alias("predicted_weight")
+    line = robust_line(units.where(earlier), features, F.log(F.col("actual_weight") / bare), LOG_NOISE)
+    finite = F.least(F.greatest(line, F.lit(-LARGEST_EXPONENT)), F.lit(LARGEST_EXPONENT))
+    predicted = (bare * F.exp(finite)).alias("predicted_weight")
     return units.where(~earlier).select(*UNIT, "supplier_weight", "actual_weight", predicted)
 
 

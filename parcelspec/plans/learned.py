@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelspec.learning import anomalies, cartons, freight_charge, sales_forecast, shipping_weight
+from parcelspec.learning import anomalies, cartons, freight_charge, mixed_parcels, sales_forecast, shipping_weight
 from parcelspec.plans.run import WeeklyRun
-from parcelspec.rules import archive, catalog, packing
+from parcelspec.rules import archive, catalog, orders, packing
 from parcelspec.settings import DEFAULTS, Settings
 from parcelspec.sinks.outputs import Folder, Outputs
 from parcelspec.sources.tables import Source, open_tables
@@ -48,6 +48,18 @@ def sku_sales_forecast(
     return forecasts
 
 
+def learned_mixed_parcel_weights(
+    spark: SparkSession, source: Source, output: Folder = None, cutoff: date = date(2025, 5, 19)
+) -> DataFrame:
+    """Learn every unit's weight from all packed parcels, also if it never ships alone, and record the error."""
+    run = WeeklyRun(spark, source)
+    contents = mixed_parcels.weighed_contents(orders.packed_lines(run.tables["shipping_lines"]), run.boxes)
+    weights = mixed_parcels.learn_unit_weights(contents, cutoff)
+    error = mixed_parcels.held_out_error(contents, weights, cutoff)
+    Outputs(spark, output).record("learned_mixed_parcel_weights", "scored", cutoff=cutoff, **error)
+    return weights
+
+
 def learned_carton_sizes(spark: SparkSession, source: Source, carton_count: int = 12) -> DataFrame:
     """Learn a range of typical cartons from all packed boxes, and assign each box size to its nearest."""
     return cartons.assign_cartons(packing.box_sizes(open_tables(spark, source)["packed_boxes"]), carton_count)
@@ -56,4 +68,6 @@ def learned_carton_sizes(spark: SparkSession, source: Source, carton_count: int
 def invoice_anomaly_scores(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Score each single-unit parcel for likely mis-billing, by weight, sides and charge together."""
     run = WeeklyRun(spark, source, settings)
-    return anomalies.score(anomalies.billed_parcels(run.newest, run.charges))
+    contents = anomalies.parcel_contents(orders.packed_lines(run.tables["shipping_lines"]))
+    billed = anomalies.billed_parcels(run.newest, run.charges)
+    return anomalies.score(billed, contents, anomalies.packed_parcels(run.boxes))

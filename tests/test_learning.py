@@ -3,15 +3,20 @@
 import json
 from datetime import date, timedelta
 from random import Random
+from zlib import crc32
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from parcelspec.learning import anomalies
+from parcelspec.learning import anomalies, shipping_weight
+from parcelspec.learning.regression import robust_line
 from parcelspec.plans import learned
-from parcelspec.plans.sql import EXPECTED_SQL
+from parcelspec.plans.sql import EXPECTED_SQL, complete
+from tests.brute_force import grouped
 from tests.comparing import assert_rows, in_order, run_sql
-from tests.making import frame, write_tables
+from tests.making import frame, write_file, write_tables
 
 pytestmark = pytest.mark.together
 
@@ -40,6 +45,15 @@ FROM (SELECT *, DATE '2025-05-19' + unnest([0, 7, 14, 21]) AS week FROM order_re
 WHERE parent_sku IS NOT NULL AND total_sales IS NOT NULL
 GROUP BY parent_sku, week HAVING min(ordered_at) < '2025-05-19'"""
 
+WEIGHED_CONTENTS = complete("""
+SELECT tracking_number, sku, @uom(uom_code), sum(quantity / uom_quantity), pounds, day < '2025-05-19'
+FROM shipping_lines JOIN (
+    SELECT tracking_number, min(order_date) AS day, max(weight)::DOUBLE AS pounds FROM box_dimensions GROUP BY ALL
+) USING (tracking_number)
+WHERE regexp_matches(tracking_number, '[0-9]') AND pounds > 0
+    AND sku IS NOT NULL AND uom_code IS NOT NULL AND quantity > 0 AND uom_quantity > 0
+GROUP BY ALL""")
+
 
 def column(rows, place):
     return np.array([float(row[place]) for row in rows])
@@ -149,18 +163,95 @@ def test_planted_billing_errors_score_highest(spark):
     def parcel(name, sku, weight, charge):
         return name, sku, "EA", round(weight, 2), 12, 9, 6, round(charge, 2)
 
-    parcels = [("no figures", "S1", "EA", *[None] * 5), parcel("only one", "rare", 70, 3)]
+    parcels = [("no figures", "S1", "EA", *[None] * 5), parcel("only one", "rare", 2.5, 12.4)]
     for n in range(1200):
         pounds = (1 + n % 6) * random.lognormvariate(0, 0.15)
         parcels.append(parcel(f"P{n}", f"S{1 + n % 6}", pounds, 5 * pounds * random.lognormvariate(0, 0.02)))
-    parcels += [parcel("ounces", "S2", 32, 10), parcel("doubled", "S3", 3, 30), parcel("mismatch", "S4", 3.2, 25)]
+    parcels += [parcel(name, "few", 2, 10) for name in ("one of three", "two of three")]
+    parcels += [parcel("shared", sku, 9, 45) for sku in ("S1", "S4")] + [("roomy carton", "S2", "EA", 2, 30, 20, 9, 10)]
+    errors = [parcel("ounces", "S2", 32, 10), parcel("doubled", "S3", 3, 30), parcel("three of three", "few", 32, 160)]
+    errors += [parcel("alone", "new", 2, 70), parcel("alone and heavy", "newer", 5, 25)]
+    errors += [parcel("shared badly", "S1", 32, 160), parcel("mismatch", "S4", 3.2, 25)]
+    shipment = "tracking_number string, sku string, uom_norm string"
     figures = ", ".join(f"{name} decimal(18,2)" for name in anomalies.FIGURES)
-    scored = anomalies.score(frame(spark, f"tracking_number string, sku string, uom_norm string, {figures}", parcels))
-    found = {row.tracking_number: row for row in scored.collect()}
-    assert len(found) == len(parcels)
-    assert {name for name, row in found.items() if row.suspect} == {"ounces", "doubled", "mismatch"}
+    contents = [("shared", "S1", "EA", 1), ("shared", "S4", "EA", 2), ("shared badly", "S1", "EA", 2)]
+    boxes = [("roomy carton", 2, 9, 30, 20, None), ("alone and heavy", 1, 12, 9, 6, None)]
+    boxes += [(name, *figures) for name, _, _, *figures in parcels[2:300]]
+    scored = anomalies.score(
+        frame(spark, f"{shipment}, {figures}", parcels + errors),
+        frame(spark, f"{shipment}, units double", contents),
+        anomalies.packed_parcels(frame(spark, f"tracking_number string, {figures}", boxes)),
+    ).collect()
+    found = {row.tracking_number: row for row in scored}
+    assert len(scored) == len(parcels + errors)
+    assert {row.tracking_number for row in scored if row.suspect} == {error[0] for error in errors}
     assert (found["ounces"].main_cause, found["doubled"].main_cause) == ("weight", "charge")
-    assert found["no figures"].score == found["only one"].score == 0
+    assert [found[name].basis for name in ("one of three", "shared", "only one")] == list(anomalies.BASES)
+    assert found["no figures"].score == 0 < found["only one"].score
+
+
+def test_errors_planted_in_the_samples_are_caught_and_audited_parcels_left_alone(spark, samples, tmp_path):
+    """Every UPS parcel whose number hashes to a multiple of 100 is given its weight in ounces."""
+    source = samples / "sf0.1"
+    for table in source.glob("*.parquet"):
+        if table.stem != "ups_invoices":
+            (tmp_path / table.name).symlink_to(table)
+    invoices = pq.read_table(source / "ups_invoices.parquet").to_pylist()
+    planted = {row["tracking_number"] for row in invoices if crc32(str(row["tracking_number"]).encode()) % 100 == 0}
+    for row in invoices:
+        for name in ("entered_weight", "billed_weight") if row["tracking_number"] in planted else ():
+            row[name] = row[name] and 16 * row[name]
+    write_file(tmp_path / "ups_invoices.parquet", "ups_invoices", invoices)
+    found = learned.invoice_anomaly_scores(spark, tmp_path).collect()
+    _, audits = run_sql("SELECT tracking_number, weight, height * length * width FROM parcel_audits", source)
+    measured = {parcel: figures for parcel, *figures in audits if all(figures)}
+
+    def confirmed(row):
+        billed = row.weight, row.height and row.height * row.length * row.width
+        real = measured.get(row.tracking_number)
+        return real and all(billed) and all(0.75 < ours / theirs < 1.33 for ours, theirs in zip(billed, real))
+
+    assert np.mean([row.suspect for row in found if row.tracking_number in planted]) > 0.8
+    for basis in anomalies.BASES:
+        assert np.mean([row.suspect for row in found if confirmed(row) and row.basis == basis]) < 0.03
+
+
+def test_a_robust_line_is_refitted_until_wild_labels_hardly_move_it(spark):
+    rows = spark.range(200).selectExpr("id AS x", "IF(id % 10 = 9, 1e6, 3 + 2 * id) AS y")
+    line = robust_line(rows, [F.col("x"), F.lit(7)], F.col("y"), noise=1.0)
+    assert rows.agg(F.max(F.abs(line - 3 - 2 * F.col("x")))).first()[0] < 0.5
+
+
+def test_a_learned_weight_may_be_far_from_the_suppliers(spark):
+    columns = "sku string, uom_code string, supplier_weight double, actual_weight double, surface double"
+    rows = [(str(n), "EA", 0.01, 9.0, None, f"2025-01-0{n}") for n in range(1, 5)]
+    units = frame(spark, f"{columns}, first_shipped date", rows)
+    assert shipping_weight.predict_new_units(units, date(2025, 1, 4)).first()[-1] == pytest.approx(9)
+
+
+def test_weights_from_mixed_parcels_beat_the_median_per_item(spark, samples, tmp_path):
+    _, rows = run_sql(WEIGHED_CONTENTS, samples / "sf0.1")
+    training, later = (grouped([row for row in rows if row[-1] == early], lambda row: row[0]) for early in (True, False))
+    sightings = [
+        (row[1:3], len(parcel), row[4] / sum(other[3] for other in parcel))
+        for parcel in training.values()
+        for row in parcel
+    ]
+    units = grouped(sightings, lambda sighting: sighting[0])
+    found = {row[:2]: row for row in learned.learned_mixed_parcel_weights(spark, samples / "sf0.1", tmp_path).collect()}
+    counts = {unit: (len(seen), sum(kinds == 1 for _, kinds, _ in seen)) for unit, seen in units.items()}
+    assert {unit: row[2:4] for unit, row in found.items()} == counts
+
+    def error(parcels, weights):
+        return np.mean([abs(np.log(sum(row[3] * weights[row[1:3]] for row in rows) / rows[0][4])) for rows in parcels])
+
+    ours = {unit: row.unit_weight for unit, row in found.items()}
+    medians = {unit: np.median([pounds for *_, pounds in seen]) for unit, seen in units.items()}
+    tested = [parcel for parcel in later.values() if all(row[1:3] in found for row in parcel)]
+    never_alone = [parcel for parcel in tested if not all(found[row[1:3]].solo_parcels for row in parcel)]
+    assert error(tested, ours) < 0.85 * error(tested, medians)
+    assert error(never_alone, ours) < 0.7 * error(never_alone, medians)
+    assert recorded_error(tmp_path) == pytest.approx(error(tested, ours))
 
 
 def test_every_shipment_gets_a_score(spark, messy):

@@ -1,19 +1,21 @@
-"""Filling gaps in a row from the rows that rank below it."""
+"""Work along the rows of a key in order, without ever giving a whole key to one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelspec.functions.arithmetic import AMOUNT_SQL
 from parcelspec.operators.joins import skew_join
 from parcelspec.operators.ranking import largest, number_rows
 from parcelspec.storage.scratch import stage
 
-# A key with more rows than this is cut into stretches of this length, each a window of its own.
+# The sorted rows are cut into stretches of this length, and no window reaches beyond a stretch.
 LONGEST_WINDOW = 10_000
+# A key's rows are dealt by their hash into this many lots, each with a running total of its own.
+LOTS = 4096
 
 
 def backfill(
@@ -26,21 +28,42 @@ def backfill(
 ) -> DataFrame:
     """Number each key's rows from 1 in `name`, and fill nulls in `columns` from the nearest higher number.
 
-    Rows rank by the largest `rank_by` columns, nulls last. Keys must not be null. Counts them at once,
-    to find any that is too crowded for one window.
+    Rows rank by the largest `rank_by` columns, nulls last. Keys must not be null.
     """
-    fill = partial(_fill_windows, rank_by=rank_by, columns=columns, name=name)
-    crowded = rows.groupBy(*key).count().where(F.col("count") > longest)
-    if crowded.isEmpty():
-        return fill(rows, key)
-    crowded = stage(crowded, "crowded-keys")
-    usual = fill(skew_join(rows, crowded, key, "left_anti"), key)
     # Sorting by where a row came from, last of all, lets the sort spread even copies of a single row.
-    hot = skew_join(rows, crowded, key, "left_semi").withColumn("_origin", F.spark_partition_id())
-    in_order = number_rows(hot, [*key, *largest(*rank_by), "_origin"], "_place")
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    in_order = number_rows(traced, [*key, *largest(*rank_by), "_origin"], "_place")
     stretches = in_order.selectExpr(*rows.columns, f"_place DIV {longest} AS _stretch")
-    filled = stage(fill(stretches, [*key, "_stretch"]), "stretches")
-    return usual.unionByName(_join_stretches(filled, key, columns, name))
+    filled = stage(_fill_windows(stretches, [*key, "_stretch"], rank_by, columns, name), "stretches")
+    return _join_stretches(filled, key, columns, name)
+
+
+def apportion(rows: DataFrame, key: Sequence[str], amount: str, share: str, name: str) -> DataFrame:
+    """Split each key's `amount` over its rows by their `share`, in cents that add up to it exactly.
+
+    Each row gets the step by which it moves the rounded running total, which is less than a cent from
+    its due. A key's shares must add up to 1, and its rows must differ in something else than these.
+    """
+    identity = [column for column in rows.columns if rows.schema[column].dataType.typeName() != "double"]
+    exact, due = "DECIMAL(34, 18)", f"{share} * {amount}"
+    # A due of whole cents must stay whole, or the last digit of a double could move it by a full cent.
+    snapped = f"IF(abs({due} - round({due}, 2)) <= 1e-13 * abs({due}), round({due}, 2), {due})"
+    marks = {"_due": F.expr(f"CAST({snapped} AS {exact})"), "_lot": F.pmod(F.xxhash64(*identity), F.lit(LOTS))}
+    dealt = stage(rows.withColumns(marks), "dues")
+    lots = dealt.groupBy(*key, "_lot").agg(F.sum("_due").alias("_due"))
+    by_lot = Window.partitionBy(*key).orderBy("_lot")
+    before = F.sum("_due").over(by_lot.rowsBetween(Window.unboundedPreceding, -1)).cast(exact).alias("_before")
+    lots = lots.select(*key, "_lot", before, F.lead("_lot").over(by_lot).alias("_next"))
+    within = Window.partitionBy(*key, "_lot").orderBy(*identity)
+    running = F.sum("_due").over(within.rowsBetween(Window.unboundedPreceding, 0)).cast(exact)
+    totalled = dealt.join(lots, [*key, "_lot"]).withColumns(
+        {
+            "_total": F.zeroifnull("_before") + running,
+            "_last": F.isnull("_next") & F.isnull(F.lead("_lot").over(within)),
+        }
+    )
+    step = f"CAST(IF(_last, {amount}, round(_total, 2)) - round(_total - _due, 2) AS {AMOUNT_SQL}) AS {name}"
+    return totalled.selectExpr(*rows.columns, step)
 
 
 def _fill_windows(
@@ -67,6 +90,9 @@ def _join_stretches(filled: DataFrame, key: Sequence[str], columns: Sequence[str
         F.zeroifnull(F.sum("_rows").over(above)).alias("_above"),
         *(F.last(column, ignorenulls=True).over(below).alias(f"_next_{column}") for column in columns),
     )
+    # Most keys lie within one stretch and need nothing, so what is joined back is small.
+    handed_on = handed_on.where(" OR ".join(["_above > 0", *(f"_next_{column} IS NOT NULL" for column in columns)]))
     continued = {column: F.coalesce(column, f"_next_{column}") for column in columns}
-    continued[name] = F.col(name) + F.col("_above")
-    return skew_join(filled, handed_on, stretch).withColumns(continued).select(*filled.columns).drop("_stretch")
+    continued[name] = F.col(name) + F.zeroifnull("_above")
+    joined = skew_join(filled, handed_on, stretch, "left")
+    return joined.withColumns(continued).select(*filled.columns).drop("_stretch")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelspec.plans.run import WeeklyRun
-from parcelspec.rules import audits, carriers, catalog, costs, groups, postal
+from parcelspec.rules import audits, billing, carriers, catalog, costs, groups, postal
 from parcelspec.settings import DEFAULTS, Settings
 from parcelspec.sinks.outputs import Folder, Outputs
 from parcelspec.sources.schemas import FEEDS
@@ -53,6 +54,15 @@ def invoice_delay_profile(spark: SparkSession, source: Source, settings: Setting
     return audits.invoice_delays(carriers.by_carrier(charges), settings.cost_days)
 
 
+def billed_weight_audit(
+    spark: SparkSession, source: Source, volume_divisor: Decimal = Decimal(carriers.UPS_VOLUME_DIVISOR)
+) -> DataFrame:
+    """Check the weight that UPS billed against what the packed box justifies, to find parcels worth a claim."""
+    run = WeeklyRun(spark, source)
+    parcels = carriers.ups_parcels(run.tables["ups_invoices"])
+    return billing.weight_audit(parcels, run.boxes, Decimal(str(volume_divisor)))
+
+
 def spec_coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The ordered units whose supplier figures are missing, conflicting or without a weight."""
     tables = open_tables(spark, source)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from datetime import date
 from functools import cached_property
 from math import ceil
 
@@ -15,6 +16,7 @@ from parcelspec.operators.ranking import even_piece, number_rows
 from parcelspec.plans.run import WeeklyRun
 from parcelspec.rules import audits, sales
 from parcelspec.settings import Settings
+from parcelspec.sinks.datasets import Dataset
 from parcelspec.sinks.outputs import OPENING, Outputs
 from parcelspec.storage.scratch import stage
 
@@ -90,15 +92,24 @@ def append_predictions(run: WeeklyRun, outputs: Outputs) -> DataFrame:
 
 
 def append_costs(run: WeeklyRun, outputs: Outputs) -> DataFrame:
-    cost_log, part = outputs.cost_log(), str(run.settings.run_date)
-    cost_log.append_once(run.shipment_costs, part)
-    return cost_log.read([part])
+    return _log_once(outputs.cost_log(), run.shipment_costs, run.settings.run_date)
 
 
 def append_changes(run: WeeklyRun, outputs: Outputs) -> DataFrame:
-    change_log, part = outputs.change_log(), str(run.settings.run_date)
-    change_log.append_once(run.proposed_changes, part)
-    return change_log.read([part])
+    return _log_once(outputs.change_log(), run.proposed_changes, run.settings.run_date)
+
+
+def _log_once(log: Dataset, rows: DataFrame, run_date: date) -> DataFrame:
+    """Append a run's rows unless the log has any of that date, and return those that it then has.
+
+    Only the opening part and the date's own part can hold them, so no other is read.
+    """
+    if log.has(OPENING):
+        earlier = log.read([OPENING]).where(F.col("run_date") == run_date)
+        if not earlier.isEmpty():
+            return earlier
+    log.append_once(rows, str(run_date))
+    return log.read([str(run_date)])
 
 
 class Published:

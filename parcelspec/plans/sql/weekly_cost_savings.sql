@@ -1 +1 @@
-SELECT * FROM shipment_costs WHERE cost_change < 0 AND estimated_cost <> 0 ORDER BY cost_change
+SELECT * FROM shipment_costs WHERE cost < estimated_cost AND estimated_cost <> 0

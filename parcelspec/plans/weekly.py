@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelspec.functions.arithmetic import total
 from parcelspec.plans import publishing
 from parcelspec.plans.run import WeeklyRun
-from parcelspec.rules import catalog, costs
+from parcelspec.rules import catalog, costs, orders
 from parcelspec.session import side_by_side
 from parcelspec.settings import DEFAULTS, Settings
 from parcelspec.sinks.outputs import Folder, Outputs
@@ -41,7 +41,9 @@ def weekly_batch(
             load_statements(spark, drop, outputs, settings.run_date)
         run.usps_weekly = run.usps_weekly.unionByName(dropped_rows(outputs))
 
-        run.keep("single_unit_lines", "preferred_figures")
+        logs = (publishing.open_prediction_history, publishing.open_cost_log, publishing.open_change_log)
+        opening = (partial(step, run, outputs) for step in logs)
+        side_by_side(spark, [partial(run.keep, "single_unit_lines", "preferred_figures"), *opening])
         run.keep("cleaned", "sold")
         run.keep("predictions")
 
@@ -53,16 +55,11 @@ def weekly_batch(
             "shipment_costs": publishing.append_costs,
             "spec_change_report": publishing.append_changes,
         }
-        upkeep = (_keep_prediction_history, publishing.open_cost_log, publishing.open_change_log)
-        stored = side_by_side(spark, (partial(step, run, outputs) for step in (*steps.values(), *upkeep)))
+        writing = (*steps.values(), publishing.append_predictions)
+        stored = side_by_side(spark, (partial(step, run, outputs) for step in writing))
     return _control_totals(spark, dict(zip(steps, stored)))
 
 
-def _keep_prediction_history(run: WeeklyRun, outputs: Outputs) -> None:
-    publishing.open_prediction_history(run, outputs)
-    publishing.append_predictions(run, outputs)
-
-
 def _control_totals(spark: SparkSession, datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, SKUs and summed weight or cost of each dataset; an empty one has its row too."""
     figures = (
@@ -125,7 +122,8 @@ def prediction_history_append(
     """
     run, outputs = WeeklyRun(spark, source, settings), Outputs(spark, output)
     run.keep("proposals")
-    _keep_prediction_history(run, outputs)
+    publishing.open_prediction_history(run, outputs)
+    publishing.append_predictions(run, outputs)
     return publishing.append_predictions(run, outputs)
 
 
@@ -157,6 +155,12 @@ def claim_export(
     return Outputs(spark, output).export("carrier_claims", settings.run_date, claims)
 
 
+def freight_cost_allocation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Spread every parcel's charge over the orders and products in it, so that mixed orders get a cost too."""
+    run = WeeklyRun(spark, source, settings)
+    return costs.allocate_freight(run.charges, orders.packed_lines(run.tables["shipping_lines"]), run.modal_boxes)
+
+
 def catalog_upsert(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: Folder = None
 ) -> DataFrame:

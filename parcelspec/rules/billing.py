@@ -9,12 +9,14 @@ one shuffle, combined before it, and no pairs even for a placeholder number shar
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelspec.columns import MEASURES, PARCEL, SIDES
+from parcelspec.functions.arithmetic import AMOUNT_SQL
 from parcelspec.operators.parsing import computed_once
 
 # What a UPS line can leave to the box.
@@ -90,3 +92,38 @@ def newest_billing(fedex: DataFrame, ups: DataFrame, usps: DataFrame, boxes: Dat
     return decided.where("weight.inv_date IS NOT NULL").selectExpr(
         "weight.tran_date", "weight.inv_date", *PARCEL, *(f"{name}.{name}" for name in MEASURES)
     )
+
+
+def weight_audit(ups_parcels: DataFrame, boxes: DataFrame, divisor: Decimal) -> DataFrame:
+    """Each parcel's last billed weight beside the weight that is due for its boxes, by scale or by volume.
+
+    `divisor` is the number of cubic inches that count as a pound. Due weights are whole pounds, rounded up.
+    """
+    if divisor <= 0:
+        raise ValueError("the volume divisor must be above 0")
+    volume = " * ".join(f"CAST({side} AS DECIMAL(9, 2))" for side in SIDES)
+    measured = boxes.where(" AND ".join(f"{name} > 0" for name in MEASURES))
+    maxima = [
+        _largest(("inv_date", "billed_weight"), "inv_date IS NOT NULL AND billed_weight > 0", "last"),
+        f"CAST(sum(net_amount) AS {AMOUNT_SQL}) AS charge",
+        "max(weight) AS scale_weight",
+        "max(volume) AS volume",
+    ]
+    parcels = _per_parcel(maxima, ups=ups_parcels, box=measured.selectExpr(*PARCEL, "weight", f"{volume} AS volume"))
+    # Dividing only what divides evenly keeps the quotient exact, however near to a whole pound it is.
+    rest = f"volume % {divisor:f}"
+    weighed = parcels.where("last IS NOT NULL").selectExpr(
+        "*", "last.*", f"(volume - {rest}) / {divisor:f} + IF({rest} > 0, 1, 0) AS bulk"
+    )
+    due = "greatest(ceil(scale_weight), bulk)"
+    return weighed.selectExpr(
+        *PARCEL,
+        "inv_date AS invoice_date",
+        "billed_weight",
+        "charge",
+        "scale_weight",
+        f"try_cast(bulk AS {AMOUNT_SQL}) AS dim_weight",
+        f"try_cast({due} AS {AMOUNT_SQL}) AS due_weight",
+        f"""CASE WHEN bulk IS NULL THEN 'no_box' WHEN billed_weight > {due} THEN 'over'
+            WHEN billed_weight < {due} THEN 'under' ELSE 'agree' END AS status""",
+    )

@@ -11,8 +11,10 @@ from parcelspec.functions.dates import week_start
 from parcelspec.functions.units import normal_uom
 from parcelspec.operators.joins import skew_join
 from parcelspec.operators.ranking import first_per_key, largest, top_per_key
+from parcelspec.operators.sequences import apportion
 from parcelspec.rules.carriers import fedex_parcels, ups_parcels
 from parcelspec.settings import Period
+from parcelspec.storage.scratch import stage_all
 
 
 def fedex_charges(invoices: DataFrame) -> DataFrame:
@@ -58,8 +60,35 @@ def shipment_costs(charges: DataFrame, lines: DataFrame, period: Period) -> Data
 
 
 def savings(costs: DataFrame) -> DataFrame:
-    """The costs that came in below a real estimate by over half a percent, the largest saving first."""
-    return costs.where("cost_change < 0").orderBy("cost_change")
+    """The costs below an estimate other than 0, by however little; the largest relative saving first."""
+    relative = F.expr("(cost - estimated_cost) / abs(estimated_cost)")
+    return costs.where("cost < estimated_cost AND estimated_cost <> 0").orderBy(relative)
+
+
+def allocate_freight(charges: DataFrame, packed_lines: DataFrame, modal_boxes: DataFrame) -> DataFrame:
+    """Each parcel's whole charge, spread to the cent over the units of the orders in it.
+
+    Shares go by predicted weight if every unit in the parcel has one, and else by the number of units.
+    A parcel that no line names keeps its charge in one `unmatched` row, so that no money is lost.
+    """
+    paid = charges.groupBy(*PARCEL).agg(total_or_null("charge").alias("parcel_charge")).dropna()
+    contents = packed_lines.groupBy(*PARCEL, "order_number", *UNIT).agg(F.sum("units").alias("units"))
+    weights = modal_boxes.where("weight > 0").select(*UNIT, "weight")
+    weighed = skew_join(contents, weights, UNIT, "left").withColumn("pounds", F.expr("units * weight"))
+    paid, contents = stage_all(charges=paid, contents=weighed)
+    totals = contents.groupBy(*PARCEL).agg(
+        F.expr("IF(count(pounds) = count(*), 'weight', 'units') AS basis"),
+        F.expr("IF(count(pounds) = count(*), sum(pounds), sum(units)) AS whole"),
+    )
+    share = "IF(basis = 'weight', pounds, units) / whole AS share"
+    shares = skew_join(contents, paid.join(totals, list(PARCEL)), PARCEL).selectExpr(
+        *PARCEL, "order_number", *UNIT, "units", "basis", share, "parcel_charge"
+    )
+    unmatched = paid.join(totals, list(PARCEL), "left_anti").selectExpr(
+        "*", "'unmatched' AS basis", "1D AS share", "parcel_charge AS allocated"
+    )
+    allocated = apportion(shares, PARCEL, "parcel_charge", "share", "allocated")
+    return allocated.unionByName(unmatched, allowMissingColumns=True)
 
 
 def claims(costs: DataFrame, modal_boxes: DataFrame) -> DataFrame:

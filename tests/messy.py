@@ -29,6 +29,7 @@ BAD_DAYS = ["2025-02-30", "45790", "13/1/2025", "2025-6-1", "2025-06-01T10:00",
 DAYS = ["2025-02-02", "2025-02-15", "2025-02-16", "2025-02-17", "2025-03-09", "2025-03-16", "2025-03-17"]
 DAYS += ["2025-04-16", "2025-04-17", "2025-05-20", "2025-06-17", "2025-07-01", "1900-01-01", "9999-12-31"]
 DAYS += ["2025-05-01", "2025-06-02", "2025-06-03", "2025-06-09", "2025-06-16"] * 3
+RUN_DAY = "2025-06-16"
 RUN_DAYS = [str(date(2024, 6, 10)), "2024-12-30", *(str(date(2025, 6, 16) - timedelta(weeks=n)) for n in range(16))]
 
 
@@ -118,3 +119,9 @@ def messy_tables(seed: int, parcels: int = 300) -> dict[str, list[tuple]]:
         "cost_log": rows(3 * parcels, logged_cost),
         "prediction_log": rows(parcels, logged_prediction),
     }
+
+
+def before_the_run(tables: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
+    """The tables without what their logs hold for the run date, so that a run has something to add."""
+    places = {"cost_log": 1, "prediction_log": 2}
+    return tables | {log: [row for row in tables[log] if row[place] != RUN_DAY] for log, place in places.items()}

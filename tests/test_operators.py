@@ -127,6 +127,15 @@ def test_backfill_carries_across_the_stretches_of_a_crowded_key(spark):
     assert_rows(sequences.backfill(days, ["key"], ["day", "a"], ["a"], "place", longest=3), expected)
 
 
+def test_an_amount_is_apportioned_to_the_cent_over_a_huge_key(spark):
+    rows = spark.range(30_003).selectExpr(
+        "id < 3 AS key", "id", "CAST(IF(key, -1, 100.01) AS DECIMAL(18, 2)) AS amount", "1 / IF(key, 3, 30000) AS share"
+    )
+    parts = sequences.apportion(rows, ["key"], "amount", "share", "part")
+    totals = parts.groupBy("key").agg(*(100 * figure("part") for figure in (F.sum, F.min, F.max)))
+    assert_rows(totals, [(True, -100, -34, -33), (False, 10_001, 0, 1)])
+
+
 def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     random = Random(3)
     chain = random.sample(range(300), 300)

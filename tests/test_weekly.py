@@ -9,15 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from parcelspec import Settings, cli
-from parcelspec.plans import publishing, weekly
+from parcelspec.plans import bookmarks, publishing, weekly
 from parcelspec.plans.run import WeeklyRun
-from parcelspec.plans.sql import DATED_MODAL_BOXES, EXPECTED_SQL, KNOWN_INVOICES, complete
+from parcelspec.plans.sql import DATED_MODAL_BOXES, EXPECTED_SQL, KNOWN_INVOICES, STATEMENTS, complete
 from parcelspec.sinks.outputs import UPLOAD, Outputs
 from parcelspec.sources.schemas import POSTAL_STATEMENT
 from parcelspec.sources.tables import SchemaError
 from tests.brute_force import grouped
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 from tests.making import frame, write_tables
+from tests.messy import before_the_run
 from tests.stopping import stopped_at
 
 pytestmark = pytest.mark.together
@@ -31,7 +32,7 @@ def output(spark, messy_rows, tmp_path_factory):
     folder = tmp_path_factory.mktemp("weekly")
     # An amount of over seven digits is no number text and would reject its file, so such rows start loaded.
     by_width = grouped(messy_rows["usps_weekly"], lambda row: float(row[-1] or 0) >= 1e7)
-    source = write_tables(folder / "source", **{**messy_rows, "usps_weekly": by_width[True]})
+    source = write_tables(folder / "source", **before_the_run(messy_rows) | {"usps_weekly": by_width[True]})
     (folder / "drop").mkdir()
     with open(folder / "drop" / "statement_1.csv", "w", newline="") as file:
         csv.writer(file).writerows([POSTAL_STATEMENT.names, *by_width[False]])
@@ -51,13 +52,26 @@ def test_the_published_datasets_include_the_dropped_statement(spark, output, mes
 
 def test_the_logs_hold_their_past_and_this_run_once(spark, output, messy, messy_rows):
     outputs = Outputs(spark, output)
-    assert_matches_sql(outputs.prediction_history().read(), EXPECTED_SQL["prediction_history_append"], messy)
-    new_costs, new_changes, old_changes = (
-        len(run_sql(EXPECTED_SQL[name], messy)[1])
-        for name in ("shipment_costs", "spec_change_report", "spec_change_table")
-    )
-    assert outputs.cost_log().read().count() == len(messy_rows["cost_log"]) + new_costs
-    assert outputs.change_log().read().count() == old_changes + new_changes
+    earlier_runs = "SELECT * FROM main.prediction_log WHERE run_date <> @run_date()"
+    history = complete(STATEMENTS["prediction_history_append"], prediction_log=earlier_runs)
+    assert_matches_sql(outputs.prediction_history().read(), history, messy)
+    new_costs, new_changes = (run_sql(EXPECTED_SQL[name], messy)[1] for name in ("shipment_costs", "spec_change_report"))
+    old_changes = run_sql(EXPECTED_SQL["spec_change_table"], output.parent / "source")[1]
+    assert outputs.cost_log().read().count() == len(before_the_run(messy_rows)["cost_log"]) + len(new_costs)
+    assert outputs.change_log().read().count() == len(old_changes) + len(new_changes)
+
+
+def test_a_date_that_the_starting_logs_hold_is_not_logged_again(spark, messy, tmp_path):
+    totals = {row.dataset: row.row_count for row in weekly.weekly_batch(spark, messy, output=tmp_path).collect()}
+    outputs = Outputs(spark, tmp_path)
+    logs = {
+        "shipment_costs": (outputs.cost_log(), "cost_log"),
+        "spec_change_report": (outputs.change_log(), f"({EXPECTED_SQL['spec_change_table']})"),
+    }
+    for name, (log, start) in logs.items():
+        _, run_dates = run_sql(f"SELECT run_date FROM {start}", messy)
+        assert_rows(log.read().select("run_date"), run_dates)
+        assert totals[name] == run_dates.count((RUN_DATE,)) > 0
 
 
 def test_control_totals_measure_this_run(spark, output, messy):
@@ -104,19 +118,23 @@ def test_the_journal_tells_the_story(output):
     ],
 )
 def test_the_dashboard_answers_from_the_published_datasets_alone(spark, output, messy, job):
-    assert_matches_sql(cli.JOBS[job](spark, None, published=output), EXPECTED_SQL[job], messy)
+    question = getattr(bookmarks, job, cli.JOBS[job])
+    assert_matches_sql(question(spark, None, published=output), EXPECTED_SQL[job], messy)
 
 
 def test_the_dashboard_sees_the_new_run_in_the_logs(spark, output, messy):
     found = cli.JOBS["cost_kpis"](spark, None, published=output, dates=[RUN_DATE]).where("scope = 'all'").first()
-    both = f"SELECT * FROM cost_log UNION ALL BY NAME SELECT * FROM ({EXPECTED_SQL['shipment_costs']})"
+    earlier_runs = f"SELECT * FROM cost_log WHERE run_date <> '{RUN_DATE}'"
+    both = f"{earlier_runs} UNION ALL BY NAME SELECT * FROM ({EXPECTED_SQL['shipment_costs']})"
     assert [(found.total_cost,)] == run_sql(f"SELECT sum(cost) FROM ({both}) WHERE inv_date = '{RUN_DATE}'", messy)[1]
 
 
-def test_downloads_are_dated_and_an_unknown_sku_writes_no_prediction(spark, output, tmp_path):
-    cli.JOBS["sku_history_download"](spark, None, published=output, output=tmp_path, sku="HW-2", unit="EA")
+def test_downloads_are_named_after_sku_and_day_and_an_unknown_sku_writes_no_prediction(spark, output, tmp_path):
+    for sku in ("HW-2", '3/4" pipe, red', "3 4 pipe red"):
+        cli.JOBS["sku_history_download"](spark, None, published=output, output=tmp_path, sku=sku, unit="EA")
+    assert len(list((tmp_path / "sku_history").iterdir())) == 3
     cli.JOBS["sku_prediction_download"](spark, None, published=output, output=tmp_path, sku="unknown")
-    download = next(tmp_path.rglob("sku_history_2025-06-16_1.csv"))
+    download = next(tmp_path.rglob("sku_history_HW-2_EA_2025-06-16_1.csv"))
     assert download.read_text().startswith("tran_date,inv_date,tracking_number,sku,uom_norm,weight,")
     assert [folder.name for folder in tmp_path.iterdir()] == ["sku_history"]
 

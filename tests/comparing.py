@@ -8,6 +8,10 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from parcelspec.functions.arithmetic import AMOUNT_SQL
+from tests.making import arrow_table
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -37,6 +41,13 @@ def assert_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def assert_table(result: DataFrame, columns: str, expected: Iterable[tuple]) -> None:
+    """Exactly these columns with these types, and these rows as a test writes them. `AMOUNT` names a type."""
+    schema = StructType.fromDDL(columns.replace("AMOUNT", AMOUNT_SQL))
+    assert result.schema.simpleString() == schema.simpleString()
+    assert_rows(result, (row.values() for row in arrow_table(schema, expected).to_pylist()))
+
+
 def run_sql(sql: str, folder: str | Path) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the folder's tables."""
     with duckdb.connect() as database:

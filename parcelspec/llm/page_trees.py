@@ -24,8 +24,14 @@ BLOCKS = LAYOUT.union(HEADINGS, "address blockquote br caption dd dt figcaption
 EMPTY = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
 UNSHOWN = "iframe noscript script style svg template textarea title".split()
 # The elements that a start tag ends, besides a paragraph.
-ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"},
-        "tr": {"td", "th", "tr"}}
+ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 # Elements, and words in a class, id or role, by which pages commonly name what surrounds an article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
 FURNITURE_WORDS = frozenset(
@@ -34,6 +40,8 @@ FURNITURE_WORDS = frozenset(
     "nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Words by which pages name an article or its parts. A header there is the article's own.
+STORY_WORDS = frozenset("article entry post story".split())
 ARTICLE, MAIN, TEXT = "article", "main", "#text"
 
 _MARKUP = re.compile(
@@ -45,6 +53,14 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-sidebar" and "tag-social" say nothing of what the element itself is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
+# What a box of furniture is commonly headed with.
+_FURNITURE_CAPTION = re.compile(
+    r"(\d+ )?(readers?'? )?(comments?|replies|responses)( \(\d+\))?:?|leave a (comment|reply)"
+    r"|related (articles|posts|stories)|advertisement|sponsored",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Deeper elements add their text to the one at this depth.
 _DEEPEST = 100
@@ -178,14 +194,12 @@ class _Builder:
     def start(self, tag: str, attributes: str) -> None:
         if is_block := tag in BLOCKS:
             self.end_block()
-            while (nearest := self._open[self._open[-1].block].tag) == "p" or nearest in ENDS.get(tag, ()):
-                if tag == "br":
-                    break
+            while tag != "br" and self._open[self._open[-1].block].tag in ("p", *ENDS.get(tag, ())):
                 self._close(self._open[-1].block)
         if tag in EMPTY or attributes.endswith("/") and "href" not in attributes:
             return
         _, node, depth, block, heading, within = self._open[-1]
-        label, furniture = _describe(tag, attributes, within)
+        label, furniture, is_story = _describe(tag, attributes, within)
         if tag in LAYOUT or label in (ARTICLE, MAIN) or is_block and furniture:
             if depth < _DEEPEST:
                 self.end_block()
@@ -196,8 +210,10 @@ class _Builder:
         if tag == "a" and "href" in attributes.lower():
             within |= {"link"}
             self._links += 1
-        elif label == ARTICLE or tag in ("pre", "code"):
-            within |= {ARTICLE if label == ARTICLE else "code"}
+        elif tag in ("pre", "code"):
+            within |= {"code"}
+        elif is_story:
+            within |= {"story", ARTICLE} if label == ARTICLE else {"story"}
         self._places[tag].append(place := len(self._open))
         heading = HEADINGS.get(tag, 0) if is_block else heading
         self._open.append(_Open(tag, node, depth, place if is_block else block, heading, within))
@@ -235,23 +251,25 @@ class _Builder:
             self._places[self._open.pop().tag].pop()
 
 
-def _describe(tag: str, attributes: str, within: frozenset[str]) -> tuple[str, bool]:
-    """An element's label for matching, and whether the page marks it as furniture or hides it."""
-    label, signs = tag, FURNITURE_TAGS.intersection([tag])
+def _describe(tag: str, attributes: str, within: frozenset[str]) -> tuple[str, bool, bool]:
+    """An element's label for matching, whether it is hidden or named as furniture, and whether as a story."""
+    label, words = tag, set()
     if attributes and "code" not in within:
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-            return tag, True
+            return tag, True, False
         if names := " ".join(values.get(name, "") for name in ("class", "id", "role")).strip():
-            signs |= FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+            words = set(map(str.lower, _NAME_WORD.findall(_QUALIFIER.sub("", names))))
             # Digits are left out of labels, as they mostly number the page rather than name the element.
             label = tag if tag in (ARTICLE, MAIN) else f"{tag}.{''.join(_NAME_WORD.findall(names.split()[0]))}"
         if values.get("role") in (ARTICLE, MAIN):
             label = values["role"]
-    if ARTICLE in within:
-        # An article's own header holds its headline, and an article inside another is a comment on it.
-        return label, label == ARTICLE or bool(signs - {"header"})
-    return label, bool(signs)
+    is_story = label in (ARTICLE, MAIN) or not words.isdisjoint(STORY_WORDS)
+    signs = words & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
+    if is_story or "story" in within:
+        signs.discard("header")
+    # An article inside another is a comment on it.
+    return label, bool(signs) or label == ARTICLE and ARTICLE in within, is_story
 
 
 def _is_menu(length: int, linked: int, links: int) -> bool:
@@ -260,8 +278,8 @@ def _is_menu(length: int, linked: int, links: int) -> bool:
 
 def _prune(node: Node, page_prose: int) -> bool:
     """Remove furniture, menus and empty elements below a node, and tell whether the node itself stays."""
-    if node.furniture:
-        # A name such as "has-sidebar" is also given to what wraps the article and its furniture alike.
+    if node.furniture or node.label not in ("page", ARTICLE, MAIN) and _has_furniture_caption(node):
+        # A form, or a name such as "sidebar-left", may also wrap the article and its furniture alike.
         blocks = node.all_blocks()
         leads = any(block.heading == 1 for block in blocks) or any(below.label == MAIN for below in node.walk())
         if not leads or 2 * sum(block.prose for block in blocks) <= page_prose:
@@ -278,6 +296,11 @@ def _prune(node: Node, page_prose: int) -> bool:
     return bool(node.children or node.blocks)
 
 
+def _has_furniture_caption(node: Node) -> bool:
+    opening = node.children[0].blocks[:1] if node.children else ()
+    return any(_FURNITURE_CAPTION.fullmatch(block.text) for block in opening)
+
+
 def _only_a_caption(node: Node) -> bool:
     """Whether what stands beside a node's links is too slight to be an article."""
     blocks = node.all_blocks()

@@ -1,11 +1,12 @@
 """Extracting the main text of web pages by inducing a wrapper for each host.
 
-1. Every page is reduced to the skeleton of its tree, and each host picks one as its exemplar.
-2. Every distinct page is aligned with its host's exemplar by simple tree matching, and votes on which
-   of the exemplar's nodes it has and which of its blocks it repeats.
+1. Every page is reduced to the skeleton of its tree, and each host picks an exemplar of each of its
+   commonest layouts.
+2. Every distinct page is aligned with its host's exemplars by simple tree matching. On those that it
+   resembles, it votes which of their nodes it has and which of their blocks it repeats.
 3. Blocks that nearly all pages repeat in the same place are the template. The other places are slots,
    and the slot that holds the headline and the bulk of the varying text is the article.
-4. Every page is aligned with the exemplar again, and gives up the text of that slot.
+4. Every page is aligned again, and gives up the text of that slot of the exemplar that it resembles most.
 
 Only skeletons and votes are grouped, and votes are summed before their shuffle, so a host may be of
 any size.
@@ -19,6 +20,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,35 +28,44 @@ from pyspark.sql import functions as F
 
 from parcelspec.llm.batches import per_text, whole_text
 from parcelspec.llm.characters import strings
-from parcelspec.llm.page_trees import ARTICLE, MAIN, TEXT, Node, match_trees, read_page
+from parcelspec.llm.page_trees import ARTICLE, MAIN, TEXT, Block, Node, match_trees, read_page
 from parcelspec.operators.joins import skew_join
+from parcelspec.operators.ranking import top_per_key
 from parcelspec.storage.scratch import stage
 
 # Stands for a node itself among the digests of its blocks.
 _WHOLE_NODE = -1
+_VOTES = "host string, node long, digest long, pages long, prose long"
+_SITES_IN_MEMORY = 256
+
+# For every node of a tree, the digests of its blocks that belong to the template.
+Template = dict[Node, frozenset[int]]
 
 
 @dataclass(frozen=True)
 class Induction:
     """A block is template if `constant_share` of the pages with its place repeat it, and enough pages do.
 
-    More pages are needed inside an element that the page marks as its article.
+    More pages are needed inside an element that the page marks as its article. A host has up to `layouts`
+    exemplars, and a page resembles one if `least_likeness` of the nodes of the two can be paired.
     """
 
     constant_share: float = 0.9
     least_pages: int = 2
     least_pages_in_article: int = 5
+    layouts: int = 8
+    least_likeness: float = 0.7
 
 
 def extract_main_text(pages: DataFrame, induction: Induction = Induction()) -> DataFrame:
     """For every row of `page_id`, `url` and `html`: `page_id`, `url` and the article's `text`.
 
     Blocks have single spaces, are trimmed and are joined by line feeds. Null or empty HTML gives empty
-    text. A page without a host, alone on its host or unlike its host's exemplar is judged by its own
+    text. A page without a host, alone on its host or unlike its host's exemplars is judged by its own
     structure. Copies of a page vote once and are all returned. Other columns are ignored, and no rows
     give no rows.
     """
-    return apply_wrappers(pages, induce_wrappers(pages), induction)
+    return apply_wrappers(pages, induce_wrappers(pages, induction), induction)
 
 
 def host_of(url: Column | str) -> Column:
@@ -63,20 +74,21 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """Each `host` with its `exemplar`, the smallest page of its commonest layout, and the `votes` on it."""
+def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> DataFrame:
+    """Each `host` with its `exemplars`, a layout's smallest skeleton on each line, and the `votes` on them."""
     outline = per_text("html", _outlines, "layout long, skeleton string")
     outlined = pages.select(host_of("url").alias("host"), outline.alias("outline")).select("host", "outline.*")
     skeletons = stage(outlined.dropna().distinct(), "page-skeletons")
-    smallest = F.min(F.struct(F.length("skeleton"), "skeleton"))
-    layouts = skeletons.groupBy("host", "layout").agg(F.count("*").alias("pages"), smallest.alias("smallest"))
-    commonest = F.min(F.struct(-F.col("pages"), "smallest"))
-    exemplars = stage(layouts.groupBy("host").agg(commonest.smallest.skeleton.alias("exemplar")), "exemplars")
+    smallest = F.min(F.struct(F.length("skeleton"), "skeleton")).skeleton
+    layouts = skeletons.groupBy("host", "layout").agg(F.count("*").alias("pages"), smallest.alias("skeleton"))
+    commonest = top_per_key(layouts, ["host"], [F.desc("pages"), "layout"], induction.layouts, "place")
+    listed = F.array_join(F.sort_array(F.collect_list(F.struct("place", "skeleton"))).skeleton, "\n")
+    exemplars = stage(commonest.groupBy("host").agg(listed.alias("exemplars")), "exemplars")
 
     ballots = skew_join(skeletons.drop("layout"), exemplars, ["host"])
-    votes = ballots.mapInArrow(_vote, "host string, node long, digest long, pages long, prose long")
+    votes = ballots.mapInArrow(partial(_vote, rule=induction), _VOTES)
     totals = votes.groupBy("host", "node", "digest").agg(F.sum("pages").alias("pages"), F.sum("prose").alias("prose"))
-    # A host has at most one total for each node and block of a single page.
+    # A host has at most one total for each node and block of its exemplars.
     by_host = totals.groupBy("host").agg(F.to_json(F.collect_list(F.array(*totals.columns[1:]))).alias("votes"))
     return stage(exemplars.join(by_host, "host"), "wrappers")
 
@@ -86,16 +98,13 @@ def apply_wrappers(pages: DataFrame, wrappers: DataFrame, induction: Induction =
 
     @F.arrow_udf("string")
     def main_text(htmls: pa.Array, exemplars: pa.Array, votes: pa.Array) -> pa.Array:
-        wrapper = lru_cache(maxsize=256)(partial(_Wrapper, rule=induction))
-        texts = [
-            _main_text(read_page(html), exemplar and wrapper(exemplar, tally))
-            for html, exemplar, tally in zip(strings(htmls), strings(exemplars), strings(votes))
-        ]
-        return pa.array(texts, pa.string())
+        site = lru_cache(maxsize=_SITES_IN_MEMORY)(partial(_Site, rule=induction))
+        rows = zip(strings(htmls), strings(exemplars.fill_null("")), strings(votes.fill_null("[]")))
+        return pa.array([site(*wrapper).main_text(read_page(html)) for html, *wrapper in rows], pa.string())
 
     hosted = pages.select("page_id", "url", whole_text("html").alias("html"), host_of("url").alias("host"))
     wrapped = skew_join(hosted, wrappers, ["host"], "left")
-    return wrapped.select("page_id", "url", main_text.asNondeterministic()("html", "exemplar", "votes").alias("text"))
+    return wrapped.select("page_id", "url", main_text.asNondeterministic()("html", "exemplars", "votes").alias("text"))
 
 
 def _outlines(pages: pa.Array) -> tuple[list[int], list[str | None]]:
@@ -110,72 +119,87 @@ def _prose(node: Node) -> int:
     return sum(block.prose for block in node.all_blocks())
 
 
-def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per node and block of an exemplar: how many pages have it, and how much prose they have there."""
-
-    @lru_cache(maxsize=256)
-    def numbered(skeleton: str) -> tuple[Node, dict[Node, int]]:
-        tree = Node.from_skeleton(skeleton)
-        return tree, {node: number for number, node in enumerate(tree.walk())}
-
+def _vote(batches: Iterator[pa.RecordBatch], rule: Induction) -> Iterator[pa.RecordBatch]:
+    """Per node and block of the exemplars: how many pages have it, and how much prose they have there."""
+    site_of = lru_cache(maxsize=_SITES_IN_MEMORY)(partial(_Site, votes="[]", rule=rule))
     for batch in batches:
         pages, prose = Counter(), Counter()
-        for host, skeleton, exemplar in zip(*(strings(batch[name]) for name in ("host", "skeleton", "exemplar"))):
-            tree, numbers = numbered(exemplar)
-            for ours, theirs in match_trees(Node.from_skeleton(skeleton), tree)[1]:
+        for host, skeleton, exemplars in zip(*(strings(batch[name]) for name in ("host", "skeleton", "exemplars"))):
+            site = site_of(exemplars)
+            for ours, theirs in chain.from_iterable(site.alignments(Node.from_skeleton(skeleton))):
                 known = {block.digest for block in theirs.blocks}
                 shared = {block.digest: block.prose for block in ours.blocks if block.digest in known}
                 for digest, amount in (shared | {_WHOLE_NODE: _prose(ours)}).items():
-                    pages[host, numbers[theirs], digest] += 1
-                    prose[host, numbers[theirs], digest] += amount
+                    pages[host, site.numbers[theirs], digest] += 1
+                    prose[host, site.numbers[theirs], digest] += amount
         if pages:
             columns = [*zip(*pages), list(pages.values()), [prose[key] for key in pages]]
             yield pa.record_batch(list(map(pa.array, columns)), ["host", "node", "digest", "pages", "prose"])
 
 
-class _Wrapper:
-    """A host's exemplar, the digests of the `template` blocks in its leaves, and its `article` slot."""
-
-    def __init__(self, exemplar: str, votes: str, rule: Induction) -> None:
-        self.tree = Node.from_skeleton(exemplar)
-        nodes = list(self.tree.walk())
-        pages, prose = Counter(), Counter()
-        for number, digest, count, amount in json.loads(votes):
-            pages[nodes[number], digest], prose[nodes[number], digest] = count, amount
-        articles = [node for node in nodes if node.label == ARTICLE]
-        marked = {below for article in articles for below in article.walk()}
-
-        def constants(leaf: Node) -> set[int]:
-            least = rule.least_pages_in_article if leaf in marked else rule.least_pages
-            least = max(least, rule.constant_share * pages[leaf, _WHOLE_NODE])
-            return {block.digest for block in leaf.blocks if pages[leaf, block.digest] >= least}
+class _Site:
+    """A host's exemplars, whose nodes are numbered through, and what the votes on them imply."""
+
+    def __init__(self, exemplars: str, votes: str, rule: Induction) -> None:
+        self._rule = rule
+        self._exemplars = list(map(Node.from_skeleton, exemplars.splitlines()))
+        nodes = [node for exemplar in self._exemplars for node in exemplar.walk()]
+        self.numbers = {node: number for number, node in enumerate(nodes)}
+        self._pages, self._prose, self._wrappers = Counter(), Counter(), {}
+        for number, digest, pages, prose in json.loads(votes):
+            self._pages[nodes[number], digest], self._prose[nodes[number], digest] = pages, prose
+
+    def alignments(self, page: Node) -> list[list[tuple[Node, Node]]]:
+        """The page's nodes paired with those of each exemplar that it resembles, the closest first."""
+        size, found = len(list(page.walk())), []
+        for exemplar in self._exemplars:
+            score, pairs = match_trees(page, exemplar)
+            likeness = 2 * len(pairs) / (size + len(list(exemplar.walk())))
+            if likeness >= self._rule.least_likeness:
+                found.append((likeness, score, pairs))
+        return [pairs for *_, pairs in sorted(found, key=lambda alignment: alignment[:2], reverse=True)]
+
+    def main_text(self, page: Node) -> str:
+        template, slot = dict.fromkeys(page.walk(), frozenset()), None
+        for pairs in self.alignments(page)[:1]:
+            constants, article = self._wrapper(pairs[0][1])
+            template |= {ours: constants[theirs] for ours, theirs in pairs}
+            slot = next((ours for ours, theirs in pairs if theirs is article), None)
+
+        def content(node: Node) -> list[Block]:
+            return [block for leaf in node.walk() for block in leaf.blocks if block.digest not in template[leaf]]
+
+        if slot in (None, page) or _headline(page, template) and not _headline(slot, template):
+            slot = _article_slot(page, lambda node: sum(block.prose for block in content(node)), template)
+        return "\n".join(block.text for block in content(slot))
+
+    def _wrapper(self, exemplar: Node) -> tuple[Template, Node]:
+        """An exemplar's template and its article slot."""
+        if exemplar in self._wrappers:
+            return self._wrappers[exemplar]
+        nodes = list(exemplar.walk())
+        marked = {below for node in nodes if node.label == ARTICLE for below in node.walk()}
+        template = {node: self._constants(node, node in marked) for node in nodes}
 
         def varying(node: Node) -> int:
-            fixed = sum(prose[leaf, digest] for leaf in node.walk() for digest in self.template[leaf])
-            return prose[node, _WHOLE_NODE] - fixed
+            fixed = sum(self._prose[leaf, digest] for leaf in node.walk() for digest in template[leaf])
+            return self._prose[node, _WHOLE_NODE] - fixed
 
-        self.template = {node: constants(node) for node in nodes}
         # Where a headline and most of the text under it never change, the pages are copies of one article.
-        own = _article_slot(self.tree, _prose, dict.fromkeys(nodes, frozenset()))
-        if 2 * varying(own) < prose[own, _WHOLE_NODE] and not _headline(own, self.template):
-            self.template |= dict.fromkeys(own.walk(), frozenset())
-        self.article = _article_slot(self.tree, varying, self.template)
-
-
-def _main_text(page: Node, wrapper: _Wrapper | None) -> str:
-    template, article = dict.fromkeys(page.walk(), frozenset()), None
-    for ours, theirs in match_trees(page, wrapper.tree)[1] if wrapper else ():
-        template[ours] = wrapper.template[theirs]
-        article = ours if theirs is wrapper.article and ours is not page else article
-
-    def content(node: Node) -> list:
-        return [block for leaf in node.walk() for block in leaf.blocks if block.digest not in template[leaf]]
+        nothing = dict.fromkeys(nodes, frozenset())
+        own = _article_slot(exemplar, _prose, nothing)
+        if 2 * varying(own) < self._prose[own, _WHOLE_NODE] and not _headline(own, template):
+            template |= dict.fromkeys(own.walk(), frozenset())
+        self._wrappers[exemplar] = template, _article_slot(exemplar, varying, template)
+        return self._wrappers[exemplar]
 
-    article = article or _article_slot(page, lambda node: sum(block.prose for block in content(node)), template)
-    return "\n".join(block.text for block in content(article))
+    def _constants(self, leaf: Node, in_article: bool) -> frozenset[int]:
+        least = self._rule.least_pages_in_article if in_article else self._rule.least_pages
+        least = max(least, self._rule.constant_share * self._pages[leaf, _WHOLE_NODE])
+        return frozenset(block.digest for block in leaf.blocks if self._pages[leaf, block.digest] >= least)
 
 
-def _headline(scope: Node, template: dict[Node, set[int]], level: int = 1) -> Node | None:
+def _headline(scope: Node, template: Template, level: int = 1) -> Node | None:
     """The first leaf with a heading of that level which is not part of the template."""
     for leaf in scope.walk():
         if any(block.heading == level and block.digest not in template[leaf] for block in leaf.blocks):
@@ -183,7 +207,7 @@ def _headline(scope: Node, template: dict[Node, set[int]], level: int = 1) -> No
     return None
 
 
-def _article_slot(page: Node, varying: Callable[[Node], int], template: dict[Node, set[int]]) -> Node:
+def _article_slot(page: Node, varying: Callable[[Node], int], template: Template) -> Node:
     """The element that holds the article, given how much `varying` prose lies below each node.
 
     That is an element marked as an article, if it has the headline or much of the prose; else the

@@ -24,6 +24,8 @@ LAYOUTS = {
         <div><div>A reader: {noise}</div></div><div>All rights reserved.</div>""",
     "tables": """<table><tr><td colspan=2>The Site<tr><td>{links}<td><h2>{title}</h2>{body}{more}<td>{noise}</table>""",
     "flat": """<p>The Site</p>{links}<h1>{title}</h1>{body}<form><input>{noise}</form>{more}<p>Contact us.</p>""",
+    "blog": """<form><div class="entry tag-social"><header><h1>{title}</h1></header>{body}{more}
+        <div><h3>2 Comments</h3><div>{noise}</div><div>{noise}</div></div></div><div>{noise}</div></form>""",
     "no heading": """<div>The Site</div><div><p>{title}</p>{body}{more}</div><div>{noise}</div>""",
 }
 
@@ -70,9 +72,10 @@ def test_matching_keeps_order_and_pairs_equal_siblings():
     assert [(a.blocks[0].text, b.blocks[0].text) for a, b in pairs if a.blocks] == [("same", "same"), ("a", "d")]
 
 
-def test_articles_are_extracted_from_every_layout(spark):
+@pytest.mark.parametrize("host", ["{}.example", "all-in-one.example"])
+def test_articles_are_extracted_from_every_layout(spark, host):
     random = Random(1)
-    sites = [(f"https://{name.replace(' ', '-')}.example/{n}", *page(random, name)) for name in LAYOUTS for n in range(9)]
+    sites = [(f"https://{host.format(n)}/", *page(random, name)) for n, name in enumerate(LAYOUTS) for _ in range(9)]
     found = extracted(spark, [(n, url, html) for n, (url, html, _) in enumerate(sites)])
     assert_rows(found, [(n, url, text) for n, (url, _, text) in enumerate(sites)])
 

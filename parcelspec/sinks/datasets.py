@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,10 @@ class Dataset:
     def has(self, part: str) -> bool:
         return bool(self._markers(part))
 
+    def last_part(self, pattern: str) -> str | None:
+        """The finished part that comes last of those whose names match a wildcard pattern."""
+        return next((part.name for part in reversed(self._files.find(self.path, pattern)) if self.has(part.name)), None)
+
     def version_of(self, part: str) -> str:
         """The folder of a part's newest version, found without listing any other part."""
         if markers := self._markers(part):
@@ -169,7 +174,7 @@ class KeyedDataset:
         self._stored = Dataset(spark, path, StructType([*schema, StructField("revision", IntegerType())]))
 
     def exists(self) -> bool:
-        return bool(self._stored.parts())
+        return bool(self._live_parts())
 
     def read(self) -> DataFrame:
         return self._winners(self._stored.read(self._live_parts())).drop("revision")
@@ -188,10 +193,10 @@ class KeyedDataset:
             self._stored.clear(part)
 
     def _live_parts(self) -> list[str]:
-        """The last folded part and the changes since."""
-        parts = list(self._stored.parts())
-        start = max((place for place, part in enumerate(parts) if part.endswith("-folded")), default=0)
-        return parts[start:]
+        """The last folded part and the changes since. No older part's versions are listed."""
+        live = [folded] if (folded := self._stored.last_part("*-folded")) else []
+        revisions = count(int(folded.partition("-")[0]) + 1 if folded else 1)
+        return [*live, *takewhile(self._stored.has, (f"{revision:09d}-changes" for revision in revisions))]
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.key, [*self.prefer, F.desc("revision")])

@@ -62,8 +62,8 @@ class DailyLog(Dataset):
 
     def parts(self) -> dict[str, str]:
         """The live parts only, which a stop just after a merge would otherwise leave in doubt."""
-        newest = (part.name for part in reversed(self._files.find(self.path, "through-*")) if self.has(part.name))
-        batches = int(next(newest, "through--1").removeprefix("through-")) + 1
+        newest = self.last_part("through-*")
+        batches = int(newest.removeprefix("through-")) + 1 if newest else 0
         return {part: self.version_of(part) for part in live_parts(batches)}
 
     def _save(self, rows: DataFrame, folder: str) -> None:

@@ -46,7 +46,7 @@ ARTICLE, MAIN, TEXT = "article", "main", "#text"
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<({'|'.join(UNSHOWN)})(?=[\s>])[^>]*+(?<!/)>.*?(?:</\1\s*>|\Z)"
+    rf"|<({'|'.join(UNSHOWN)})(?=[\s>])[^>]*+(?<!/)>(.*?)(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:=\s*"[^"]*+"|=\s*'[^']*+'|[^>=]++|=)*+)>?"""
     r"|<[!?][^>]*+>?",
     re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -116,18 +116,21 @@ class Node:
 
 def read_page(html: str) -> Node:
     """The tree of a page. It has no empty elements, and no children if the page has no text."""
-    builder, read = _Builder(), 0
+    builder, read, title = _Builder(), 0, ""
     for markup in _MARKUP.finditer(html):
         if markup.start() > read:
             builder.text(html[read : markup.start()])
         read = markup.end()
-        _, slash, tag, attributes = markup.groups()
+        unshown, content, slash, tag, attributes = markup.groups()
         if slash:
             builder.end(tag.lower())
         elif tag:
             builder.start(tag.lower(), attributes)
+        elif unshown and unshown.lower() == "title":
+            title = title or " ".join(unescape(content).split())
     builder.text(html[read:])
     builder.end_block()
+    _mark_headline(builder.root, title)
     _prune(builder.root, sum(block.prose for block in builder.root.all_blocks()))
     return builder.root
 
@@ -272,6 +275,17 @@ def _describe(tag: str, attributes: str, within: frozenset[str]) -> tuple[str, b
     return label, bool(signs) or label == ARTICLE and ARTICLE in within, is_story
 
 
+def _mark_headline(page: Node, title: str) -> None:
+    """If a heading makes up most of the page's title, make it the only text with headings of level 1."""
+    quoted = (block.text for block in page.all_blocks() if block.heading and block.text in title)
+    headline = max(quoted, key=len, default="")
+    if 2 * len(headline) > len(title):
+        for node in page.walk():
+            for place, block in enumerate(node.blocks):
+                if block.heading:
+                    node.blocks[place] = block._replace(heading=1 if block.text == headline else max(block.heading, 2))
+
+
 def _is_menu(length: int, linked: int, links: int) -> bool:
     return links >= 2 and linked >= 0.6 * length
 

@@ -46,7 +46,7 @@ Template = dict[Node, frozenset[int]]
 class Induction:
     """A block is template if `constant_share` of the pages with its place repeat it, and enough pages do.
 
-    More pages are needed inside an element that the page marks as its article. A host has up to `layouts`
+    More pages are needed inside what looks like the article on the exemplar alone. A host has up to `layouts`
     exemplars, and a page resembles one if `least_likeness` of the nodes of the two can be paired.
     """
 
@@ -171,23 +171,25 @@ class _Site:
 
         if slot in (None, page) or _headline(page, template) and not _headline(slot, template):
             slot = _article_slot(page, lambda node: sum(block.prose for block in content(node)), template)
-        return "\n".join(block.text for block in content(slot))
+        parts = list(slot.children)
+        while parts and _is_thread(parts[-1]) and any(block.prose for part in parts[:-1] for block in content(part)):
+            parts.pop()
+        return "\n".join(block.text for part in parts for block in content(part))
 
     def _wrapper(self, exemplar: Node) -> tuple[Template, Node]:
         """An exemplar's template and its article slot."""
         if exemplar in self._wrappers:
             return self._wrappers[exemplar]
         nodes = list(exemplar.walk())
-        marked = {below for node in nodes if node.label == ARTICLE for below in node.walk()}
-        template = {node: self._constants(node, node in marked) for node in nodes}
+        own = _article_slot(exemplar, _prose, dict.fromkeys(nodes, frozenset()))
+        in_article = set() if own is exemplar else set(own.walk())
+        template = {node: self._constants(node, node in in_article) for node in nodes}
 
         def varying(node: Node) -> int:
             fixed = sum(self._prose[leaf, digest] for leaf in node.walk() for digest in template[leaf])
             return self._prose[node, _WHOLE_NODE] - fixed
 
         # Where a headline and most of the text under it never change, the pages are copies of one article.
-        nothing = dict.fromkeys(nodes, frozenset())
-        own = _article_slot(exemplar, _prose, nothing)
         if 2 * varying(own) < self._prose[own, _WHOLE_NODE] and not _headline(own, template):
             template |= dict.fromkeys(own.walk(), frozenset())
         self._wrappers[exemplar] = template, _article_slot(exemplar, varying, template)
@@ -199,6 +201,20 @@ class _Site:
         return frozenset(block.digest for block in leaf.blocks if self._pages[leaf, block.digest] >= least)
 
 
+def _is_thread(node: Node) -> bool:
+    """Whether an element lists brief records that each open with a byline, as reader comments do."""
+    records = [child.all_blocks() for child in node.children if child.label.partition(".")[0] in ("div", ARTICLE)]
+    signed = (len(blocks) in (2, 3) and not blocks[0].heading and _is_label(blocks[0].text) for blocks in records)
+    captions = [block for child in node.children if child.label == TEXT for block in child.blocks]
+    only_those = sum(map(len, records)) + len(captions) == len(node.all_blocks())
+    return bool(records) and all(signed) and only_those and all(_is_label(block.text) for block in captions)
+
+
+def _is_label(text: str) -> bool:
+    """Short, and not a sentence."""
+    return len(text) <= 40 and not text.endswith((".", "?", "!"))
+
+
 def _headline(scope: Node, template: Template, level: int = 1) -> Node | None:
     """The first leaf with a heading of that level which is not part of the template."""
     for leaf in scope.walk():

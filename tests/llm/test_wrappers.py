@@ -26,6 +26,8 @@ LAYOUTS = {
     "flat": """<p>The Site</p>{links}<h1>{title}</h1>{body}<form><input>{noise}</form>{more}<p>Contact us.</p>""",
     "blog": """<form><div class="entry tag-social"><header><h1>{title}</h1></header>{body}{more}
         <div><h3>2 Comments</h3><div>{noise}</div><div>{noise}</div></div></div><div>{noise}</div></form>""",
+    "unnamed thread": """<div><h1>{noise}</h1></div><div><h3>{title}</h3>{body}{more}
+        <div><div>{reader}<p>{noise}</p></div><div>{reader} again<p>{noise}</p></div></div></div>""",
     "no heading": """<div>The Site</div><div><p>{title}</p>{body}{more}</div><div>{noise}</div>""",
 }
 
@@ -38,6 +40,7 @@ def page(random, layout):
         body="".join(f"<p>{block}</p>" for block in blocks[:-1]),
         more=f"<ul><li>{blocks[-1]}</ul>",
         noise=prose(random, 8),
+        reader=f"reader {random.random():.4f}",
         links=" | ".join(f'<a href="/{n}">{prose(random, 2)}</a>' for n in range(random.randint(3, 6))),
         notice=random.choice(["", '<div class="x1">Closed on Sunday.</div>']),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -44,11 +45,11 @@ class Characters:
         self.bounds = offsets(np.fromiter(map(len, values), np.int64, len(values)) + gap)
         self.alphabet = np.arange(self.codes.max(initial=127) + 1, dtype=np.uint32).view("U1")
 
-    def lower_case(self) -> np.ndarray:
-        """A lookup table from each code point to that of its lower case."""
+    def lower_case(self, fold: Callable[[str], str] = str.lower) -> np.ndarray:
+        """A lookup table from each code point to the first one of what `fold` makes of it."""
         table = self.alphabet.view(np.uint32).copy()
-        capitals = np.flatnonzero(np.strings.isupper(self.alphabet))
-        table[capitals] = [ord(chr(code).lower()[0]) for code in capitals]
+        cased = np.flatnonzero(np.strings.istitle(self.alphabet) | np.strings.islower(self.alphabet))
+        table[cased] = [ord(fold(chr(code))[0]) for code in cased]
         return table
 
 

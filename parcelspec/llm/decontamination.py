@@ -86,7 +86,7 @@ def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[_Block]:
 
 def _normalise(chars: Characters, gap: int) -> tuple[np.ndarray, np.ndarray]:
     """The normalised code points, with `gap` zeros after each text, and the place that each came from."""
-    table = np.where(np.strings.isalnum(chars.alphabet), chars.lower_case(), np.uint32(_SPACE))
+    table = np.where(np.strings.isalnum(chars.alphabet), chars.lower_case(str.casefold), np.uint32(_SPACE))
     codes = table.take(chars.codes)
     codes[ranges(chars.bounds[1:] - gap, np.full(len(chars.bounds) - 1, gap))] = 0
     kept = codes != _SPACE

@@ -5,7 +5,7 @@ filling: a child that cannot supply its weighted share gives all it has, and its
 difference. A node falls short, and passes the shortage to its own siblings, only when all its children
 are exhausted. Each leaf then reads its quota as a prefix of an endless run of shuffled epochs.
 
-The plan has one row per leaf, so applying it neither sorts nor groups any text.
+The plan has one row per leaf. Spark broadcasts it if it finds it small, and then no text is shuffled.
 """
 
 from __future__ import annotations

@@ -9,9 +9,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from parcelspec.llm import jobs
+from parcelspec.llm import jobs, production
+from parcelspec.llm.__main__ import main
 from parcelspec.session import configured
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.llm.test_simhash import plain_fingerprint
 from tests.llm.test_token_files import library_ids
 
 
@@ -74,6 +76,21 @@ def test_page_texts_are_the_blocks_of_the_articles(spark, source):
     assert_rows(jobs.page_texts(spark, source), map(article, rows_of(source, "pages")))
 
 
+@pytest.mark.together
+def test_the_mixture_saved_from_the_command_line_follows_the_domain_weights(spark, samples, tmp_path):
+    main(["source_mixture", str(samples / "sf0.1"), str(tmp_path / "mixture")])
+    tokens = dict(spark.read.parquet(str(tmp_path / "mixture")).groupBy("domain").sum("n_tokens").collect())
+    shares = {domain: count / sum(tokens.values()) for domain, count in tokens.items()}
+    assert shares == pytest.approx(production.DOMAIN_WEIGHTS, abs=0.005)
+
+
+@pytest.mark.together
+def test_near_duplicate_groups_give_sixteen_hex_digits(spark, source):
+    docs = rows_of(source, "documents")
+    expected = [(doc["doc_id"], f"{plain_fingerprint(doc['text']) % 2**64:016x}") for doc in docs]
+    assert_rows(jobs.near_duplicate_groups(spark, source).drop("component_id"), expected)
+
+
 def test_token_files_written_by_many_tasks_hold_one_stream(spark, source):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = jobs.token_file_contents(spark, source).orderBy("doc_id").collect()

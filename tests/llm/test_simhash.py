@@ -75,7 +75,7 @@ def test_documents_are_grouped_as_by_brute_force(spark):
 
 
 def test_exactly_one_whole_row_of_each_group_stays(spark):
-    rows = [(5, "A b c d", "x"), (3, "a b c d", "z"), (3, "a b c d", "y"), (None, "a b c d"), (3, "same id, other text")]
+    rows = [(5, "A b c d", "x"), (3, "a b c d", "z"), (3, "a b c d", "y"), (None, "a b c d"), (3, "another text")]
     docs = documents(spark, rows + odd_rows(long_words=5000))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

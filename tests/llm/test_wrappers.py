@@ -55,7 +55,8 @@ def extracted(spark, rows):
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
-        ("<p>a &amp;lt; b&#33;&nbsp; &eacute;\n<b>c</b>d<br>e<p>1 < 2</P></b></div>f", ["a &lt; b! é cd", "e", "1 < 2", "f"]),
+        ("<p>a &amp;lt; b&#33;&nbsp; &eacute;\n<b>c</b>d<br>e", ["a &lt; b! é cd", "e"]),
+        ("<p><b>open<p>1 < 2</P></b></div>stray", ["open", "1 < 2", "stray"]),
         ('<script>"</p>x"</script><STYLE>p{}</STYLE><!-- <p>x --><p title="a>b">kept<!-- open', ["kept"]),
         ("<p>a<span class=ad><span>x</span>x</span> b<button>x</button><p hidden>x<p>c", ["a b", "c"]),
         ('<pre><span class="comment"># kept</span></pre><ul><li class="share">x<li>item</ul>', ["# kept", "item"]),

@@ -138,8 +138,8 @@ def statement_lines(content: bytes) -> Iterator[dict]:
                 break
             shift = row_no - header_number
             for number, cells in filled:
-                row_no = number + shift
-                yield {name: cells.get(column) for column, name in names.items()} | {"row_no": row_no, "is_header": False}
+                line, row_no = {name: cells.get(column) for column, name in names.items()}, number + shift
+                yield {**line, "row_no": row_no, "is_header": False}
         yield {"is_header": found}
     except MemoryError:
         raise

@@ -67,8 +67,8 @@ class DailyLog(Dataset):
         return {part: self.version_of(part) for part in live_parts(batches)}
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        weekly = rows.withColumn("week", F.floor(F.unix_date(self.day) / DAYS_PER_FOLDER))
-        weekly.hint("rebalance", "week").sortWithinPartitions("week", self.day).write.partitionBy("week").parquet(folder)
+        weekly = rows.withColumn("week", F.floor(F.unix_date(self.day) / DAYS_PER_FOLDER)).hint("rebalance", "week")
+        weekly.sortWithinPartitions("week", self.day).write.partitionBy("week").parquet(folder)
 
     def _load(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)

@@ -91,7 +91,8 @@ def match_invoices_to_lines(ups_invoices: DataFrame, shipping_lines: DataFrame,
 
     def store(batch: DataFrame, number: int) -> None:
         with _held(batch) as new:
-            days = day_numbers(new, "invoice_date", before=MATCH_DAYS) | day_numbers(new, "order_date", after=MATCH_DAYS)
+            days = day_numbers(new, "invoice_date", before=MATCH_DAYS)
+            days |= day_numbers(new, "order_date", after=MATCH_DAYS)
             old = _on_parcels_of(arrivals.before(number, days), new)
             table.append_once(matches(new, old.unionByName(new)).unionByName(matches(old, new)), batch_part(number))
             arrivals.append(new, number)

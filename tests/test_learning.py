@@ -231,7 +231,8 @@ def test_a_learned_weight_may_be_far_from_the_suppliers(spark):
 
 def test_weights_from_mixed_parcels_beat_the_median_per_item(spark, samples, tmp_path):
     _, rows = run_sql(WEIGHED_CONTENTS, samples / "sf0.1")
-    training, later = (grouped([row for row in rows if row[-1] == early], lambda row: row[0]) for early in (True, False))
+    halves = grouped(rows, lambda row: row[-1])
+    training, later = (grouped(halves[early], lambda row: row[0]) for early in (True, False))
     sightings = [
         (row[1:3], len(parcel), row[4] / sum(other[3] for other in parcel))
         for parcel in training.values()

@@ -55,7 +55,7 @@ def test_the_logs_hold_their_past_and_this_run_once(spark, output, messy, messy_
     earlier_runs = "SELECT * FROM main.prediction_log WHERE run_date <> @run_date()"
     history = complete(STATEMENTS["prediction_history_append"], prediction_log=earlier_runs)
     assert_matches_sql(outputs.prediction_history().read(), history, messy)
-    new_costs, new_changes = (run_sql(EXPECTED_SQL[name], messy)[1] for name in ("shipment_costs", "spec_change_report"))
+    new_costs, new_changes = (run_sql(EXPECTED_SQL[job], messy)[1] for job in ("shipment_costs", "spec_change_report"))
     old_changes = run_sql(EXPECTED_SQL["spec_change_table"], output.parent / "source")[1]
     assert outputs.cost_log().read().count() == len(before_the_run(messy_rows)["cost_log"]) + len(new_costs)
     assert outputs.change_log().read().count() == len(old_changes) + len(new_changes)

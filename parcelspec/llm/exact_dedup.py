@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from parcelspec.operators.joins import skew_join
 from parcelspec.storage.scratch import stage
 
-# A digest hits this many cells of one 64-cell block. With two rows per block, under 1% of the unique
-# rows are false positives.
+# A digest hits this many cells of one 64-cell block. Only cells that are hit take any room while
+# counting, so there can be so many blocks that unlike digests seldom meet.
 PROBES = 3
-ROWS_PER_BLOCK = 2
+BLOCKS_PER_ROW = 16
 
 # The runs of white space other than a single space, which needs no replacing.
 _ODD_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -50,14 +50,14 @@ def exact_duplicates(docs: DataFrame, max_filter_blocks: int = 1 << 22) -> DataF
 
 def mark_possible_repeats(digests: DataFrame, max_filter_blocks: int) -> DataFrame:
     """Add `maybe_repeated`, which is true wherever a binary `digest` occurs twice. Shuffles no row."""
-    blocks = max(1, digests.count() // ROWS_PER_BLOCK)
+    blocks = max(1, digests.count() * BLOCKS_PER_ROW)
     hashed = F.xxhash64("digest")
     block = F.shiftrightunsigned(hashed, 6 * PROBES) % blocks
     places = [F.shiftright(hashed, 6 * probe).bitwiseAND(63) for probe in range(PROBES)]
 
     hits = digests.select(F.explode(F.array_distinct(F.array(*(block * 64 + p for p in places)))).alias("cell"))
     twice = hits.groupBy("cell").count().where("count > 1")
-    # Counting needs room for every row, but few cells are hit twice, so blocks can share a slot afterwards.
+    # Few cells are hit twice, so many blocks can share a slot of the filter that is broadcast.
     folded = twice.groupBy((F.shiftright("cell", 6) % max_filter_blocks).alias("slot"))
     bloom = stage(folded.agg(F.bit_or(_bit(F.col("cell") % 64)).alias("cells")), "bloom-filter")
 

@@ -109,7 +109,7 @@ def format_conversations(
     turns: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_record: int = 4096,
+    turns_per_record: int = 512,
 ) -> DataFrame:
     """Training records from rows of `conv_id`, `turn`, `role` and `parts`; other columns are ignored.
 

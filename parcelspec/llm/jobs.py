@@ -106,10 +106,10 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format turns of `conv_id`, `turn`, `role` and `text`, and digest what can be read back from that.
 
-    Each record is read back where it was made. A digest needs its whole input in one row, so the
-    records of a conversation are joined for that last step alone.
+    SHA-256 cannot be computed in parts, so unlike formatting itself this needs each conversation in one
+    task. Dealing the turns out that way from the start lets both steps share a single shuffle.
     """
-    records = chat.format_conversations(turns.withColumn("parts", chat.text_parts("text")))
+    records = chat.format_conversations(turns.repartition("conv_id").withColumn("parts", chat.text_parts("text")))
     parsed = records.withColumn("turns", chat.parse_turns("formatted"))
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     read = F.struct(

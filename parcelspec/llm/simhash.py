@@ -62,13 +62,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     Null ids rank last. Rows that share an id are told apart by their texts, and of rows that share both
     only one stays.
     """
-    identity = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    prints = docs.select(identity.alias("identity"), fingerprint("text", shingle_words).alias("fingerprint"))
-    ranked = _with_smallest(stage(prints, "fingerprints"), "identity", radius, max_bucket)
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    others = F.col("row").dropFields("text").cast("string")
-    once = first_per_key(rows, ["identity"], [others])
-    return once.join(ranked.where("identity = smallest"), "identity", "left_semi").select("row.*")
+    # As text, because a struct would be cast for the join below, and the rows then shuffled a second time.
+    identity = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("identity")
+    rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", identity).alias("rank")
+    prints = stage(docs.select(rank, fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
+    staying = _with_smallest(prints, "rank", radius, max_bucket).where("rank = smallest").select("rank.identity")
+    other_columns = F.col("row").dropFields("text").cast("string")
+    once = first_per_key(docs.select(identity, F.struct("*").alias("row")), ["identity"], [other_columns])
+    return once.join(staying, "identity", "left_semi").select("row.*")
 
 
 def near_links(fingerprints: DataFrame, radius: int, max_bucket: int = 2048) -> DataFrame:

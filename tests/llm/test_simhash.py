@@ -8,13 +8,12 @@ import pytest
 import xxhash
 
 from parcelspec.llm import simhash
+from parcelspec.session import configured
 from tests import brute_force
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.making import frame
 
-pytestmark = pytest.mark.together
-
 
 def signed(bits):
     return (bits + 2**63) % 2**64 - 2**63
@@ -44,6 +43,7 @@ def test_some_mask_hides_any_differences_within_the_radius(radius, fixed):
     assert all(mask & fixed == fixed != mask and mask == signed(mask) for mask in masks)
 
 
+@pytest.mark.together
 @pytest.mark.parametrize(("radius", "max_bucket"), [(4, 2048), (4, 40), (2, 4)])
 def test_links_connect_what_all_pairs_would_even_in_crowded_buckets(spark, radius, max_bucket):
     random = Random(radius)
@@ -56,6 +56,7 @@ def test_links_connect_what_all_pairs_would_even_in_crowded_buckets(spark, radiu
     assert sorted(map(sorted, brute_force.components(prints, links))) == near_groups(prints, radius)
 
 
+@pytest.mark.together
 def test_documents_are_grouped_as_by_brute_force(spark):
     random, texts = Random(5), ["One", "one  TWO", "one two", "É a b c", "é a b c", "a b c d e"]
     for _ in range(12):
@@ -74,6 +75,7 @@ def test_documents_are_grouped_as_by_brute_force(spark):
     assert len({row[2] for row in expected}) < len({row[1] for row in expected}) - 20
 
 
+@pytest.mark.together
 def test_exactly_one_whole_row_of_each_group_stays(spark):
     rows = [(5, "A b c d", "x"), (3, "a b c d", "z"), (3, "a b c d", "y"), (None, "a b c d"), (3, "another text")]
     docs = documents(spark, rows + odd_rows(long_words=5000))
@@ -83,6 +85,14 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "lang"), [(3, "y"), *((doc_id, None) for doc_id in ids)])
 
 
+@pytest.mark.together
 @pytest.mark.parametrize("operator", [simhash.near_duplicates, simhash.drop_near_duplicates])
 def test_an_empty_table(spark, operator):
     assert operator(documents(spark, [])).collect() == []
+
+
+def test_dropping_shuffles_the_texts_once(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = simhash.drop_near_duplicates(documents(spark, [(1, "a"), (2, "a")]))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(.*identity", plan)) == 2, "one for texts, one for those staying"

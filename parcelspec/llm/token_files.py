@@ -174,8 +174,9 @@ def _write_shard(
     filled = (
         packed
         for batch in batches
-        for rows in chunks(batch["text"], CHUNK_BYTES)
-        for packed in packer.add(batch["doc_id"][rows], *encoder.encode(batch["text"][rows], dtype))
+        for chunk in chunks(batch["text"], CHUNK_BYTES)
+        for rows, ids, bounds in encoder.encode(batch["text"][chunk], dtype)
+        for packed in packer.add(batch["doc_id"][chunk][rows], ids, bounds)
     )
     with ExitStack() as opened:
         writer = None

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from parcelspec.llm.batches import per_text
+from parcelspec.llm.batches import chunks, per_text
 from parcelspec.llm.characters import offsets, strings
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-# Larger chunks repeat more of their words, and need about ten times their size in memory.
+# Larger chunks repeat more of their words, and need about five times their size in memory.
 CHUNK_BYTES = 16 << 20
 _WORDS_PER_TEXT = 128
 _TEXTS_PER_CALL = 64
@@ -53,13 +54,16 @@ class Encoder:
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         encoded, uses, firsts = self._encode_distinct(texts, np.uint32)
-        return np.diff(offsets(encoded.value_lengths().take(uses).to_numpy())[firsts])
+        sizes = encoded.value_lengths().to_numpy()
+        return np.array([sizes[uses[first:last]].sum() for first, last in pairwise(firsts.tolist())], np.int64)
 
-    def encode(self, texts: pa.Array, dtype: type = np.uint32) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and where each text's ids start and the last ones end."""
+    def encode(self, texts: pa.Array, dtype: type = np.uint32) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For a few rows at a time: their ids in one array, and where each text's start and the last end."""
         encoded, uses, firsts = self._encode_distinct(texts, dtype)
-        laid_out = encoded.take(uses)
-        return laid_out.values.to_numpy(), laid_out.offsets.to_numpy()[firsts].astype(np.int64)
+        for rows in chunks(texts):
+            own = firsts[rows.start : rows.stop + 1]
+            laid_out = encoded.take(uses[own[0] : own[-1]])
+            yield rows, laid_out.values.to_numpy(), laid_out.offsets.to_numpy()[own - own[0]].astype(np.int64)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -74,9 +78,10 @@ class Encoder:
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         """A byte-level vocabulary spells each byte as one character."""
-        return np.array([len(self._tokenizer.id_to_token(token) or "") for token in range(self.largest_id + 1)])
+        spellings = map(self._tokenizer.id_to_token, range(self.largest_id + 1))
+        return np.array([len(spelling or "") for spelling in spellings], np.int32)
 
-    def _ids(self, texts: list[str], dtype: type) -> list[np.ndarray]:
+    def _ids(self, texts: Iterable[str], dtype: type) -> list[np.ndarray]:
         return [
             np.array(encoding.ids, dtype)
             for some in batched(texts, _TEXTS_PER_CALL)
@@ -88,17 +93,18 @@ class Encoder:
         if not self.by_words:
             places = np.arange(len(texts) + 1)
             return pa.array(self._ids(strings(texts), dtype), pa.list_(pa.from_numpy_dtype(dtype))), places[:-1], places
-        pieces, firsts = _pieces(texts)
-        numbered = pieces.dictionary_encode()
+        distinct, uses, firsts = _distinct_pieces(texts)
+        # Arrow would otherwise keep its hash table's memory while the tokenizer claims its own.
+        pa.default_memory_pool().release_unused()
         # A space after a visible character is a cut, so such words can be strung together to save calls.
-        plain = pc.match_substring_regex(numbered.dictionary, r"(?s)^ .*[!-~\x{C0}-\x{7FF}]$")
+        plain = pc.match_substring_regex(distinct, r"(?s)^ .*[!-~\x{C0}-\x{7FF}]$")
         order = pc.array_sort_indices(plain, order="descending").to_numpy()
-        distinct = numbered.dictionary.take(order)
-        words = strings(distinct)
-        joined = [*map("".join, batched(words[: plain.true_count], _WORDS_PER_TEXT)), *words[plain.true_count :]]
-        ids = np.concatenate([np.zeros(0, dtype), *self._ids(joined, dtype)])
+        distinct = distinct.take(order)
+        words, others = distinct[: plain.true_count], distinct[plain.true_count :]
+        strung = ("".join(strings(words[n : n + _WORDS_PER_TEXT])) for n in range(0, len(words), _WORDS_PER_TEXT))
+        ids = np.concatenate([np.zeros(0, dtype), *self._ids(chain(strung, strings(others)), dtype)])
         bounds = np.searchsorted(offsets(self._token_bytes[ids]), offsets(pc.binary_length(distinct).to_numpy()))
-        return pa.ListArray.from_arrays(bounds, ids).take(np.argsort(order)), numbered.indices.to_numpy(), firsts
+        return pa.ListArray.from_arrays(bounds, ids).take(np.argsort(order)), uses, firsts
 
 
 def _cuts_into_words(config: dict) -> bool:
@@ -115,22 +121,29 @@ def _cuts_into_words(config: dict) -> bool:
     )
 
 
-def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts, without copying them, at places where the standard pattern for words is sure to cut.
+def _distinct_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Texts cut at their `_sure_cuts`: the distinct pieces, their sequence, and each text's first place in it."""
+    _, ends, content = (narrow := texts.cast(pa.string())).buffers()
+    bounds = np.frombuffer(ends, np.int32, len(narrow) + 1, 4 * narrow.offset)
+    data = np.frombuffer(content or b"", np.uint8)
+    found = (_sure_cuts(data, bounds[rows.start : rows.stop + 1]) for rows in chunks(narrow))
+    cuts = np.concatenate([*found, bounds[-1:]])
+    pieces = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    numbered = pieces.dictionary_encode()
+    return numbered.dictionary, numbered.indices.to_numpy(), np.searchsorted(cuts, bounds)
 
-    These are between an ASCII letter and any other ASCII character, and between a visible character
-    of one or two bytes and a space or line feed.
+
+def _sure_cuts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bytes of adjacent texts before which the standard pattern for words is sure to cut.
+
+    Besides a text's first, these are an ASCII character other than a letter after an ASCII letter,
+    and a space or line feed after a visible character of one or two bytes.
     """
-    _, ends, content = (wide := texts.cast(pa.large_string())).buffers()
-    bounds = np.frombuffer(ends, np.int64, len(wide) + 1, 8 * wide.offset)
-    data = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
+    data = content[bounds[0] : bounds[-1]]
     letter = (data | 0x20) - ord("a") < 26
     after_visible = (data[1:-1] - ord("!") <= ord("~") - ord("!")) | (data[:-2] - 0xC3 <= 0xDF - 0xC3)
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     cut[2:-1] |= after_visible & ((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
-    cut[bounds] = True
-    cuts = np.flatnonzero(cut)
-    pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return pieces, np.searchsorted(cuts, bounds)
+    cut[bounds - bounds[0]] = True
+    return np.flatnonzero(cut[:-1]).astype(np.int32) + bounds[0]

@@ -29,10 +29,12 @@ def library_ids(texts, name=DEFAULT_VOCABULARY):
 def test_ids_are_those_of_the_library_for_any_text(name, by_words):
     random, encoder = Random(1), Encoder(Path(os.environ["TOKENIZER_DIR"], name))
     texts = ["".join(random.choices(FRAGMENTS, k=random.randrange(14))) for _ in range(6000)]
-    ids, bounds = encoder.encode(pa.array(["before", *texts, "after"])[1:-1])
+    texts[3000] += " long" * 200_000
+    encoded = encoder.encode(pa.array(["before", *texts, "after"])[1:-1])
+    found = [part.tolist() for _, ids, bounds in encoded for part in np.split(ids, bounds[1:-1])]
     assert encoder.by_words == by_words
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == library_ids(texts, name)
-    assert encoder.lengths(pa.array(texts)).tolist() == np.diff(bounds).tolist()
+    assert found == library_ids(texts, name)
+    assert encoder.lengths(pa.array(texts, pa.large_string())).tolist() == list(map(len, found))
     assert encoder.lengths(pa.array(["", ""])).tolist() == [0, 0]
 
 

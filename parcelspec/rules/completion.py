@@ -11,20 +11,20 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspec.columns import INVOICE, MEASURES, PARCEL
 from parcelspec.operators.joins import skew_join
 from parcelspec.rules.carriers import by_carrier
-from parcelspec.storage.scratch import stage_all
+from parcelspec.storage.scratch import stage, stage_all
 
 # Above the measures' bits a gap has one that marks FedEx, whose outcomes differ only by their sides.
 _FEDEX = 1 << len(MEASURES)
-_GAPS = 2 * _FEDEX
 
-# An invoice and a carrier as join keys; in a struct, null days match each other.
-_BILLING = f"struct(tran_date, inv_date, gap >= {_FEDEX} AS fedex) AS billing"
+# An invoice as a join key. Within a struct, null days match each other.
+_DAYS = "struct(tran_date, inv_date) AS days"
+_BILLING = [*PARCEL, "days"]
 
 _stack = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
@@ -42,7 +42,9 @@ def outcomes(lines: DataFrame, boxes: DataFrame) -> DataFrame:
     FedEx keeps one row per parcel, invoice day and size, with the largest weight and order number. The
     work follows the size of the result. Both inputs are read more than once, so stage them.
     """
-    paired = skew_join(lines, _fills(lines, boxes), [*PARCEL, "gap"])
+    marks = _stack([lines.selectExpr(*PARCEL, "shiftleft(1L, gap) AS gaps"), boxes.select(*PARCEL)])
+    parcels = marks.groupBy(*PARCEL).agg(F.bit_or("gaps").alias("gaps"), F.bool_or(F.isnull("gaps")).alias("boxed"))
+    paired = skew_join(lines, _fills(parcels, boxes), [*PARCEL, "gap"])
     completed = (f"coalesce(box_{name}, {name}) AS {name}" for name in MEASURES)
     rows = paired.selectExpr(f"gap & {_FEDEX} AS gap", *INVOICE, *completed, "order_number")
     carrier = f"IF(gap = {_FEDEX}, 'fedex', 'usps') AS carrier"
@@ -51,26 +53,39 @@ def outcomes(lines: DataFrame, boxes: DataFrame) -> DataFrame:
 
 def invoice_maxima(lines: DataFrame, boxes: DataFrame, complete: DataFrame) -> DataFrame:
     """Per invoice, the largest measures among the lines' outcomes and the rows that are `complete` already."""
-    largest = boxes.groupBy(*PARCEL).agg(*(F.max(name).alias(f"box_{name}") for name in MEASURES))
-    completed = (f"IF(gap & {1 << place} = 0, {name}, box_{name}) AS {name}" for place, name in enumerate(MEASURES))
-    rows = _stack([skew_join(lines, largest, PARCEL, "left").selectExpr(*INVOICE, *completed), complete])
-    return rows.groupBy(*INVOICE).agg(*(F.max(name).alias(name) for name in MEASURES))
+    return _summaries(lines, boxes, complete).select(*INVOICE, *MEASURES)
 
 
 def invoice_totals(lines: DataFrame, boxes: DataFrame, complete: DataFrame) -> DataFrame:
-    """`invoice_maxima` and `carrier_rows`, the number of those outcomes and rows."""
-    own = lines.groupBy(*INVOICE, "gap").agg(F.count("*").alias("lines"), *(F.max(n).alias(n) for n in MEASURES))
-    own, fills, rivals = stage_all(gaps=own, fills=_fills(lines, boxes), rivals=_rival_lines(lines))
-    offers = fills.groupBy(*PARCEL, "gap").agg(
-        F.count("*").alias("ways"), *(F.max(f"box_{name}").alias(f"box_{name}") for name in MEASURES)
-    )
-    completed = (f"coalesce(box_{name}, {name}) AS {name}" for name in MEASURES)
-    products = skew_join(own, offers, [*PARCEL, "gap"]).selectExpr(*INVOICE, *completed, "lines * ways AS rows")
-    surplus = _counted_again(rivals, fills).selectExpr(*INVOICE, "-1L AS rows")
-    return (
-        _stack([products, surplus, complete.selectExpr(*INVOICE, *MEASURES, "1L AS rows")])
-        .groupBy(*INVOICE)
-        .agg(F.sum("rows").alias("carrier_rows"), *(F.max(name).alias(name) for name in MEASURES))
+    """`invoice_maxima` and `corrections`: the number of those outcomes and rows, if the invoice is a later one.
+
+    That is one which follows another for the same parcel and shipping day. Few do, and on the rest it is 0.
+    """
+    follows = F.col("inv_date") > F.min("inv_date").over(Window.partitionBy(*PARCEL, "tran_date"))
+    invoices = stage(_summaries(lines, boxes, complete).select("*", F.expr(_DAYS), follows.alias("later")), "invoices")
+    later = invoices.where("later AND gaps IS NOT NULL")
+    lines = skew_join(lines.selectExpr("*", _DAYS), later.select(*_BILLING, "gaps"), _BILLING)
+    fills = _fills(later.groupBy(*PARCEL, "boxed").agg(F.bit_or("gaps").alias("gaps")), boxes)
+    surplus = []
+    if not later.where("bit_count(gaps) > 1").isEmpty():
+        fills, rivals = stage_all(fills=fills, rivals=_rival_lines(lines))
+        surplus.append(_counted_again(rivals, fills).selectExpr(*_BILLING, "-1L AS count"))
+    products = skew_join(lines, fills.groupBy(*PARCEL, "gap").count(), [*PARCEL, "gap"]).select(*_BILLING, "count")
+    counts = _stack([products, *surplus]).groupBy(*_BILLING).agg(F.sum("count").alias("count"))
+    corrections = "IF(later, complete_rows + coalesce(count, 0), 0) AS corrections"
+    return invoices.join(counts, _BILLING, "left").selectExpr(*INVOICE, *MEASURES, corrections)
+
+
+def _summaries(lines: DataFrame, boxes: DataFrame, complete: DataFrame) -> DataFrame:
+    """Per invoice its largest measures, the bit set of its `gaps`, `boxed` and its `complete_rows`."""
+    largest = boxes.groupBy(*PARCEL).agg(F.count("*").alias("boxes"), *(F.max(n).alias(f"box_{n}") for n in MEASURES))
+    completed = (f"IF(gap & {1 << place} = 0, {name}, box_{name}) AS {name}" for place, name in enumerate(MEASURES))
+    rows = skew_join(lines, largest, PARCEL, "left").selectExpr(*INVOICE, "gap", "boxes", *completed)
+    return _stack([rows, complete]).groupBy(*INVOICE).agg(
+        *(F.max(name).alias(name) for name in MEASURES),
+        F.expr("bit_or(shiftleft(1L, gap)) AS gaps"),
+        F.expr("count(boxes) > 0 AS boxed"),
+        F.expr("count_if(gap IS NULL) AS complete_rows"),
     )
 
 
@@ -87,10 +102,8 @@ def _each_of_gaps(rows: DataFrame, name: str) -> DataFrame:
     return rows.selectExpr("*", candidates).where(f"bit_get(gaps, {name}) = 1").drop("gaps")
 
 
-def _fills(lines: DataFrame, boxes: DataFrame) -> DataFrame:
-    """The distinct ways to fill each `gap` of a parcel's lines: from its boxes, or with nulls if it has none."""
-    marks = _stack([lines.selectExpr(*PARCEL, "shiftleft(1L, gap) AS gaps"), boxes.select(*PARCEL)])
-    parcels = marks.groupBy(*PARCEL).agg(F.bit_or("gaps").alias("gaps"), F.bool_or(F.isnull("gaps")).alias("boxed"))
+def _fills(parcels: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The distinct ways to fill each `gap` among a parcel's `gaps`: from its boxes, or with nulls unless `boxed`."""
     wanted = _each_of_gaps(parcels.where("gaps IS NOT NULL AND tracking_number IS NOT NULL"), "gap")
     offered = (f"IF(gap & {1 << place} = 0, NULL, {name}) AS box_{name}" for place, name in enumerate(MEASURES))
     boxed = skew_join(wanted.where("boxed"), boxes, PARCEL).selectExpr(*PARCEL, "gap", *offered, "order_number")
@@ -105,7 +118,7 @@ def _values(bits: str, prefix: str = "") -> str:
 
 def _meet(left: DataFrame, ours: str, right: DataFrame, theirs: str, how: str = "inner") -> DataFrame:
     """Join on two expressions, within a parcel and a pair of gaps, and within an invoice if both have one."""
-    key = [*PARCEL, "low", "high", "equal", *(["billing"] if "billing" in right.columns else [])]
+    key = [*PARCEL, "low", "high", "equal", *(["days"] if "days" in right.columns else [])]
     left, right = left.withColumn("equal", F.expr(ours)), right.withColumn("equal", F.expr(theirs))
     return skew_join(left, right if how == "inner" else right.select(*key).distinct(), key, how).drop("equal")
 
@@ -115,10 +128,8 @@ def _rival_lines(lines: DataFrame) -> DataFrame:
 
     A line comes once for each such gap, with the `low` and the `high` of the two.
     """
-    telling = lines.selectExpr("* EXCEPT (weight)", f"IF(gap < {_FEDEX}, weight, NULL) AS weight", _BILLING)
-    gaps = telling.groupBy(*PARCEL, "billing").agg(F.expr("bit_or(shiftleft(1L, gap)) AS gaps"))
-    mixed = skew_join(telling, gaps.where("bit_count(gaps) > 1"), [*PARCEL, "billing"])
-    paired = _each_of_gaps(mixed, "rival").where("rival <> gap")
+    mixed = lines.where("bit_count(gaps) > 1").withColumn("weight", F.expr(f"IF(gap < {_FEDEX}, weight, NULL)"))
+    paired = _each_of_gaps(mixed, "rival").where(f"rival <> gap AND (rival < {_FEDEX}) = (gap < {_FEDEX})")
     paired = paired.selectExpr("*", "least(gap, rival) AS low", "greatest(gap, rival) AS high")
     ours, theirs = (f"struct({side} AS gap, {_values('~(low | high)')} AS shared)" for side in ("rival", "gap"))
     return _meet(paired, ours, paired, theirs, "left_semi").drop("rival")
@@ -141,4 +152,4 @@ def _counted_again(rivals: DataFrame, fills: DataFrame) -> DataFrame:
     boxed = _meet(supplied.selectExpr(*low_lines.columns, f"{both_lack} AS rest"), "rest", low_fills, both_lack)
     whole = boxed.withColumns({name: F.coalesce(f"box_{name}", name) for name in MEASURES})
     shared = _meet(whole, _values("~high"), high_lines, _values("~high"), "left_semi")
-    return shared.select(*INVOICE, "low", *MEASURES, "order_number").distinct()
+    return shared.select(*_BILLING, "low", *MEASURES, "order_number").distinct()

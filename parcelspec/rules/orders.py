@@ -62,7 +62,7 @@ def single_unit_shipments(invoice_totals: DataFrame, lines: DataFrame) -> DataFr
         .orderBy(F.unix_date("inv_date").desc())
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    rank = 1 + F.zeroifnull(F.sum(F.col("carrier_rows").cast("decimal(19)") * F.col("order_lines")).over(later))
+    rank = 1 + F.zeroifnull(F.sum(F.col("corrections").cast("decimal(19)") * F.col("order_lines")).over(later))
     return invoiced_units(invoice_totals, lines).select(
         *INVOICE, *UNIT, "uom_quantity", *MEASURES, rank.try_cast("int").alias("invoice_rank")
     )

@@ -8,6 +8,7 @@ from parcelspec.columns import INVOICE, MEASURES
 from parcelspec.plans.run import WeeklyRun
 from parcelspec.plans.sql import EXPECTED_SQL
 from parcelspec.rules import completion
+from tests.brute_force import grouped
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.making import write_tables
 
@@ -27,6 +28,7 @@ def test_totals_are_those_of_the_listed_outcomes_where_all_gaps_overlap(spark, t
         usps_weekly=[
             (parcel(), random.choice([day, None]), day, *random.choices([1, 2, None], k=4), 5) for _ in range(900)
         ],
+        usps_monthly=[(parcel(), random.choice([day, None]), "2025-05-01", 1, 1, 1, 1, 5) for _ in range(200)],
         fedex_invoices=[
             (parcel(), "", day, random.randrange(3), *random.choices(["1", "2", "", "?"], k=3), 5) for _ in range(400)
         ],
@@ -37,6 +39,9 @@ def test_totals_are_those_of_the_listed_outcomes_where_all_gaps_overlap(spark, t
     )
     run = WeeklyRun(spark, source)
     assert_matches_sql(run.carrier_shipments, EXPECTED_SQL["carrier_shipments"], source)
-    listed = run.carrier_shipments.groupBy(*INVOICE).agg(F.count("*"), *map(F.max, MEASURES)).collect()
-    assert_rows(completion.invoice_totals(*run.parsed_feeds), listed)
-    assert_rows(completion.invoice_maxima(*run.parsed_feeds), [row[:3] + row[4:] for row in listed])
+    listed = run.carrier_shipments.groupBy(*INVOICE).agg(*map(F.max, MEASURES), F.count("*")).collect()
+    days = grouped(listed, lambda row: (row.tracking_number, row.tran_date), lambda row: row.inv_date)
+    totals = [(*row[:-1], row[-1] * (row.inv_date > min(days[row.tracking_number, row.tran_date]))) for row in listed]
+    assert sum(row[-1] > 20 for row in totals) > 30
+    assert_rows(completion.invoice_totals(*run.parsed_feeds), totals)
+    assert_rows(completion.invoice_maxima(*run.parsed_feeds), [row[:-1] for row in listed])

@@ -46,8 +46,8 @@ Template = dict[Node, frozenset[int]]
 class Induction:
     """A block is template if `constant_share` of the pages with its place repeat it, and enough pages do.
 
-    More pages are needed inside what looks like the article on the exemplar alone. A host has up to `layouts`
-    exemplars, and a page resembles one if `least_likeness` of the nodes of the two can be paired.
+    More pages are needed inside what looks like the article on the exemplar alone. A host has up to
+    `layouts` exemplars, and a page resembles one if the two agree in `least_likeness` of their places.
     """
 
     constant_share: float = 0.9
@@ -151,13 +151,9 @@ class _Site:
 
     def alignments(self, page: Node) -> list[list[tuple[Node, Node]]]:
         """The page's nodes paired with those of each exemplar that it resembles, the closest first."""
-        size, found = len(list(page.walk())), []
-        for exemplar in self._exemplars:
-            score, pairs = match_trees(page, exemplar)
-            likeness = 2 * len(pairs) / (size + len(list(exemplar.walk())))
-            if likeness >= self._rule.least_likeness:
-                found.append((likeness, score, pairs))
-        return [pairs for *_, pairs in sorted(found, key=lambda alignment: alignment[:2], reverse=True)]
+        matches = (match_trees(page, exemplar) for exemplar in self._exemplars)
+        ranked = sorted(((_likeness(pairs), score, pairs) for score, pairs in matches), key=lambda m: (-m[0], -m[1]))
+        return [pairs for likeness, _, pairs in ranked if likeness >= self._rule.least_likeness]
 
     def main_text(self, page: Node) -> str:
         template, slot = dict.fromkeys(page.walk(), frozenset()), None
@@ -201,6 +197,13 @@ class _Site:
         return frozenset(block.digest for block in leaf.blocks if self._pages[leaf, block.digest] >= least)
 
 
+def _likeness(pairs: list[tuple[Node, Node]]) -> float:
+    """The share of pairs among pairs and mismatches. Surplus siblings of one kind are a single mismatch."""
+    paired = set(chain.from_iterable(pairs))
+    mismatches = {(node, child.label) for node in paired for child in node.children if child not in paired}
+    return len(pairs) / (len(pairs) + len(mismatches))
+
+
 def _is_thread(node: Node) -> bool:
     """Whether an element lists brief records that each open with a byline, as reader comments do."""
     records = [child.all_blocks() for child in node.children if child.label.partition(".")[0] in ("div", ARTICLE)]

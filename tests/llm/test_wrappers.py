@@ -100,6 +100,17 @@ def test_a_template_belongs_to_its_host_and_copies_make_none(spark):
     assert_rows(found, [(7, url, text) for url, _, text in cases])
 
 
+def test_a_page_with_a_long_list_still_resembles_a_short_one(spark):
+    def story(n):
+        return [f"Story {n}.", *(f"Part {part} of {n}." for part in range(1 + 40 * n))]
+
+    def html(first, *parts):
+        return f"<p>Motto<p>{first}</p>{''.join(f'<div>{part}</div>' for part in parts)}<section>Imprint</section>"
+
+    found = extracted(spark, [(n, "http://a.example", html(*story(n))) for n in range(3)])
+    assert_rows(found.select("text"), [("\n".join(story(n)),) for n in range(3)])
+
+
 def test_odd_pages(spark):
     long = [prose(Random(n), 12) for n in range(6000)]
     cases = [(None, ""), ("", ""), ("<nav>x</nav>", ""), ("plain  text", "plain text"), ("<div>" * 5000 + "x", "x")]

@@ -31,6 +31,12 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
         yield slice(first, last)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Workers live on, and Arrow's allocator and NumPy's would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_text(
     text: Column | str, compute: Callable[[pa.Array], Sequence], fields: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
@@ -44,6 +50,7 @@ def per_text(
 
     def of_texts(texts: pa.Array) -> pa.Array:
         found = [of_chunk(texts[rows]) for rows in chunks(texts, chunk_bytes)]
+        release_memory()
         return pa.chunked_array(found, layout).combine_chunks()
 
     # Declared so that Spark never copies the call into a filter and computes it twice.

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from parcelspec.llm.batches import chunks, per_text
+from parcelspec.llm.batches import chunks, per_text, release_memory
 from parcelspec.llm.characters import offsets, strings
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -94,8 +94,7 @@ class Encoder:
             places = np.arange(len(texts) + 1)
             return pa.array(self._ids(strings(texts), dtype), pa.list_(pa.from_numpy_dtype(dtype))), places[:-1], places
         distinct, uses, firsts = _distinct_pieces(texts)
-        # Arrow would otherwise keep its hash table's memory while the tokenizer claims its own.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         # A space after a visible character is a cut, so such words can be strung together to save calls.
         plain = pc.match_substring_regex(distinct, r"(?s)^ .*[!-~\x{C0}-\x{7FF}]$")
         order = pc.array_sort_indices(plain, order="descending").to_numpy()

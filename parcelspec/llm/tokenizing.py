@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from parcelspec.llm.batches import chunks, per_text, release_memory
 from parcelspec.llm.characters import offsets, strings
@@ -73,6 +74,9 @@ class Encoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_padding()
         tokenizer.no_truncation()
+        if isinstance(tokenizer.model, BPE):
+            # The library's cache of words outlives its tokenizer, so a worker would keep one for every task.
+            tokenizer.model._resize_cache(0)
         return tokenizer
 
     @cached_property

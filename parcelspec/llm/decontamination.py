@@ -2,24 +2,26 @@
 
 Both sides are compared in lower case, with every run of characters other than letters and digits as
 one space. Benchmark items are cut into overlapping windows, and a document is contaminated if it holds
-a copy of any window within the edit budget. The windows go to the documents, which are never shuffled.
+a copy of any window within the edit budget. The windows go to the documents, a block at a time, and
+between blocks only the matches are stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelspec.llm.batches import per_text
 from parcelspec.llm.characters import Characters, ranges, strings
 from parcelspec.llm.qgrams import PatternIndex
+from parcelspec.operators.joins import skew_join
 from parcelspec.operators.ranking import number_rows
 from parcelspec.storage.scratch import stage
 
@@ -34,7 +36,7 @@ class Matching:
 
     Windows overlap by half, so any part of an item that is one and a half windows long is found. An item
     shorter than a window must occur whole, and one shorter than `shortest` is no evidence of anything.
-    Tasks hold `windows_per_block` windows at a time; each further block takes another pass over the corpus.
+    Tasks hold `windows_per_block` windows at a time; each further block reads the texts once more.
     """
 
     window: int = 100
@@ -65,12 +67,36 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 
 
 def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    matched = docs.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
+    """Each `row` with its `matches`. Those of all blocks but the last are stored by the digest of their text."""
+    rows = docs.select(F.struct("*").alias("row"), F.unhex(F.sha2("text", 256)).alias("digest"))
+    found = nothing = F.array().cast(_MATCHES)
+    stored = []
     for number, block in enumerate(_blocks(benchmark, matching)):
-        so_far = stage(matched, "matches") if number else matched
+        if number:
+            hits = rows.select("digest", found.alias("earlier")).where(F.size("earlier") > 0)
+            stored.append(stage(hits.distinct(), "block-matches"))
         found = per_text("row.text", block.search, f"matches {_MATCHES}", _CHUNK_BYTES)["matches"]
-        matched = so_far.withColumn("matches", F.sort_array(F.concat("matches", found)))
-    return matched
+    matched = rows.withColumn("matches", found)
+    if stored:
+        by_text = reduce(DataFrame.union, stored).groupBy("digest")
+        earlier = stage(by_text.agg(F.flatten(F.collect_list("earlier")).alias("earlier")), "matches")
+        matched = skew_join(matched, earlier, ["digest"], "left")
+        matched = matched.withColumn("matches", _joined(F.concat("matches", F.coalesce("earlier", nothing))))
+    return matched.select("row", F.sort_array("matches").alias("matches"))
+
+
+def _joined(matches: Column) -> Column:
+    """Overlapping matches of one item as one, for an item whose windows lie in several blocks."""
+
+    def add(done: Column, match: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = last.withField("end", F.greatest(last.end, match.end))
+        longer = longer.withField("edits", F.least(last.edits, match.edits))
+        continued = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
+        overlaps = last.item_id.eqNullSafe(match.item_id) & (match.start <= last.end)
+        return F.when(overlaps, continued).otherwise(F.array_append(done, match))
+
+    return F.aggregate(F.sort_array(matches), F.array().cast(_MATCHES), add)
 
 
 def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[_Block]:

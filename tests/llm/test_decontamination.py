@@ -88,10 +88,20 @@ def test_planted_passages_are_found_and_clean_texts_left_alone(spark, windows_pe
     assert leaks[1][0][min(m.start for m in exact) : max(m.end for m in exact)] + "." == ITEMS[0]
 
 
-def test_clean_rows_stay_whole(spark):
+@pytest.mark.parametrize("windows_per_block", [50_000, 7])
+def test_clean_rows_stay_whole(spark, windows_per_block):
     docs = documents(spark, [(1, ITEMS[0]), (1, "same id, clean text"), (None, ITEMS[1]), *odd_rows(long_words=9)])
     expected = [row for row in docs.collect() if row.text not in ITEMS]
-    assert_rows(decontaminate(docs, benchmark(spark)), expected)
+    assert_rows(decontaminate(docs, benchmark(spark), Matching(windows_per_block=windows_per_block)), expected)
+
+
+def test_matches_do_not_depend_on_the_size_of_a_block(spark):
+    copies = [(doc_id, f"{ITEMS[0]} {prose(Random(5), 30)} {ITEMS[2]} {ITEMS[0]}") for doc_id in (1, 1, 2, None)]
+    docs = documents(spark, [*copies, (3, ITEMS[1]), (4, None)])
+    at_once = contamination(docs, benchmark(spark)).collect()
+    in_blocks = contamination(docs, benchmark(spark), Matching(windows_per_block=5)).collect()
+    assert sorted(in_blocks, key=str) == sorted(at_once, key=str)
+    assert {row.doc_id: len(row.matches) for row in in_blocks} == {1: 3, 2: 3, None: 3, 3: 1, 4: 0}
 
 
 def test_empty_tables(spark):

@@ -9,6 +9,7 @@ from parcelspec.columns import INVOICE, UNIT
 from parcelspec.functions.units import normal_uom
 from parcelspec.plans.run import WeeklyRun
 from parcelspec.rules import catalog, completion, orders, sales
+from parcelspec.session import side_by_side
 from parcelspec.settings import DEFAULTS, Settings
 from parcelspec.sources.tables import Source, open_tables
 from parcelspec.storage.scratch import stage
@@ -70,8 +71,12 @@ def shipments_with_revenue(spark: SparkSession, source: Source, settings: Settin
 def shipment_weights_extract(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Billed weight and size of every single-unit shipment, beside each version of its supplier figures."""
     run = WeeklyRun(spark, source, settings)
-    versions = catalog.supplier_figures(run.tables["sku_specs"]).distinct()
-    return catalog.join_on_folded_unit(run.single_unit_shipments, versions)
+
+    def versions() -> DataFrame:
+        figures = catalog.supplier_figures(run.tables["sku_specs"])
+        return stage(catalog.unit_versions(figures, run.tables["shipping_lines"]), "unit-versions")
+
+    return catalog.with_every_version(*side_by_side(spark, (lambda: run.single_unit_shipments, versions)))
 
 
 def typed_specs(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,6 +13,8 @@ from parcelspec.operators.ranking import first_per_key, largest
 
 # Orders and catalog disagree on letter case and trailing spaces, so supplier figures match on this key.
 FOLDED_UNIT = ("folded_sku", "folded_uom")
+# The same as one join key. Within a struct, null parts match each other.
+_UNIT_KEY = f"struct({', '.join(FOLDED_UNIT)}) AS unit"
 
 SUPPLIER_COLUMNS = ("base_unit", *SUPPLIER_MEASURES)
 
@@ -42,6 +44,23 @@ def supplier_figures(sku_specs: DataFrame) -> DataFrame:
     return with_folded_unit(specs).select(*FOLDED_UNIT, *SUPPLIER_COLUMNS)
 
 
+def unit_versions(figures: DataFrame, shipping_lines: DataFrame) -> DataFrame:
+    """The distinct figures of each folded `unit`, and a row of nulls for each ordered unit that has none."""
+    ordered = with_folded_unit(shipping_lines).select(*FOLDED_UNIT, F.lit(False).alias("listed"))
+    named = ordered.union(figures.select(*FOLDED_UNIT, F.lit(True)))
+    unlisted = named.groupBy(*FOLDED_UNIT).agg(F.bool_or("listed").alias("listed")).where("NOT listed")
+    return figures.distinct().unionByName(unlisted, allowMissingColumns=True).selectExpr(_UNIT_KEY, *SUPPLIER_COLUMNS)
+
+
+def with_every_version(shipments: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each shipment beside each of its `unit_versions`.
+
+    Every ordered unit has one, so the join is an inner one and can be split whichever side is hot.
+    """
+    keyed = with_folded_unit(shipments).selectExpr(*shipments.columns, _UNIT_KEY)
+    return skew_join(keyed, versions, ["unit"]).drop("unit")
+
+
 def preferred_figures(figures: DataFrame) -> DataFrame:
     """One row per folded unit: a base unit before any other, then the largest figures."""
     return first_per_key(figures, FOLDED_UNIT, largest(*SUPPLIER_COLUMNS))

@@ -12,6 +12,7 @@ from parcelspec.operators.distributions import replace_outliers
 from parcelspec.operators.ranking import number_rows
 from parcelspec.plans import extract, model
 from parcelspec.plans.run import INVOICE_TABLES, WeeklyRun
+from parcelspec.rules import catalog
 from parcelspec.session import configured
 from tests.comparing import assert_rows
 from tests.making import write_tables
@@ -49,6 +50,23 @@ def test_a_key_with_a_third_of_the_rows_is_cleaned_by_many_tasks(large):
     assert max(hot) < sum(hot) / 2
 
 
+def test_a_unit_with_a_third_of_all_catalog_versions_is_joined_by_many_tasks(large):
+    def units(count, sku):
+        return large.range(count, numPartitions=8).selectExpr("id", f"string({sku}) AS sku", "'EA' AS uom_code")
+
+    specs = catalog.with_folded_unit(units(60_000, "IF(id % 3 = 0, 0, id)"))
+    figures = specs.withColumns(dict.fromkeys(catalog.SUPPLIER_COLUMNS, F.hash("id")))
+    # Of these units 0 is the hot one, the catalog lacks 3, and 4 has no SKU.
+    shipments = units(5, "nullif(id, 4)")
+    joined = catalog.with_every_version(shipments, catalog.unit_versions(figures, shipments))
+    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("id", "task")
+    found = per_task.agg(F.count("*").alias("rows"), F.count("supplier_weight").alias("known")).collect()
+    hot = [row.rows for row in found if row.id == 0]
+    assert sum(hot) == 20_000 and max(hot) < sum(hot) / 2
+    others = sorted((row.id, row.rows, row.known) for row in found if row.id)
+    assert others == [(1, 1, 1), (2, 1, 1), (3, 1, 0), (4, 1, 0)]
+
+
 def test_a_placeholder_parcel_on_both_sides_forms_no_pairs(spark, tmp_path):
     """Pairing either carrier's lines with these boxes would give 900 million rows."""
     count, day = 30_000, "2025-06-01"

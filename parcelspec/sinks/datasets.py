@@ -118,14 +118,22 @@ class Dataset:
 class CsvDataset(Dataset):
     """A table of CSV files with headers, from which every text comes back as it went in.
 
-    With a `file_stem` the files are named `<stem>_1.csv`, `<stem>_2.csv`, ... in the order of the rows.
+    Text may hold line breaks, so a file cannot be split for reading. Files are therefore cut after
+    `rows_per_file` rows, which bounds the work of a reading task however the rows were partitioned.
+    With a `file_stem` each partition is one file instead, named `<stem>_1.csv`, `<stem>_2.csv`, ...
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, file_stem: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        file_stem: str | None = None,
+        rows_per_file: int = 1_000_000,
     ) -> None:
         super().__init__(spark, path, schema)
         self.file_stem = file_stem
+        self.rows_per_file = rows_per_file
 
     def header(self, part: str = WHOLE) -> list[str]:
         """The column names as they were written."""
@@ -134,7 +142,7 @@ class CsvDataset(Dataset):
     def _save(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write.options(header=True, lineSep="\n", **CSV_DIALECT)
         if self.file_stem is None:
-            writer.csv(folder)
+            writer.option("maxRecordsPerFile", self.rows_per_file).csv(folder)
             return
         writer.option("maxRecordsPerFile", 0).csv(folder)
         written = sorted(self._files.find(folder, "part-*"), key=lambda file: int(file.name.split("-")[1]))

@@ -30,6 +30,15 @@ def test_csv_returns_every_value_unchanged(spark, tmp_path):
     assert dataset.header() == rows.columns
 
 
+def test_a_large_partition_is_stored_as_csv_files_that_can_be_read_apart(spark, tmp_path):
+    rows = frame(spark, PAIRS, [(f"line\nbreak {n}", n) for n in range(25)]).coalesce(1)
+    dataset = CsvDataset(spark, str(tmp_path), rows.schema, rows_per_file=10)
+    dataset.overwrite(rows)
+    assert_rows(dataset.read(), rows.collect())
+    per_file = dataset.read().select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert sorted(row["count"] for row in per_file.collect()) == [5, 10, 10]
+
+
 def test_csv_with_other_columns_is_refused(spark, tmp_path):
     rows = frame(spark, "one string, other string", [("a", "b")])
     CsvDataset(spark, str(tmp_path), rows.schema).overwrite(rows)

@@ -27,7 +27,6 @@ from parcelspec.storage.scratch import stage
 
 _MATCHES = "array<struct<item_id: long, start: int, end: int, edits: int>>"
 _SPACE = ord(" ")
-_CHUNK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -75,7 +74,7 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
         if number:
             hits = rows.select("digest", found.alias("earlier")).where(F.size("earlier") > 0)
             stored.append(stage(hits.distinct(), "block-matches"))
-        found = per_text("row.text", block.search, f"matches {_MATCHES}", _CHUNK_BYTES)["matches"]
+        found = per_text("row.text", block.search, f"matches {_MATCHES}")["matches"]
     matched = rows.withColumn("matches", found)
     if stored:
         by_text = reduce(DataFrame.union, stored).groupBy("digest")

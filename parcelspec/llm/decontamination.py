@@ -1,9 +1,9 @@
 """Finding documents that hold benchmark passages, even if reformatted or lightly edited.
 
 Both sides are compared in lower case, with every run of characters other than letters and digits as
-one space. Benchmark items are cut into overlapping windows, and a document is contaminated if it holds
-a copy of any window within the edit budget. The windows go to the documents, a block at a time, and
-between blocks only the matches are stored.
+one space. A document is contaminated if it holds a copy, within the edit budget, of any long enough
+stretch of an item, wherever that starts. The items go to the documents, a block at a time, and between
+blocks only the matches are stored.
 """
 
 from __future__ import annotations
@@ -27,18 +27,21 @@ from parcelspec.storage.scratch import stage
 
 _MATCHES = "array<struct<item_id: long, start: int, end: int, edits: int>>"
 _SPACE = ord(" ")
+# Long items are held in pieces that overlap by half, so every stretch of up to two windows lies whole in one.
+_WINDOWS_PER_PIECE = 4
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a benchmark passage. Lengths are in characters after normalising.
 
-    Windows overlap by half, so any part of an item that is one and a half windows long is found. An item
-    shorter than a window must occur whole, and one shorter than `shortest` is no evidence of anything.
-    Tasks hold `windows_per_block` windows at a time; each further block reads the texts once more.
+    Every stretch of an item that is at least `window` long is found, with up to `error_rate` edits per
+    character; the default is about 13 words. An item shorter than a window must occur whole, and one shorter
+    than `shortest` is no evidence of anything. Tasks hold as much text as `windows_per_block` windows at
+    a time; each further block reads the texts once more.
     """
 
-    window: int = 100
+    window: int = 72
     error_rate: float = 0.1
     q: int = 8
     shortest: int = 32
@@ -53,7 +56,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
     """For every row: `doc_id`, `contaminated` and its `matches` with `benchmark` (`item_id`, `text`).
 
     A match has `item_id`, `start` and `end` in code points of the original text, and the `edits` of its
-    closest window. Null and empty texts are clean, as is everything against an empty benchmark. Null
+    closest stretch. Null and empty texts are clean, as is everything against an empty benchmark. Null
     and repeated items do no harm, and repeated rows and null ids are kept.
     """
     matched = _with_matches(docs.select("doc_id", "text"), benchmark, matching)
@@ -85,7 +88,7 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
 
 
 def _joined(matches: Column) -> Column:
-    """Overlapping matches of one item as one, for an item whose windows lie in several blocks."""
+    """Overlapping matches of one item as one, for an item whose pieces lie in several blocks."""
 
     def add(done: Column, match: Column) -> Column:
         last = F.try_element_at(done, F.lit(-1))
@@ -99,14 +102,14 @@ def _joined(matches: Column) -> Column:
 
 
 def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[_Block]:
-    """The benchmark's windows, a bounded number at a time."""
-    cut = per_text("text", partial(_windows, matching=matching), "windows array<string>")["windows"]
-    items = benchmark.select(F.col("item_id").cast("long"), cut.alias("windows"))
-    windows = stage(items.select("item_id", F.explode("windows").alias("window")), "windows")
-    numbered, size = number_rows(windows, windows.columns, "place"), matching.windows_per_block
-    for first in range(0, windows.count(), size):
+    """The pieces of the benchmark's items, a bounded number at a time."""
+    cut = per_text("text", partial(_pieces, matching=matching), "pieces array<string>")["pieces"]
+    items = benchmark.select(F.col("item_id").cast("long"), cut.alias("pieces"))
+    pieces = stage(items.select("item_id", F.explode("pieces").alias("piece")), "pieces")
+    numbered, size = number_rows(pieces, pieces.columns, "place"), -(-matching.windows_per_block // _WINDOWS_PER_PIECE)
+    for first in range(0, pieces.count(), size):
         block = numbered.where(F.col("place").between(first + 1, first + size)).toArrow()
-        yield _Block(block["item_id"].to_pylist(), strings(block["window"]), matching)
+        yield _Block(block["item_id"].to_pylist(), strings(block["piece"]), matching)
 
 
 def _normalise(chars: Characters, gap: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,27 +122,27 @@ def _normalise(chars: Characters, gap: int) -> tuple[np.ndarray, np.ndarray]:
     return codes.compress(kept), np.flatnonzero(kept)
 
 
-def _windows(texts: pa.Array, matching: Matching) -> list[list[list[str]]]:
+def _pieces(texts: pa.Array, matching: Matching) -> list[list[list[str]]]:
     codes, _ = _normalise(Characters(texts), 1)
-    found = []
+    found, size = [], _WINDOWS_PER_PIECE * matching.window
     for item in map(str.strip, codes.tobytes().decode("utf-32-le").split("\0")[:-1]):
-        last = max(len(item) - matching.window, 0)
-        starts = [*range(0, last, matching.window // 2), last] if len(item) >= matching.shortest else []
-        found.append(sorted({item[start : start + matching.window] for start in starts}))
+        last = max(len(item) - size, 0)
+        starts = [*range(0, last, size // 2), last] if len(item) >= matching.shortest else []
+        found.append(sorted({item[start : start + size] for start in starts}))
     return [found]
 
 
 @dataclass
 class _Block:
-    """Some windows with their items. Each task builds the index, which is far larger than they are."""
+    """Some pieces with their items. Each task builds the index, which is far larger than they are."""
 
     item_ids: list[int | None]
-    windows: list[str]
+    pieces: list[str]
     matching: Matching
 
     @cached_property
     def index(self) -> PatternIndex:
-        return PatternIndex(self.windows, self.matching.q, self.matching.error_rate)
+        return PatternIndex(self.pieces, self.matching.q, self.matching.error_rate, self.matching.window)
 
     def search(self, texts: pa.Array) -> list[list[list[dict]]]:
         # Texts lie further apart than any budget reaches, so no copy is pieced together from two.
@@ -148,18 +151,18 @@ class _Block:
         codes, origins = _normalise(chars, gap)
         extents = [(first, after - gap - first) for first, after in pairwise(chars.bounds.tolist())]
         copies = [[] for _ in extents]
-        for window, start, end, edits in self.index.search(codes):
+        for piece, start, end, edits in self.index.search(codes):
             row = chars.bounds.searchsorted(origins[(start + end) // 2], "right") - 1
             first, length = extents[row]
             span = max(origins[start] - first, 0), min(origins[end - 1] + 1 - first, length)
-            copies[row].append((*span, edits, window))
+            copies[row].append((*span, edits, piece))
         return [[self._merge(found) for found in copies]]
 
     def _merge(self, copies: list[tuple]) -> list[dict]:
-        """One match for each stretch of overlapping windows of the same item."""
+        """One match for each run of overlapping copies of the same item."""
         matches, latest = [], {}
-        for start, end, edits, window in sorted(copies):
-            item_id = self.item_ids[window]
+        for start, end, edits, piece in sorted(copies):
+            item_id = self.item_ids[piece]
             if (match := latest.get(item_id)) and start <= match["end"]:
                 match.update(end=max(end, match["end"]), edits=min(edits, match["edits"]))
             else:

@@ -1,9 +1,10 @@
-"""Finding approximate copies of short patterns in long text, without missing any.
+"""Finding approximate copies of short patterns, or of any stretch of them, in long text, without missing any.
 
 The filter is that of Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All
 epsilon-Matches over a Given Length" (2006). An edit spoils at most q of a pattern's q-grams, so a copy
 of n characters with k edits shares at least n + 1 - q(k + 1) of them, all on k + 1 adjacent diagonals.
-Bands of diagonals that overlap by k hold any such group whole. Only a band that reaches the count is
+Bands of diagonals that overlap by k hold any such group whole. Along a band that reaches the count, the
+same bound for shorter grams slides over every start in the pattern. Only the starts that pass are
 aligned, and only within that band.
 """
 
@@ -12,11 +13,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from parcelspec.llm.characters import offsets, owners, ranges
 
 _HITS_AT_ONCE = 1 << 21
-_BANDS_AT_ONCE = 1 << 11
+_BANDS_AT_ONCE = 1 << 9
+_STARTS_AT_ONCE = 1 << 11
 _MIXER = np.uint32(0x9E3779B1)
 
 
@@ -30,22 +33,40 @@ def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
     return hashes
 
 
+def _slices(values: np.ndarray, firsts: np.ndarray, length: int) -> np.ndarray:
+    """One column of `length` consecutive values for each first place."""
+    return sliding_window_view(values, length)[firsts].T.copy()
+
+
 class PatternIndex:
     """The q-grams of patterns of at least q characters each.
 
-    A pattern of n characters may be copied with `error_rate` times n edits, rounded down, but with no
-    more than leave one q-gram intact.
+    Any stretch of `least` or more characters of a pattern counts. A shorter pattern must be copied whole,
+    and so must all without `least`. A stretch of n characters may be copied with `error_rate` times n
+    edits, rounded down, but with no more than leave one q-gram intact.
     """
 
-    def __init__(self, patterns: Sequence[str], q: int, error_rate: float) -> None:
-        self._q = q
+    def __init__(self, patterns: Sequence[str], q: int, error_rate: float, least: int | None = None) -> None:
+        self._q, self._short_q = q, (q + 1) // 2
         self._lengths = np.fromiter(map(len, patterns), np.int64, len(patterns))
         self._bounds = offsets(self._lengths)
         self._codes = np.frombuffer("".join(patterns).encode("utf-32-le"), np.uint32)
-        self._budgets = np.minimum((self._lengths * error_rate + 1e-9).astype(np.int64), self._lengths // q - 1)
-        self._least_hits = self._lengths + 1 - q * (self._budgets + 1)
-        self._longest, self.most_edits = int(self._lengths.max()), int(self._budgets.max())
+        self._longest = int(self._lengths.max())
+        least = least or self._longest
+        # One half of a longer copy is a copy too, so no longer stretch needs to be tried.
+        sizes = np.arange(2 * least)
+        self._allowed = np.minimum((sizes * error_rate + 1e-9).astype(np.int64), sizes // q - 1)
+        self._least = np.minimum(self._lengths, least)
+        self._budgets = self._allowed.take(self._lengths, mode="clip")
+        # For each number of edits, the shortest stretch that may have so many.
+        tried = sizes[min(least, self._longest) : self._longest + 1]
+        self._steps = tried[np.unique(self._allowed[tried], return_index=True)[1]]
+        hits = sizes + 1 - q * (self._allowed + 1)
+        self._least_hits = np.where(self._lengths > least, hits[tried].min(), hits[self._least])
+        self.most_edits = int(self._budgets.max())
         self._band_step = 2 * (self.most_edits + 1)
+        self._width = self._band_step + self.most_edits
+        self._short_grams = self._short_hashes(np.pad(self._codes, (0, self._longest)))
 
         grams = self._lengths - q + 1
         places = ranges(self._bounds[:-1], grams)
@@ -61,7 +82,10 @@ class PatternIndex:
         self._occupied = np.diff(self._slot_bounds) > 0
 
     def search(self, text: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """The pattern, start, end and edits of the best copy in each band of a text of code points."""
+        """The pattern, start, end and edits of the copies in a text of code points.
+
+        Copies that overlap in one band come as one, with the edits of the closest.
+        """
         hashes = _gram_hashes(text, self._q)
         places = np.flatnonzero(self._occupied.take(hashes >> self._shift))
         hashes = hashes.take(places)
@@ -76,9 +100,17 @@ class PatternIndex:
                 yield pattern, start + middle, end + middle, edits
             return
         patterns, diagonals = self._promising_bands(places, hashes, firsts, counts)
-        for first in range(0, len(patterns), _BANDS_AT_ONCE):
-            some = slice(first, first + _BANDS_AT_ONCE)
-            yield from self._align(text, patterns[some], diagonals[some])
+        margin = 2 * self._longest + self._width + self._q
+        padded = np.pad(text, margin)
+        for bands, starts in self._promising_starts(padded, patterns, diagonals + margin):
+            found = self._align(padded, patterns[bands], starts, diagonals[bands] + margin + starts)
+            for band, start, end, edits in _united(bands[found[0]], *found[1:]):
+                yield int(patterns[band]), max(start - margin, 0), min(end - margin, len(text)), edits
+
+    def _short_hashes(self, codes: np.ndarray) -> np.ndarray:
+        hashes = _gram_hashes(codes, self._short_q)
+        hashes >>= 16
+        return hashes.astype(np.uint16)
 
     def _promising_bands(
         self, places: np.ndarray, hashes: np.ndarray, firsts: np.ndarray, counts: np.ndarray
@@ -95,29 +127,67 @@ class PatternIndex:
         enough = hits >= self._least_hits.take(patterns)
         return patterns[enough], bands[enough] * self._band_step
 
-    def _align(self, text: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray) -> Iterator[tuple]:
-        """Banded edit distance of whole patterns to any stretch of the text, for many bands at once.
-
-        A cost is the number of edits times the band's width, plus the diagonal that the copy began on.
+    def _promising_starts(self, text: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray) -> Iterator[np.ndarray]:
+        """Batches of bands, and of the places in their patterns from which a stretch lacks few enough grams."""
+        q, grams, waiting = self._short_q, self._short_hashes(text), np.zeros((2, 0), np.int64)
+        rows = np.arange(self._longest - q + 1)[:, None]
+        for first in range(0, len(patterns), _BANDS_AT_ONCE):
+            some = slice(first, first + _BANDS_AT_ONCE)
+            lengths, budgets = self._lengths[patterns[some]], self._budgets[patterns[some]]
+            wanted = _slices(self._short_grams, self._bounds[patterns[some]], len(rows))
+            seen = _slices(grams, diagonals[some], len(rows) + self._width)
+            lacking = rows <= lengths - q
+            for lane in range(self._width):
+                lacking &= seen[lane : lane + len(rows)] != wanted
+            so_far = np.pad(lacking, ((1, 0), (0, 0))).cumsum(0, np.int32)
+            passed = np.zeros_like(lacking)
+            for size in self._steps:
+                lost = so_far[size - q + 1 :] - so_far[: q - size - 1]
+                passed[: len(lost)] |= lost <= (q * np.minimum(self._allowed[size], budgets)).astype(np.int32)
+            starts, bands = np.divmod(np.flatnonzero(passed), len(lengths))
+            fits = starts <= (lengths - self._least[patterns[some]])[bands]
+            waiting = np.hstack([waiting, [bands[fits] + first, starts[fits]]])
+            while waiting.shape[1] > _STARTS_AT_ONCE:
+                yield waiting[:, :_STARTS_AT_ONCE]
+                waiting = waiting[:, _STARTS_AT_ONCE:]
+        if waiting.size:
+            yield waiting
+
+    def _align(self, text: np.ndarray, patterns: np.ndarray, starts: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Banded edit distance of patterns, from `starts` on, to the text from `places` on, for many at once.
+
+        Each trial ends at the first length that is within its budget, and gives a column of its number, start,
+        end and edits. A cost is the number of edits times the band's width, plus the diagonal that the copy began on.
         """
-        width = self._band_step + self.most_edits
-        lanes = np.arange(width, dtype=np.int32)[:, None]
-        places = diagonals + np.arange(self._longest + width)[:, None]
-        seen = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), 0)
-        costs = np.repeat(lanes, len(patterns), 1)
-        for row in range(self._longest):
-            wanted = self._codes.take(self._bounds[patterns] + row)
-            stepped = costs + np.int32(width) * (seen[row : row + width] != wanted)
-            np.minimum(stepped[:-1], costs[1:] + width, out=stepped[:-1])
-            costs = np.minimum.accumulate(stepped - lanes * width) + lanes * width
-            alive = costs.min(0) // width <= self._budgets[patterns]
-            unfinished = self._lengths[patterns] > row + 1
-            for band in np.flatnonzero(alive & ~unfinished):
-                lane = costs[:, band].argmin()
-                edits, began = divmod(costs[lane, band], width)
-                start, end = diagonals[band] + began, diagonals[band] + lane + row + 1
-                yield int(patterns[band]), max(int(start), 0), min(int(end), len(text)), int(edits)
-            if not (going := alive & unfinished).any():
-                return
+        width, found = self._width, [np.zeros((4, 0), np.int64)]
+        trials, firsts = np.arange(len(patterns)), self._bounds[patterns] + starts
+        least, room, budgets = self._least[patterns], self._lengths[patterns] - starts, self._budgets[patterns]
+        seen = _slices(text, places, width)
+        costs = np.repeat(np.arange(width, dtype=np.int32)[:, None], len(patterns), 1)
+        for size in range(1, len(self._allowed)):
+            above, costs = costs, costs + np.int32(width) * (seen != self._codes.take(firsts[trials] + size - 1))
+            np.minimum(costs[:-1], above[1:] + width, out=costs[:-1])
+            # Any run of insertions that a budget allows is a sum of these.
+            for run in (1 << bit for bit in range(self.most_edits.bit_length())):
+                np.minimum(costs[run:], costs[:-run] + run * width, out=costs[run:])
+            edits, began = np.divmod(costs.min(0), width)
+            if (done := (size >= least[trials]) & (edits <= self._allowed[size])).any():
+                at, lanes = places[trials[done]], costs[:, done].argmin(0)
+                found.append(np.stack([trials[done], at + began[done], at + lanes + size, edits[done]]))
+            if not (going := ~done & (edits <= budgets[trials]) & (size < room[trials])).any():
+                break
             if not going.all():
-                patterns, diagonals, costs, seen = patterns[going], diagonals[going], costs[:, going], seen[:, going]
+                trials, costs, seen = trials[going], costs.compress(going, 1), seen.compress(going, 1)
+            seen = np.vstack([seen[1:], text.take(places[trials] + width + size - 1)])
+        return np.hstack(found)
+
+
+def _united(bands: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: np.ndarray) -> list[list[int]]:
+    """The band, start, end and fewest edits of each run of overlapping copies in one band."""
+    if not len(bands):
+        return []
+    bands, starts, ends, edits = np.stack([bands, starts, ends, edits])[:, np.lexsort((starts, bands))]
+    apart = bands * (ends.max() + 1)
+    firsts = np.flatnonzero(np.append(True, (starts + apart)[1:] > np.maximum.accumulate(ends + apart)[:-1]))
+    runs = bands[firsts], starts[firsts], np.maximum.reduceat(ends, firsts), np.minimum.reduceat(edits, firsts)
+    return np.column_stack(runs).tolist()

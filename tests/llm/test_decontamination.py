@@ -60,6 +60,43 @@ def test_the_filter_loses_no_copy_and_the_band_finds_its_distance(alphabet):
     assert outcomes == {True, False}
 
 
+def holds_a_stretch(pattern, text, least, error_rate):
+    """By a full table from every start in the pattern, at every length."""
+    seen, places = codes(text), np.arange(len(text) + 1)
+    for start in range(len(pattern) - least + 1):
+        row = np.zeros_like(places)
+        for done, wanted in enumerate(codes(pattern[start:]), 1):
+            row = np.append(done, np.minimum(row[:-1] + (seen != wanted), row[1:] + 1))
+            row = np.minimum.accumulate(row - places) + places
+            if done >= least and row.min() <= error_rate * done + 1e-9:
+                return True
+    return False
+
+
+@pytest.mark.parametrize("alphabet", ["abc", "abcdefgh"])
+def test_every_stretch_within_its_budget_is_found_and_no_other(alphabet):
+    random, outcomes = Random(alphabet), set()
+    for _ in range(150):
+        pattern, before, after = ("".join(random.choices(alphabet, k=k)) for k in (55, random.randrange(20), 5))
+        quote = pattern[random.randrange(35) :][: random.randrange(16, 50)]
+        text = before + edited(random, quote, random.randrange(10), alphabet) + after
+        outcomes.add(expected := holds_a_stretch(pattern, text, 20, 0.15))
+        assert any(PatternIndex([pattern], 4, 0.15, least=20).search(codes(text))) == expected
+    assert outcomes == {True, False}
+
+
+def test_a_quote_is_found_wherever_it_starts(spark):
+    item, filler = ITEMS[0][:-1], prose(Random(6), 20)
+    quotes = [item[start : start + size] for size in (72, 110) for start in range(len(item) - size + 1)]
+    # Made-up damage in the middle, too dense for any shorter stretch to be within its budget.
+    quotes += [f"{item[at : at + 45]}{'x' * 10}{item[at + 55 : at + 100]}" for at in range(len(item) - 99)]
+    docs = documents(spark, [(n, f"{filler} {quote} {filler}") for n, quote in enumerate(quotes)])
+    found = contamination(docs, benchmark(spark)).collect()
+    assert [[match.item_id for match in row.matches] for row in found] == [[0]] * len(quotes)
+    for doc_id, _, (match,) in found:
+        assert quotes[doc_id].strip() in f"{filler} {quotes[doc_id]} {filler}"[match.start : match.end]
+
+
 def test_repetitive_text_is_searched_in_parts_without_loss():
     pattern = "a" * 12 + "bcdefghijklmnopqrstuvwxyz0123456789"
     text = "a" * 249_980 + pattern + "a" * 250_000

@@ -1,12 +1,14 @@
 """Extracting the main text of web pages by inducing a wrapper for each host.
 
-1. Every page is reduced to the skeleton of its tree, and each host picks an exemplar of each of its
-   commonest layouts.
-2. Every distinct page is aligned with its host's exemplars by simple tree matching. On those that it
-   resembles, it votes which of their nodes it has and which of their blocks it repeats.
+1. Every page is reduced to the skeleton of its tree, and belongs to three groups on its host: its outline
+   (the same labels, nested in the same way), its layout (the same labels) and the host as a whole. Every
+   outline and layout has an exemplar. The host has those of its commonest layouts, for their rare variants.
+2. Every distinct page is aligned with its groups' exemplars by simple tree matching. On that of its outline
+   and on those that it resembles, it votes which of their nodes it has and which of their blocks it repeats.
 3. Blocks that nearly all pages repeat in the same place are the template. The other places are slots,
    and the slot that holds the headline and the bulk of the varying text is the article.
-4. Every page is aligned again, and gives up the text of that slot of the exemplar that it resembles most.
+4. Every page is aligned again, and gives up the text of that slot of the exemplar that it resembles most,
+   without what is template in any of its groups.
 
 Only skeletons and votes are grouped, and votes are summed before their shuffle, so a host may be of
 any size.
@@ -15,11 +17,11 @@ any size.
 from __future__ import annotations
 
 import json
-import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from hashlib import blake2b
 from itertools import chain
 
 import pyarrow as pa
@@ -35,7 +37,10 @@ from parcelspec.storage.scratch import stage
 
 # Stands for a node itself among the digests of its blocks.
 _WHOLE_NODE = -1
-_VOTES = "host string, node long, digest long, pages long, prose long"
+# The name of the group of all of a host's pages, and how the names of the other groups begin.
+_HOST, _LAYOUT, _OUTLINE = "host", "layout", "outline"
+_GROUP = ["host", "group"]
+_VOTES = "host string, group string, node long, digest long, pages long, prose long"
 _SITES_IN_MEMORY = 256
 
 # For every node of a tree, the digests of its blocks that belong to the template.
@@ -46,8 +51,9 @@ Template = dict[Node, frozenset[int]]
 class Induction:
     """A block is template if `constant_share` of the pages with its place repeat it, and enough pages do.
 
-    More pages are needed inside what looks like the article on the exemplar alone. A host has up to
-    `layouts` exemplars, and a page resembles one if the two agree in `least_likeness` of their places.
+    More pages are needed inside what looks like the article on the exemplar alone. Every layout has its own
+    wrapper, and each page is also compared with the exemplars of its host's `layouts` commonest ones. A page
+    resembles an exemplar if the two agree in `least_likeness` of their places.
     """
 
     constant_share: float = 0.9
@@ -61,9 +67,9 @@ def extract_main_text(pages: DataFrame, induction: Induction = Induction()) -> D
     """For every row of `page_id`, `url` and `html`: `page_id`, `url` and the article's `text`.
 
     Blocks have single spaces, are trimmed and are joined by line feeds. Null or empty HTML gives empty
-    text. A page without a host, alone on its host or unlike its host's exemplars is judged by its own
-    structure. Copies of a page vote once and are all returned. Other columns are ignored, and no rows
-    give no rows.
+    text. A page without a host, or alone in its layout and unlike its host's commonest ones, is judged by
+    its own structure. Copies of a page vote once and are all returned. Other columns are ignored, and no
+    rows give no rows.
     """
     return apply_wrappers(pages, induce_wrappers(pages, induction), induction)
 
@@ -75,44 +81,82 @@ def host_of(url: Column | str) -> Column:
 
 
 def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> DataFrame:
-    """Each `host` with its `exemplars`, a layout's smallest skeleton on each line, and the `votes` on them."""
-    outline = per_text("html", _outlines, "layout long, skeleton string")
-    outlined = pages.select(host_of("url").alias("host"), outline.alias("outline")).select("host", "outline.*")
-    skeletons = stage(outlined.dropna().distinct(), "page-skeletons")
-    smallest = F.min(F.struct(F.length("skeleton"), "skeleton")).skeleton
-    layouts = skeletons.groupBy("host", "layout").agg(F.count("*").alias("pages"), smallest.alias("skeleton"))
-    commonest = top_per_key(layouts, ["host"], [F.desc("pages"), "layout"], induction.layouts, "place")
-    listed = F.array_join(F.sort_array(F.collect_list(F.struct("place", "skeleton"))).skeleton, "\n")
-    exemplars = stage(commonest.groupBy("host").agg(listed.alias("exemplars")), "exemplars")
-
-    ballots = skew_join(skeletons.drop("layout"), exemplars, ["host"])
-    votes = ballots.mapInArrow(partial(_vote, rule=induction), _VOTES)
-    totals = votes.groupBy("host", "node", "digest").agg(F.sum("pages").alias("pages"), F.sum("prose").alias("prose"))
-    # A host has at most one total for each node and block of its exemplars.
-    by_host = totals.groupBy("host").agg(F.to_json(F.collect_list(F.array(*totals.columns[1:]))).alias("votes"))
-    return stage(exemplars.join(by_host, "host"), "wrappers")
+    """The `wrappers` of each `host`, for all its pages and for those of each `outline`, as JSON.
+
+    A wrapper is a group's name, its exemplars with one skeleton on each line, and the votes on them.
+    """
+    described = per_text("html", _describe, "layout string, outline string, skeleton string")
+    hosted = pages.select(host_of("url").alias("host"), described.alias("page")).select("host", "page.*")
+    skeletons = stage(hosted.dropna().distinct(), "page-skeletons")
+    smallest = F.min(F.struct(F.length("skeleton").alias("size"), "skeleton")).alias("exemplar")
+    outlines = skeletons.groupBy("host", "layout", "outline").agg(F.count("*").alias("pages"), smallest)
+    outlines = stage(outlines, "outlines")
+    exemplars = stage(_exemplars(outlines, induction), "exemplars")
+
+    members = skeletons.select("host", F.explode(F.array(F.lit(_HOST), "layout", "outline")).alias("group"), "skeleton")
+    votes = skew_join(members, exemplars, _GROUP).mapInArrow(partial(_vote, rule=induction), _VOTES)
+    totals = votes.groupBy(*_GROUP, "node", "digest").agg(F.sum("pages").alias("pages"), F.sum("prose").alias("prose"))
+    # A group has at most one total for each node and block of its exemplars.
+    by_group = totals.groupBy(*_GROUP).agg(F.to_json(F.collect_list(F.array(*totals.columns[2:]))).alias("votes"))
+    wrappers = exemplars.join(by_group, _GROUP)
+
+    uses = outlines.select("host", "outline", F.explode(F.array("layout", "outline")).alias("group"))
+    uses = uses.union(exemplars.where(F.col("group") == _HOST).select("host", F.lit(_HOST), "group"))
+    listed = F.to_json(F.sort_array(F.collect_list(F.array("group", "exemplars", "votes")))).alias("wrappers")
+    return stage(skew_join(uses, wrappers, _GROUP).groupBy("host", "outline").agg(listed), "wrappers")
 
 
 def apply_wrappers(pages: DataFrame, wrappers: DataFrame, induction: Induction = Induction()) -> DataFrame:
     """Extract as `extract_main_text` does, with wrappers that may come from an earlier crawl."""
 
     @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, exemplars: pa.Array, votes: pa.Array) -> pa.Array:
-        site = lru_cache(maxsize=_SITES_IN_MEMORY)(partial(_Site, rule=induction))
-        rows = zip(strings(htmls), strings(exemplars.fill_null("")), strings(votes.fill_null("[]")))
-        return pa.array([site(*wrapper).main_text(read_page(html)) for html, *wrapper in rows], pa.string())
+    def main_text(htmls: pa.Array, of_hosts: pa.Array, of_outlines: pa.Array) -> pa.Array:
+        @lru_cache(maxsize=_SITES_IN_MEMORY)
+        def sites(listed: str | None) -> list[_Site]:
+            return [_Site(*wrapper, induction) for wrapper in json.loads(listed or "[]")]
+
+        rows = zip(strings(htmls), map(sites, strings(of_hosts)), map(sites, strings(of_outlines)))
+        return pa.array([_main_text(read_page(html), shared + own) for html, shared, own in rows], pa.string())
+
+    outline = per_text("html", _outlines, "outline string")["outline"].alias("outline")
+    hosted = pages.select("page_id", "url", whole_text("html").alias("html"), host_of("url").alias("host"), outline)
+    shared = wrappers.where(F.col("outline") == _HOST).select("host", F.col("wrappers").alias("shared"))
+    wrapped = skew_join(hosted, wrappers.where(F.col("outline") != _HOST), ["host", "outline"], "left")
+    wrapped = skew_join(wrapped, shared, ["host"], "left")
+    return wrapped.select("page_id", "url", main_text.asNondeterministic()("html", "shared", "wrappers").alias("text"))
+
+
+def _exemplars(outlines: DataFrame, rule: Induction) -> DataFrame:
+    """The `exemplars` of every `host`, and of each `group` on it that has enough pages for a template."""
+    layouts = outlines.groupBy("host", "layout").agg(F.sum("pages").alias("pages"), F.min("exemplar").alias("exemplar"))
+    commonest = top_per_key(layouts, ["host"], [F.desc("pages"), "layout"], rule.layouts, "place")
+    listed = F.array_join(F.sort_array(F.collect_list(F.struct("place", "exemplar.skeleton"))).skeleton, "\n")
+    of_hosts = commonest.groupBy("host").agg(F.lit(_HOST).alias("group"), listed.alias("exemplars"))
+    groups = layouts.union(outlines.drop("layout")).where(F.col("pages") >= rule.least_pages)
+    return of_hosts.union(groups.select("host", "layout", "exemplar.skeleton"))
+
+
+def _digest(names: Iterable[str]) -> str:
+    return blake2b("\n".join(names).encode(), digest_size=8).hexdigest()
 
-    hosted = pages.select("page_id", "url", whole_text("html").alias("html"), host_of("url").alias("host"))
-    wrapped = skew_join(hosted, wrappers, ["host"], "left")
-    return wrapped.select("page_id", "url", main_text.asNondeterministic()("html", "exemplars", "votes").alias("text"))
 
+def _groups(page: Node) -> tuple[str, str]:
+    """The names of a page's layout and outline."""
+    paths, path_of = {(-1, page.label): 0}, {page: 0}
+    for node in page.walk():
+        for child in node.children:
+            path_of[child] = paths.setdefault((path_of[node], child.label), len(paths))
+    layout = _digest(dict.fromkeys(node.label for node in page.walk()))
+    return _LAYOUT + layout, _OUTLINE + _digest([layout, *map(str, paths)])
 
-def _outlines(pages: pa.Array) -> tuple[list[int], list[str | None]]:
-    layouts, skeletons = [], []
-    for page in map(read_page, strings(pages)):
-        layouts.append(zlib.crc32(" ".join(dict.fromkeys(node.label for node in page.walk())).encode()))
-        skeletons.append(page.skeleton() if page.children else None)
-    return layouts, skeletons
+
+def _outlines(pages: pa.Array) -> list[list[str]]:
+    return [[_groups(read_page(html))[1] for html in strings(pages)]]
+
+
+def _describe(pages: pa.Array) -> list[tuple]:
+    trees = map(read_page, strings(pages))
+    return list(zip(*((*_groups(page), page.skeleton() if page.children else None) for page in trees)))
 
 
 def _prose(node: Node) -> int:
@@ -124,24 +168,46 @@ def _vote(batches: Iterator[pa.RecordBatch], rule: Induction) -> Iterator[pa.Rec
     site_of = lru_cache(maxsize=_SITES_IN_MEMORY)(partial(_Site, votes="[]", rule=rule))
     for batch in batches:
         pages, prose = Counter(), Counter()
-        for host, skeleton, exemplars in zip(*(strings(batch[name]) for name in ("host", "skeleton", "exemplars"))):
-            site = site_of(exemplars)
+        ballots = zip(*(strings(batch[name]) for name in (*_GROUP, "skeleton", "exemplars")))
+        for host, group, skeleton, exemplars in ballots:
+            site = site_of(group, exemplars)
             for ours, theirs in chain.from_iterable(site.alignments(Node.from_skeleton(skeleton))):
                 known = {block.digest for block in theirs.blocks}
                 shared = {block.digest: block.prose for block in ours.blocks if block.digest in known}
                 for digest, amount in (shared | {_WHOLE_NODE: _prose(ours)}).items():
-                    pages[host, site.numbers[theirs], digest] += 1
-                    prose[host, site.numbers[theirs], digest] += amount
+                    pages[host, group, site.numbers[theirs], digest] += 1
+                    prose[host, group, site.numbers[theirs], digest] += amount
         if pages:
             columns = [*zip(*pages), list(pages.values()), [prose[key] for key in pages]]
-            yield pa.record_batch(list(map(pa.array, columns)), ["host", "node", "digest", "pages", "prose"])
+            yield pa.record_batch(list(map(pa.array, columns)), [*_GROUP, "node", "digest", "pages", "prose"])
+
+
+def _main_text(page: Node, sites: list[_Site]) -> str:
+    template, slots = dict.fromkeys(page.walk(), frozenset()), []
+    for site in sites:
+        for pairs in site.alignments(page)[:1]:
+            constants, article = site.wrapper(pairs[0][1])
+            template |= {ours: template[ours] | constants[theirs] for ours, theirs in pairs}
+            slots.append((_likeness(pairs), next((ours for ours, theirs in pairs if theirs is article), None)))
+    _, slot = max(slots, key=lambda found: found[0], default=(0, None))
+
+    def content(node: Node) -> list[Block]:
+        return [block for leaf in node.walk() for block in leaf.blocks if block.digest not in template[leaf]]
+
+    if slot in (None, page) or _headline(page, template) and not _headline(slot, template):
+        slot = _article_slot(page, lambda node: sum(block.prose for block in content(node)), template)
+    parts = list(slot.children)
+    while parts and _is_thread(parts[-1]) and any(block.prose for part in parts[:-1] for block in content(part)):
+        parts.pop()
+    return "\n".join(block.text for part in parts for block in content(part))
 
 
 class _Site:
-    """A host's exemplars, whose nodes are numbered through, and what the votes on them imply."""
+    """A group's exemplars, whose nodes are numbered through, and what the votes on them imply."""
 
-    def __init__(self, exemplars: str, votes: str, rule: Induction) -> None:
+    def __init__(self, group: str, exemplars: str, votes: str, rule: Induction) -> None:
         self._rule = rule
+        self._least_likeness = 0 if group.startswith(_OUTLINE) else rule.least_likeness
         self._exemplars = list(map(Node.from_skeleton, exemplars.splitlines()))
         nodes = [node for exemplar in self._exemplars for node in exemplar.walk()]
         self.numbers = {node: number for number, node in enumerate(nodes)}
@@ -153,26 +219,9 @@ class _Site:
         """The page's nodes paired with those of each exemplar that it resembles, the closest first."""
         matches = (match_trees(page, exemplar) for exemplar in self._exemplars)
         ranked = sorted(((_likeness(pairs), score, pairs) for score, pairs in matches), key=lambda m: (-m[0], -m[1]))
-        return [pairs for likeness, _, pairs in ranked if likeness >= self._rule.least_likeness]
-
-    def main_text(self, page: Node) -> str:
-        template, slot = dict.fromkeys(page.walk(), frozenset()), None
-        for pairs in self.alignments(page)[:1]:
-            constants, article = self._wrapper(pairs[0][1])
-            template |= {ours: constants[theirs] for ours, theirs in pairs}
-            slot = next((ours for ours, theirs in pairs if theirs is article), None)
-
-        def content(node: Node) -> list[Block]:
-            return [block for leaf in node.walk() for block in leaf.blocks if block.digest not in template[leaf]]
-
-        if slot in (None, page) or _headline(page, template) and not _headline(slot, template):
-            slot = _article_slot(page, lambda node: sum(block.prose for block in content(node)), template)
-        parts = list(slot.children)
-        while parts and _is_thread(parts[-1]) and any(block.prose for part in parts[:-1] for block in content(part)):
-            parts.pop()
-        return "\n".join(block.text for part in parts for block in content(part))
-
-    def _wrapper(self, exemplar: Node) -> tuple[Template, Node]:
+        return [pairs for likeness, _, pairs in ranked if likeness >= self._least_likeness]
+
+    def wrapper(self, exemplar: Node) -> tuple[Template, Node]:
         """An exemplar's template and its article slot."""
         if exemplar in self._wrappers:
             return self._wrappers[exemplar]

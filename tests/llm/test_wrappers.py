@@ -84,6 +84,25 @@ def test_articles_are_extracted_from_every_layout(spark, host):
     assert_rows(found, [(n, url, text) for n, (url, _, text) in enumerate(sites)])
 
 
+@pytest.mark.parametrize("told_apart_by", ["names", "nesting"])
+def test_a_host_may_have_any_number_of_templates(spark, told_apart_by):
+    def html(kind, story):
+        names = [f"kind{'x' * kind}"] if told_apart_by == "names" else ["ab"[int(bit)] for bit in f"01{kind:05b}"]
+        return "".join(f"<div class={name}>" for name in names) + f"<p>Section {kind}<p>{story}<p>Contact us."
+
+    stories = [prose(Random(n), 30) for n in range(125)]
+    found = extracted(spark, [(n, "http://a.example", html(n % 25, story)) for n, story in enumerate(stories)])
+    assert_rows(found.select("page_id", "text"), list(enumerate(stories)))
+
+
+def test_the_only_page_of_a_layout_shares_the_template_of_a_similar_one(spark):
+    stories = [prose(Random(n), 30) for n in range(6)]
+    pages = [f"<div><p>Motto<p>{story}</div><div>Contact us.</div>" for story in stories]
+    pages[0] += "<section>Odd</section>"
+    found = extracted(spark, [(n, "http://a.example", html) for n, html in enumerate(pages)])
+    assert_rows(found.select("page_id", "text"), list(enumerate(stories)))
+
+
 def test_a_template_belongs_to_its_host_and_copies_make_none(spark):
     def flat(story):
         return f"<p>Motto</p><p>{story}</p>"

@@ -10,7 +10,7 @@ import json
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -96,11 +96,12 @@ class Node:
     def all_blocks(self) -> list[Block]:
         return [block for node in self.walk() for block in node.blocks]
 
-    def skeleton(self) -> str:
-        """The tree without its text, as JSON."""
+    def skeleton(self, digests: Container[int] | None = None) -> str:
+        """The tree without its text, as JSON. Given `digests`, it has only those blocks."""
 
         def nested(node: Node) -> list:
-            return [node.label, [block[:3] for block in node.blocks], *map(nested, node.children)]
+            blocks = [block[:3] for block in node.blocks if digests is None or block.digest in digests]
+            return [node.label, blocks, *map(nested, node.children)]
 
         return json.dumps(nested(self), separators=(",", ":"))
 

@@ -4,7 +4,7 @@
    (the same labels, nested in the same way), its layout (the same labels) and the host as a whole. Every
    outline and layout has an exemplar. The host has those of its commonest layouts, for their rare variants.
 2. Every distinct page is aligned with its groups' exemplars by simple tree matching. On that of its outline
-   and on those that it resembles, it votes which of their nodes it has and which of their blocks it repeats.
+   and on those that it resembles, it votes for the nodes that it has and for all its blocks, each in its place.
 3. Blocks that nearly all pages repeat in the same place are the template. The other places are slots,
    and the slot that holds the headline and the bulk of the varying text is the article.
 4. Every page is aligned again, and gives up the text of that slot of the exemplar that it resembles most,
@@ -17,7 +17,7 @@ any size.
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -40,8 +40,11 @@ _WHOLE_NODE = -1
 # The name of the group of all of a host's pages, and how the names of the other groups begin.
 _HOST, _LAYOUT, _OUTLINE = "host", "layout", "outline"
 _GROUP = ["host", "group"]
-_VOTES = "host string, group string, node long, digest long, pages long, prose long"
+_VOTES = "host string, group string, node long, digest long, pages long, prose long, headlines long"
+_AMOUNTS = ["pages", "prose", "headlines"]
 _SITES_IN_MEMORY = 256
+# Less prose than this, without a headline, is too slight to be an article.
+_SLIGHTEST_STORY = 80
 
 # For every node of a tree, the digests of its blocks that belong to the template.
 Template = dict[Node, frozenset[int]]
@@ -85,19 +88,21 @@ def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> Dat
 
     A wrapper is a group's name, its exemplars with one skeleton on each line, and the votes on them.
     """
-    described = per_text("html", _describe, "layout string, outline string, skeleton string")
+    described = per_text("html", _describe, "layout string, outline string, shape string, skeleton string")
     hosted = pages.select(host_of("url").alias("host"), described.alias("page")).select("host", "page.*")
     skeletons = stage(hosted.dropna().distinct(), "page-skeletons")
-    smallest = F.min(F.struct(F.length("skeleton").alias("size"), "skeleton")).alias("exemplar")
-    outlines = skeletons.groupBy("host", "layout", "outline").agg(F.count("*").alias("pages"), smallest)
+    smallest = F.min(F.struct(F.length("skeleton"), "skeleton")).skeleton.alias("skeleton")
+    shapes = skeletons.groupBy("host", "layout", "outline", "shape").agg(F.count("*").alias("pages"), smallest)
+    # An exemplar has its group's commonest tree, so that a stub does not decide which places there are.
+    typical = F.min(F.struct((-F.col("pages")).alias("rarity"), F.length("skeleton").alias("size"), "skeleton"))
+    outlines = shapes.groupBy("host", "layout", "outline").agg(F.sum("pages").alias("pages"), typical.alias("exemplar"))
     outlines = stage(outlines, "outlines")
     exemplars = stage(_exemplars(outlines, induction), "exemplars")
 
     members = skeletons.select("host", F.explode(F.array(F.lit(_HOST), "layout", "outline")).alias("group"), "skeleton")
     votes = skew_join(members, exemplars, _GROUP).mapInArrow(partial(_vote, rule=induction), _VOTES)
-    totals = votes.groupBy(*_GROUP, "node", "digest").agg(F.sum("pages").alias("pages"), F.sum("prose").alias("prose"))
-    # A group has at most one total for each node and block of its exemplars.
-    by_group = totals.groupBy(*_GROUP).agg(F.to_json(F.collect_list(F.array(*totals.columns[2:]))).alias("votes"))
+    tally = F.to_json(F.collect_list(F.array("node", "digest", *_AMOUNTS))).alias("votes")
+    by_group = _carried(votes, induction).groupBy(*_GROUP).agg(tally)
     wrappers = exemplars.join(by_group, _GROUP)
 
     uses = outlines.select("host", "outline", F.explode(F.array("layout", "outline")).alias("group"))
@@ -136,6 +141,15 @@ def _exemplars(outlines: DataFrame, rule: Induction) -> DataFrame:
     return of_hosts.union(groups.select("host", "layout", "exemplar.skeleton"))
 
 
+def _carried(votes: DataFrame, rule: Induction) -> DataFrame:
+    """The totals of all nodes, and of the blocks that reach the constant share: about a page's worth at most."""
+    totals = votes.groupBy(*_GROUP, "node", "digest").agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
+    is_node, least = F.col("digest") == _WHOLE_NODE, min(rule.least_pages, rule.least_pages_in_article)
+    totals = stage(totals.where(is_node | (F.col("pages") >= least)), "votes")
+    voters = totals.where(is_node).select(*_GROUP, "node", F.col("pages").alias("voters"))
+    return skew_join(totals, voters, [*_GROUP, "node"]).where(F.col("pages") >= rule.constant_share * F.col("voters"))
+
+
 def _digest(names: Iterable[str]) -> str:
     return blake2b("\n".join(names).encode(), digest_size=8).hexdigest()
 
@@ -155,31 +169,45 @@ def _outlines(pages: pa.Array) -> list[list[str]]:
 
 
 def _describe(pages: pa.Array) -> list[tuple]:
-    trees = map(read_page, strings(pages))
-    return list(zip(*((*_groups(page), page.skeleton() if page.children else None) for page in trees)))
+    rows = []
+    for page in map(read_page, strings(pages)):
+        rows.append((*_groups(page), _digest([page.skeleton(())]), page.skeleton() if page.children else None))
+    return list(zip(*rows))
 
 
 def _prose(node: Node) -> int:
     return sum(block.prose for block in node.all_blocks())
 
 
+def _places(pairs: list[tuple[Node, Node]]) -> dict[Node, Node]:
+    """The exemplar's node for every node of a page: its partner, or else that of its nearest paired ancestor."""
+    places = dict(pairs)
+    for node in pairs[0][0].walk():
+        for child in node.children:
+            places.setdefault(child, places[node])
+    return places
+
+
 def _vote(batches: Iterator[pa.RecordBatch], rule: Induction) -> Iterator[pa.RecordBatch]:
-    """Per node and block of the exemplars: how many pages have it, and how much prose they have there."""
+    """Per node of the exemplars and block found there: how many pages have it, and their prose and headlines."""
     site_of = lru_cache(maxsize=_SITES_IN_MEMORY)(partial(_Site, votes="[]", rule=rule))
     for batch in batches:
-        pages, prose = Counter(), Counter()
+        pages, prose, headlines = Counter(), Counter(), Counter()
         ballots = zip(*(strings(batch[name]) for name in (*_GROUP, "skeleton", "exemplars")))
         for host, group, skeleton, exemplars in ballots:
             site = site_of(group, exemplars)
-            for ours, theirs in chain.from_iterable(site.alignments(Node.from_skeleton(skeleton))):
-                known = {block.digest for block in theirs.blocks}
-                shared = {block.digest: block.prose for block in ours.blocks if block.digest in known}
-                for digest, amount in (shared | {_WHOLE_NODE: _prose(ours)}).items():
-                    pages[host, group, site.numbers[theirs], digest] += 1
-                    prose[host, group, site.numbers[theirs], digest] += amount
+            for pairs in site.alignments(Node.from_skeleton(skeleton)):
+                found = {(theirs, _WHOLE_NODE): ours.all_blocks() for ours, theirs in pairs}
+                for ours, theirs in _places(pairs).items():
+                    found |= {(theirs, block.digest): [block] for block in ours.blocks}
+                for (node, digest), blocks in found.items():
+                    key = host, group, site.numbers[node], digest
+                    pages[key] += 1
+                    prose[key] += sum(block.prose for block in blocks)
+                    headlines[key] += len({block.digest for block in blocks if block.heading == 1})
         if pages:
-            columns = [*zip(*pages), list(pages.values()), [prose[key] for key in pages]]
-            yield pa.record_batch(list(map(pa.array, columns)), [*_GROUP, "node", "digest", "pages", "prose"])
+            columns = [*zip(*pages), *([amounts[key] for key in pages] for amounts in (pages, prose, headlines))]
+            yield pa.record_batch(list(map(pa.array, columns)), [*_GROUP, "node", "digest", *_AMOUNTS])
 
 
 def _main_text(page: Node, sites: list[_Site]) -> str:
@@ -187,7 +215,7 @@ def _main_text(page: Node, sites: list[_Site]) -> str:
     for site in sites:
         for pairs in site.alignments(page)[:1]:
             constants, article = site.wrapper(pairs[0][1])
-            template |= {ours: template[ours] | constants[theirs] for ours, theirs in pairs}
+            template |= {ours: template[ours] | constants[theirs] for ours, theirs in _places(pairs).items()}
             slots.append((_likeness(pairs), next((ours for ours, theirs in pairs if theirs is article), None)))
     _, slot = max(slots, key=lambda found: found[0], default=(0, None))
 
@@ -211,9 +239,13 @@ class _Site:
         self._exemplars = list(map(Node.from_skeleton, exemplars.splitlines()))
         nodes = [node for exemplar in self._exemplars for node in exemplar.walk()]
         self.numbers = {node: number for number, node in enumerate(nodes)}
-        self._pages, self._prose, self._wrappers = Counter(), Counter(), {}
-        for number, digest, pages, prose in json.loads(votes):
-            self._pages[nodes[number], digest], self._prose[nodes[number], digest] = pages, prose
+        self._pages, self._prose, self._headlines = Counter(), Counter(), Counter()
+        self._repeated, self._wrappers = defaultdict(list), {}
+        for number, digest, *amounts in json.loads(votes):
+            key = nodes[number], digest
+            self._pages[key], self._prose[key], self._headlines[key] = amounts
+            if digest != _WHOLE_NODE:
+                self._repeated[nodes[number]].append(digest)
 
     def alignments(self, page: Node) -> list[list[tuple[Node, Node]]]:
         """The page's nodes paired with those of each exemplar that it resembles, the closest first."""
@@ -230,12 +262,17 @@ class _Site:
         in_article = set() if own is exemplar else set(own.walk())
         template = {node: self._constants(node, node in in_article) for node in nodes}
 
-        def varying(node: Node) -> int:
-            fixed = sum(self._prose[leaf, digest] for leaf in node.walk() for digest in template[leaf])
-            return self._prose[node, _WHOLE_NODE] - fixed
+        def fixed(node: Node, amounts: Counter) -> int:
+            return sum(amounts[leaf, digest] for leaf in node.walk() for digest in template[leaf])
+
+        def varying(node: Node, amounts: Counter = self._prose) -> int:
+            return amounts[node, _WHOLE_NODE] - fixed(node, amounts)
 
         # Where a headline and most of the text under it never change, the pages are copies of one article.
-        if 2 * varying(own) < self._prose[own, _WHOLE_NODE] and not _headline(own, template):
+        # Without a headline, a few constant words around varying ones are still a template.
+        pages, prose = self._pages[own, _WHOLE_NODE], fixed(own, self._prose)
+        is_story = fixed(own, self._headlines) or prose >= _SLIGHTEST_STORY * pages or not varying(own)
+        if is_story and varying(own) < prose and 2 * varying(own, self._headlines) < pages:
             template |= dict.fromkeys(own.walk(), frozenset())
         self._wrappers[exemplar] = template, _article_slot(exemplar, varying, template)
         return self._wrappers[exemplar]
@@ -243,7 +280,7 @@ class _Site:
     def _constants(self, leaf: Node, in_article: bool) -> frozenset[int]:
         least = self._rule.least_pages_in_article if in_article else self._rule.least_pages
         least = max(least, self._rule.constant_share * self._pages[leaf, _WHOLE_NODE])
-        return frozenset(block.digest for block in leaf.blocks if self._pages[leaf, block.digest] >= least)
+        return frozenset(digest for digest in self._repeated[leaf] if self._pages[leaf, digest] >= least)
 
 
 def _likeness(pairs: list[tuple[Node, Node]]) -> float:

@@ -103,6 +103,30 @@ def test_the_only_page_of_a_layout_shares_the_template_of_a_similar_one(spark):
     assert_rows(found.select("page_id", "text"), list(enumerate(stories)))
 
 
+@pytest.mark.parametrize("tag", ["p", "div"])
+def test_a_stub_does_not_hide_what_the_other_pages_repeat(spark, tag):
+    cases = [(["Motto", f"story {n}", "Contact us."], f"story {n}") for n in range(1000)]
+    cases += [(["Not found"], "Not found")]
+    pages = ["".join(f"<{tag}>{block}</{tag}>" for block in blocks) for blocks, _ in cases]
+    found = extracted(spark, [(7, "http://a.example", html) for html in pages])
+    assert_rows(found.select("text"), [(text,) for _, text in cases])
+
+
+def test_blocks_count_in_elements_that_the_exemplar_lacks(spark):
+    stories = [[f"Part {part} of story {n}." for part in range(n + 3)] for n in range(20)]
+    pages = ["".join(f"<div>{block}</div>" for block in [*story, "Contact us."]) for story in stories]
+    found = extracted(spark, [(7, "http://a.example", html) for html in [*pages, "<div>Not found</div>"]])
+    assert_rows(found.select("text"), [("\n".join(story),) for story in [*stories, ["Not found"]]])
+
+
+def test_reprints_keep_their_article_beside_a_stub(spark):
+    cases = [("Title", "The very same long story on every page.", f"No. {n}") for n in range(30)]
+    cases += [("Oops", "Not found")]
+    pages = [f"<h1>{title}</h1><p>{'<p>'.join(rest)}" for title, *rest in cases]
+    found = extracted(spark, [(7, "http://a.example", html) for html in pages])
+    assert_rows(found.select("text"), [("\n".join(blocks),) for blocks in cases])
+
+
 def test_a_template_belongs_to_its_host_and_copies_make_none(spark):
     def flat(story):
         return f"<p>Motto</p><p>{story}</p>"

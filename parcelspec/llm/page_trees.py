@@ -10,10 +10,13 @@ import json
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Container, Iterator
+from collections.abc import Container, Iterable, Iterator
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
+import numpy as np
+
 # HTML elements by what they do to text.
 LAYOUT = frozenset(
     "article aside center details dialog div dl fieldset figure footer form header main menu nav ol section "
@@ -64,7 +67,7 @@ _FURNITURE_CAPTION = re.compile(
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Deeper elements add their text to the one at this depth.
 _DEEPEST = 100
-# Longer lists of children are matched stretch by stretch, which keeps the work linear in their length.
+# Longer lists of children are matched with arrays, which gives the same pairs sooner.
 _WIDEST = 48
 
 
@@ -145,16 +148,9 @@ def match_trees(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
     if one.label != other.label:
         return 0, []
     score = 1 + len({block.digest for block in one.blocks} & {block.digest for block in other.blocks})
-    pairs, ours, theirs = [(one, other)], one.children, other.children
-    stretches = -(-min(len(ours), len(theirs)) // _WIDEST)
-    for n in range(stretches):
-        gain, found = _match_children(
-            ours[len(ours) * n // stretches : len(ours) * (n + 1) // stretches],
-            theirs[len(theirs) * n // stretches : len(theirs) * (n + 1) // stretches],
-        )
-        score += gain
-        pairs += found
-    return score, pairs
+    width = min(len(one.children), len(other.children))
+    gain, pairs = (_match_many if width > _WIDEST else _match_children)(one.children, other.children)
+    return score + gain, [(one, other), *pairs]
 
 
 def _match_children(ours: list[Node], theirs: list[Node]) -> tuple[int, list[tuple[Node, Node]]]:
@@ -171,6 +167,53 @@ def _match_children(ours: list[Node], theirs: list[Node]) -> tuple[int, list[tup
     return above[-1]
 
 
+def _match_many(ours: list[Node], theirs: list[Node]) -> tuple[int, list[tuple[Node, Node]]]:
+    """`_match_children` a row at a time. What two children without a common block gain follows from their shapes."""
+    shared = set.intersection(*({b.digest for node in side for b in node.all_blocks()} for side in (ours, theirs)))
+    kinds, kind_of = _distinct(node.skeleton(shared) for node in theirs)
+    shapes, shape_of = _distinct(kind.skeleton(()) for kind in kinds)
+    holders = defaultdict(set)
+    for number, kind in enumerate(kinds):
+        for block in kind.all_blocks():
+            holders[block.digest].add(number)
+
+    @lru_cache
+    def shape_gains(skeleton: str) -> np.ndarray:
+        bare = Node.from_skeleton(skeleton)
+        return np.array([match_trees(bare, shape)[0] for shape in shapes], np.int32)
+
+    @lru_cache
+    def kind_gains(skeleton: str) -> np.ndarray:
+        one = Node.from_skeleton(skeleton)
+        gains = shape_gains(one.skeleton(()))[shape_of]
+        for number in set().union(*(holders[block.digest] for block in one.all_blocks())):
+            gains[number] = match_trees(one, kinds[number])[0]
+        return gains
+
+    # Two bits for each cell tell whether its score is that of the cell above, or of the one to its left.
+    row, moves = np.zeros(len(theirs) + 1, np.int64), []
+    for one in ours:
+        above, gains = row, kind_gains(one.skeleton(shared))[kind_of]
+        row = np.maximum.accumulate(np.append(0, np.maximum(above[1:], above[:-1] + gains)))
+        moves.append(np.packbits([row == above, row == np.roll(row, 1)], axis=1))
+    place, found = len(theirs), []
+    for one in reversed(ours):
+        up, left = np.unpackbits(moves.pop(), axis=1)
+        while not up[place] and left[place]:
+            place -= 1
+        if not up[place]:
+            place -= 1
+            found.append(match_trees(one, theirs[place])[1])
+    return int(row[-1]), [pair for pairs in reversed(found) for pair in pairs]
+
+
+def _distinct(skeletons: Iterable[str]) -> tuple[list[Node], np.ndarray]:
+    """The distinct trees, and which of them each skeleton is."""
+    numbers = {}
+    which = [numbers.setdefault(skeleton, len(numbers)) for skeleton in skeletons]
+    return list(map(Node.from_skeleton, numbers)), np.array(which)
+
+
 class _Open(NamedTuple):
     """An open element. `block` is the stack place of the nearest block; `within` names what it lies in."""
 

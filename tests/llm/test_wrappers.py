@@ -76,6 +76,34 @@ def test_matching_keeps_order_and_pairs_equal_siblings():
     assert [(a.blocks[0].text, b.blocks[0].text) for a, b in pairs if a.blocks] == [("same", "same"), ("a", "d")]
 
 
+def test_equal_children_of_wide_nodes_are_paired_however_far_they_shift():
+    same, other = ("".join(f"<div>{word} {n}</div>" for n in range(70)) for word in ("same", "other"))
+    _, pairs = match_trees(read_page(other + same), read_page(same))
+    assert [a.blocks == b.blocks for a, b in pairs if a.blocks] == [True] * 70
+
+
+def test_wide_nodes_get_the_best_pairing():
+    def own_score(one, other):
+        return 1 + len({block.digest for block in one.blocks} & {block.digest for block in other.blocks})
+
+    def best(one, other):
+        row = [0] * (len(other.children) + 1)
+        for ours in one.children:
+            above, row = row, [0]
+            for place, theirs in enumerate(other.children):
+                row.append(max(above[place] + best(ours, theirs), above[place + 1], row[-1]))
+        return (own_score(one, other) + row[-1]) * (one.label == other.label)
+
+    def wide(random):
+        forms = ["<div>{}</div>", "<section>{}<p>More</section>", "<div><div>{}</div>More</div>"]
+        return read_page("".join(form.format(random.randrange(40)) for form in random.choices(forms, k=80)))
+
+    for seed in range(8):
+        one, other = wide(Random(seed)), wide(Random(100 + seed))
+        score, pairs = match_trees(one, other)
+        assert score == best(one, other) == sum(own_score(*pair) for pair in pairs)
+
+
 @pytest.mark.parametrize("host", ["{}.example", "all-in-one.example"])
 def test_articles_are_extracted_from_every_layout(spark, host):
     random = Random(1)

@@ -43,6 +43,7 @@ _GROUP = ["host", "group"]
 _VOTES = "host string, group string, node long, digest long, pages long, prose long, headlines long"
 _AMOUNTS = ["pages", "prose", "headlines"]
 _SITES_IN_MEMORY = 256
+_OUTLINES_PER_LIST = 8
 # Less prose than this, without a headline, is too slight to be an article.
 _SLIGHTEST_STORY = 80
 
@@ -86,7 +87,8 @@ def host_of(url: Column | str) -> Column:
 def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> DataFrame:
     """The `wrappers` of each `host`, for all its pages and for those of each `outline`, as JSON.
 
-    A wrapper is a group's name, its exemplars with one skeleton on each line, and the votes on them.
+    A wrapper is a group's name, its exemplars with one skeleton on each line, and the votes on them. A host
+    with few outlines lists all its wrappers together, which spares its pages a reading to look up their own.
     """
     described = per_text("html", _describe, "layout string, outline string, shape string, skeleton string")
     hosted = pages.select(host_of("url").alias("host"), described.alias("page")).select("host", "page.*")
@@ -105,10 +107,13 @@ def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> Dat
     by_group = _carried(votes, induction).groupBy(*_GROUP).agg(tally)
     wrappers = exemplars.join(by_group, _GROUP)
 
-    uses = outlines.select("host", "outline", F.explode(F.array("layout", "outline")).alias("group"))
-    uses = uses.union(exemplars.where(F.col("group") == _HOST).select("host", F.lit(_HOST), "group"))
+    hosts = outlines.groupBy("host").agg((F.count("*") > _OUTLINES_PER_LIST).alias("by_outline"))
+    listed_under = F.when(F.col("by_outline"), F.col("outline")).otherwise(_HOST).alias("outline")
+    uses = skew_join(outlines, hosts, ["host"])
+    uses = uses.select("host", listed_under, "by_outline", F.explode(F.array("layout", "outline")).alias("group"))
+    uses = uses.distinct().union(hosts.select("host", F.lit(_HOST), "by_outline", F.lit(_HOST)))
     listed = F.to_json(F.sort_array(F.collect_list(F.array("group", "exemplars", "votes")))).alias("wrappers")
-    return stage(skew_join(uses, wrappers, _GROUP).groupBy("host", "outline").agg(listed), "wrappers")
+    return stage(skew_join(uses, wrappers, _GROUP).groupBy("host", "outline", "by_outline").agg(listed), "wrappers")
 
 
 def apply_wrappers(pages: DataFrame, wrappers: DataFrame, induction: Induction = Induction()) -> DataFrame:
@@ -123,21 +128,26 @@ def apply_wrappers(pages: DataFrame, wrappers: DataFrame, induction: Induction =
         rows = zip(strings(htmls), map(sites, strings(of_hosts)), map(sites, strings(of_outlines)))
         return pa.array([_main_text(read_page(html), shared + own) for html, shared, own in rows], pa.string())
 
-    outline = per_text("html", _outlines, "outline string")["outline"].alias("outline")
-    hosted = pages.select("page_id", "url", whole_text("html").alias("html"), host_of("url").alias("host"), outline)
-    shared = wrappers.where(F.col("outline") == _HOST).select("host", F.col("wrappers").alias("shared"))
-    wrapped = skew_join(hosted, wrappers.where(F.col("outline") != _HOST), ["host", "outline"], "left")
-    wrapped = skew_join(wrapped, shared, ["host"], "left")
+    hosted = pages.select("page_id", "url", whole_text("html").alias("html"), host_of("url").alias("host"))
+    shared = wrappers.where(F.col("outline") == _HOST).select("host", "by_outline", F.col("wrappers").alias("shared"))
+    own = wrappers.where(F.col("outline") != _HOST).drop("by_outline")
+    outline = per_text(F.when(F.col("by_outline"), F.col("html")), _outlines, "outline string")["outline"]
+    wrapped = skew_join(hosted, shared, ["host"], "left").withColumn("outline", outline)
+    wrapped = skew_join(wrapped, own, ["host", "outline"], "left")
     return wrapped.select("page_id", "url", main_text.asNondeterministic()("html", "shared", "wrappers").alias("text"))
 
 
 def _exemplars(outlines: DataFrame, rule: Induction) -> DataFrame:
     """The `exemplars` of every `host`, and of each `group` on it that has enough pages for a template."""
-    layouts = outlines.groupBy("host", "layout").agg(F.sum("pages").alias("pages"), F.min("exemplar").alias("exemplar"))
+    layouts = outlines.groupBy("host", "layout").agg(
+        F.sum("pages").alias("pages"), F.min("exemplar").alias("exemplar"), F.count("*").alias("outlines")
+    )
     commonest = top_per_key(layouts, ["host"], [F.desc("pages"), "layout"], rule.layouts, "place")
     listed = F.array_join(F.sort_array(F.collect_list(F.struct("place", "exemplar.skeleton"))).skeleton, "\n")
     of_hosts = commonest.groupBy("host").agg(F.lit(_HOST).alias("group"), listed.alias("exemplars"))
-    groups = layouts.union(outlines.drop("layout")).where(F.col("pages") >= rule.least_pages)
+    # A layout with a single outline is the same group as that outline.
+    varied = layouts.where(F.col("outlines") > 1).drop("outlines")
+    groups = varied.union(outlines.drop("layout")).where(F.col("pages") >= rule.least_pages)
     return of_hosts.union(groups.select("host", "layout", "exemplar.skeleton"))
 
 
@@ -164,8 +174,8 @@ def _groups(page: Node) -> tuple[str, str]:
     return _LAYOUT + layout, _OUTLINE + _digest([layout, *map(str, paths)])
 
 
-def _outlines(pages: pa.Array) -> list[list[str]]:
-    return [[_groups(read_page(html))[1] for html in strings(pages)]]
+def _outlines(pages: pa.Array) -> list[list[str | None]]:
+    return [[_groups(read_page(html))[1] if html else None for html in strings(pages)]]
 
 
 def _describe(pages: pa.Array) -> list[tuple]:
@@ -212,7 +222,8 @@ def _vote(batches: Iterator[pa.RecordBatch], rule: Induction) -> Iterator[pa.Rec
 
 def _main_text(page: Node, sites: list[_Site]) -> str:
     template, slots = dict.fromkeys(page.walk(), frozenset()), []
-    for site in sites:
+    groups = _HOST, *_groups(page)
+    for site in (site for site in sites if site.group in groups):
         for pairs in site.alignments(page)[:1]:
             constants, article = site.wrapper(pairs[0][1])
             template |= {ours: template[ours] | constants[theirs] for ours, theirs in _places(pairs).items()}
@@ -234,7 +245,7 @@ class _Site:
     """A group's exemplars, whose nodes are numbered through, and what the votes on them imply."""
 
     def __init__(self, group: str, exemplars: str, votes: str, rule: Induction) -> None:
-        self._rule = rule
+        self.group, self._rule = group, rule
         self._least_likeness = 0 if group.startswith(_OUTLINE) else rule.least_likeness
         self._exemplars = list(map(Node.from_skeleton, exemplars.splitlines()))
         nodes = [node for exemplar in self._exemplars for node in exemplar.walk()]

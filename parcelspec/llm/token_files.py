@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from parcelspec.llm.batches import chunks, whole_text
 from parcelspec.llm.characters import offsets
-from parcelspec.llm.tokenizing import CHUNK_BYTES, Encoder
+from parcelspec.llm.pieces import CHUNK_BYTES
+from parcelspec.llm.tokenizing import Encoder
 from parcelspec.storage.files import Files, literal
 
 _MANIFEST = "shard int, file string, n_documents long, n_tokens long, n_sequences long"

@@ -19,14 +19,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
-from tokenizers.models import BPE
 
-from parcelspec.llm.batches import chunks, per_text, release_memory
+from parcelspec.llm.batches import per_text, release_memory
 from parcelspec.llm.characters import offsets, strings
+from parcelspec.llm.pieces import CHUNK_BYTES, distinct_pieces, lay_out, vocabulary_file, word_cuts
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-# Larger chunks repeat more of their words, and need about five times their size in memory.
-CHUNK_BYTES = 16 << 20
 _WORDS_PER_TEXT = 128
 _TEXTS_PER_CALL = 64
 
@@ -39,7 +37,7 @@ class Encoder:
     """
 
     def __init__(self, path: str | Path | None = None) -> None:
-        self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
+        self._definition = vocabulary_file(path, DEFAULT_VOCABULARY).read_text("utf-8")
         config = json.loads(self._definition)
         self.by_words = _cuts_into_words(config)
         known = config["model"]["vocab"]
@@ -60,11 +58,11 @@ class Encoder:
 
     def encode(self, texts: pa.Array, dtype: type = np.uint32) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For a few rows at a time: their ids in one array, and where each text's start and the last end."""
-        encoded, uses, firsts = self._encode_distinct(texts, dtype)
-        for rows in chunks(texts):
-            own = firsts[rows.start : rows.stop + 1]
-            laid_out = encoded.take(uses[own[0] : own[-1]])
-            yield rows, laid_out.values.to_numpy(), laid_out.offsets.to_numpy()[own - own[0]].astype(np.int64)
+        return lay_out(texts, *self._encode_distinct(texts, dtype))
+
+    def entries(self) -> list[str]:
+        """The vocabulary's entry for each id; empty where an id is unused."""
+        return [self._tokenizer.id_to_token(token) or "" for token in range(self.largest_id + 1)]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -74,16 +72,16 @@ class Encoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        if isinstance(tokenizer.model, BPE):
-            # The library's cache of words outlives its tokenizer, so a worker would keep one for every task.
-            tokenizer.model._resize_cache(0)
+        # The library's cache of words outlives its tokenizer, so a worker would keep one for every task.
+        # The switch is private; a release without it gives the same ids.
+        if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
         return tokenizer
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         """A byte-level vocabulary spells each byte as one character."""
-        spellings = map(self._tokenizer.id_to_token, range(self.largest_id + 1))
-        return np.array([len(spelling or "") for spelling in spellings], np.int32)
+        return np.fromiter(map(len, self.entries()), np.int32)
 
     def _ids(self, texts: Iterable[str], dtype: type) -> list[np.ndarray]:
         return [
@@ -97,7 +95,7 @@ class Encoder:
         if not self.by_words:
             places = np.arange(len(texts) + 1)
             return pa.array(self._ids(strings(texts), dtype), pa.list_(pa.from_numpy_dtype(dtype))), places[:-1], places
-        distinct, uses, firsts = _distinct_pieces(texts)
+        distinct, uses, firsts = distinct_pieces(texts, word_cuts)
         release_memory()
         # A space after a visible character is a cut, so such words can be strung together to save calls.
         plain = pc.match_substring_regex(distinct, r"(?s)^ .*[!-~\x{C0}-\x{7FF}]$")
@@ -122,31 +120,3 @@ def _cuts_into_words(config: dict) -> bool:
         and all(token["special"] for token in config["added_tokens"])
         and sum(len(token) == 1 for token in config["model"]["vocab"]) == 256
     )
-
-
-def _distinct_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Texts cut at their `_sure_cuts`: the distinct pieces, their sequence, and each text's first place in it."""
-    _, ends, content = (narrow := texts.cast(pa.string())).buffers()
-    bounds = np.frombuffer(ends, np.int32, len(narrow) + 1, 4 * narrow.offset)
-    data = np.frombuffer(content or b"", np.uint8)
-    found = (_sure_cuts(data, bounds[rows.start : rows.stop + 1]) for rows in chunks(narrow))
-    cuts = np.concatenate([*found, bounds[-1:]])
-    pieces = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    numbered = pieces.dictionary_encode()
-    return numbered.dictionary, numbered.indices.to_numpy(), np.searchsorted(cuts, bounds)
-
-
-def _sure_cuts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bytes of adjacent texts before which the standard pattern for words is sure to cut.
-
-    Besides a text's first, these are an ASCII character other than a letter after an ASCII letter,
-    and a space or line feed after a visible character of one or two bytes.
-    """
-    data = content[bounds[0] : bounds[-1]]
-    letter = (data | 0x20) - ord("a") < 26
-    after_visible = (data[1:-1] - ord("!") <= ord("~") - ord("!")) | (data[:-2] - 0xC3 <= 0xDF - 0xC3)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
-    cut[2:-1] |= after_visible & ((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
-    cut[bounds - bounds[0]] = True
-    return np.flatnonzero(cut[:-1]).astype(np.int32) + bounds[0]

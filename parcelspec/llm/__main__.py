@@ -16,7 +16,10 @@ JOBS = (
     jobs.exact_duplicate_groups,
     jobs.near_duplicate_groups,
     jobs.benchmark_contamination,
+    jobs.spelling_groups,
     jobs.source_mixture,
+    jobs.byte_pair_round_trip,
+    jobs.tokenizer_agreement,
     jobs.token_file_contents,
 )
 

@@ -6,15 +6,22 @@ operator's output is bulky, the job reports digests of it, by which two runs can
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelspec.llm import chat, language, mixing, production
+from parcelspec.llm.byte_pairs import BytePairCodec, little_endian
+from parcelspec.llm.characters import strings
 from parcelspec.llm.decontamination import contamination
 from parcelspec.llm.exact_dedup import exact_duplicates
 from parcelspec.llm.quality import classify_quality
 from parcelspec.llm.secret_scan import PATTERNS, RANDOM, find_secrets
 from parcelspec.llm.simhash import near_duplicates
+from parcelspec.llm.spelling import letter_runs, spelling_variants
+from parcelspec.llm.token_alignment import LINKED_IDS, Aligner, Alignment, GroupWriter, with_link_support
 from parcelspec.llm.token_files import read_tokens, write_tokens
 from parcelspec.llm.tokenizing import Encoder
 from parcelspec.llm.wrappers import extract_main_text
@@ -152,3 +159,34 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(table(spark, source, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def byte_pair_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's number of byte-level BPE tokens, with digests of the ids and of what they decode to."""
+    codec = BytePairCodec.from_file()
+    return table(spark, source, "documents").select("doc_id", codec.encode("text").alias("ids")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(little_endian("ids"), 256).alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_agreement(spark: SparkSession, source: str) -> DataFrame:
+    """How two tokenizers line up on every document, and how usual its linked tokens are in the corpus."""
+    aligner = Aligner()
+    groups_of = GroupWriter(aligner)
+
+    def summary(alignment: Alignment) -> list:
+        sizes = map(np.diff, (alignment.a.bounds, alignment.b.bounds, alignment.bounds_of(alignment.links)))
+        digests = [sha256(groups).hexdigest() if groups else "" for groups in strings(groups_of(alignment))]
+        return [*sizes, digests, alignment.linked_ids()]
+
+    fields = f"n_a long, n_b long, n_groups long, groups_sha256 string, {LINKED_IDS}"
+    found = with_link_support(aligner.summarise(table(spark, source, "documents"), summary, fields))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def spelling_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Every word of the documents with the far more frequent spelling, if any, that it is one edit away from."""
+    return spelling_variants(letter_runs(table(spark, source, "documents")))

@@ -41,3 +41,12 @@ def odd_rows(first_id: int = 9000, long_words: int = 200_000) -> list[tuple]:
     texts = [None, "", " \t\r\n", "123 ?!", "İß\0 𝔘 😀 é́ \U0010ffff", prose(Random(0), long_words)]
     repeated = (first_id + len(texts), "one row that comes twice")
     return [*enumerate(texts, first_id), repeated, repeated, (None, "a row without any id")]
+
+
+def hostile_texts(count: int, extra: Iterable[str] = ()) -> list[str]:
+    """Short jumbles of what tokenizers treat specially: white space, contractions, scripts and control names."""
+    fragments = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\N{EM SPACE}", "\x1c", "\x85", "\0", "'s", "'ll", "'"]
+    fragments += ["the", " The", "e\N{COMBINING ACUTE ACCENT}"]
+    fragments += ["ing", "é", "ñá", "ß", "Ж", "語", "😀", "12", "٣", "...", "-", "<|endoftext|>", "<s>", "<0x41>"]
+    random = Random(count)
+    return ["".join(random.choices([*fragments, *extra], k=random.randrange(14))) for _ in range(count)]

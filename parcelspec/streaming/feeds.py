@@ -1,7 +1,7 @@
 """Tables that only grow: each batch appends what is new.
 
 Nothing may be lost for arriving late, so no watermark could ever release a row from Spark's state.
-Where a batch needs the past, it looks it up in the stored table instead, limited to the days and parcels
+Where a batch needs the past, it looks it up in the stored table instead, limited to the weeks and parcels
 that the batch can touch. Those joins can split a hot parcel, which the state store cannot.
 """
 
@@ -20,7 +20,7 @@ from parcelspec.rules import compliance, orders, postal
 from parcelspec.sinks.outputs import Outputs
 from parcelspec.storage.scratch import stage
 from parcelspec.streaming.batches import batch_part, drain
-from parcelspec.streaming.daily_log import DailyLog, day_numbers
+from parcelspec.streaming.weekly_log import WeeklyLog, weeks_near
 
 # An invoice belongs only to an order placed at most this many days before it.
 MATCH_DAYS = 120
@@ -43,15 +43,15 @@ def _on_parcels_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def merge_postal_feeds(usps_monthly: DataFrame, usps_weekly: DataFrame, outputs: Outputs) -> DataFrame:
     """Store each postal transaction once, whichever feed brings it first and however late it repeats."""
     arriving = postal.transactions(usps_monthly.unionByName(usps_weekly))
-    table = DailyLog(outputs.spark, outputs.path("postal_transactions"), arriving.schema, "inv_date")
+    table = WeeklyLog(outputs.spark, outputs.path("postal_transactions"), arriving.schema, "inv_date")
 
     def store(batch: DataFrame, number: int) -> None:
         with _held(batch.distinct()) as new:
-            stored = _on_parcels_of(table.before(number, day_numbers(new, "inv_date")), new)
+            stored = _on_parcels_of(table.before(number, weeks_near(new, "inv_date")), new)
             table.append(new.subtract(stored), number)
 
     drain(arriving, table.path, store)
-    return table.read()
+    return table.read().drop("week")
 
 
 def raise_weight_alerts(shipment_archive: DataFrame, sku_specs: DataFrame, outputs: Outputs) -> DataFrame:
@@ -86,14 +86,13 @@ def match_invoices_to_lines(ups_invoices: DataFrame, shipping_lines: DataFrame,
             .select(*PARCEL, "order_number", *UNIT, "order_date", "invoice_date", "net_amount", "estimated_cost")
         )
 
-    arrivals = DailyLog(outputs.spark, outputs.path("invoice_match_arrivals"), arriving.schema, "day")
+    arrivals = WeeklyLog(outputs.spark, outputs.path("invoice_match_arrivals"), arriving.schema, "day")
     table = outputs.table("invoice_matches", matches(arriving, arriving).schema)
 
     def store(batch: DataFrame, number: int) -> None:
         with _held(batch) as new:
-            days = day_numbers(new, "invoice_date", before=MATCH_DAYS)
-            days |= day_numbers(new, "order_date", after=MATCH_DAYS)
-            old = _on_parcels_of(arrivals.before(number, days), new)
+            weeks = weeks_near(new, "invoice_date", before=MATCH_DAYS) | weeks_near(new, "order_date", after=MATCH_DAYS)
+            old = _on_parcels_of(arrivals.before(number, weeks), new)
             table.append_once(matches(new, old.unionByName(new)).unionByName(matches(old, new)), batch_part(number))
             arrivals.append(new, number)
 

@@ -27,7 +27,7 @@ class TableView:
 
     Attributes:
         search: Words that must each occur in some column, literally and in any letter case.
-        filters: For some columns, a `Between` or the values to keep. A null passes no filter.
+        filters: For some columns, a `Between`, or the value or values to keep. A null passes no filter.
         order: Columns to sort by, with `-` in front for descending; by default the table's own order.
             Nulls come last, and the remaining columns break ties, so pages neither overlap nor skip.
         page_size: The number of rows on a page; by default all.
@@ -35,7 +35,7 @@ class TableView:
     """
 
     search: str = ""
-    filters: Mapping[str, Between | Collection] = field(default_factory=dict)
+    filters: Mapping[str, object] = field(default_factory=dict)
     order: Sequence[str] = ()
     page_size: int | None = None
     page: int = 1
@@ -63,9 +63,10 @@ class TableView:
             rows = rows.where(cells.contains(F.lower(F.lit(word))))
         for name, wanted in self.filters.items():
             if not isinstance(wanted, Between):
-                values = [wanted] if isinstance(wanted, str) else wanted
+                values = wanted if isinstance(wanted, Collection) and not isinstance(wanted, str) else [wanted]
+                values = [] if wanted in (None, "") else values
                 kind = rows.schema[name].dataType
-                rows = rows.where(F.col(name).isin([F.lit(value).cast(kind) for value in values])) if wanted else rows
+                rows = rows.where(F.col(name).isin([F.lit(value).cast(kind) for value in values])) if values else rows
                 continue
             if wanted.low is not None:
                 rows = rows.where(F.col(name) >= wanted.low)

@@ -63,3 +63,11 @@ def test_a_filter_that_is_left_out_filters_nothing(spark, messy, job, choice, ev
     condition = f"sku = '{choice['sku']}'" if choice else "true"
     _, expected = run_sql(f"SELECT sku FROM ({EXPECTED_SQL[everything]}) WHERE {condition}", messy)
     assert_rows(job(spark, messy, **choice).select("sku"), expected)
+
+
+@pytest.mark.parametrize(
+    ("filters", "kept"), [({"flag": False}, [0]), ({"n": 0}, [0]), ({"n": 1}, [1]), ({"n": None, "flag": ()}, [0, 1, 2])]
+)
+def test_a_single_value_filters_even_if_it_is_false_or_zero(spark, filters, kept):
+    rows = frame(spark, "n int, flag boolean", [(0, False), (1, True), (2, None)])
+    assert [row.n for row in TableView(filters=filters, page_size=5).one_page(rows).collect()] == kept

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelspec.columns import MEASURES
 from parcelspec.plans.run import WeeklyRun
-from parcelspec.rules import box_model, catalog, cleaning, sales
+from parcelspec.rules import box_model, catalog, cleaning, packing, right_sizing, sales
 from parcelspec.settings import DEFAULTS, Settings
 from parcelspec.sources.tables import Source
 
@@ -65,6 +66,18 @@ def supplier_specs(spark: SparkSession, source: Source, settings: Settings = DEF
     return WeeklyRun(spark, source, settings).supplier_specs
 
 
+def carton_right_sizing(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, least_share: Decimal = Decimal("0.01")
+) -> DataFrame:
+    """The smallest stock carton that holds each unit, and the volume it would save against the unit's usual box.
+
+    A size counts as a stock carton if at least `least_share` of all packed boxes have it.
+    """
+    run = WeeklyRun(spark, source, settings)
+    cartons = right_sizing.stock_cartons(packing.box_sizes(run.tables["packed_boxes"]), least_share)
+    return right_sizing.right_sized(run.modal_boxes, run.supplier_specs, cartons)
+
+
 def compliance_metrics(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each unit's median weight and summed sides lie within the supplier's range."""
     return WeeklyRun(spark, source, settings).metrics

@@ -35,7 +35,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute rows now, once, and return them as a table on shared storage.
 
     For results that several branches of a plan read, and for cutting the lineage of loops. Unlike a
@@ -43,7 +43,7 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(literal(folder))
 
 

@@ -1,21 +1,23 @@
-"""A web page as a tree of layout elements whose leaves are runs of text blocks, and matching such trees.
+"""A web page as a tree of layout elements, whose leaves are runs of text blocks of one kind.
 
-Markup that never holds article text is left out while reading: scripts and controls, elements that the
-page itself names as furniture, and lists of links. Unclosed and stray tags are tolerated.
+All that a browser shows as text is kept, menus and adverts included; what the markup says of an element is
+only noted, as its mark. Nodes are numbered in page order, so a subtree is a range of them, and no code here
+or on these trees recurses, however deep a page is. Unclosed and stray tags are tolerated.
 """
 
 from __future__ import annotations
 
-import json
 import re
+import struct
 import zlib
 from collections import defaultdict
-from collections.abc import Container, Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable
+from functools import cached_property
 from html import unescape
+from itertools import accumulate, starmap
 from typing import NamedTuple
 
-import numpy as np
+from xxhash import xxh64_intdigest
 
 # HTML elements by what they do to text.
 LAYOUT = frozenset(
@@ -26,6 +28,7 @@ HEADINGS = {"h1": 1, "h2": 2, "h3": 3, "h4": 4, "h5": 5, "h6": 6}
 BLOCKS = LAYOUT.union(HEADINGS, "address blockquote br caption dd dt figcaption hr legend li p pre summary".split())
 EMPTY = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
 UNSHOWN = "iframe noscript script style svg template textarea title".split()
+CONTROLS = ("button", "select")
 # The elements that a start tag ends, besides a paragraph.
 ENDS = {
     "li": ("li",),
@@ -35,17 +38,26 @@ ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Elements, and words in a class, id or role, by which pages commonly name what surrounds an article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
+# The elements and roles that HTML defines as lying beside a page's content.
+FURNITURE_KINDS = frozenset(
+    "aside dialog footer form menu nav alertdialog banner complementary contentinfo navigation search".split()
+)
+# Words by which pages commonly name what surrounds an article, and words that only say how or where it stands.
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments consent cookie cookies copyright "
+    "disqus footer gdpr masthead menu modal nav navbar navigation newsletter pagination popup promo related replies "
+    "reply share sharing sidebar signup sponsor sponsored subscribe toolbar topbar widget".split()
+)
+BOX_WORDS = frozenset(
+    "area articles banner bar block bottom box buttons container inner item left links list notice panel posts right "
+    "section slot thread top unit wrap wrapper".split()
 )
-# Words by which pages name an article or its parts. A header there is the article's own.
-STORY_WORDS = frozenset("article entry post story".split())
-ARTICLE, MAIN, TEXT = "article", "main", "#text"
+
+# The marks of a node. `FURNITURE` is so by definition, and `NAMED` only by its class or id.
+PLAIN, ARTICLE, MAIN, HEADER, FURNITURE, NAMED = "-", "article", "main", "header", "furniture", "named"
+# The ranks of a block besides the levels of headings: the heading that the page's title quotes, and all other text.
+TITLED, BODY = 0, 7
+LEAF = "#"
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -56,70 +68,80 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Names such as "has-sidebar" and "tag-social" say nothing of what the element itself is.
+# Names such as "has-sidebar" and "tag-cookies" say nothing of what the element itself is.
 _QUALIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
-# What a box of furniture is commonly headed with.
-_FURNITURE_CAPTION = re.compile(
-    r"(\d+ )?(readers?'? )?(comments?|replies|responses)( \(\d+\))?:?|leave a (comment|reply)"
-    r"|related (articles|posts|stories)|advertisement|sponsored",
-    re.IGNORECASE,
-)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Deeper elements add their text to the one at this depth.
-_DEEPEST = 100
-# Longer lists of children are matched with arrays, which gives the same pairs sooner.
-_WIDEST = 48
+_MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
+_SAYS_SOMETHING = re.compile(r"[^\W_]|[.!?]\s*\Z")
+_PACKED_BLOCK = "<iqiib"
 
 
 class Block(NamedTuple):
-    """A paragraph or the like. `heading` is its level or 0; `prose` counts body text outside links."""
+    """A paragraph or the like, in the leaf `node`. Its digest is odd.
 
+    `prose` counts its body text outside links. `links` counts its links if only separators lie between them.
+    """
+
+    node: int
     digest: int
     prose: int
-    heading: int
-    text: str = ""
-
-
-class Node:
-    """An element with `children`, or a `TEXT` leaf with the `blocks` that stand between two elements."""
-
-    def __init__(self, label: str, furniture: bool = False) -> None:
-        self.label, self.furniture = label, furniture
-        self.children: list[Node] = []
-        self.blocks: list[Block] = []
-        self.length = self.linked = self.links = 0
-
-    def walk(self) -> Iterator[Node]:
-        """This node and all below it, in page order."""
-        waiting = [self]
-        while waiting:
-            yield (node := waiting.pop())
-            waiting += reversed(node.children)
-
-    def all_blocks(self) -> list[Block]:
-        return [block for node in self.walk() for block in node.blocks]
-
-    def skeleton(self, digests: Container[int] | None = None) -> str:
-        """The tree without its text, as JSON. Given `digests`, it has only those blocks."""
-
-        def nested(node: Node) -> list:
-            blocks = [block[:3] for block in node.blocks if digests is None or block.digest in digests]
-            return [node.label, blocks, *map(nested, node.children)]
-
-        return json.dumps(nested(self), separators=(",", ":"))
+    links: int
+    rank: int
+
+
+class Shape:
+    """A tree without its text, `written` with the parent, label and mark of one node on each line."""
+
+    def __init__(self, written: str) -> None:
+        self.written = written
+        parents, self.labels, self.marks = zip(*map(str.split, written.split("\n")))
+        self.parents = list(map(int, parents))
+        self.tags = [label.partition(".")[0] for label in self.labels]
+        self.children = [[] for _ in parents]
+        self.ends = list(range(1, len(parents) + 1))
+        for node in range(1, len(parents)):
+            self.children[self.parents[node]].append(node)
+        for node in reversed(range(len(parents))):
+            if self.children[node]:
+                self.ends[node] = self.ends[self.children[node][-1]]
+
+    @cached_property
+    def paths(self) -> list[int]:
+        """A digest of each distinct sequence of labels that leads down from the root."""
+        digests = [0]
+        for parent, label in zip(self.parents[1:], self.labels[1:]):
+            digests.append(zlib.crc32(f"/{label}".encode(), digests[parent]))
+        return sorted(set(digests[1:]))
+
+    @cached_property
+    def outline(self) -> int:
+        """Equal for shapes that have the same paths, however often each."""
+        return _digest(str(self.paths))
+
+
+class Page:
+    def __init__(self, shape: Shape, blocks: list[Block]) -> None:
+        self.shape, self.blocks = shape, blocks
 
     @staticmethod
-    def from_skeleton(skeleton: str) -> Node:
-        def built(label: str, blocks: list, *children: list) -> Node:
-            node = Node(label)
-            node.blocks, node.children = [Block(*block) for block in blocks], [built(*child) for child in children]
-            return node
+    def unpack(shape: Shape, blocks: bytes) -> Page:
+        return Page(shape, list(starmap(Block, struct.iter_unpack(_PACKED_BLOCK, blocks))))
 
-        return built(*json.loads(skeleton))
+    def packed_blocks(self) -> bytes:
+        return b"".join([struct.pack(_PACKED_BLOCK, *block) for block in self.blocks])
 
+    @cached_property
+    def spans(self) -> list[slice]:
+        """The blocks below each node."""
+        counts = [0] * (len(self.shape.ends) + 1)
+        for block in self.blocks:
+            counts[block.node + 1] += 1
+        firsts = list(accumulate(counts))
+        return [slice(first, firsts[end]) for first, end in zip(firsts, self.shape.ends)]
 
-def read_page(html: str) -> Node:
-    """The tree of a page. It has no empty elements, and no children if the page has no text."""
+
+def read_page(html: str, shape_of: Callable[[str], Shape] = Shape) -> tuple[Page, list[str]]:
+    """A page's tree, which has no element without text, and the text of each of its blocks."""
     builder, read, title = _Builder(), 0, ""
     for markup in _MARKUP.finditer(html):
         if markup.start() > read:
@@ -134,109 +156,43 @@ def read_page(html: str) -> Node:
             title = title or " ".join(unescape(content).split())
     builder.text(html[read:])
     builder.end_block()
-    _mark_headline(builder.root, title)
-    _prune(builder.root, sum(block.prose for block in builder.root.all_blocks()))
-    return builder.root
-
+    blocks = [
+        block._replace(rank=TITLED) if block.rank != BODY and text in title and 2 * len(text) > len(title) else block
+        for block, text in zip(builder.blocks, builder.texts)
+    ]
+    return Page(shape_of("\n".join(builder.nodes)), blocks), builder.texts
 
-def match_trees(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Yang's simple tree matching: the best top-down, order-keeping pairing of equally labelled nodes.
 
-    Each pair scores one, and leaves also score for each block that they share, so that among siblings
-    of one kind the equal ones find each other.
-    """
-    if one.label != other.label:
-        return 0, []
-    score = 1 + len({block.digest for block in one.blocks} & {block.digest for block in other.blocks})
-    width = min(len(one.children), len(other.children))
-    gain, pairs = (_match_many if width > _WIDEST else _match_children)(one.children, other.children)
-    return score + gain, [(one, other), *pairs]
-
-
-def _match_children(ours: list[Node], theirs: list[Node]) -> tuple[int, list[tuple[Node, Node]]]:
-    above = [(0, [])] * (len(theirs) + 1)
-    for one in ours:
-        row = above[:1]
-        for place, other in enumerate(theirs):
-            best = above[place + 1] if above[place + 1][0] >= row[place][0] else row[place]
-            gain, pairs = match_trees(one, other)
-            if above[place][0] + gain > best[0]:
-                best = above[place][0] + gain, above[place][1] + pairs
-            row.append(best)
-        above = row
-    return above[-1]
-
-
-def _match_many(ours: list[Node], theirs: list[Node]) -> tuple[int, list[tuple[Node, Node]]]:
-    """`_match_children` a row at a time. What two children without a common block gain follows from their shapes."""
-    shared = set.intersection(*({b.digest for node in side for b in node.all_blocks()} for side in (ours, theirs)))
-    kinds, kind_of = _distinct(node.skeleton(shared) for node in theirs)
-    shapes, shape_of = _distinct(kind.skeleton(()) for kind in kinds)
-    holders = defaultdict(set)
-    for number, kind in enumerate(kinds):
-        for block in kind.all_blocks():
-            holders[block.digest].add(number)
-
-    @lru_cache
-    def shape_gains(skeleton: str) -> np.ndarray:
-        bare = Node.from_skeleton(skeleton)
-        return np.array([match_trees(bare, shape)[0] for shape in shapes], np.int32)
-
-    @lru_cache
-    def kind_gains(skeleton: str) -> np.ndarray:
-        one = Node.from_skeleton(skeleton)
-        gains = shape_gains(one.skeleton(()))[shape_of]
-        for number in set().union(*(holders[block.digest] for block in one.all_blocks())):
-            gains[number] = match_trees(one, kinds[number])[0]
-        return gains
-
-    # Two bits for each cell tell whether its score is that of the cell above, or of the one to its left.
-    row, moves = np.zeros(len(theirs) + 1, np.int64), []
-    for one in ours:
-        above, gains = row, kind_gains(one.skeleton(shared))[kind_of]
-        row = np.maximum.accumulate(np.append(0, np.maximum(above[1:], above[:-1] + gains)))
-        moves.append(np.packbits([row == above, row == np.roll(row, 1)], axis=1))
-    place, found = len(theirs), []
-    for one in reversed(ours):
-        up, left = np.unpackbits(moves.pop(), axis=1)
-        while not up[place] and left[place]:
-            place -= 1
-        if not up[place]:
-            place -= 1
-            found.append(match_trees(one, theirs[place])[1])
-    return int(row[-1]), [pair for pairs in reversed(found) for pair in pairs]
-
-
-def _distinct(skeletons: Iterable[str]) -> tuple[list[Node], np.ndarray]:
-    """The distinct trees, and which of them each skeleton is."""
-    numbers = {}
-    which = [numbers.setdefault(skeleton, len(numbers)) for skeleton in skeletons]
-    return list(map(Node.from_skeleton, numbers)), np.array(which)
+def _digest(text: str) -> int:
+    return xxh64_intdigest(text.encode()) >> 1 | 1
 
 
 class _Open(NamedTuple):
-    """An open element. `block` is the stack place of the nearest block; `within` names what it lies in."""
+    """An open element: how many layout elements it lies in, and the stack place, leaf and rank of its block."""
 
     tag: str
-    node: Node
     depth: int
     block: int
-    heading: int
+    leaf: str
+    rank: int
     within: frozenset[str]
 
 
 class _Builder:
     def __init__(self) -> None:
-        self.root = Node("page")
-        self._open = [_Open("", self.root, 0, 0, 0, frozenset())]
+        self.nodes, self.blocks, self.texts = [f"-1 page {PLAIN}"], [], []
+        self._open = [_Open("", 1, 0, f"{LEAF} {PLAIN}", BODY, frozenset())]
         self._places = defaultdict(list)
-        self._pieces, self._linked, self._links = [], 0, 0
+        # The open layout elements, and the numbers of those that have text already.
+        self._layout, self._numbers = [""], [0]
+        self._pieces, self._unlinked, self._links = [], [], 0
 
     def text(self, text: str) -> None:
         within = self._open[-1].within
         if "muted" not in within:
             self._pieces.append(text := unescape(text))
-            self._linked += len(" ".join(text.split())) if "link" in within else 0
+            if "link" not in within:
+                self._unlinked.append(text)
 
     def start(self, tag: str, attributes: str) -> None:
         if is_block := tag in BLOCKS:
@@ -245,25 +201,22 @@ class _Builder:
                 self._close(self._open[-1].block)
         if tag in EMPTY or attributes.endswith("/") and "href" not in attributes:
             return
-        _, node, depth, block, heading, within = self._open[-1]
-        label, furniture, is_story = _describe(tag, attributes, within)
-        if tag in LAYOUT or label in (ARTICLE, MAIN) or is_block and furniture:
-            if depth < _DEEPEST:
-                self.end_block()
-                node.children.append(node := Node(label, furniture))
-                depth += 1
-        elif furniture:
+        _, depth, block, leaf, rank, within = self._open[-1]
+        if tag in CONTROLS or attributes and _is_hidden(attributes):
             within |= {"muted"}
-        if tag == "a" and "href" in attributes.lower():
+        if is_block:
+            label, mark = _describe(tag, attributes, within)
+            block, rank, leaf = len(self._open), HEADINGS.get(tag, BODY), f"{LEAF}{label} {mark}"
+            if tag in LAYOUT:
+                self._layout.append(f"{label} {mark}")
+                depth, leaf = depth + 1, f"{LEAF} {PLAIN}"
+            if mark in (ARTICLE, MAIN):
+                within |= {mark}
+        elif tag == "a" and "href" in attributes.lower():
             within |= {"link"}
             self._links += 1
-        elif tag in ("pre", "code"):
-            within |= {"code"}
-        elif is_story:
-            within |= {"story", ARTICLE} if label == ARTICLE else {"story"}
-        self._places[tag].append(place := len(self._open))
-        heading = HEADINGS.get(tag, 0) if is_block else heading
-        self._open.append(_Open(tag, node, depth, place if is_block else block, heading, within))
+        self._places[tag].append(len(self._open))
+        self._open.append(_Open(tag, depth, block, leaf, rank, within))
 
     def end(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -274,93 +227,74 @@ class _Builder:
             self._close(places[-1])
 
     def end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            _, parent, _, _, heading, _ = self._open[-1]
-            if not parent.children or parent.children[-1].label != TEXT:
-                parent.children.append(Node(TEXT))
-            leaf = parent.children[-1]
-            leaf.length += len(text)
-            leaf.linked += self._linked
-            leaf.links += self._links
-            if not _is_menu(len(text), self._linked, self._links - 1):
-                prose = 0 if heading else max(len(text) - self._linked, 0)
-                leaf.blocks.append(Block(zlib.crc32(text.encode()), prose, heading, text))
-            self._links = 0
-        self._pieces, self._linked = [], 0
+        if not self._pieces:
+            return
+        if text := " ".join("".join(self._pieces).split()):
+            rank, links, words = self._open[-1].rank, 0, text
+            if len(self._unlinked) < len(self._pieces):
+                words = " ".join("".join(self._unlinked).split())
+                links = 0 if _SAYS_SOMETHING.search(words) else max(self._links, 1)
+            prose = len(words) if rank == BODY and not links else 0
+            self.blocks.append(Block(self._leaf(), _digest(text), prose, links, rank))
+            self.texts.append(text)
+        self._pieces, self._unlinked, self._links = [], [], 0
+
+    def _leaf(self) -> int:
+        """The node for the next block. Elements get their nodes only now, so that empty ones get none."""
+        for element in self._layout[len(self._numbers) :]:
+            self.nodes.append(f"{self._numbers[-1]} {element}")
+            self._numbers.append(len(self.nodes) - 1)
+        if (leaf := f"{self._numbers[-1]} {self._open[-1].leaf}") != self.nodes[-1]:
+            self.nodes.append(leaf)
+        return len(self.nodes) - 1
 
     def _changes_reading(self, place: int) -> bool:
         return self._open[place].within != self._open[place - 1].within
 
     def _close(self, place: int) -> None:
-        if self._open[place - 1].node is not self._open[-1].node:
+        if (depth := self._open[place - 1].depth) < len(self._layout):
             self.end_block()
+            del self._layout[depth:], self._numbers[depth:]
         while len(self._open) > place:
             self._places[self._open.pop().tag].pop()
 
 
-def _describe(tag: str, attributes: str, within: frozenset[str]) -> tuple[str, bool, bool]:
-    """An element's label for matching, whether it is hidden or named as furniture, and whether as a story."""
-    label, words = tag, set()
-    if attributes and "code" not in within:
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-            return tag, True, False
-        if names := " ".join(values.get(name, "") for name in ("class", "id", "role")).strip():
-            words = set(map(str.lower, _NAME_WORD.findall(_QUALIFIER.sub("", names))))
-            # Digits are left out of labels, as they mostly number the page rather than name the element.
-            label = tag if tag in (ARTICLE, MAIN) else f"{tag}.{''.join(_NAME_WORD.findall(names.split()[0]))}"
-        if values.get("role") in (ARTICLE, MAIN):
-            label = values["role"]
-    is_story = label in (ARTICLE, MAIN) or not words.isdisjoint(STORY_WORDS)
-    signs = words & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
-    if is_story or "story" in within:
-        signs.discard("header")
-    # An article inside another is a comment on it.
-    return label, bool(signs) or label == ARTICLE and ARTICLE in within, is_story
-
-
-def _mark_headline(page: Node, title: str) -> None:
-    """If a heading makes up most of the page's title, make it the only text with headings of level 1."""
-    quoted = (block.text for block in page.all_blocks() if block.heading and block.text in title)
-    headline = max(quoted, key=len, default="")
-    if 2 * len(headline) > len(title):
-        for node in page.walk():
-            for place, block in enumerate(node.blocks):
-                if block.heading:
-                    node.blocks[place] = block._replace(heading=1 if block.text == headline else max(block.heading, 2))
-
-
-def _is_menu(length: int, linked: int, links: int) -> bool:
-    return links >= 2 and linked >= 0.6 * length
-
-
-def _prune(node: Node, page_prose: int) -> bool:
-    """Remove furniture, menus and empty elements below a node, and tell whether the node itself stays."""
-    if node.furniture or node.label not in ("page", ARTICLE, MAIN) and _has_furniture_caption(node):
-        # A form, or a name such as "sidebar-left", may also wrap the article and its furniture alike.
-        blocks = node.all_blocks()
-        leads = any(block.heading == 1 for block in blocks) or any(below.label == MAIN for below in node.walk())
-        if not leads or 2 * sum(block.prose for block in blocks) <= page_prose:
-            return False
-    children, node.children = node.children, []
-    for child in children:
-        if _prune(child, page_prose):
-            node.children.append(child)
-        node.length += child.length
-        node.linked += child.linked
-        node.links += child.links
-    if _is_menu(node.length, node.linked, node.links) and _only_a_caption(node):
-        return False
-    return bool(node.children or node.blocks)
-
-
-def _has_furniture_caption(node: Node) -> bool:
-    opening = node.children[0].blocks[:1] if node.children else ()
-    return any(_FURNITURE_CAPTION.fullmatch(block.text) for block in opening)
-
-
-def _only_a_caption(node: Node) -> bool:
-    """Whether what stands beside a node's links is too slight to be an article."""
-    blocks = node.all_blocks()
-    marked = any(below.label in (ARTICLE, MAIN) for below in node.walk())
-    return not marked and all(block.heading != 1 and block.prose < 80 for block in blocks)
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _is_hidden(attributes: str) -> bool:
+    values = _values(attributes) if _MAY_HIDE.search(attributes) else {}
+    return "hidden" in values or "style" in values and bool(_INVISIBLE.search(values["style"]))
+
+
+def _describe(tag: str, attributes: str, within: frozenset[str]) -> tuple[str, str]:
+    """An element's label for matching, and its mark."""
+    label, role, names = tag, None, ""
+    if attributes:
+        values = _values(attributes)
+        # The ids of sections and headings are anchors, which follow their text and not the layout.
+        anchored = tag == "section" or tag not in LAYOUT
+        role, names = values.get("role"), f"{values.get('class', '')} {values.get('id', '')}"
+        if given := (values.get("class", "") if anchored else names).split():
+            # Digits are left out, as they mostly number the page rather than name the element.
+            label = f"{tag}.{''.join(_NAME_WORD.findall(given[0]))}"
+    if ARTICLE in (tag, role):
+        # An article inside another is a comment on it.
+        return ARTICLE, FURNITURE if ARTICLE in within else ARTICLE
+    if MAIN in (tag, role):
+        return MAIN, MAIN
+    if tag in FURNITURE_KINDS or role in FURNITURE_KINDS:
+        return label, FURNITURE
+    if tag == HEADER:
+        return label, HEADER if within.isdisjoint((ARTICLE, MAIN)) else PLAIN
+    return label, NAMED if names and tag not in HEADINGS and _names_furniture(names) else PLAIN
+
+
+def _names_furniture(names: str) -> bool:
+    """A compound name says what a thing is by its last telling word: "user-comments" are comments, "ad-hoc" no ad."""
+    for name in _QUALIFIER.sub("", names).split():
+        telling = [word for word in map(str.lower, _NAME_WORD.findall(name)) if word not in BOX_WORDS]
+        if telling and telling[-1] in FURNITURE_WORDS:
+            return True
+    return False

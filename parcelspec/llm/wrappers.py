@@ -1,81 +1,57 @@
-"""Extracting the main text of web pages by inducing a wrapper for each host.
-
-1. Every page is reduced to the skeleton of its tree, and belongs to three groups on its host: its outline
-   (the same labels, nested in the same way), its layout (the same labels) and the host as a whole. Every
-   outline and layout has an exemplar. The host has those of its commonest layouts, for their rare variants.
-2. Every distinct page is aligned with its groups' exemplars by simple tree matching. On that of its outline
-   and on those that it resembles, it votes for the nodes that it has and for all its blocks, each in its place.
-3. Blocks that nearly all pages repeat in the same place are the template. The other places are slots,
-   and the slot that holds the headline and the bulk of the varying text is the article.
-4. Every page is aligned again, and gives up the text of that slot of the exemplar that it resembles most,
-   without what is template in any of its groups.
-
-Only skeletons and votes are grouped, and votes are summed before their shuffle, so a host may be of
-any size.
+"""Extracting the main text of web pages by inducing wrappers from the pages of each host.
+
+1. Every page is parsed once, into a whole tree. The pages of a host whose trees have the same paths share an
+   outline, and the commonest tree among them is its exemplar.
+2. Every distinct page is aligned with its exemplar by simple tree matching, and votes for each of its blocks
+   in the place where it has it. A page that is alone in its outline is aligned with the most similar other
+   one on its host, which an index of shared paths finds.
+3. Blocks that nearly all pages repeat in one place are the template, from two pages on. The rest is summed up
+   as the statistics of varying slots. Together they are the outline's wrapper.
+4. Every page is aligned again, and its article is taken by those statistics; see `articles`.
+
+Only trees without their text are grouped, and votes are summed before their shuffle, so a host may be of
+any size and have any number of layouts.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from functools import lru_cache, partial
-from hashlib import blake2b
-from itertools import chain
+from collections import Counter
+from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelspec.llm.batches import per_text, whole_text
+from parcelspec.llm.articles import Slot, article_text
+from parcelspec.llm.batches import chunks, per_text
 from parcelspec.llm.characters import strings
-from parcelspec.llm.page_trees import ARTICLE, MAIN, TEXT, Block, Node, match_trees, read_page
+from parcelspec.llm.page_trees import Page, Shape, read_page
+from parcelspec.llm.tree_matching import UNPAIRED, place_nodes
 from parcelspec.operators.joins import skew_join
-from parcelspec.operators.ranking import top_per_key
+from parcelspec.operators.ranking import first_per_key, top_per_key
 from parcelspec.storage.scratch import stage
 
-# Stands for a node itself among the digests of its blocks.
-_WHOLE_NODE = -1
-# The name of the group of all of a host's pages, and how the names of the other groups begin.
-_HOST, _LAYOUT, _OUTLINE = "host", "layout", "outline"
-_GROUP = ["host", "group"]
-_VOTES = "host string, group string, node long, digest long, pages long, prose long, headlines long"
-_AMOUNTS = ["pages", "prose", "headlines"]
-_SITES_IN_MEMORY = 256
-_OUTLINES_PER_LIST = 8
-# Less prose than this, without a headline, is too slight to be an article.
-_SLIGHTEST_STORY = 80
-
-# For every node of a tree, the digests of its blocks that belong to the template.
-Template = dict[Node, frozenset[int]]
-
-
-@dataclass(frozen=True)
-class Induction:
-    """A block is template if `constant_share` of the pages with its place repeat it, and enough pages do.
-
-    More pages are needed inside what looks like the article on the exemplar alone. Every layout has its own
-    wrapper, and each page is also compared with the exemplars of its host's `layouts` commonest ones. A page
-    resembles an exemplar if the two agree in `least_likeness` of their places.
-    """
-
-    constant_share: float = 0.9
-    least_pages: int = 2
-    least_pages_in_article: int = 5
-    layouts: int = 8
-    least_likeness: float = 0.7
+_GROUP = ["host", "outline"]
+_SLOT = [*_GROUP, "slot"]
+_VOTE = ["slot", "digest", "leaves", "prose", "links"]
+# The digest under which a page votes for a slot itself. Those of blocks are odd.
+_THE_SLOT = 0
+_SHAPES_IN_MEMORY = 256
 
 
-def extract_main_text(pages: DataFrame, induction: Induction = Induction()) -> DataFrame:
+def extract_main_text(pages: DataFrame, constant_share: float = 0.9) -> DataFrame:
     """For every row of `page_id`, `url` and `html`: `page_id`, `url` and the article's `text`.
 
-    Blocks have single spaces, are trimmed and are joined by line feeds. Null or empty HTML gives empty
-    text. A page without a host, or alone in its layout and unlike its host's commonest ones, is judged by
-    its own structure. Copies of a page vote once and are all returned. Other columns are ignored, and no
-    rows give no rows.
+    Blocks have single spaces, are trimmed and are joined by line feeds. Null or empty HTML gives empty text.
+    Pages are read whole at any length and depth, and tables at any number of rows. A page without a host, or
+    alone on it, is judged by its own markup and measures. Copies of a page vote once and are all returned.
+    Other columns are ignored, and no rows give no rows.
     """
-    return apply_wrappers(pages, induce_wrappers(pages, induction), induction)
+    trees = stage(read_pages(pages), "page-trees", compression="zstd")
+    return apply_wrappers(trees, induce_wrappers(trees, constant_share))
 
 
 def host_of(url: Column | str) -> Column:
@@ -84,266 +60,140 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> DataFrame:
-    """The `wrappers` of each `host`, for all its pages and for those of each `outline`, as JSON.
+def read_pages(pages: DataFrame) -> DataFrame:
+    """Every page's `page_id`, `url`, `host` and `outline`, its tree as `shape` and `blocks`, and their `texts`."""
+    tree = per_text("html", _read, "outline long, shape string, blocks binary, texts string").alias("tree")
+    return pages.select("page_id", "url", tree).select("page_id", "url", host_of("url").alias("host"), "tree.*")
+
 
-    A wrapper is a group's name, its exemplars with one skeleton on each line, and the votes on them. A host
-    with few outlines lists all its wrappers together, which spares its pages a reading to look up their own.
+def induce_wrappers(trees: DataFrame, constant_share: float = 0.9) -> DataFrame:
+    """For each `host` and `outline` of `read_pages`: its `exemplar`, and its `slots` as JSON.
+
+    A block is constant if at least two pages, and `constant_share` of those that have its place, hold it there.
+    One that is varying text on as many pages elsewhere is a stock phrase, which these pages share by chance.
+    """
+    voters = stage(trees.where("length(blocks) > 0").select(*_GROUP, "shape", "blocks").dropna().distinct(), "voters")
+    exemplars = stage(_exemplars(voters), "exemplars")
+    ballots = voters.withColumn("guest", F.lit(False)).unionByName(_guests(exemplars).withColumn("guest", F.lit(True)))
+    fields = f"host string, outline long, lone boolean, {', '.join(f'{name} long' for name in _VOTE)}"
+    votes = skew_join(ballots, exemplars.selectExpr(*_GROUP, "pages = 1 AS lone", "exemplar"), _GROUP)
+    sums = [F.count("*").alias("pages"), *(F.sum(name).alias(name) for name in ("leaves", "prose", "links"))]
+    totals = stage(votes.mapInArrow(_vote, fields).groupBy(*_SLOT, "lone", "digest").agg(*sums), "votes")
+
+    places = totals.where(F.col("digest") == _THE_SLOT).select(*_SLOT, F.col("pages").alias("voters"))
+    repeated = skew_join(totals.where((F.col("digest") != _THE_SLOT) & (F.col("pages") > 1)), places, _SLOT)
+    constants = repeated.where(F.col("pages") >= constant_share * F.col("voters")).select(*_SLOT, "digest", "pages")
+    constants = stage(constants, "constants")
+    varying = skew_join(totals, constants.drop("pages"), [*_SLOT, "digest"], "left_anti")
+    template = skew_join(constants, _stock_phrases(constants, varying), ["digest"], "left_anti")
+    template = template.groupBy(*_SLOT).agg(F.collect_list("digest").alias("constants"))
+    slots = _statistics(varying).join(template, _SLOT, "left")
+    listed = F.to_json(F.collect_list(F.struct(*slots.drop(*_GROUP).columns))).alias("slots")
+    return stage(exemplars.select(*_GROUP, "exemplar").join(slots.groupBy(*_GROUP).agg(listed), _GROUP), "wrappers")
+
+
+def apply_wrappers(trees: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Extract from `read_pages` as `extract_main_text` does, with wrappers that may come from an earlier crawl."""
+    inputs = "shape", "blocks", "texts", "exemplar.shape", "exemplar.blocks", "slots"
+    text = F.arrow_udf(_extract, "string").asNondeterministic()(*inputs)
+    return skew_join(trees, wrappers, _GROUP, "left").select("page_id", "url", text.alias("text"))
+
+
+def _exemplars(voters: DataFrame) -> DataFrame:
+    """Each outline's `pages`, `paths` and `exemplar`. That has the commonest shape, so a stub decides nothing."""
+    shortest = F.min(F.struct(F.length("blocks"), "blocks")).blocks.alias("blocks")
+    shapes = voters.groupBy(*_GROUP, "shape").agg(F.count("*").alias("pages"), shortest)
+    typical = F.min(F.struct(-F.col("pages"), F.length("shape"), F.struct("shape", "blocks").alias("tree"))).tree
+    outlines = shapes.groupBy(*_GROUP).agg(F.sum("pages").alias("pages"), typical.alias("exemplar"))
+    paths = per_text("exemplar.shape", lambda own: [[Shape(one).paths for one in strings(own)]], "paths array<long>")
+    return outlines.withColumn("paths", paths["paths"])
+
+
+def _guests(exemplars: DataFrame) -> DataFrame:
+    """For each outline with a single page, the exemplar of the outline that shares most of its paths.
+
+    Every path on a host nominates the two commonest outlines that have it, one of which is another than the asker.
     """
-    described = per_text("html", _describe, "layout string, outline string, shape string, skeleton string")
-    hosted = pages.select(host_of("url").alias("host"), described.alias("page")).select("host", "page.*")
-    skeletons = stage(hosted.dropna().distinct(), "page-skeletons")
-    smallest = F.min(F.struct(F.length("skeleton"), "skeleton")).skeleton.alias("skeleton")
-    shapes = skeletons.groupBy("host", "layout", "outline", "shape").agg(F.count("*").alias("pages"), smallest)
-    # An exemplar has its group's commonest tree, so that a stub does not decide which places there are.
-    typical = F.min(F.struct((-F.col("pages")).alias("rarity"), F.length("skeleton").alias("size"), "skeleton"))
-    outlines = shapes.groupBy("host", "layout", "outline").agg(F.sum("pages").alias("pages"), typical.alias("exemplar"))
-    outlines = stage(outlines, "outlines")
-    exemplars = stage(_exemplars(outlines, induction), "exemplars")
-
-    members = skeletons.select("host", F.explode(F.array(F.lit(_HOST), "layout", "outline")).alias("group"), "skeleton")
-    votes = skew_join(members, exemplars, _GROUP).mapInArrow(partial(_vote, rule=induction), _VOTES)
-    tally = F.to_json(F.collect_list(F.array("node", "digest", *_AMOUNTS))).alias("votes")
-    by_group = _carried(votes, induction).groupBy(*_GROUP).agg(tally)
-    wrappers = exemplars.join(by_group, _GROUP)
-
-    hosts = outlines.groupBy("host").agg((F.count("*") > _OUTLINES_PER_LIST).alias("by_outline"))
-    listed_under = F.when(F.col("by_outline"), F.col("outline")).otherwise(_HOST).alias("outline")
-    uses = skew_join(outlines, hosts, ["host"])
-    uses = uses.select("host", listed_under, "by_outline", F.explode(F.array("layout", "outline")).alias("group"))
-    uses = uses.distinct().union(hosts.select("host", F.lit(_HOST), "by_outline", F.lit(_HOST)))
-    listed = F.to_json(F.sort_array(F.collect_list(F.array("group", "exemplars", "votes")))).alias("wrappers")
-    return stage(skew_join(uses, wrappers, _GROUP).groupBy("host", "outline", "by_outline").agg(listed), "wrappers")
-
-
-def apply_wrappers(pages: DataFrame, wrappers: DataFrame, induction: Induction = Induction()) -> DataFrame:
-    """Extract as `extract_main_text` does, with wrappers that may come from an earlier crawl."""
-
-    @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, of_hosts: pa.Array, of_outlines: pa.Array) -> pa.Array:
-        @lru_cache(maxsize=_SITES_IN_MEMORY)
-        def sites(listed: str | None) -> list[_Site]:
-            return [_Site(*wrapper, induction) for wrapper in json.loads(listed or "[]")]
-
-        rows = zip(strings(htmls), map(sites, strings(of_hosts)), map(sites, strings(of_outlines)))
-        return pa.array([_main_text(read_page(html), shared + own) for html, shared, own in rows], pa.string())
-
-    hosted = pages.select("page_id", "url", whole_text("html").alias("html"), host_of("url").alias("host"))
-    shared = wrappers.where(F.col("outline") == _HOST).select("host", "by_outline", F.col("wrappers").alias("shared"))
-    own = wrappers.where(F.col("outline") != _HOST).drop("by_outline")
-    outline = per_text(F.when(F.col("by_outline"), F.col("html")), _outlines, "outline string")["outline"]
-    wrapped = skew_join(hosted, shared, ["host"], "left").withColumn("outline", outline)
-    wrapped = skew_join(wrapped, own, ["host", "outline"], "left")
-    return wrapped.select("page_id", "url", main_text.asNondeterministic()("html", "shared", "wrappers").alias("text"))
-
-
-def _exemplars(outlines: DataFrame, rule: Induction) -> DataFrame:
-    """The `exemplars` of every `host`, and of each `group` on it that has enough pages for a template."""
-    layouts = outlines.groupBy("host", "layout").agg(
-        F.sum("pages").alias("pages"), F.min("exemplar").alias("exemplar"), F.count("*").alias("outlines")
-    )
-    commonest = top_per_key(layouts, ["host"], [F.desc("pages"), "layout"], rule.layouts, "place")
-    listed = F.array_join(F.sort_array(F.collect_list(F.struct("place", "exemplar.skeleton"))).skeleton, "\n")
-    of_hosts = commonest.groupBy("host").agg(F.lit(_HOST).alias("group"), listed.alias("exemplars"))
-    # A layout with a single outline is the same group as that outline.
-    varied = layouts.where(F.col("outlines") > 1).drop("outlines")
-    groups = varied.union(outlines.drop("layout")).where(F.col("pages") >= rule.least_pages)
-    return of_hosts.union(groups.select("host", "layout", "exemplar.skeleton"))
-
-
-def _carried(votes: DataFrame, rule: Induction) -> DataFrame:
-    """The totals of all nodes, and of the blocks that reach the constant share: about a page's worth at most."""
-    totals = votes.groupBy(*_GROUP, "node", "digest").agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
-    is_node, least = F.col("digest") == _WHOLE_NODE, min(rule.least_pages, rule.least_pages_in_article)
-    totals = stage(totals.where(is_node | (F.col("pages") >= least)), "votes")
-    voters = totals.where(is_node).select(*_GROUP, "node", F.col("pages").alias("voters"))
-    return skew_join(totals, voters, [*_GROUP, "node"]).where(F.col("pages") >= rule.constant_share * F.col("voters"))
-
-
-def _digest(names: Iterable[str]) -> str:
-    return blake2b("\n".join(names).encode(), digest_size=8).hexdigest()
-
-
-def _groups(page: Node) -> tuple[str, str]:
-    """The names of a page's layout and outline."""
-    paths, path_of = {(-1, page.label): 0}, {page: 0}
-    for node in page.walk():
-        for child in node.children:
-            path_of[child] = paths.setdefault((path_of[node], child.label), len(paths))
-    layout = _digest(dict.fromkeys(node.label for node in page.walk()))
-    return _LAYOUT + layout, _OUTLINE + _digest([layout, *map(str, paths)])
-
-
-def _outlines(pages: pa.Array) -> list[list[str | None]]:
-    return [[_groups(read_page(html))[1] if html else None for html in strings(pages)]]
-
-
-def _describe(pages: pa.Array) -> list[tuple]:
-    rows = []
-    for page in map(read_page, strings(pages)):
-        rows.append((*_groups(page), _digest([page.skeleton(())]), page.skeleton() if page.children else None))
+    index = exemplars.select(*_GROUP, "pages", F.explode("paths").alias("path"))
+    nominees = top_per_key(index, ["host", "path"], [F.desc("pages"), "outline"], 2, "place")
+    nominees = nominees.select("host", "path", F.col("outline").alias("other"))
+    pairs = skew_join(index.where("pages = 1"), nominees, ["host", "path"]).where("outline <> other")
+    pairs = skew_join(pairs.select(*_GROUP, "other").distinct(), exemplars.selectExpr(*_GROUP, "paths AS own"), _GROUP)
+    pairs = skew_join(pairs, exemplars.withColumnRenamed("outline", "other"), ["host", "other"])
+    likeness = F.size(F.array_intersect("own", "paths")) / F.size(F.array_union("own", "paths"))
+    return first_per_key(pairs, _GROUP, [likeness.desc(), F.desc("pages"), "other"]).select(*_GROUP, "exemplar.*")
+
+
+def _stock_phrases(constants: DataFrame, varying: DataFrame) -> DataFrame:
+    """The digests of constants that are varying text on at least as many pages. A lone page shows no variation."""
+    fixed = constants.groupBy("digest").agg(F.sum("pages").alias("fixed"))
+    elsewhere = skew_join(varying.where("NOT lone"), fixed, ["digest"]).groupBy("digest", "fixed")
+    return elsewhere.agg(F.sum("pages").alias("pages")).where("pages >= fixed").select("digest")
+
+
+def _statistics(varying: DataFrame) -> DataFrame:
+    """The measures of a `Slot`. No block has more pages than its slot has."""
+    sums = {"prose": F.sum("prose"), "fresh": F.expr("sum(prose DIV pages)"), "links": F.sum("links")}
+    means = ((total / F.sum("leaves")).alias(name) for name, total in sums.items())
+    return varying.groupBy(*_SLOT).agg(F.max("pages").alias("pages"), *means)
+
+
+def _read(htmls: pa.Array) -> list[tuple]:
+    shape_of, rows = lru_cache(_SHAPES_IN_MEMORY)(Shape), []
+    for html in strings(htmls):
+        page, texts = read_page(html, shape_of)
+        rows.append((page.shape.outline, page.shape.written, page.packed_blocks(), "\n".join(texts)))
     return list(zip(*rows))
 
 
-def _prose(node: Node) -> int:
-    return sum(block.prose for block in node.all_blocks())
-
-
-def _places(pairs: list[tuple[Node, Node]]) -> dict[Node, Node]:
-    """The exemplar's node for every node of a page: its partner, or else that of its nearest paired ancestor."""
-    places = dict(pairs)
-    for node in pairs[0][0].walk():
-        for child in node.children:
-            places.setdefault(child, places[node])
-    return places
-
-
-def _vote(batches: Iterator[pa.RecordBatch], rule: Induction) -> Iterator[pa.RecordBatch]:
-    """Per node of the exemplars and block found there: how many pages have it, and their prose and headlines."""
-    site_of = lru_cache(maxsize=_SITES_IN_MEMORY)(partial(_Site, votes="[]", rule=rule))
-    for batch in batches:
-        pages, prose, headlines = Counter(), Counter(), Counter()
-        ballots = zip(*(strings(batch[name]) for name in (*_GROUP, "skeleton", "exemplars")))
-        for host, group, skeleton, exemplars in ballots:
-            site = site_of(group, exemplars)
-            for pairs in site.alignments(Node.from_skeleton(skeleton)):
-                found = {(theirs, _WHOLE_NODE): ours.all_blocks() for ours, theirs in pairs}
-                for ours, theirs in _places(pairs).items():
-                    found |= {(theirs, block.digest): [block] for block in ours.blocks}
-                for (node, digest), blocks in found.items():
-                    key = host, group, site.numbers[node], digest
-                    pages[key] += 1
-                    prose[key] += sum(block.prose for block in blocks)
-                    headlines[key] += len({block.digest for block in blocks if block.heading == 1})
-        if pages:
-            columns = [*zip(*pages), *([amounts[key] for key in pages] for amounts in (pages, prose, headlines))]
-            yield pa.record_batch(list(map(pa.array, columns)), [*_GROUP, "node", "digest", *_AMOUNTS])
-
-
-def _main_text(page: Node, sites: list[_Site]) -> str:
-    template, slots = dict.fromkeys(page.walk(), frozenset()), []
-    groups = _HOST, *_groups(page)
-    for site in (site for site in sites if site.group in groups):
-        for pairs in site.alignments(page)[:1]:
-            constants, article = site.wrapper(pairs[0][1])
-            template |= {ours: template[ours] | constants[theirs] for ours, theirs in _places(pairs).items()}
-            slots.append((_likeness(pairs), next((ours for ours, theirs in pairs if theirs is article), None)))
-    _, slot = max(slots, key=lambda found: found[0], default=(0, None))
-
-    def content(node: Node) -> list[Block]:
-        return [block for leaf in node.walk() for block in leaf.blocks if block.digest not in template[leaf]]
-
-    if slot in (None, page) or _headline(page, template) and not _headline(slot, template):
-        slot = _article_slot(page, lambda node: sum(block.prose for block in content(node)), template)
-    parts = list(slot.children)
-    while parts and _is_thread(parts[-1]) and any(block.prose for part in parts[:-1] for block in content(part)):
-        parts.pop()
-    return "\n".join(block.text for part in parts for block in content(part))
-
-
-class _Site:
-    """A group's exemplars, whose nodes are numbered through, and what the votes on them imply."""
-
-    def __init__(self, group: str, exemplars: str, votes: str, rule: Induction) -> None:
-        self.group, self._rule = group, rule
-        self._least_likeness = 0 if group.startswith(_OUTLINE) else rule.least_likeness
-        self._exemplars = list(map(Node.from_skeleton, exemplars.splitlines()))
-        nodes = [node for exemplar in self._exemplars for node in exemplar.walk()]
-        self.numbers = {node: number for number, node in enumerate(nodes)}
-        self._pages, self._prose, self._headlines = Counter(), Counter(), Counter()
-        self._repeated, self._wrappers = defaultdict(list), {}
-        for number, digest, *amounts in json.loads(votes):
-            key = nodes[number], digest
-            self._pages[key], self._prose[key], self._headlines[key] = amounts
-            if digest != _WHOLE_NODE:
-                self._repeated[nodes[number]].append(digest)
-
-    def alignments(self, page: Node) -> list[list[tuple[Node, Node]]]:
-        """The page's nodes paired with those of each exemplar that it resembles, the closest first."""
-        matches = (match_trees(page, exemplar) for exemplar in self._exemplars)
-        ranked = sorted(((_likeness(pairs), score, pairs) for score, pairs in matches), key=lambda m: (-m[0], -m[1]))
-        return [pairs for likeness, _, pairs in ranked if likeness >= self._least_likeness]
-
-    def wrapper(self, exemplar: Node) -> tuple[Template, Node]:
-        """An exemplar's template and its article slot."""
-        if exemplar in self._wrappers:
-            return self._wrappers[exemplar]
-        nodes = list(exemplar.walk())
-        own = _article_slot(exemplar, _prose, dict.fromkeys(nodes, frozenset()))
-        in_article = set() if own is exemplar else set(own.walk())
-        template = {node: self._constants(node, node in in_article) for node in nodes}
-
-        def fixed(node: Node, amounts: Counter) -> int:
-            return sum(amounts[leaf, digest] for leaf in node.walk() for digest in template[leaf])
-
-        def varying(node: Node, amounts: Counter = self._prose) -> int:
-            return amounts[node, _WHOLE_NODE] - fixed(node, amounts)
-
-        # Where a headline and most of the text under it never change, the pages are copies of one article.
-        # Without a headline, a few constant words around varying ones are still a template.
-        pages, prose = self._pages[own, _WHOLE_NODE], fixed(own, self._prose)
-        is_story = fixed(own, self._headlines) or prose >= _SLIGHTEST_STORY * pages or not varying(own)
-        if is_story and varying(own) < prose and 2 * varying(own, self._headlines) < pages:
-            template |= dict.fromkeys(own.walk(), frozenset())
-        self._wrappers[exemplar] = template, _article_slot(exemplar, varying, template)
-        return self._wrappers[exemplar]
-
-    def _constants(self, leaf: Node, in_article: bool) -> frozenset[int]:
-        least = self._rule.least_pages_in_article if in_article else self._rule.least_pages
-        least = max(least, self._rule.constant_share * self._pages[leaf, _WHOLE_NODE])
-        return frozenset(digest for digest in self._repeated[leaf] if self._pages[leaf, digest] >= least)
-
-
-def _likeness(pairs: list[tuple[Node, Node]]) -> float:
-    """The share of pairs among pairs and mismatches. Surplus siblings of one kind are a single mismatch."""
-    paired = set(chain.from_iterable(pairs))
-    mismatches = {(node, child.label) for node in paired for child in node.children if child not in paired}
-    return len(pairs) / (len(pairs) + len(mismatches))
-
-
-def _is_thread(node: Node) -> bool:
-    """Whether an element lists brief records that each open with a byline, as reader comments do."""
-    records = [child.all_blocks() for child in node.children if child.label.partition(".")[0] in ("div", ARTICLE)]
-    signed = (len(blocks) in (2, 3) and not blocks[0].heading and _is_label(blocks[0].text) for blocks in records)
-    captions = [block for child in node.children if child.label == TEXT for block in child.blocks]
-    only_those = sum(map(len, records)) + len(captions) == len(node.all_blocks())
-    return bool(records) and all(signed) and only_those and all(_is_label(block.text) for block in captions)
-
-
-def _is_label(text: str) -> bool:
-    """Short, and not a sentence."""
-    return len(text) <= 40 and not text.endswith((".", "?", "!"))
-
-
-def _headline(scope: Node, template: Template, level: int = 1) -> Node | None:
-    """The first leaf with a heading of that level which is not part of the template."""
-    for leaf in scope.walk():
-        if any(block.heading == level and block.digest not in template[leaf] for block in leaf.blocks):
-            return leaf
-    return None
-
-
-def _article_slot(page: Node, varying: Callable[[Node], int], template: Template) -> Node:
-    """The element that holds the article, given how much `varying` prose lies below each node.
-
-    That is an element marked as an article, if it has the headline or much of the prose; else the
-    smallest element around the headline that has much of the prose; else the smallest with most of it.
-    """
-    scope = max((node for node in page.walk() if node.label == MAIN and varying(node)), key=varying, default=page)
-    much = varying(scope) / 4
-    articles = [node for node in scope.walk() if node.label == ARTICLE]
-    led = [node for node in articles if _headline(node, template)]
-    if candidates := led or [node for node in articles if varying(node) >= much]:
-        return max(candidates, key=varying)
-    headline = _headline(scope, template) or _headline(scope, template, 2)
-    while True:
-        inner = [child for child in scope.children if child.label.partition(".")[0] not in (TEXT, "ul", "ol", "dl")]
-        if headline:
-            inner = [child for child in inner if headline in child.walk() and varying(child) >= much]
-        else:
-            loose = sum(varying(child) for child in scope.children if child.label == TEXT)
-            most = 0.6 * varying(scope)
-            inner = [child for child in inner if varying(child) > max(most, 10 * loose)]
-        if not inner:
-            return scope
-        scope = inner[0]
+class _Trees:
+    """Unpacks pages, and remembers the latest shapes, exemplars and slots, which many rows repeat."""
+
+    def __init__(self) -> None:
+        remembered = lru_cache(_SHAPES_IN_MEMORY)
+        self._shape, self.exemplar, self.slots = remembered(Shape), remembered(self.page), remembered(self._slots)
+
+    def page(self, shape: str, blocks: bytes) -> Page:
+        return Page.unpack(self._shape(shape), blocks)
+
+    @staticmethod
+    def _slots(listed: str) -> dict[int, Slot]:
+        return {
+            own.pop("slot"): Slot(constants=frozenset(own.pop("constants", ())), **own) for own in json.loads(listed)
+        }
+
+
+def _ballot(page: Page, exemplar: Page, guest: bool) -> list[tuple]:
+    """A page's votes. A guest only confirms blocks of the exemplar, as its other text may be of another kind."""
+    places = place_nodes(page, exemplar)
+    blocks = {(places[block.node], block.digest): block for block in page.blocks if places[block.node] != UNPAIRED}
+    if guest:
+        return [(*key, 0, 0, 0) for key in blocks.keys() & {block[:2] for block in exemplar.blocks}]
+    leaves = Counter(places[node] for node in {block.node for block in page.blocks})
+    for_slots = [(slot, _THE_SLOT, count, 0, 0) for slot, count in leaves.items() if slot != UNPAIRED]
+    return for_slots + [(*key, 0, block.prose, block.links) for key, block in blocks.items()]
+
+
+def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    trees, named = _Trees(), [*_GROUP, "lone"]
+    for rows in (batch[some] for batch in batches for some in chunks(batch["blocks"])):
+        pages = map(trees.page, strings(rows["shape"]), strings(rows["blocks"]))
+        exemplars = map(trees.exemplar, *map(strings, rows["exemplar"].flatten()))
+        ballots = list(map(_ballot, pages, exemplars, rows["guest"].to_pylist()))
+        votes = np.array([vote for ballot in ballots for vote in ballot], np.int64).reshape(-1, len(_VOTE))
+        voters = rows.select(named).take(np.repeat(np.arange(len(rows)), list(map(len, ballots))))
+        yield pa.record_batch([*voters.columns, *map(pa.array, votes.T)], [*named, *_VOTE])
+
+
+def _extract(*columns: pa.Array) -> pa.Array:
+    trees = _Trees()
+
+    def text_of(shape: str, blocks: bytes, texts: str, their_shape: str, their_blocks: bytes, listed: str) -> str:
+        page, slots = trees.page(shape, blocks), {}
+        if listed:
+            places = place_nodes(page, trees.exemplar(their_shape, their_blocks))
+            slots = dict(enumerate(map(trees.slots(listed).get, places)))
+        return article_text(page, texts.split("\n"), slots)
+
+    parts = (map(text_of, *(strings(column[rows]) for column in columns)) for rows in chunks(columns[2]))
+    return pa.chunked_array([pa.array(part, pa.string()) for part in parts], pa.string()).combine_chunks()

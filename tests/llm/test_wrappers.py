@@ -1,11 +1,16 @@
 """Main-text extraction on sites that are made up for the tests."""
 
+import html as markup
+import json
+import re
+from collections import Counter
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
-from parcelspec.llm.page_trees import match_trees, read_page
-from parcelspec.llm.wrappers import extract_main_text
+from parcelspec.llm.page_trees import LAYOUT, read_page
+from parcelspec.llm.wrappers import apply_wrappers, extract_main_text, induce_wrappers, read_pages
 from tests.comparing import assert_rows
 from tests.llm.corpus import prose, with_clashes
 from tests.making import frame
@@ -52,56 +57,10 @@ def extracted(spark, rows):
     return extract_main_text(pages.repartition(3))
 
 
-@pytest.mark.parametrize(
-    ("html", "blocks"),
-    [
-        ("<p>a &amp;lt; b&#33;&nbsp; &eacute;\n<b>c</b>d<br>e", ["a &lt; b! é cd", "e"]),
-        ("<p><b>open<p>1 < 2</P></b></div>stray", ["open", "1 < 2", "stray"]),
-        ('<script>"</p>x"</script><STYLE>p{}</STYLE><!-- <p>x --><p title="a>b">kept<!-- open', ["kept"]),
-        ("<p>a<span class=ad><span>x</span>x</span> b<button>x</button><p hidden>x<p>c", ["a b", "c"]),
-        ('<pre><span class="comment"># kept</span></pre><ul><li class="share">x<li>item</ul>', ["# kept", "item"]),
-        ('<p>Read <a href="a">this</a> and <a href="b">that</a>, both of which matter.', None),
-    ],
-)
-def test_markup_is_read_as_a_browser_shows_it(html, blocks):
-    expected = blocks or ["Read this and that, both of which matter."]
-    assert [block.text for block in read_page(html).all_blocks()] == expected
-
-
-def test_matching_keeps_order_and_pairs_equal_siblings():
-    one = read_page("<div>new</div><div>same</div><section>a</section><ul><li>b</ul>")
-    other = read_page("<ul><li>c</ul><div>same</div><section>d</section>")
-    score, pairs = match_trees(one, other)
-    assert score == 6
-    assert [(a.blocks[0].text, b.blocks[0].text) for a, b in pairs if a.blocks] == [("same", "same"), ("a", "d")]
-
-
-def test_equal_children_of_wide_nodes_are_paired_however_far_they_shift():
-    same, other = ("".join(f"<div>{word} {n}</div>" for n in range(70)) for word in ("same", "other"))
-    _, pairs = match_trees(read_page(other + same), read_page(same))
-    assert [a.blocks == b.blocks for a, b in pairs if a.blocks] == [True] * 70
-
-
-def test_wide_nodes_get_the_best_pairing():
-    def own_score(one, other):
-        return 1 + len({block.digest for block in one.blocks} & {block.digest for block in other.blocks})
-
-    def best(one, other):
-        row = [0] * (len(other.children) + 1)
-        for ours in one.children:
-            above, row = row, [0]
-            for place, theirs in enumerate(other.children):
-                row.append(max(above[place] + best(ours, theirs), above[place + 1], row[-1]))
-        return (own_score(one, other) + row[-1]) * (one.label == other.label)
-
-    def wide(random):
-        forms = ["<div>{}</div>", "<section>{}<p>More</section>", "<div><div>{}</div>More</div>"]
-        return read_page("".join(form.format(random.randrange(40)) for form in random.choices(forms, k=80)))
-
-    for seed in range(8):
-        one, other = wide(Random(seed)), wide(Random(100 + seed))
-        score, pairs = match_trees(one, other)
-        assert score == best(one, other) == sum(own_score(*pair) for pair in pairs)
+def assert_texts(spark, cases):
+    """Each case is a URL, its HTML and the text expected of it."""
+    found = extracted(spark, [(7, url, html) for url, html, _ in cases])
+    assert_rows(found, [(7, url, text) for url, _, text in cases])
 
 
 @pytest.mark.parametrize("host", ["{}.example", "all-in-one.example"])
@@ -119,7 +78,10 @@ def test_a_host_may_have_any_number_of_templates(spark, told_apart_by):
         return "".join(f"<div class={name}>" for name in names) + f"<p>Section {kind}<p>{story}<p>Contact us."
 
     stories = [prose(Random(n), 30) for n in range(125)]
-    found = extracted(spark, [(n, "http://a.example", html(n % 25, story)) for n, story in enumerate(stories)])
+    pages = [html(n % 25, story) for n, story in enumerate(stories)]
+    # One page of each template is the only one of its outline.
+    pages[:25] = [f"<aside>Odd</aside>{own}" for own in pages[:25]]
+    found = extracted(spark, [(n, "http://a.example", own) for n, own in enumerate(pages)])
     assert_rows(found.select("page_id", "text"), list(enumerate(stories)))
 
 
@@ -167,8 +129,7 @@ def test_a_template_belongs_to_its_host_and_copies_make_none(spark):
     cases += [("http://copies.example/", flat("story"), "Motto\nstory")] * 3
     cases += [(url, flat(url), f"Motto\n{url}") for url in (None, "no host", "http://alone.example")]
     cases += [("http://re.example", reprint(n), "Title\nThe very same long story on every page.") for n in range(6)]
-    found = extracted(spark, [(7, url, html) for url, html, _ in cases])
-    assert_rows(found, [(7, url, text) for url, _, text in cases])
+    assert_texts(spark, cases)
 
 
 def test_a_page_with_a_long_list_still_resembles_a_short_one(spark):
@@ -182,6 +143,96 @@ def test_a_page_with_a_long_list_still_resembles_a_short_one(spark):
     assert_rows(found.select("text"), [("\n".join(story(n)),) for n in range(3)])
 
 
+# Article markup that looks like furniture or like a template, with the blocks that it must give.
+LOOK_ALIKES = {
+    '<section id="social-history"><h2>Social history</h2><p>{a}</p></section>': ["Social history", "{a}"],
+    '<section id="cookies"><h2>Cookies</h2><p>{a}</p></section><p>{b}</p>': ["Cookies", "{a}", "{b}"],
+    '<p>It fell to <span class="share-price">{a}</span> <span class="ad">{b}</span></p>': ["It fell to {a} {b}"],
+    '<p class=x>See <a href=1>{a}</a>, <a href=2>{b}</a> and <a href=3>{a}</a></p>': ["See {a}, {b} and {a}"],
+    "<div><div><b>Step 1</b><p>{a}</p></div><div><b>Step 2</b><p>{b}</div></div>": ["Step 1", "{a}", "Step 2", "{b}"],
+    "<div><div>1 {a} x<p>{a}</p></div><div>2 {b} x<p>{b}</div></div>": ["1 {a} x", "{a}", "2 {b} x", "{b}"],
+    "<table><tr><th>Item<th>State<tr><td>{a}<td>In stock</table>": ["Item", "State", "{a}", "In stock"],
+    "<ul><li>{a}<li><a href=1>{b}</a> <a href=2>{a}</a><li>Salt</ul>": ["{a}", "{b} {a}", "Salt"],
+    "<div><h3>More on {a}</h3><ul><li><a href=1>{a}</a><li><a href=2>{b}</a></ul></div><p>{b}</p>": ["{b}"],
+}
+
+
+@pytest.mark.parametrize("opening", ['<article class="post comments-open"><h2>{}</h2>', "<div><h1>{}</h1>"])
+def test_an_article_keeps_what_only_looks_like_furniture(spark, opening):
+    random, cases = Random(2), []
+    for host, (part, blocks) in [*enumerate(LOOK_ALIKES.items())] * 10:
+        title, lead, a, b = (prose(random, words) for words in (4, 30, 12, 12))
+        html = f"<div>The Site</div>{opening.format(title)}<p>{lead}</p>{part.format(a=a, b=b)}"
+        cases.append((f"http://{host}.example", html, "\n".join([title, lead, *blocks]).format(a=a, b=b)))
+    assert_texts(spark, cases)
+
+
+def test_a_constant_goes_from_two_pages_on_unless_it_is_a_stock_phrase(spark):
+    random, cases = Random(3), []
+    hosts = {pages: ["Subscribe today."] * pages for pages in (2, 3, 4, 5, 6, 40)}
+    hosts |= {"chance": ["So it goes."] * 2, "elsewhere": ["So it goes.", "So be it.", "So what."] * 3}
+    for host, line in ((host, line) for host, lines in hosts.items() for line in lines):
+        blocks = [prose(random, 4), prose(random, 30), line, prose(random, 30)]
+        text = "\n".join(block for block in blocks if block != "Subscribe today.")
+        cases.append((f"http://{host}.example", "<article><h1>{}</h1><p>{}<p>{}<p>{}".format(*blocks), text))
+    assert_texts(spark, cases)
+
+
+def test_a_nameless_slot_that_rotates_a_few_texts_is_template(spark):
+    random = Random(4)
+    adverts, stories = [prose(random, 50) for _ in range(3)], [[prose(random, 20) for _ in "abc"] for _ in range(12)]
+    pages = [f"<h1>{a}</h1><p>{b}</p><div>{adverts[n % 3]}</div><p>{c}" for n, (a, b, c) in enumerate(stories)]
+    found = extracted(spark, [(7, "http://a.example", html) for html in pages])
+    assert_rows(found.select("text"), [("\n".join(story),) for story in stories])
+
+
+def test_slots_and_constants_match_a_plain_tally(spark):
+    random = Random(5)
+    cells = [
+        ["Motto", "Mostly" if n else "Once", "Often" if n % 5 else "Seldom", random.choice("abc") * 7, f"Story {n}"]
+        for n in range(20)
+    ]
+    pages = ["".join(f"<div>{cell}</div>" for cell in own) for own in cells]
+    rows = frame(spark, "page_id long, url string, html string", [(7, "//a.example", html) for html in pages * 2])
+    (wrapper,) = induce_wrappers(read_pages(rows.repartition(3))).collect()
+    for slot, column in zip(sorted(json.loads(wrapper.slots), key=lambda own: own["slot"]), zip(*cells), strict=True):
+        constants = [cell for cell, count in Counter(column).items() if count >= 18]
+        varying = [cell for cell in column if cell not in constants]
+        assert slot.get("constants", []) == [read_page(cell)[0].blocks[0].digest for cell in constants]
+        assert (slot["pages"], slot["prose"]) == (20, len("".join(varying)) / 20)
+        assert slot["fresh"] == len("".join(set(varying))) / 20
+
+
+def sample_article(html):
+    blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
+    return "\n".join(filter(None, (" ".join(markup.unescape(block).split()) for block in blocks)))
+
+
+def test_sample_pages_without_telling_tags_or_names_need_their_wrappers(spark, samples):
+    pages = pq.read_table(samples / "sf0.1" / "pages.parquet").to_pylist()
+    telling = re.compile(f"<(/?)(?:{'|'.join(LAYOUT)})(?: [^>]*)?>")
+    rows = [(page["page_id"], page["url"], telling.sub(r"<\1div>", page["html"])) for page in pages]
+    trees = read_pages(frame(spark, "page_id long, url string, html string", rows))
+    wrappers, expected = induce_wrappers(trees), {page["page_id"]: sample_article(page["html"]) for page in pages}
+
+    def mistakes(known):
+        return sum(row.text != expected[row.page_id] for row in apply_wrappers(trees, known).collect())
+
+    assert mistakes(wrappers) == 0 < mistakes(wrappers.limit(0))
+
+
+def test_very_deep_pages_and_very_long_tables_are_aligned_whole(spark):
+    cases = []
+    for n in range(3):
+        parts = [f"Part {part} of story {n}." for part in range(n + 2)]
+        boxes = "".join(f"<div>{part}</div>" for part in [*parts, "Imprint"])
+        cases.append(("//deep.example", f"{'<div>' * 5000}<nav>Menu {n}</nav>{boxes}<footer>{n}", "\n".join(parts)))
+        cells = [(f"Item {n}-{row}", Random(row + n).choice(["In stock", "Sold out"])) for row in range(5000 - 70 * n)]
+        table = "".join(f"<tr><td>{item}<td>{state}" for item, state in cells)
+        cases.append(("//wide.example", f"<h1>{n}</h1><table>{table}", "\n".join([str(n), *map("\n".join, cells)])))
+    assert_texts(spark, cases)
+
+
 def test_odd_pages(spark):
     long = [prose(Random(n), 12) for n in range(6000)]
     cases = [(None, ""), ("", ""), ("<nav>x</nav>", ""), ("plain  text", "plain text"), ("<div>" * 5000 + "x", "x")]

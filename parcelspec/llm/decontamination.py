@@ -13,8 +13,10 @@ from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from itertools import pairwise
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from parcelspec.storage.scratch import stage
 
 _MATCHES = "array<struct<item_id: long, start: int, end: int, edits: int>>"
 _SPACE = ord(" ")
+# A space, or a character of a script that is written without spaces, so that a word may end at any.
+_PARTS_WORDS = regex.compile(r"[\0 \p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
 # Long items are held in pieces that overlap by half, so every stretch of up to two windows lies whole in one.
 _WINDOWS_PER_PIECE = 4
 
@@ -36,28 +40,28 @@ class Matching:
     """What counts as a benchmark passage. Lengths are in characters after normalising.
 
     Every stretch of an item that is at least `window` long is found, with up to `error_rate` edits per
-    character; the default is about 13 words. An item shorter than a window must occur whole, and one shorter
-    than `shortest` is no evidence of anything. Tasks hold as much text as `windows_per_block` windows at
-    a time; each further block reads the texts once more.
+    character; the default is about 13 words. An item shorter than a window must occur whole. One shorter
+    than `exact_below`, in which a few edits change the meaning, must occur exactly and between word boundaries.
+    Tasks hold as much text as `windows_per_block` windows at a time; each further block reads the texts once more.
     """
 
     window: int = 72
     error_rate: float = 0.1
     q: int = 8
-    shortest: int = 32
+    exact_below: int = 32
     windows_per_block: int = 50_000
 
     def __post_init__(self) -> None:
-        if not 2 <= self.q <= self.shortest <= self.window:
-            raise ValueError("2 <= q <= shortest <= window must hold")
+        if not 2 <= self.q <= self.exact_below <= self.window:
+            raise ValueError("2 <= q <= exact_below <= window must hold")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """For every row: `doc_id`, `contaminated` and its `matches` with `benchmark` (`item_id`, `text`).
 
     A match has `item_id`, `start` and `end` in code points of the original text, and the `edits` of its
-    closest stretch. Null and empty texts are clean, as is everything against an empty benchmark. Null
-    and repeated items do no harm, and repeated rows and null ids are kept.
+    closest stretch. Null and empty texts are clean, as is everything against an empty benchmark. Every item
+    that has a letter or digit is searched, and repeating it does no harm. Repeated rows and null ids are kept.
     """
     matched = _with_matches(docs.select("doc_id", "text"), benchmark, matching)
     return matched.select("row.doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
@@ -127,31 +131,56 @@ def _pieces(texts: pa.Array, matching: Matching) -> list[list[list[str]]]:
     found, size = [], _WINDOWS_PER_PIECE * matching.window
     for item in map(str.strip, codes.tobytes().decode("utf-32-le").split("\0")[:-1]):
         last = max(len(item) - size, 0)
-        starts = [*range(0, last, size // 2), last] if len(item) >= matching.shortest else []
+        starts = [*range(0, last, size // 2), last] if item else []
         found.append(sorted({item[start : start + size] for start in starts}))
     return [found]
 
 
 @dataclass
 class _Block:
-    """Some pieces with their items. Each task builds the index, which is far larger than they are."""
+    """Some pieces with their items. Each task builds their indexes, which are far larger than they are."""
 
     item_ids: list[int | None]
     pieces: list[str]
     matching: Matching
 
     @cached_property
-    def index(self) -> PatternIndex:
-        return PatternIndex(self.pieces, self.matching.q, self.matching.error_rate, self.matching.window)
+    def _long(self) -> list[int]:
+        return [number for number, piece in enumerate(self.pieces) if len(piece) >= self.matching.exact_below]
+
+    @cached_property
+    def _index(self) -> PatternIndex | None:
+        long, rule = [self.pieces[number] for number in self._long], self.matching
+        return PatternIndex(long, rule.q, rule.error_rate, rule.window) if long else None
+
+    @cached_property
+    def _short(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton()
+        for number, piece in enumerate(self.pieces):
+            if len(piece) < self.matching.exact_below:
+                automaton.add_word(piece, [*automaton.get(piece, ()), number])
+        automaton.make_automaton()
+        return automaton
+
+    def _copies(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The piece, start, end and edits of each copy in normalised text."""
+        if self._index:
+            yield from ((self._long[pattern], *copy) for pattern, *copy in self._index.search(codes))
+        if len(self._short):
+            text = f"\0{codes.tobytes().decode('utf-32-le')}"
+            for end, numbers in self._short.iter(text):
+                start = end - len(self.pieces[numbers[0]])
+                if all(_PARTS_WORDS.search(text, edge, edge + 2) for edge in (start, end)):
+                    yield from ((number, start, end, 0) for number in numbers)
 
     def search(self, texts: pa.Array) -> list[list[list[dict]]]:
         # Texts lie further apart than any budget reaches, so no copy is pieced together from two.
-        gap = self.index.most_edits + 1
+        gap = self._index.most_edits + 1 if self._index else 1
         chars = Characters(texts, gap)
         codes, origins = _normalise(chars, gap)
         extents = [(first, after - gap - first) for first, after in pairwise(chars.bounds.tolist())]
         copies = [[] for _ in extents]
-        for piece, start, end, edits in self.index.search(codes):
+        for piece, start, end, edits in self._copies(codes):
             row = chars.bounds.searchsorted(origins[(start + end) // 2], "right") - 1
             first, length = extents[row]
             span = max(origins[start] - first, 0), min(origins[end - 1] + 1 - first, length)

@@ -3,9 +3,10 @@
 The filter is that of Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All
 epsilon-Matches over a Given Length" (2006). An edit spoils at most q of a pattern's q-grams, so a copy
 of n characters with k edits shares at least n + 1 - q(k + 1) of them, all on k + 1 adjacent diagonals.
-Bands of diagonals that overlap by k hold any such group whole. Along a band that reaches the count, the
-same bound for shorter grams slides over every start in the pattern. Only the starts that pass are
-aligned, and only within that band.
+Bands of diagonals that overlap by k hold any such group whole. Grams are counted only in the bands that
+hold one of a pattern's rare `seeds`, as no copy lies in any other. There the count, of grams half as long
+as the seeds for a sharper bound, slides over every start in the pattern. Only the starts that reach the
+bound are aligned, and only within that band.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from parcelspec.llm.characters import offsets, owners, ranges
+from parcelspec.llm.characters import offsets
+from parcelspec.llm.seeds import LONGEST_SEED, SeedIndex
 
-_HITS_AT_ONCE = 1 << 21
+_SEEDS_AT_ONCE = 1 << 18
 _BANDS_AT_ONCE = 1 << 9
 _STARTS_AT_ONCE = 1 << 11
 _MIXER = np.uint32(0x9E3779B1)
@@ -61,71 +63,53 @@ class PatternIndex:
         # For each number of edits, the shortest stretch that may have so many.
         tried = sizes[min(least, self._longest) : self._longest + 1]
         self._steps = tried[np.unique(self._allowed[tried], return_index=True)[1]]
-        hits = sizes + 1 - q * (self._allowed + 1)
-        self._least_hits = np.where(self._lengths > least, hits[tried].min(), hits[self._least])
         self.most_edits = int(self._budgets.max())
         self._band_step = 2 * (self.most_edits + 1)
         self._width = self._band_step + self.most_edits
         self._short_grams = self._short_hashes(np.pad(self._codes, (0, self._longest)))
-
-        grams = self._lengths - q + 1
-        places = ranges(self._bounds[:-1], grams)
-        hashes = _gram_hashes(self._codes, q)[places]
-        order = np.argsort(hashes)
-        self._hashes = hashes[order]
-        self._pattern_of = owners(offsets(grams)).astype(np.int32)[order]
-        self._offset_of = (places[order] - self._bounds[self._pattern_of]).astype(np.int32)
-        # The leading bits of a hash are its slot. Most slots are empty, which settles most of a text.
-        slot_bits = min(len(hashes).bit_length() + 4, 23)
-        self._shift = 32 - slot_bits
-        self._slot_bounds = offsets(np.bincount(self._hashes >> self._shift, minlength=1 << slot_bits)).astype(np.int32)
-        self._occupied = np.diff(self._slot_bounds) > 0
+        self._seeds = self._index_seeds(least, tried)
 
     def search(self, text: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """The pattern, start, end and edits of the copies in a text of code points.
 
         Copies that overlap in one band come as one, with the edits of the closest.
         """
-        hashes = _gram_hashes(text, self._q)
-        places = np.flatnonzero(self._occupied.take(hashes >> self._shift))
-        hashes = hashes.take(places)
-        firsts = self._slot_bounds.take(hashes >> self._shift)
-        counts = self._slot_bounds.take((hashes >> self._shift) + 1) - firsts
-        reach = self._longest + self.most_edits
-        if counts.sum() > _HITS_AT_ONCE and len(text) > 4 * reach:
-            # Repetitive text is searched in halves, which overlap by the longest possible copy.
-            middle = len(text) // 2
-            yield from self.search(text[: middle + reach])
-            for pattern, start, end, edits in self.search(text[middle:]):
-                yield pattern, start + middle, end + middle, edits
-            return
-        patterns, diagonals = self._promising_bands(places, hashes, firsts, counts)
         margin = 2 * self._longest + self._width + self._q
         padded = np.pad(text, margin)
-        for bands, starts in self._promising_starts(padded, patterns, diagonals + margin):
-            found = self._align(padded, patterns[bands], starts, diagonals[bands] + margin + starts)
-            for band, start, end, edits in _united(bands[found[0]], *found[1:]):
-                yield int(patterns[band]), max(start - margin, 0), min(end - margin, len(text)), edits
+        for patterns, diagonals in self._seeded_bands(text):
+            for bands, starts in self._promising_starts(padded, patterns, diagonals + margin):
+                found = self._align(padded, patterns[bands], starts, diagonals[bands] + margin + starts)
+                for band, start, end, edits in _united(bands[found[0]], *found[1:]):
+                    yield int(patterns[band]), max(start - margin, 0), min(end - margin, len(text)), edits
+
+    def _index_seeds(self, least: int, stretches: np.ndarray) -> SeedIndex:
+        """The longest seeds of which any stretch, wherever it starts, holds two and more than it may have edits."""
+        size, needed = min(self._q, LONGEST_SEED), np.maximum(self._allowed[stretches] + 1, 2)
+        while least < self._longest and ((stretches + 1) // size - 1 < needed).any():
+            size -= 1
+        return SeedIndex(self._codes, self._bounds, size, np.where(self._lengths > least, size, self._lengths % size))
 
     def _short_hashes(self, codes: np.ndarray) -> np.ndarray:
         hashes = _gram_hashes(codes, self._short_q)
         hashes >>= 16
         return hashes.astype(np.uint16)
 
-    def _promising_bands(
-        self, places: np.ndarray, hashes: np.ndarray, firsts: np.ndarray, counts: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The pattern and lowest diagonal of each band that has as many hits as a copy must have."""
-        entries = ranges(firsts, counts)
-        equal = self._hashes.take(entries) == np.repeat(hashes, counts)
-        entries, places = entries[equal], np.repeat(places, counts)[equal]
-        bands, within = np.divmod(places - self._offset_of.take(entries), self._band_step)
-        size = len(self._lengths)
-        cells = bands * size + self._pattern_of.take(entries)
-        cells, hits = np.unique(np.concatenate([cells, cells[within < self.most_edits] - size]), return_counts=True)
-        bands, patterns = np.divmod(cells, size)
-        enough = hits >= self._least_hits.take(patterns)
-        return patterns[enough], bands[enough] * self._band_step
+    def _seeded_bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In batches, the pattern and lowest diagonal of each band that holds a seed."""
+        size, cells = len(self._lengths), []
+
+        def batch() -> tuple[np.ndarray, np.ndarray]:
+            bands, patterns = np.divmod(np.unique(np.concatenate(cells)), size)
+            cells.clear()
+            return patterns, bands * self._band_step
+
+        for patterns, diagonals in self._seeds.hits(text):
+            bands, within = np.divmod(diagonals, self._band_step)
+            cells += [own := bands * size + patterns, own[within < self.most_edits] - size]
+            if sum(map(len, cells)) >= _SEEDS_AT_ONCE:
+                yield batch()
+        if cells:
+            yield batch()
 
     def _promising_starts(self, text: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray) -> Iterator[np.ndarray]:
         """Batches of bands, and of the places in their patterns from which a stretch lacks few enough grams."""

@@ -39,7 +39,7 @@ def edited(random, text, edits, alphabet):
 
 
 def benchmark(spark, rows=None):
-    odd = [(None, None), (7, ""), (8, "too short"), (1, ITEMS[1])]
+    odd = [(None, None), (7, ""), (8, " ?! "), (1, ITEMS[1])]
     return frame(spark, "item_id long, text string", [*enumerate(ITEMS), *odd] if rows is None else rows)
 
 
@@ -85,6 +85,39 @@ def test_every_stretch_within_its_budget_is_found_and_no_other(alphabet):
     assert outcomes == {True, False}
 
 
+@pytest.mark.parametrize("alphabet", ["abcdefghijklmnopqrstuvwxyz ", "aбc語😀 "])
+def test_seeds_survive_edits_that_are_spread_to_spoil_them(alphabet):
+    """With the production lengths, and made-up damage that uses up the budget at regular distances."""
+    random = Random(alphabet)
+    patterns = ["".join(random.choices(alphabet, k=length)) for length in (32, 39, 40, 47, 71, 72, 80, 200, 288)]
+    index = PatternIndex(patterns, 8, 0.1, 72)
+    for _ in range(700):
+        number, at_once, distance = random.randrange(len(patterns)), random.choice([1, 1, 2, 3]), random.choice([8, 9])
+        size = min(random.choice([72, 80, 81, 90, 100]), len(patterns[number]))
+        letters = list(patterns[number][random.randint(0, len(patterns[number]) - size) :][:size])
+        first, change = random.randrange(16), random.choice(["", "#", "#{}", None])
+        for edit in range(size // 10):
+            place = min(first + edit // at_once * at_once * distance + edit % at_once, size - 1)
+            letters[place] = (random.choice(["", "#", "#{}"]) if change is None else change).format(letters[place])
+        assert number in {copy[0] for copy in index.search(codes("".join(letters)))}
+
+
+def test_short_items_are_found_whole_between_word_boundaries(spark):
+    items = [(1, "What is the capital of France?"), (2, "2+2"), (3, "法国的首都"), (4, "2 + 2"), (5, ITEMS[1])]
+    texts = {
+        "What is the capital of France?": [(1, 0, 29, 0)],
+        "😀 Q: what IS the\ncapital of france": [(1, 5, 34, 0)],
+        "What is the capital of Frances?": [],
+        "Somewhat is the capital of France": [],
+        "What is the capital of Greece?": [],
+        "12+2 or 2+21 or 2+2": [(2, 16, 19, 0), (4, 16, 19, 0)],
+        "请问法国的首都是哪里": [(3, 2, 7, 0)],
+    }
+    for known in (items, items[:-1]):
+        found = contamination(documents(spark, enumerate(texts)), benchmark(spark, known)).orderBy("doc_id")
+        assert [row.matches for row in found.collect()] == list(texts.values())
+
+
 def test_a_quote_is_found_wherever_it_starts(spark):
     item, filler = ITEMS[0][:-1], prose(Random(6), 20)
     quotes = [item[start : start + size] for size in (72, 110) for start in range(len(item) - size + 1)]
@@ -115,7 +148,7 @@ def test_planted_passages_are_found_and_clean_texts_left_alone(spark, windows_pe
         5: (f"{prose(random, 100_000)} {ITEMS[2]} {filler} {ITEMS[1]}", [1, 2]),
     }
     half = len(ITEMS[1]) // 2
-    clean = [(6, filler + ITEMS[0][130:190]), (7, ITEMS[1][:half]), (8, ITEMS[1][half:]), (9, "too short"), *odd_rows()]
+    clean = [(6, filler + ITEMS[0][130:190]), (7, ITEMS[1][:half]), (8, ITEMS[1][half:]), (9, " ?! "), *odd_rows()]
     docs = documents(spark, [(doc_id, text) for doc_id, (text, _) in leaks.items()] + clean).orderBy("doc_id")
     found = contamination(docs, benchmark(spark), Matching(windows_per_block=windows_per_block)).collect()
     items = {row.doc_id: sorted({match.item_id for match in row.matches}) for row in found if row.contaminated}

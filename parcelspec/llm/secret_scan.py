@@ -1,10 +1,10 @@
 """Finding secrets in text: known shapes by pattern, and unknown ones by their randomness.
 
-Every long token that some encoding can spell is tested against the hypothesis that it is random. The
-Benjamini-Hochberg procedure, run over the whole corpus, then dismisses the tokens that are too orderly,
-such that only a set share of the dismissed ones is expected to be random after all. What it does not
-dismiss is reported. The tests grow sharper with length and most tokens are short, so the procedure runs
-apart for each encoding and class of length: a flood of long words cannot move the bar for keys.
+Every token, of any length, is tested against the hypothesis that it is ordinary text; see `ordinary_tokens`.
+Its p-value stands only if the battery in `randomness` then finds no order in it for its encoding, which rules
+out counting sequences, repeats and the like. The Benjamini-Hochberg procedure, run over the whole corpus,
+reports tokens such that only a set share of the reports is expected to be ordinary. Evidence grows with length
+and most tokens are short, so it runs apart for each class of length: common words cannot move the bar for keys.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspec.llm.batches import per_document, per_text
-from parcelspec.llm.randomness import ENCODINGS, infer_encoding, p_value
+from parcelspec.llm.characters import Characters, owners
+from parcelspec.llm.ordinary_tokens import LEVELS_PER_BIT, Evidence
+from parcelspec.llm.randomness import infer_encoding, p_value
 from parcelspec.storage.scratch import stage
 
 # Known shapes, in the order in which equal starts are listed. Each pattern's group is the secret, which
@@ -34,28 +36,26 @@ PATTERNS = {
 RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
 
-# Lengths are classed by half powers of two.
-_LENGTH_CLASSES = 64
-# P-values are rounded up to powers of 2 ** (1 / _LEVELS_PER_BIT), so that a small table can rank them all.
-_LEVELS_PER_BIT = 16
-_DEEPEST_LEVEL = 64 * _LEVELS_PER_BIT
+# No corpus needs more evidence than this.
+_DEEPEST_LEVEL = 64 * LEVELS_PER_BIT
 
-_FINDINGS = "findings array<struct<start: int, kind: int, end: int, stratum: int, level: int>>"
+_FINDINGS = "findings array<struct<start: int, kind: int, end: int, stratum: int, level: int>>, tested array<int>"
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, shortest: int = 20) -> DataFrame:
+def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, significance: float = 0.005) -> DataFrame:
     """For every row: `doc_id` and `spans` (`kind`, `start`, `end`), by start and then as in `KINDS`.
 
     Places are code points and ends are excluded. Matches of one pattern are leftmost and do not overlap;
-    other spans may. Tokens of `shortest` characters or more are tested for randomness, and no test ever
-    removes a pattern's span. Null and empty texts have no spans, repeated rows and null ids are kept,
-    and no rows give no rows. Texts are read once and never shuffled.
+    other spans may. The battery wrongly dismisses a share `significance` of random tokens at most, and no test
+    ever removes a pattern's span. Null and empty texts have no spans, repeated rows and null ids are kept,
+    and no rows give no rows. Texts are read once, whole, and never shuffled.
     """
-    scanned = stage(per_document(docs, per_text("text", partial(_scan, shortest=shortest), _FINDINGS)), "findings")
-    bars = _dismissal_levels(scanned, false_discovery_rate)
+    scan = partial(_scan, evidence=Evidence(), rate=false_discovery_rate, significance=significance)
+    scanned = stage(per_document(docs, per_text("text", scan, _FINDINGS)), "findings")
+    bars = _discovery_levels(scanned, false_discovery_rate)
 
     def stands(finding: Column) -> Column:
-        return F.coalesce(finding.level < F.try_element_at(bars, finding.stratum), F.lit(True))
+        return finding.stratum.isNull() | (finding.level >= F.try_element_at(bars, finding.stratum))
 
     def span(finding: Column) -> Column:
         kind = F.lit(list(KINDS))[finding.kind]
@@ -64,30 +64,34 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, shortest:
     return scanned.select("doc_id", F.transform(F.sort_array(F.filter("findings", stands)), span).alias("spans"))
 
 
-def _dismissal_levels(scanned: DataFrame, rate: float) -> Column:
-    """A map from stratum to the level of the largest p-value that Benjamini-Hochberg rejects in it."""
-    tallies = scanned.select(F.inline("findings")).where("stratum IS NOT NULL").groupBy("stratum", "level").count()
-    stratum = Window.partitionBy("stratum")
-    rank, tests = F.sum("count").over(stratum.orderBy(F.desc("level"))), F.sum("count").over(stratum)
-    rejected = tallies.withColumn("rejected", F.pow(2.0, -F.col("level") / _LEVELS_PER_BIT) <= rate * rank / tests)
-    bars = rejected.where("rejected").groupBy("stratum").agg(F.min("level")).collect()
+def _discovery_levels(scanned: DataFrame, rate: float) -> Column:
+    """A map from class of length to the level of the largest p-value that Benjamini-Hochberg reports in it."""
+    tests = scanned.select(F.posexplode("tested").alias("stratum", "tests")).groupBy("stratum").sum("tests")
+    tallies = scanned.select(F.inline("findings")).groupBy("stratum", "level").count().join(tests, "stratum")
+    share = F.sum("count").over(Window.partitionBy("stratum").orderBy(F.desc("level"))) / F.col("sum(tests)")
+    judged = tallies.withColumn("reported", F.pow(2.0, -F.col("level") / LEVELS_PER_BIT) <= rate * share)
+    bars = judged.where("reported").groupBy("stratum").agg(F.min("level")).collect()
     return F.create_map(*(F.lit(value) for bar in bars for value in bar)).cast("map<int, int>")
 
 
-def _scan(texts: pa.Array, shortest: int) -> list[list[list[tuple]]]:
+def _scan(texts: pa.Array, evidence: Evidence, rate: float, significance: float) -> tuple[list, list]:
+    """Each text's findings, and how many tokens it has in each class of length, which are half powers of two."""
     findings = [[] for _ in range(len(texts))]
     for kind, (pattern, least) in enumerate(PATTERNS.values()):
         for row, match in _matches(texts, pattern):
             if len(match[1]) >= least:
                 findings[row].append((match.start(1), kind, match.end(1), None, None))
-    plain = re.compile(f"[A-Za-z0-9]{{{shortest},}}")
-    for row, match in _matches(texts, f"[A-Za-z0-9+/_-]{{{shortest},}}"):
-        # A key often follows a prefix or sits in a path, so the parts of a token are tested as well.
-        for start, end in {match.span(), *(part.span() for part in plain.finditer(match.string, *match.span()))}:
-            if encoding := infer_encoding(token := match.string[start:end]):
-                stratum = list(ENCODINGS).index(encoding) * _LENGTH_CLASSES + int(2 * math.log2(len(token)))
-                findings[row].append((start, KINDS.index(RANDOM), end, stratum, _level(p_value(token, encoding))))
-    return [findings]
+    chars = Characters(texts)
+    starts, ends, levels = evidence.of_tokens(chars.codes)
+    rows, strata = owners(chars.bounds).take(starts), (2 * np.log2(ends - starts)).astype(np.int64)
+    # A p-value above the rate is never reported, whatever the battery would say.
+    for token in np.flatnonzero(levels >= -math.log2(rate) * LEVELS_PER_BIT):
+        spelled = chars.codes[starts[token] : ends[token]].tobytes().decode("utf-32-le")
+        if p_value(spelled, infer_encoding(spelled)) > significance:
+            start, level = starts[token] - chars.bounds[rows[token]], min(levels[token], _DEEPEST_LEVEL)
+            findings[rows[token]].append((start, KINDS.index(RANDOM), start + len(spelled), strata[token], level))
+    classes = strata.max(initial=0) + 1
+    return findings, list(np.bincount(rows * classes + strata, minlength=len(texts) * classes).reshape(-1, classes))
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
@@ -95,7 +99,3 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
     for row in np.flatnonzero(pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)):
         for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
             yield row, match
-
-
-def _level(chance: float) -> int:
-    return min(int(-math.log2(chance) * _LEVELS_PER_BIT), _DEEPEST_LEVEL) if chance > 0 else _DEEPEST_LEVEL

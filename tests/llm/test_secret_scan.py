@@ -1,11 +1,16 @@
 """Secret scanning. Every key, password and token here is made up for the tests."""
 
+import math
+import re
+from collections import defaultdict
+from functools import cache
+from itertools import product
 from random import Random
 
 import numpy as np
 import pytest
 
-from parcelspec.llm import randomness
+from parcelspec.llm import ordinary_tokens, randomness
 from parcelspec.llm.secret_scan import find_secrets
 from tests.comparing import assert_rows
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose
@@ -67,15 +72,83 @@ def test_random_keys_are_found_among_long_words_and_names(spark):
     assert not [span for spans in found[len(keys) :] for span in spans if span[0] == "random"]
 
 
-def test_orderly_tokens_move_the_bar_only_for_their_own_length(spark):
-    random = Random(2)
-    keys = [key(random, "base62", 40) for _ in range(3000)]
-    doubtful = next(token for token in keys if 0.002 < randomness.p_value(token, "base62") < 0.005)
+def ordinary_names(random, count):
+    """Identifiers, paths and versions as programmers write them."""
+    words = "xml http json sql utf8 sha256 x509 ipv6 request upload server push handler date time max ctx buf".split()
+    forms = [
+        lambda own: "".join(random.choice([word.title(), word.title(), word.upper()]) for word in own) + "V2",
+        lambda own: own[0] + "".join(map(str.title, own[1:])),
+        lambda own: "_".join(own).upper(),
+        lambda own: "/usr/lib64/" + "/".join(own),
+        lambda own: f"{own[0]}-{random.randrange(20)}_{random.randrange(99)}-rc{len(own)}-cp312-linux_x86_64",
+    ]
+    return [random.choice(forms)(random.sample(words, random.randint(2, 6))) for _ in range(count)]
 
+
+@cache
+def character_cost(earlier, before, character):
+    in_run = any(earlier in kind and before in kind for kind in ordinary_tokens.KINDS)
+    return int(-16 * math.log2(ordinary_tokens.chance(before, in_run, character)))
+
+
+def plain_cost(token):
+    return sum(map(character_cost, f"  {token}", f" {token}", token))
+
+
+def plain_discoveries(texts, rate=0.01, significance=0.005):
+    """Each token weighed character by character, and then the Benjamini-Hochberg procedure from its definition."""
+    by_length = defaultdict(list)
+    for doc_id, text in texts:
+        shapes = ("[A-Za-z0-9+/_-]+", "[A-Za-z0-9]+")
+        for start, end in {match.span() for shape in shapes for match in re.finditer(shape, text or "")}:
+            token, chance = text[start:end], 1
+            if len(token) > 6 and (encoding := randomness.infer_encoding(token)):
+                bits = len(token) * math.log2(len("".join(randomness.ENCODINGS[encoding])))
+                cost = plain_cost(token.lower() if token.isupper() else token)
+                chance = 2 ** -(max(math.floor(min(cost - 16 * (bits + 3), 16 * (bits - 36))), 0) / 16)
+                chance = chance if chance < 1 and randomness.p_value(token, encoding) > significance else 1
+            by_length[int(2 * math.log2(len(token)))].append((chance, doc_id, start, end))
+    for tests in map(sorted, by_length.values()):
+        passing = [rank for rank, (chance, *_) in enumerate(tests, 1) if chance <= rate * rank / len(tests)]
+        yield from (found[1:] for found in tests[: max(passing, default=0)])
+
+
+def test_the_chances_of_ordinary_characters_add_up():
+    for context in product(" aAbB7_", (False, True)):
+        assert sum(ordinary_tokens.chance(*context, own) for own in "".join(ordinary_tokens.KINDS)) == pytest.approx(1)
+
+
+def test_reports_are_those_of_a_plain_benjamini_hochberg_procedure(spark):
+    random = Random(4)
+    tokens = [key(random, encoding, length) for encoding in randomness.ENCODINGS for length in [*range(2, 30)] * 2]
+    texts = list(enumerate(f"é {prose(random, 3)} {token}" for token in tokens + ordinary_names(random, 300)))
+    found = find_secrets(documents(spark, texts)).selectExpr("doc_id", "inline(spans)").where("kind = 'random'")
+    assert_rows(found.drop("kind"), expected := list(plain_discoveries(texts)))
+    assert len(tokens) / 3 < len(expected) < len(tokens)
+
+
+def test_few_reports_are_wrong_where_names_far_outnumber_keys(spark):
+    random = Random(5)
+    keys = [key(random, encoding, length) for encoding in randomness.ENCODINGS for length in (24, 32, 40) * 10]
+    reported = [bool(dict(spans).get("random")) for spans in secrets_in(spark, keys + ordinary_names(random, 12_000))]
+    right, wrong = sum(reported[: len(keys)]), sum(reported[len(keys) :])
+    assert right >= 0.9 * len(keys) and wrong <= 0.01 * (right + wrong)
+
+
+def test_length_alone_neither_hides_a_key_nor_makes_one(spark):
+    names = ["XMLHttpRequestUploadV2", "ISO8601DateTimeFormatter", "HTTP2ServerPushHandler", "#3fa9c2", "SW1A1AA"]
+    short = [key(Random(seed), "base62", 16) for seed in range(200)]
+    found = secrets_in(spark, short + names)
+    # Sixteen characters are little evidence, so some such keys do look like names.
+    assert np.mean([spans == [("random", token)] for token, spans in zip(short, found)]) > 0.75
+    assert not any(found[len(short) :])
+
+
+def test_ordinary_tokens_move_the_bar_only_for_their_own_length(spark):
     def reported(flood):
-        return bool(secrets_in(spark, [doubtful, " ".join(keys[:30]), f"{flood} " * 300])[0])
+        return bool(secrets_in(spark, ["x7Qk2ZpV9", f"{flood} " * 30_000])[0])
 
-    assert reported("a" * 22) and not reported("a" * 40)
+    assert reported("a" * 22) and not reported("a" * 9)
 
 
 def test_a_key_behind_a_prefix_at_the_end_of_a_long_text(spark):

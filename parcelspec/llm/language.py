@@ -99,8 +99,9 @@ def language_of(text: Column | str, model: LanguageModel, switch_penalty: float
     """A struct of `lang_pred`, `score` and `spans` (`lang`, `start`, `end` in code points, end excluded).
 
     `lang_pred` is the language whose spans hold most letters; on a tie, the one with more training
-    text. `score` is the expected share of the letters that are in that language. A text that is null
-    or has no letter gives `und`, 0 and no spans, as does any text under a model without languages.
+    text. `score` is the expected share of the letters that are in that language; those of a script in
+    which no known language is written count for none. A text that is null or has no letter gives `und`,
+    0 and no spans, as does any text under a model without languages.
     `switch_penalty` is in nats: the higher it is, the longer a foreign passage must be to get a span.
     """
     fields = "lang_pred string, score double, spans array<struct<lang: string, start: int, end: int>>"
@@ -187,11 +188,12 @@ def _label(texts: pa.Array, model: LanguageModel, penalty: int) -> tuple:
     lasts, span_text = np.append(firsts[1:], len(text_of)) - 1, text_of[firsts]
 
     letters = np.add.reduceat(words.lengths, firsts)
+    legible = np.add.reduceat(words.lengths * model.written_in.any(0)[scripts].take(words.ids), firsts)
     evidence = np.add.reduceat(scores, firsts, 1, dtype=np.int64) / STEPS_PER_NAT
     odds = np.exp(evidence - evidence.max(0))
     labelled, expected = np.zeros((2, len(texts), len(model.languages)))
     np.add.at(labelled, (span_text, labels), letters)
-    np.add.at(expected, span_text, (letters * odds / odds.sum(0)).T)
+    np.add.at(expected, span_text, (legible * odds / odds.sum(0)).T)
     best, total = labelled.argmax(1), labelled.sum(1)
 
     names = pa.array([*model.languages, UNDETERMINED])

@@ -1,5 +1,7 @@
 """Language identification, by held-out accuracy and against a plain Viterbi. The languages are made up."""
 
+import re
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -57,9 +59,41 @@ def test_spans_of_mixed_text(spark, model):
     assert [span.lang for span in other.spans] == ["en"]
 
 
-def test_an_unknown_script_is_no_evidence(spark, model):
-    (found,) = identified(spark, model, ["漢字 ελληνικά"])
-    assert (found.lang_pred, found.score) == ("en", 0.25)
+def test_an_unknown_script_counts_for_no_language_however_few_there_are(spark, model):
+    english = prose(Random(4), 50)
+    for known in (model, language.train(documents(spark, [(1, english, "en")]))):
+        alone, mixed = identified(spark, known, ["漢字 ελληνικά", f"{english} {'λ' * sum(map(str.isalpha, english))}"])
+        assert (alone.lang_pred, alone.score, mixed.score) == ("en", 0, pytest.approx(0.5))
+
+
+def plain_word_scores(word, model, penalty):
+    def gram_hash(gram):
+        value = 0
+        for length, code in enumerate(gram, 1):
+            value = ((value ^ value >> 15) + code + (length << 24)) * 0x9E3779B1 % 2**32 if code is not None else 0
+        return value >> 32 - language.GRAM_BITS
+
+    codes = [*[None] * 3, *map(ord, word.lower()), 0]
+    hashes = [gram_hash(codes[end - size : end]) for size in (1, 2, 3, 4) for end in range(4, len(codes) + 1)]
+    script = 1 + list(language.SCRIPTS).index("Latin" if word < "Α" else "Cyrillic")
+    possible = {lang: model.weights[lang, hashes].sum() for lang in np.flatnonzero(model.written_in[:, script])}
+    steps = {lang: round(16 * max(total - max(possible.values()), -6)) for lang, total in possible.items()}
+    return [steps.get(lang, -2 * penalty - 1) for lang in range(len(model.languages))]
+
+
+def test_labels_are_the_best_of_all_labellings_of_plainly_scored_words(spark, model):
+    random, penalty = Random(5), 4 * 16
+    texts = [" ".join(prose(random, 1, random.choice([*SYLLABLES])).title() for _ in range(5)) for _ in range(60)]
+    found = language.identify(documents(spark, enumerate(texts)), model, switch_penalty=4).orderBy("doc_id").collect()
+    for text, row in zip(texts, found):
+        words = list(re.finditer(r"\w+", text))
+        scores = [plain_word_scores(word[0], model, penalty) for word in words]
+
+        def total(labels):
+            return sum(own[label] for own, label in zip(scores, labels)) - penalty * np.count_nonzero(np.diff(labels))
+
+        chosen = [next(span.lang for span in row.spans if span.start <= word.start() < span.end) for word in words]
+        assert total(list(map(model.languages.index, chosen))) == max(map(total, product(range(4), repeat=5)))
 
 
 def test_odd_rows(spark, model):

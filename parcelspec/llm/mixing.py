@@ -84,6 +84,18 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
     return draw(placed, quotas, recipe).select("row.*")
 
 
+def training_order(docs: DataFrame, seed: int) -> DataFrame:
+    """Every row's `doc_id` and `text`, with a `position` from 0 to 1 at which a trainer should read it.
+
+    Positions are uniform for every source, so any stretch has the whole mixture's weights. The n copies of
+    a row lie exactly 1 / n apart. They depend only on the seed and the rows, null ids and texts included.
+    """
+    start = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), "doc_id", "text"), 11) / 2**53
+    counted = docs.groupBy("doc_id", "text").count().withColumn("start", start)
+    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+    return copies.selectExpr("doc_id", "text", "(start + copy) / count AS position")
+
+
 def sized(docs: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
     """Every row's `doc_id`, `path` and `n_tokens`, computed now."""
     rows = docs.select("doc_id", recipe.path().alias("path"), tokens.cast("long").alias("n_tokens"))

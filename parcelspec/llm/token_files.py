@@ -1,6 +1,6 @@
 """Token ids as Arrow IPC files of equal-length sequences, which a trainer can map into memory.
 
-Documents are laid end to end in order of `doc_id`, each followed by an end id, and cut into sequences.
+Documents are laid end to end in a chosen order, each followed by an end id, and cut into sequences.
 A file is an Arrow stream of record batches with the footer that allows random access. Its columns:
 
 - `input_ids`: a fixed-size list of 16-bit ids, or 32-bit ones if the vocabulary needs them.
@@ -45,22 +45,23 @@ class Layout:
     padding_id: int = 0
 
 
-def write_tokens(docs: DataFrame, folder: str, encoder: Encoder, layout: Layout) -> DataFrame:
-    """Encode every row into a folder that all executors reach and that holds no finished output yet.
+def write_tokens(docs: DataFrame, folder: str, encoder: Encoder, layout: Layout, order: str = "doc_id") -> DataFrame:
+    """Encode every row, by the column `order`, into a folder that all executors reach and that holds no output yet.
 
     Returns the `manifest`. There is one file per shuffle partition that has rows. A null or empty text
-    is just the end id, and a long one runs on through as many sequences as it needs. Rows with equal ids
-    are all written, in order of their texts' hashes; null ids come last. No rows give no files.
+    is just the end id, and a long one runs on through as many sequences as it needs. Tied rows are all
+    written, by id and then by their texts' hashes; nulls come last. No rows give no files.
     """
     spark = docs.sparkSession
     files = Files(spark, folder)
     files.make_folder(folder)
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    names = list(dict.fromkeys([order, "doc_id"]))
+    rows = docs.withColumn("doc_id", F.col("doc_id").cast("long")).select(*names, whole_text("text").alias("text"))
+    keys = [*map(F.asc_nulls_last, names), F.xxhash64("text")]
     # Ranging last by where a row came from spreads even the copies of a single row.
-    ranged = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    ranged = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*keys, "origin")
     write = partial(_write_shard, folder=files.qualified(folder), encoder=encoder, layout=layout)
-    ranged.drop("origin").sortWithinPartitions(*order).mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
+    ranged.drop("origin").sortWithinPartitions(*keys).mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
     return manifest(spark, folder)
 
 

@@ -1,7 +1,10 @@
 """Budgets worked by hand, and the drawn rows against sorting every epoch."""
 
+from collections import Counter
+from itertools import product
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +38,34 @@ def test_shortages_go_to_siblings_before_ancestors(spark, tokens, max_epochs, qu
     assert {"/".join(path): quota for path, quota in found} == dict(zip(AVAILABLE, quotas))
 
 
+@pytest.mark.parametrize("budget", [700, 5000])
+def test_quotas_match_handing_out_one_token_at_a_time(spark, budget):
+    random = Random(budget)
+    room = {leaf: random.choice([5, 40, 900]) for leaf in product(["web", "books"], ["en", "de", "fr"], "abcd")}
+    given = Counter()
+    for _ in range(budget):
+        path = ()
+        for level in TREE:
+            nodes = {leaf[: len(path) + 1] for leaf in room if leaf[: len(path)] == path and given[leaf] < room[leaf]}
+            path = min(sorted(nodes), key=lambda node: (given[node] + 0.5) / level.weights.get(node[-1], 1))
+            given[path] += 1
+    leaves = frame(spark, "path array<string>, available long", [(list(leaf), size) for leaf, size in room.items()])
+    quotas = {tuple(path): quota for path, quota in mixing.allocate(leaves, Recipe(TREE, budget)).collect()}
+    # The two round differently, by up to one token on each level.
+    assert quotas == pytest.approx({leaf: given[leaf] for leaf in room}, abs=3) and sum(quotas.values()) == budget
+
+
+def test_the_training_order_spreads_copies_evenly_whatever_the_partitioning(spark):
+    rows = [(n, "x") for n in range(300) for _ in range(1 + n % 3)] + [(None, None)] * 4
+    found = mixing.training_order(documents(spark, rows), seed=1).collect()
+    assert_rows([row[:2] for row in found], rows)
+    for copies in grouped(found, lambda row: row.doc_id).values():
+        assert np.diff(sorted(row.position for row in copies)) == pytest.approx(1 / len(copies))
+    assert np.histogram([row.position for row in found], 4, (0, 1))[0] == pytest.approx(len(rows) / 4, rel=0.15)
+    assert_rows(mixing.training_order(documents(spark, rows).repartition(7), seed=1), found)
+    assert set(found).isdisjoint(mixing.training_order(documents(spark, rows), seed=2).collect())
+
+
 def test_uneven_shares_of_a_huge_budget_add_up_exactly(spark):
     leaves = frame(spark, "path array<string>, available long", [([name], 10**14) for name in "abcdefg"])
     found = mixing.allocate(leaves, Recipe([Level("source", {"a": 0.3})], 10**14 + 1)).collect()

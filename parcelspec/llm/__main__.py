@@ -18,6 +18,7 @@ JOBS = (
     jobs.benchmark_contamination,
     jobs.spelling_groups,
     jobs.source_mixture,
+    jobs.chat_digests,
     jobs.byte_pair_round_trip,
     jobs.tokenizer_agreement,
     jobs.token_file_contents,

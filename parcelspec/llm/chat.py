@@ -16,6 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelspec.operators.joins import skew_join
+from parcelspec.operators.ranking import number_rows
+from parcelspec.storage.scratch import stage
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
@@ -113,20 +117,19 @@ def format_conversations(
 ) -> DataFrame:
     """Training records from rows of `conv_id`, `turn`, `role` and `parts`; other columns are ignored.
 
-    A record has `conv_id`, `record_no`, `n_turns`, `formatted`, `loss_spans` (`start` and `end`, in code
-    points from 0, of the content of each turn of a trained role), `attachments` in the order of their
+    A record has `conv_id`, `record_no`, `n_records`, `n_turns`, `formatted`, `loss_spans` (`start` and `end`, in
+    code points from 0, of the content of each turn of a trained role), `attachments` in the order of their
     placeholders, and the `attachment_tokens` that these expand to.
 
-    Record n holds the turns numbered from n times `turns_per_record`, so an endless conversation is
-    spread over many records and tasks; joined in order they are the whole of it. Turns without a number
-    form a last record with a null `record_no`. Equal numbers are ordered by role and content, repeated
-    rows are all kept, and null ids form one conversation. No rows give no rows.
+    A conversation is cut into `n_records` of `turns_per_record` turns by their positions, however they are
+    numbered, so an endless one is spread over many tasks; joined in order, its records are the whole of it.
+    Turns without a number come last. Equal numbers are ordered by role and content, repeated rows are all
+    kept, and null ids form one conversation. No rows give no rows.
     """
-    header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
-    rows = format_turns(turns, visitor).withColumn("header", header)
-    record_no = F.expr(f"turn DIV {turns_per_record}").alias("record_no")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "content", "attachments", "header")))
-    records = rows.groupBy("conv_id", record_no).agg(in_order.alias("turns"))
+    header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")).alias("header")
+    said = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "content", "attachments", header)
+    rows = format_turns(turns, visitor).select("conv_id", said.alias("said"))
+    records = _records(rows, turns_per_record)
 
     def place(length: Column, spans: Column) -> Column:
         return F.struct(length.alias("length"), spans.alias("spans"))
@@ -143,6 +146,7 @@ def format_conversations(
     return records.select(
         "conv_id",
         "record_no",
+        "n_records",
         F.size("turns").cast("long").alias("n_turns"),
         F.array_join(written, "").alias("formatted"),
         F.aggregate("turns", beginning, advance).spans.alias("loss_spans"),
@@ -168,6 +172,24 @@ def trained_text(formatted: Column | str, loss_spans: Column | str) -> Column:
     return F.array_join(masked, "")
 
 
+def _records(rows: DataFrame, size: int) -> DataFrame:
+    """The `turns` of each record, in order. Only conversations of more than one record need a sort across tasks."""
+    in_order = F.sort_array(F.collect_list("said")).alias("turns")
+    # Inside an array, null ids are equal in a join as well.
+    keyed = rows.withColumn("key", F.array("conv_id"))
+    long = stage(keyed.groupBy("key").count().where(F.col("count") > size), "long-conversations")
+    short = skew_join(keyed, long, ["key"], "left_anti").repartition("conv_id").groupBy("conv_id").agg(in_order)
+    short = short.selectExpr("conv_id", "0L AS record_no", "1L AS n_records", "turns")
+    if long.isEmpty():
+        return short
+    # Sorting last by where a row came from spreads even the copies of a single turn.
+    spread = skew_join(keyed, long, ["key"]).withColumn("origin", F.spark_partition_id())
+    placed = number_rows(spread, ["conv_id", "said", "origin"], "place")
+    placed = skew_join(placed, placed.groupBy("key").agg(F.min("place").alias("first")), ["key"])
+    numbers = F.expr(f"(place - first) DIV {size} AS record_no"), F.expr(f"(count - 1) DIV {size} + 1 AS n_records")
+    return short.union(placed.groupBy("conv_id", *numbers).agg(in_order))
+
+
 def _whole(amount: Column) -> Column:
     """Rounded up, and at least one."""
     return F.greatest(F.ceil(amount), F.lit(1))

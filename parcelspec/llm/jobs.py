@@ -1,7 +1,7 @@
 """Each corpus operator applied to a whole table, with the production parameters.
 
-`source` is a folder with the Parquet tables `documents`, `labels`, `benchmark` and `pages`. Where an
-operator's output is bulky, the job reports digests of it, by which two runs can be compared.
+`source` is a folder with the Parquet tables `documents`, `labels`, `benchmark`, `pages` and `conversations`.
+Where an operator's output is bulky, the job reports digests of it, by which two runs can be compared.
 """
 
 from __future__ import annotations
@@ -39,6 +39,24 @@ SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM hashed WINDOW same AS (PARTITION BY text_sha256)
 """
 
+# What `chat_round_trip` computes from a table `turns`, for DuckDB.
+CHAT_ROUND_TRIP_SQL = r"""
+WITH filled AS (
+    SELECT conv_id, turn, coalesce(role, '') AS speaker, coalesce(text, '') AS words,
+           regexp_replace(words, '<(\\*\|)', '<\\\1', 'g') AS escaped
+    FROM turns
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(speaker || chr(10) || words || chr(10), '' ORDER BY turn NULLS LAST, speaker, escaped) AS said,
+           string_agg(if(speaker = 'assistant', words, ''), '' ORDER BY turn NULLS LAST, speaker, escaped) AS trained,
+           sum(length('<|im_start|><|im_end|>' || url_encode(speaker) || escaped) + 2) AS chars
+    FROM filled GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(trained) AS loss_chars, sha256(trained) AS loss_sha256,
+       CAST(chars AS BIGINT) AS formatted_chars
+FROM joined
+"""
+
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(literal(f"{source}/{name}.parquet"))
@@ -75,14 +93,14 @@ def token_file_contents(spark: SparkSession, source: str) -> DataFrame:
     return stored_tokens(table(spark, source, "documents"))
 
 
-def stored_tokens(docs: DataFrame, output: str | None = None) -> DataFrame:
+def stored_tokens(docs: DataFrame, output: str | None = None, order: str = "doc_id") -> DataFrame:
     """Write token files to `output` and read back each document's place, length and checksum.
 
     Without an output folder the files last only as long as the application.
     """
     spark = docs.sparkSession
     output = output or scratch_folder(spark, "tokens")
-    write_tokens(docs, output, Encoder(), production.TOKEN_LAYOUT)
+    write_tokens(docs, output, Encoder(), production.TOKEN_LAYOUT, order)
     return read_tokens(spark, output).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "file")
 
 
@@ -113,34 +131,38 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format turns of `conv_id`, `turn`, `role` and `text`, and digest what can be read back from that.
 
-    SHA-256 cannot be computed in parts, so unlike formatting itself this needs each conversation in one
-    task. Dealing the turns out that way from the start lets both steps share a single shuffle.
+    Null roles and texts are empty, and nulls, ties and repeats are ordered and kept as by `format_conversations`.
+    No rows give no rows. Records are formatted and read back in parallel. SHA-256 cannot be computed in parts,
+    so the records of a conversation that has several then meet in one task, which limits it to 2 GB.
     """
-    records = chat.format_conversations(turns.repartition("conv_id").withColumn("parts", chat.text_parts("text")))
-    parsed = records.withColumn("turns", chat.parse_turns("formatted"))
+    records = chat.format_conversations(turns.withColumn("parts", chat.text_parts("text")))
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    read = F.struct(
-        F.isnull("record_no"),
-        "record_no",
-        F.array_join(lines, "").alias("said"),
-        chat.trained_text("formatted", "loss_spans").alias("trained"),
+    read = records.withColumn("turns", chat.parse_turns("formatted")).withColumns({
+        "n_turns": F.size("turns").cast("long"),
+        "formatted_chars": F.length("formatted").cast("long"),
+        "said": F.array_join(lines, ""),
+        "trained": chat.trained_text("formatted", "loss_spans"),
+    })
+    in_order = F.sort_array(F.collect_list(F.struct("record_no", "said", "trained")))
+    joined = read.where("n_records > 1").groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        *(F.array_join(in_order[name], "").alias(name) for name in ("said", "trained")),
     )
-    whole = parsed.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-        F.sort_array(F.collect_list(read)).alias("read"),
-    )
-    said, trained = F.array_join("read.said", ""), F.array_join("read.trained", "")
-    return whole.select(
+    return read.where("n_records = 1").select(*joined.columns).union(joined).select(
         "conv_id",
         "n_turns",
-        F.sha2(said, 256).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
+        F.sha2("said", 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
     )
 
 
+def chat_digests(spark: SparkSession, source: str) -> DataFrame:
+    """Every conversation formatted for training, with digests of its turns and of the text under the loss mask."""
+    return chat_round_trip(table(spark, source, "conversations"))
+
+
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Every document's language and its spans. A third of the documents is held out of training."""
     docs, held_out = table(spark, source, "documents"), in_fold(3, 1)

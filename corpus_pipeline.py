@@ -1,7 +1,8 @@
 """From raw documents to token files: identify languages, deduplicate, decontaminate, mix and encode.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the source tables. All but the
-last return whole rows of `docs`, extra columns included, and give no rows for no rows.
+last return whole rows of `docs`, extra columns included, and give no rows for no rows. Every stage reads
+very long texts whole, and treats them like any other.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <source folder> <output folder>
 """
@@ -9,6 +10,7 @@ last return whole rows of `docs`, extra columns included, and give no rows for n
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,20 +18,29 @@ from pyspark.sql import functions as F
 from parcelspec.llm import language, production
 from parcelspec.llm.decontamination import decontaminate
 from parcelspec.llm.jobs import stored_tokens, table
-from parcelspec.llm.mixing import mix
+from parcelspec.llm.mixing import mix, training_order
 from parcelspec.llm.simhash import drop_near_duplicates
 from parcelspec.llm.tokenizing import Encoder
 from parcelspec.session import start_session
 from parcelspec.storage.scratch import stage
 
+log = logging.getLogger(__name__)
 
-def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the documents that declare a language, and keep those in which one language prevails.
 
-    Null texts and texts without letters go. A null `lang` is filled with the prediction. Repeated rows
-    and null ids stay. If no document declares a language, none can be identified and all go.
+def identify_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: language.LanguageModel | None = None
+) -> DataFrame:
+    """Keep the documents in which one language prevails, by `model` or else by those that declare a language.
+
+    Null texts and texts without letters go, as do texts mostly in a script of no known language. A null `lang`
+    is filled with the prediction. Repeated rows and null ids stay. If no language is known at all, nothing speaks
+    against any text with letters, so they all stay as they are, with a warning.
     """
-    found = language.language_of("text", language.train(docs))
+    model = model or language.train(docs)
+    if not model.languages:
+        log.warning("no document declares a language and no model was given; keeping all texts with letters")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.language_of("text", model)
     judged = docs.select(F.struct("*").alias("row"), found.alias("found"))
     kept = judged.where(F.col("found.score") >= production.LEAST_LANGUAGE_SCORE)
     filled = F.col("row").withField("lang", F.coalesce("row.lang", "found.lang_pred"))
@@ -59,12 +70,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write every row's token ids, repeats included, and return where each lies in the files.
+    """Write every row's token ids in a seeded order that spreads repeats, and return where each lies in the files.
 
-    A null text is just the end id, and null ids come last. Without `output` the files last only as
-    long as the application.
+    A null or empty text is just the end id, and null ids are written like any other. Without `output` the files
+    last only as long as the application.
     """
-    return stored_tokens(docs, output)
+    return stored_tokens(training_order(docs, production.mixture().seed), output, "position")
 
 
 STAGES = [
@@ -76,21 +87,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, model: language.LanguageModel | None = None
+) -> DataFrame:
     """Apply the stages to the `documents` table. Each reads what the one before wrote as Parquet."""
     docs = table(spark, sf_dir, "documents")
-    *selecting, (_, write) = STAGES
-    for name, select in selecting:
-        docs = stage(select(spark, docs, sf_dir), name)
-    return write(spark, docs, sf_dir, output)
+    options = {identify_languages: {"model": model}, write_token_files: {"output": output}}
+    for name, step in STAGES:
+        docs = stage(step(spark, docs, sf_dir, **options.get(step, {})), name)
+    return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the token files, their manifest and the document index")
+    parser.add_argument("--labelled", help="Parquet table of text and lang to learn from, instead of the documents")
     arguments = parser.parse_args()
-    index = run(start_session("corpus pipeline"), arguments.source, arguments.output)
+    spark = start_session("corpus pipeline")
+    model = language.train(spark.read.parquet(arguments.labelled)) if arguments.labelled else None
+    index = run(spark, arguments.source, arguments.output, model)
     index.write.parquet(f"{arguments.output}/documents")
 
 

@@ -73,7 +73,8 @@ def test_odd_rows_come_back_exactly_and_nothing_is_shuffled(spark):
     codec, rows = BytePairCodec.from_file(), odd_rows()
     found = documents(spark, rows).select("doc_id", codec.encode("text").alias("ids"))
     found = found.withColumn("text", codec.decode("ids"))
-    assert_rows(found, [(doc_id, library().encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows])
+    texts = [(doc_id, text or "") for doc_id, text in rows]
+    assert_rows(found, [(doc_id, library().encode_ordinary(text), text.encode()) for doc_id, text in texts])
     assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
     assert documents(spark, []).select(codec.decode(codec.encode("text"))).collect() == []
 

@@ -1,20 +1,25 @@
 """The corpus jobs on the sample tables, each against a plain computation or its labels."""
 
-import html
 import re
 import zlib
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from parcelspec.llm import jobs, production
 from parcelspec.llm.__main__ import main
+from parcelspec.llm.spelling import SPELLING_VARIANTS_SQL
 from parcelspec.session import configured
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.llm.test_byte_pairs import library
+from tests.llm.test_secret_scan import plain_discoveries
 from tests.llm.test_simhash import plain_fingerprint
+from tests.llm.test_token_alignment import plain_agreement
 from tests.llm.test_token_files import library_ids
+from tests.llm.test_wrappers import sample_article
 
 
 @pytest.fixture(scope="module")
@@ -46,17 +51,73 @@ def test_document_languages_match_held_out_labels(spark, source):
     assert np.mean([found[doc["doc_id"]].lang_pred == doc["lang"] for doc in held_out]) > 0.98
 
 
+@pytest.mark.together
+@pytest.mark.parametrize(
+    ("job", "table", "column", "folds", "fold"),
+    [(jobs.quality_scores, "labels", "quality", 4, 2), (jobs.document_languages, "documents", "lang", 3, 1)],
+)
+def test_changed_held_out_labels_move_no_prediction(spark, source, tmp_path, job, table, column, folds, fold):
+    for name in ("documents", "labels"):
+        rows = rows_of(source, name)
+        for row in rows if name == table else ():
+            if zlib.crc32(str(row["doc_id"]).encode()) % folds == fold:
+                row[column] = 1 - row[column] if column == "quality" else "xx"
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
+    assert_rows(job(spark, tmp_path), job(spark, source).collect())
+
+
+@pytest.mark.together
+def test_chat_digests_match_their_sql(spark, source):
+    sql = f"WITH turns AS (FROM conversations) FROM ({jobs.CHAT_ROUND_TRIP_SQL})"
+    assert_matches_sql(jobs.chat_digests(spark, source), sql, source)
+
+
+@pytest.mark.together
+def test_byte_pair_digests_are_those_of_the_library(spark, source):
+    def digested(doc):
+        ids = np.array(library().encode_ordinary(doc["text"]), "<u4")
+        return doc["doc_id"], len(ids), sha256(ids).hexdigest(), sha256(doc["text"].encode()).hexdigest()
+
+    assert_rows(jobs.byte_pair_round_trip(spark, source), map(digested, rows_of(source, "documents")))
+
+
+@pytest.mark.together
+def test_tokenizer_agreement_matches_a_plain_computation(spark, source):
+    rows = [(doc["doc_id"], doc["text"]) for doc in rows_of(source, "documents")]
+    assert_rows(jobs.tokenizer_agreement(spark, source), plain_agreement(rows))
+
+
+@pytest.mark.together
+def test_spelling_groups_match_their_sql(spark, source, tmp_path):
+    runs = (run for doc in rows_of(source, "documents") for run in re.findall("[A-Za-zÀ-ÿ]+", doc["text"]))
+    words = [run.encode().lower().decode() for run in runs]
+    pq.write_table(pa.table({"word": words}), tmp_path / "occurrences.parquet")
+    assert_matches_sql(jobs.spelling_groups(spark, source), SPELLING_VARIANTS_SQL, tmp_path)
+
+
 @pytest.mark.together
 def test_secret_spans_list_and_digest_the_patterns_matches(spark, source):
     found = {row.doc_id: row for row in jobs.secret_spans(spark, source).collect()}
-    shapes = {"assign": r'(?i)token = "([^"]+)', "access": "(AKIA[A-Z0-9]{16,})", "hex": "([0-9a-f]{24,})"}
+    shapes = {
+        "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        "access": ("AKIA[A-Z0-9]+", 0, 20),
+        "hex": ("[0-9a-f]+", 0, 24),
+    }
     for doc in rows_of(source, "documents"):
-        spans = [(*match.span(1), kind) for kind, shape in shapes.items() for match in re.finditer(shape, doc["text"])]
+        spans = [
+            (*match.span(group), kind)
+            for kind, (shape, group, least) in shapes.items()
+            for match in re.finditer(shape, doc["text"], re.ASCII)
+            if len(match[group]) >= least
+        ]
         listed = [f"{kind}:{start}:{end}" for start, end, kind in sorted(spans, key=lambda span: span[0])]
         row = found[doc["doc_id"]]
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(listed) and set(listed) <= set(row.spans.split(","))
-    assert sum(row.n_random for row in found.values()) > 0
+    added = [(doc_id, span) for doc_id, row in found.items() for span in row.spans.split(",") if "random" in span]
+    texts = [(doc["doc_id"], doc["text"]) for doc in rows_of(source, "documents")]
+    assert_rows(added, [(doc_id, f"random:{start}:{end}") for doc_id, start, end in plain_discoveries(texts)])
+    assert added
 
 
 @pytest.mark.together
@@ -69,8 +130,7 @@ def test_benchmark_contamination_flags_the_documents_that_quote_an_item(spark, s
 @pytest.mark.together
 def test_page_texts_are_the_blocks_of_the_articles(spark, source):
     def article(page):
-        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+        text = sample_article(page["html"])
         return page["page_id"], page["url"], text, len(text)
 
     assert_rows(jobs.page_texts(spark, source), map(article, rows_of(source, "pages")))

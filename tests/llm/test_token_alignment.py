@@ -61,7 +61,8 @@ def plain_agreement(rows):
         own = [(counts[a[-1], b[-1]], highest[b[-1]]) for a, b in groups]
         written = ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
         sums = sum(count == best for count, best in own), sum(count for count, _ in own)
-        yield doc_id, len(a_ids), len(b_ids), len(own), len(own), *sums, written and sha256(written.encode()).hexdigest()
+        digest = sha256(written.encode()).hexdigest() if written else ""
+        yield doc_id, len(a_ids), len(b_ids), len(own), len(own), *sums, digest
 
 
 @pytest.mark.parametrize("swapped", [False, True])
@@ -72,7 +73,8 @@ def test_overlaps_and_links_are_those_of_all_pairs_of_tokens(spark, swapped):
         sides = (*sides[2:], *sides[:2]) if swapped else sides
         a, b = (list(enumerate(pairwise([0, *ends]))) for ends in sides[1::2])
         overlaps = [(i, j) for i, ours in a for j, theirs in b if ours[0] < theirs[1] and theirs[0] < ours[1]]
-        expected.append((doc_id, *sides, overlaps, [(i, j) for i, ours in a for j, theirs in b if ours[1] == theirs[1]]))
+        links = [(i, j) for i, ours in a for j, theirs in b if ours[1] == theirs[1]]
+        expected.append((doc_id, *sides, overlaps, links))
     assert_rows(aligner.align(documents(spark, enumerate(TEXTS))), expected)
     assert 300 < sum(bool(row[1]) for row in expected) < 550
 

@@ -66,7 +66,8 @@ def test_a_filter_that_is_left_out_filters_nothing(spark, messy, job, choice, ev
 
 
 @pytest.mark.parametrize(
-    ("filters", "kept"), [({"flag": False}, [0]), ({"n": 0}, [0]), ({"n": 1}, [1]), ({"n": None, "flag": ()}, [0, 1, 2])]
+    ("filters", "kept"),
+    [({"flag": False}, [0]), ({"n": 0}, [0]), ({"n": 1}, [1]), ({"n": None, "flag": ()}, [0, 1, 2])],
 )
 def test_a_single_value_filters_even_if_it_is_false_or_zero(spark, filters, kept):
     rows = frame(spark, "n int, flag boolean", [(0, False), (1, True), (2, None)])

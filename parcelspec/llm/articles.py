@@ -17,10 +17,9 @@ from typing import NamedTuple
 
 from parcelspec.llm.page_trees import ARTICLE, BODY, FURNITURE, HEADER, LEAF, MAIN, NAMED, PLAIN, TITLED, Page
 
-# An element with the headline is the article if it has this share of the page's new text.
-_SHARE_WITH_HEADLINE = 1 / 3
-# Without a headline it needs this share of its parent's, and so many times the text that lies loose beside it.
-_SHARE_OF_PARENT, _TIMES_LOOSE_TEXT = 0.8, 10
+# The share of a page's new text that makes an element the article: if it is marked as one, if it has the
+# headline, and otherwise. Then it also needs so many times the text that lies loose around it.
+_SHARE_IF_MARKED, _SHARE_WITH_HEADLINE, _SHARE_OTHERWISE, _TIMES_LOOSE_TEXT = 0.25, 0.5, 0.8, 10
 _LISTS = ("dl", "ol", "ul")
 # What a box of furniture is commonly headed with.
 _FURNITURE_CAPTION = re.compile(
@@ -118,20 +117,23 @@ class _Reading:
         for node in reversed(range(1, len(weights))):
             weights[shape.parents[node]] += weights[node]
             headlines[shape.parents[node]] += headlines[node]
-        much, led = _SHARE_WITH_HEADLINE * weights[0], rank <= 1 and headlines[0] == 1
+        much, led = _SHARE_IF_MARKED * weights[0], rank <= 1 and headlines[0] == 1
         marked = [node for node, mark in enumerate(self.marks) if mark == ARTICLE]
         if marked := [node for node in marked if weights[node] > much or headlines[node] and rank <= 1]:
             return max(marked, key=lambda node: (led and headlines[node], weights[node]))
 
-        scope = 0
-        while inner := [node for node in shape.children[scope] if headlines[node] or not headlines[0]]:
+        mains = (node for node, mark in enumerate(self.marks) if mark == MAIN and weights[node])
+        scope, loose = max(mains, key=weights.__getitem__, default=0), 0
+        share = (_SHARE_WITH_HEADLINE if led and headlines[scope] else _SHARE_OTHERWISE) * weights[scope]
+        while inner := [node for node in shape.children[scope] if headlines[node] or not headlines[scope]]:
             best = max(inner, key=weights.__getitem__)
             beside = [node for node in shape.children[scope] if node != best and weights[node]]
-            loose = sum(weights[node] for node in beside if not shape.children[node])
-            needed = much if led else max(_SHARE_OF_PARENT * weights[scope], _TIMES_LOOSE_TEXT * loose)
-            # Sections, and elements that share a name, are parts of one whole.
+            loose += sum(weights[node] for node in beside if not shape.children[node])
+            needed = share if led and headlines[best] else max(share, _TIMES_LOOSE_TEXT * loose)
+            # Sections, elements that share a name, and those that were left unclosed are parts of one whole.
             is_part = shape.tags[best] == "section" or "." in shape.labels[best]
             has_twin = is_part and any(shape.labels[node] == shape.labels[best] for node in beside)
+            has_twin |= loose > 0 and not headlines[best] and shape.labels[best] == shape.labels[scope]
             if weights[best] <= needed or has_twin or shape.tags[best].startswith((LEAF, *_LISTS)):
                 break
             scope = best
@@ -140,6 +142,9 @@ class _Reading:
     def _content(self, article: int, constant: list[bool]) -> list[bool]:
         prose, fresh, shown = self._totals("prose"), self._totals("fresh"), [False] * len(self.blocks)
         self._fill(shown, article, True)
+        if self.blocks[first := self.spans[article].start].rank == BODY and self._best_rank(article) > 1:
+            # The headline may stand just outside the element that is marked as the article.
+            shown[:first] = [block.rank == TITLED for block in self.blocks[:first]]
         # Only where the article is no part of the page but all of it, a header in it is the site's.
         whole = self.spans[article] == self.spans[0]
         for node in self._furniture(article, (FURNITURE, HEADER) if whole else (FURNITURE,), fresh):

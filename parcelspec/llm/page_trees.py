@@ -44,13 +44,13 @@ FURNITURE_KINDS = frozenset(
 )
 # Words by which pages commonly name what surrounds an article, and words that only say how or where it stands.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments consent cookie cookies copyright "
-    "disqus footer gdpr masthead menu modal nav navbar navigation newsletter pagination popup promo related replies "
-    "reply share sharing sidebar signup sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
+    "copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "related replies reply share sharing sidebar signup sponsor sponsored subscribe toolbar topbar widget".split()
 )
 BOX_WORDS = frozenset(
-    "area articles banner bar block bottom box buttons container inner item left links list notice panel posts right "
-    "section slot thread top unit wrap wrapper".split()
+    "area articles bar block bottom box buttons container inner item left links list panel posts right section slot "
+    "thread top unit wrap wrapper".split()
 )
 
 # The marks of a node. `FURNITURE` is so by definition, and `NAMED` only by its class or id.

@@ -1,14 +1,14 @@
 """Yang's simple tree matching: the largest top-down, order-keeping pairing of equally labelled nodes.
 
 Subtrees of the same form pair node for node at once, and any two forms are compared only once, so the
-repeated rows of a table cost little. Where lists of children can be paired equally well in several ways,
-the children that share most blocks of text find each other. Lists are paired by Hirschberg's halving, in
+repeated rows of a table cost little. Where siblings of one label can be paired equally well in several ways,
+those that share most blocks of text find each other. Lists are paired by Hirschberg's halving, in
 memory that follows their lengths and in array operations that follow the product of their unequal parts.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import product, takewhile
@@ -38,8 +38,8 @@ def match_trees(page: Page, other: Page) -> list[int]:
     ours, theirs = map(forms.number, shapes)
     shared = frozenset(block.digest for block in page.blocks) & {block.digest for block in other.blocks}
 
-    def described(own: Page, form_of: list[int], nodes: list[int]) -> list[_Child]:
-        blocks = (own.blocks[own.spans[node]] for node in nodes)
+    def described(own: Page, form_of: list[int], nodes: list[int], alike: set[str]) -> list[_Child]:
+        blocks = (own.blocks[own.spans[node]] if own.shape.labels[node] in alike else () for node in nodes)
         return [_Child(form_of[node], shared & {b.digest for b in below}) for node, below in zip(nodes, blocks)]
 
     while waiting:
@@ -48,7 +48,8 @@ def match_trees(page: Page, other: Page) -> list[int]:
         partners[node : node + size] = range(partner, partner + size)
         if ours[node] != theirs[partner]:
             rows, columns = page.shape.children[node], other.shape.children[partner]
-            pairs = _pair_children(forms, described(page, ours, rows), described(other, theirs, columns))
+            alike = _repeated_labels(page.shape, rows) | _repeated_labels(other.shape, columns)
+            pairs = _pair_children(forms, described(page, ours, rows, alike), described(other, theirs, columns, alike))
             waiting += [(rows[row], columns[column]) for row, column in pairs]
     return partners
 
@@ -67,6 +68,10 @@ def place_nodes(page: Page, exemplar: Page) -> list[int]:
     return places
 
 
+def _repeated_labels(shape: Shape, nodes: list[int]) -> set[str]:
+    return {label for label, count in Counter(shape.labels[node] for node in nodes).items() if count > 1}
+
+
 class _Forms:
     """Numbers the distinct subtrees of shapes, and knows how many nodes of any two can be paired."""
 

@@ -233,6 +233,17 @@ def test_very_deep_pages_and_very_long_tables_are_aligned_whole(spark):
     assert_texts(spark, cases)
 
 
+def test_lone_pages_keep_every_part_of_their_article(spark):
+    lines = [f"Line {n}." for n in range(5000)]
+    assert_texts(spark, [
+        (None, "<title>Big news - Us</title><h1>Big news</h1><article>Story.</article><p>Imprint", "Big news\nStory."),
+        (None, "<div><h1>T</h1><p>A long lead.</div><div><p>A longer body.</div>", "T\nA long lead.\nA longer body."),
+        (None, "<article><h1>T</h1><p>One, two.<div class=notice>Cookies!</div><p>Three.", "T\nOne, two.\nThree."),
+        (None, "<div>Long words about the site.</div><main><p>Short.</main>", "Short."),
+        (None, "<div>".join(["", *lines]), "\n".join(lines)),
+    ])
+
+
 def test_odd_pages(spark):
     long = [prose(Random(n), 12) for n in range(6000)]
     cases = [(None, ""), ("", ""), ("<nav>x</nav>", ""), ("plain  text", "plain text"), ("<div>" * 5000 + "x", "x")]

@@ -12,7 +12,7 @@ WITH billed AS (
     GROUP BY tracking_number
 )
 SELECT billed.*, charge, scale_weight,
-    TRY_CAST(bulk AS DECIMAL(18, 2)) AS dim_weight, TRY_CAST(due AS DECIMAL(18, 2)) AS due_weight,
+    bulk::DECIMAL(38, 2) AS dim_weight, due::DECIMAL(38, 2) AS due_weight,
     CASE sign((billed_weight * 100)::HUGEINT - due * 100)
         WHEN 1 THEN 'over' WHEN -1 THEN 'under' WHEN 0 THEN 'agree' ELSE 'no_box' END AS status
 FROM billed

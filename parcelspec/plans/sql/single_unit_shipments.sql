@@ -5,6 +5,6 @@ WITH pairs AS (
 )
 SELECT tran_date, inv_date, tracking_number, sku, uom_code, uom_quantity,
     max(weight) AS weight, max(height) AS height, max(length) AS length, max(width) AS width,
-    place::INT AS invoice_rank
+    place::BIGINT AS invoice_rank
 FROM pairs
 GROUP BY ALL

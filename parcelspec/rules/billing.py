@@ -122,8 +122,8 @@ def weight_audit(ups_parcels: DataFrame, boxes: DataFrame, divisor: Decimal) ->
         "billed_weight",
         "charge",
         "scale_weight",
-        f"try_cast(bulk AS {AMOUNT_SQL}) AS dim_weight",
-        f"try_cast({due} AS {AMOUNT_SQL}) AS due_weight",
+        "CAST(bulk AS DECIMAL(38, 2)) AS dim_weight",
+        f"CAST({due} AS DECIMAL(38, 2)) AS due_weight",
         f"""CASE WHEN bulk IS NULL THEN 'no_box' WHEN billed_weight > {due} THEN 'over'
             WHEN billed_weight < {due} THEN 'under' ELSE 'agree' END AS status""",
     )

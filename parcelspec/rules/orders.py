@@ -55,7 +55,7 @@ def single_unit_shipments(invoice_totals: DataFrame, lines: DataFrame) -> DataFr
 
     The rank is 1 plus the number of pairs of a carrier row and an order line that were invoiced later
     for the same shipping day and unit. The pairs are counted as a product and never formed. A rank
-    beyond the range of its 32-bit column, as on a placeholder number, is null.
+    beyond 64 bits is null.
     """
     later = (
         Window.partitionBy("tran_date", *PARCEL, *UNIT)
@@ -64,7 +64,7 @@ def single_unit_shipments(invoice_totals: DataFrame, lines: DataFrame) -> DataFr
     )
     rank = 1 + F.zeroifnull(F.sum(F.col("corrections").cast("decimal(19)") * F.col("order_lines")).over(later))
     return invoiced_units(invoice_totals, lines).select(
-        *INVOICE, *UNIT, "uom_quantity", *MEASURES, rank.try_cast("int").alias("invoice_rank")
+        *INVOICE, *UNIT, "uom_quantity", *MEASURES, rank.try_cast("bigint").alias("invoice_rank")
     )
 
 

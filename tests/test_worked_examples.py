@@ -106,7 +106,7 @@ def test_postal_lines_with_overlapping_gaps_count_a_shared_outcome_once(spark, t
     later += [(5, 9, 6, 3, "X"), (7, 9, 6, 3, "Y"), (1, 8, 6, 3, "X")]
     rows = [(MAY, JUNE, "P", *outcome) for outcome in later] + [(MAY, MAY, "P", 2, 9, 6, 3, order) for order in "XY"]
     assert_table(extract.usps_shipments(spark, source), f"{INVOICE}, {MEASURES}, order_number string", rows)
-    columns = f"{INVOICE}, {UNIT}, uom_quantity int, {MEASURES}, invoice_rank int"
+    columns = f"{INVOICE}, {UNIT}, uom_quantity int, {MEASURES}, invoice_rank bigint"
     assert_table(extract.single_unit_shipments(spark, source), columns, [
         (MAY, JUNE, "P", "A", "EA", 1, 7, 9, 6, 3, 1),
         (MAY, MAY, "P", "A", "EA", 1, 2, 9, 6, 3, 1 + 7 * 2),
@@ -251,15 +251,17 @@ def test_billed_weights_against_scale_and_volume(spark, tmp_path):
     invoices = [ups("bulky", 5, MAY, 50), ups("bulky", 1, weight=3), ups("bulky", weight=2), ups("bulky", 2, None, 0)]
     invoices += [ups("even", weight=2), ups("heavy", weight=7.01), ups("loose"), ups("unweighed", 1, weight=0)]
     boxes = [box("bulky", 1, "10x10x3.01"), box("even", 2, "10x10x2"), box("heavy", 6.01, "1x1x1")]
-    boxes += [box("heavy", 1, "10x10x1"), box("loose", 9, "ENV")]
+    boxes += [box("heavy", 1, "10x10x1"), box("loose", 9, "ENV"), box("vast", 1, "9000000x9000000x9000000.01")]
+    invoices += [ups("vast")]
     found = audits.billed_weight_audit(spark, write_tables(tmp_path, ups_invoices=invoices, packed_boxes=boxes), 100)
     columns = """tracking_number string, invoice_date date, billed_weight AMOUNT, charge AMOUNT, scale_weight AMOUNT,
-        dim_weight AMOUNT, due_weight AMOUNT, status string"""
+        dim_weight decimal(38,2), due_weight decimal(38,2), status string"""
     assert_table(found, columns, [
         ("bulky", JUNE, 3, 8, 1, 4, 4, "under"),
         ("even", JUNE, 2, None, 2, 2, 2, "agree"),
         ("heavy", JUNE, 7.01, None, 6.01, 1, 7, "over"),
         ("loose", JUNE, 2, None, None, None, None, "no_box"),
+        ("vast", JUNE, 2, None, 1, *[7_290_000_008_100_000_000] * 2, "under"),
     ])
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, count
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,15 +18,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from parcelspec.operators.joins import skew_join
-from parcelspec.sources import tables, xlsx
+from parcelspec.sources import xlsx
 from parcelspec.sources.schemas import BIGINT, FLAG, INT, POSTAL_STATEMENT, TEXT, columns, each
 from parcelspec.sources.streams import arriving_files
-from parcelspec.sources.tables import HEADING_ALIASES, plain_name
+from parcelspec.sources.tables import HEADING_ALIASES
 from parcelspec.storage.files import literal
 from parcelspec.storage.scratch import stage
 
 CELLS = tuple(POSTAL_STATEMENT.names)
 
+# How the postal service heads the columns of a workbook.
+SHEET_HEADINGS = {
+    "Tracking Number": "tracking_number",
+    "Postmark Date": "postmark_date",
+    "Transaction Date (GMT)": "transaction_date",
+    "Weight (lb)": "weight_lb",
+    "Package Height": "package_height",
+    "Package Length": "package_length",
+    "Package Width": "package_width",
+    "Transaction Amount": "transaction_amount",
+}
+
 LINES = columns(
     path=TEXT,
     size=BIGINT,
@@ -49,7 +61,7 @@ _FILE = (
 _LINES_PER_BATCH = 10_000
 
 # The few functions that tasks run travel with the job, so executors need not have the package.
-for _module in (xlsx, tables, sys.modules[__name__]):
+for _module in (xlsx, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(_module)
 
 
@@ -121,25 +133,21 @@ def _unpack_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def statement_lines(content: bytes) -> Iterator[dict]:
-    """The rows of all statement sheets, numbered through, and then a line that says if there was such a sheet.
+    """The rows of all statement sheets that are not blank, numbered from 1, and a line that says if there was a sheet.
 
-    Damage that shows only halfway ends the lines with one that says so, which rejects the whole file.
-    So does a sheet with most but not all of the headings, whose rows would otherwise go missing.
+    A statement sheet begins with all `SHEET_HEADINGS`, in any order; other sheets and columns are ignored.
+    Damage that shows only halfway, in any sheet, ends the lines with one that says so, which rejects the file.
     """
-    found, row_no = False, 0
+    found, numbers = False, count(1)
     try:
         for rows in xlsx.sheets(content):
-            filled = ((number, cells) for number, cells in rows if cells)
-            header_number, headings = next(filled, (0, {}))
-            names = {column: plain_name(text) for column, text in headings.items() if plain_name(text) in CELLS}
-            if 2 * len(names) <= len(CELLS):
-                continue
-            if not (found := sorted(names.values()) == sorted(CELLS)):
-                break
-            shift = row_no - header_number
-            for number, cells in filled:
-                line, row_no = {name: cells.get(column) for column, name in names.items()}, number + shift
-                yield {**line, "row_no": row_no, "is_header": False}
+            filled = (cells for _, cells in rows if cells)
+            places = {SHEET_HEADINGS.get(text): column for column, text in next(filled, {}).items()}
+            found |= (is_statement := places.keys() >= set(CELLS))
+            for cells in filled:
+                line = {name: cells.get(places[name], "") for name in CELLS if is_statement}
+                if "".join(line.values()).strip(" "):
+                    yield {**line, "row_no": next(numbers), "is_header": False}
         yield {"is_header": found}
     except MemoryError:
         raise

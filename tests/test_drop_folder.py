@@ -76,13 +76,14 @@ def test_good_files_load_and_bad_ones_stay_with_their_reason(spark, tmp_path):
 def test_workbooks_load_by_their_headings_and_damaged_ones_are_skipped(spark, tmp_path):
     office = Office(spark, tmp_path)
     cells = ["P", "6/2/2025", "6/3/2025", "1", "2", "3", "4", "5"]
-    good = text_row("Remark", *reversed(HEADINGS)) + "<row/>" + text_row("ignored", *reversed(cells))
+    good = text_row("Remark", *reversed(HEADINGS)) + "<row/>" + text_row("blank", "", "  ")
+    good += text_row("ignored", *reversed(cells))
     office.deliver("statement_3.xlsx", workbook(good))
     office.deliver("truncated.xlsx", workbook(good)[:-40])
     office.deliver("broken_halfway.xlsx", workbook(good + '<row><c t="s"><v>9</v></c></row>'))
     office.deliver("other_columns.xlsx", workbook(text_row(*HEADINGS[1:]) + text_row(*cells[1:])))
     rejected = office.load()
-    assert_rows(office.outputs.usps_weekly().read(), [(3, 2, "P", "6/2/2025", "6/3/2025", 1, 2, 3, 4, 5)])
+    assert_rows(office.outputs.usps_weekly().read(), [(3, 1, "P", "6/2/2025", "6/3/2025", 1, 2, 3, 4, 5)])
     assert office.names("_loaded") == ["statement_3_2025-06-16.xlsx"]
     assert {name: reason.split()[0] for name, reason in rejected.items()} == {
         "truncated.xlsx": "damaged",
@@ -101,9 +102,12 @@ def test_every_statement_sheet_loads_and_all_rows_are_numbered_from_one(spark, t
     office.deliver("two_sheets_1.xlsx", workbook(sheet("a", "b"), second=sheet("c")))
     office.deliver("notes_in_front_2.xlsx", workbook(text_row("Tracking Number", "is missing"), second=sheet("d")))
     office.deliver("plain_3.csv", statement("e", '"f\ng"') + ",,,,,,,\n")
-    office.deliver("misspelt.xlsx", workbook(sheet("lost"), second=sheet("lost").replace("Width", "Depth")))
-    assert list(office.load()) == ["misspelt.xlsx"]
+    office.deliver("other_table_4.xlsx", workbook(sheet("h"), second=sheet("other").replace("Width", "Depth")))
+    office.deliver("misspelt.xlsx", workbook(sheet("lost").replace("Width", "width")))
+    office.deliver("unfinished_notes.xlsx", workbook(sheet("lost"), second=text_row("note") * 9000 + "<row>"))
+    assert list(office.load()) == ["misspelt.xlsx", "unfinished_notes.xlsx"]
     expected = [(1, 1, "a"), (1, 2, "b"), (1, 3, "c"), (2, 1, "d"), (3, 1, "e"), (3, 2, "f\ng"), (3, 3, None)]
+    expected += [(4, 1, "h")]
     assert_rows(office.outputs.usps_weekly().read().select("file_id", "row_no", "tracking_number"), expected)
 
 

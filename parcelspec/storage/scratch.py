@@ -35,15 +35,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """Compute rows now, once, and return them as a table on shared storage.
 
     For results that several branches of a plan read, and for cutting the lineage of loops. Unlike a
     cache it survives the loss of executors, and each reader scans only the columns that it needs.
+    `options` are those of the Parquet writer.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder, compression=compression)
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal(folder))
 
 

@@ -69,14 +69,18 @@ def shipments_with_revenue(spark: SparkSession, source: Source, settings: Settin
 
 
 def shipment_weights_extract(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Billed weight and size of every single-unit shipment, beside each version of its supplier figures."""
+    """Billed weight and size of every single-unit shipment, beside each version of its supplier figures.
+
+    The extract's `invoice_rank` has 32 bits; a rank beyond that, as on a placeholder number, is null.
+    """
     run = WeeklyRun(spark, source, settings)
 
     def versions() -> DataFrame:
         figures = catalog.supplier_figures(run.tables["sku_specs"])
         return stage(catalog.unit_versions(figures, run.tables["shipping_lines"]), "unit-versions")
 
-    return catalog.with_every_version(*side_by_side(spark, (lambda: run.single_unit_shipments, versions)))
+    rows = catalog.with_every_version(*side_by_side(spark, (lambda: run.single_unit_shipments, versions)))
+    return rows.withColumn("invoice_rank", F.col("invoice_rank").try_cast("int"))
 
 
 def typed_specs(spark: SparkSession, source: Source) -> DataFrame:

@@ -48,6 +48,8 @@ def article_text(page: Page, texts: list[str], slots: Mapping[int, Slot]) -> str
 
 
 class _Reading:
+    """One page with a slot for each node. Lists of flags have one entry for each block."""
+
     def __init__(self, page: Page, texts: list[str], slots: Mapping[int, Slot]) -> None:
         self.shape, self.blocks, self.spans, self.texts = page.shape, page.blocks, page.spans, texts
         self.slots = [slots.get(node) or self._own_slot(node) for node in range(len(self.spans))]
@@ -106,6 +108,7 @@ class _Reading:
         return found
 
     def _find_article(self, constant: list[bool]) -> int:
+        """The article's element, by the new text and the highest varying headings below each node."""
         shape, weights, eligible = self.shape, [slot.fresh for slot in self.slots], [not fixed for fixed in constant]
         for node in self._furniture(0, (FURNITURE, HEADER, NAMED), self._totals("fresh")):
             weights[node : shape.ends[node]] = [0] * (shape.ends[node] - node)
@@ -121,9 +124,12 @@ class _Reading:
         marked = [node for node, mark in enumerate(self.marks) if mark == ARTICLE]
         if marked := [node for node in marked if weights[node] > much or headlines[node] and rank <= 1]:
             return max(marked, key=lambda node: (led and headlines[node], weights[node]))
-
         mains = (node for node, mark in enumerate(self.marks) if mark == MAIN and weights[node])
-        scope, loose = max(mains, key=weights.__getitem__, default=0), 0
+        return self._narrowed(max(mains, key=weights.__getitem__, default=0), weights, headlines, led)
+
+    def _narrowed(self, scope: int, weights: list[float], headlines: list[int], led: bool) -> int:
+        """Step down for as long as one child holds the article. `led` says that the page has a single headline."""
+        shape, loose = self.shape, 0
         share = (_SHARE_WITH_HEADLINE if led and headlines[scope] else _SHARE_OTHERWISE) * weights[scope]
         while inner := [node for node in shape.children[scope] if headlines[node] or not headlines[scope]]:
             best = max(inner, key=weights.__getitem__)
@@ -140,6 +146,7 @@ class _Reading:
         return scope
 
     def _content(self, article: int, constant: list[bool]) -> list[bool]:
+        """For each block of the page, whether it is the article's own text."""
         prose, fresh, shown = self._totals("prose"), self._totals("fresh"), [False] * len(self.blocks)
         self._fill(shown, article, True)
         if self.blocks[first := self.spans[article].start].rank == BODY and self._best_rank(article) > 1:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelspec.llm.batches import whole_text
 from parcelspec.operators.joins import skew_join
 from parcelspec.operators.ranking import number_rows
 from parcelspec.storage.scratch import stage
@@ -60,7 +61,7 @@ class PartVisitor:
         return visited
 
     def visit_text(self, part: Column) -> tuple[Column, str | None, Column]:
-        return F.coalesce(part.text, F.lit("")), None, F.lit(None)
+        return whole_text(part.text), None, F.lit(None)
 
     def visit_image(self, part: Column) -> tuple[Column, str | None, Column]:
         patches = _whole(part.width / self.patch_pixels) * _whole(part.height / self.patch_pixels)
@@ -168,8 +169,17 @@ def parse_turns(formatted: Column | str) -> Column:
 
 def trained_text(formatted: Column | str, loss_spans: Column | str) -> Column:
     """All text under the loss mask, unescaped, with nothing between the turns."""
-    masked = F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span.start + 1, span.end - span.start)))
-    return F.array_join(masked, "")
+
+    def masked(wide: Column) -> Column:
+        def under(span: Column) -> Column:
+            # Decoding starts one character early, as it would swallow a byte order mark that came first.
+            cut = F.substr(wide, 4 * span.start - 3, 4 * (span.end - span.start + 1))
+            return unescape(F.substr(F.decode(cut, "UTF-32"), F.lit(2)))
+
+        return F.array_join(F.transform(loss_spans, under), "")
+
+    # At four bytes a character, a span is found without scanning the text before it.
+    return F.transform(F.array(F.encode(formatted, "UTF-32")), masked)[0]
 
 
 def _records(rows: DataFrame, size: int) -> DataFrame:

@@ -3,7 +3,8 @@
 The article is the element around the headline in which the pages bring new text. Inside it, what all pages
 repeat is template, as is a slot that only rotates a few texts, and a slot of nothing but links is a menu.
 Template text stays only where it labels varying text. A name such as "ad" or "comments" removes varying
-text only if its size or its position bears the name out.
+text only if its size or its position bears the name out, and a form or "widget" that holds nearly all the
+new text is no furniture but the article's frame.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from itertools import accumulate, compress
 from operator import attrgetter
 from typing import NamedTuple
 
-from parcelspec.llm.page_trees import ARTICLE, BODY, FURNITURE, HEADER, LEAF, MAIN, NAMED, PLAIN, TITLED, Page
+from parcelspec.llm.page_trees import ARTICLE, BODY, FRAME, FURNITURE, HEADER, LEAF, MAIN, NAMED, PLAIN, TITLED, Page
 
 # The share of a page's new text that makes an element the article: if it is marked as one, if it has the
 # headline, and otherwise. Then it also needs so many times the text that lies loose around it.
@@ -27,6 +28,14 @@ _FURNITURE_CAPTION = re.compile(
     r"|related (articles|posts|stories)|advertisement|sponsored",
     re.IGNORECASE,
 )
+# What tells a reader's byline from the title of a box: its wording, a date or a time of day.
+_BYLINE = re.compile(
+    r"\b(says|said|writes|wrote|replied|ago)\b|^(anonymous|guest|reader|user)[\W_]*(\d|$)|^@\w"
+    r"|\d[-./]\d\d?[-./]\d|\d:\d\d",
+    re.IGNORECASE,
+)
+# Furniture that pages put around their article, by design or by leaving it unclosed.
+_FRAME_TAGS = ("article", "form", "header", "nav")
 
 
 class Slot(NamedTuple):
@@ -42,6 +51,13 @@ class Slot(NamedTuple):
     constants: frozenset[int] = frozenset()
 
 
+class _Article(NamedTuple):
+    """The smallest element that holds the article, and those of its blocks over which the article runs."""
+
+    node: int
+    blocks: slice
+
+
 def article_text(page: Page, texts: list[str], slots: Mapping[int, Slot]) -> str:
     """The article's blocks, one on each line. A leaf that has no slot is judged by what it holds on this page."""
     return "\n".join(compress(texts, _Reading(page, texts, slots).kept())) if page.blocks else ""
@@ -53,12 +69,16 @@ class _Reading:
     def __init__(self, page: Page, texts: list[str], slots: Mapping[int, Slot]) -> None:
         self.shape, self.blocks, self.spans, self.texts = page.shape, page.blocks, page.spans, texts
         self.slots = [slots.get(node) or self._own_slot(node) for node in range(len(self.spans))]
-        self.marks = [NAMED if self._has_caption(node) else mark for node, mark in enumerate(self.shape.marks)]
+        marks = enumerate(self.shape.marks)
+        self.marks = [NAMED if mark == FRAME or self._has_caption(node) else mark for node, mark in marks]
 
     def kept(self) -> list[bool]:
         constant = [block.digest in self.slots[block.node].constants for block in self.blocks]
+        for node in self._frames(constant):
+            self.marks[node] = PLAIN
         if any(constant):
             alone, nothing = _Reading(Page(self.shape, self.blocks), self.texts, {}), [False] * len(constant)
+            alone.marks = self.marks
             if self._is_reprint(article := alone._find_article(nothing), constant):
                 return alone._content(article, nothing)
         return self._content(self._find_article(constant), constant)
@@ -86,12 +106,47 @@ class _Reading:
         span = self.spans[node]
         flags[span] = [value] * (span.stop - span.start)
 
-    def _is_reprint(self, article: int, constant: list[bool]) -> bool:
+    def _frames(self, constant: list[bool]) -> set[int]:
+        """The furniture that the article lies in, as it holds nearly all new text. Alike names count together.
+
+        It must also have the highest varying heading, or be the body of an element that is marked as the article,
+        or be a form whose text varies over several pages while nothing outside it has a heading.
+        """
+        shape, kinds = self.shape, {0: 0}
+        owners, enclosed = [0] * len(self.marks), [False] * len(self.marks)
+        for node, parent in enumerate(shape.parents[1:], 1):
+            owners[node] = node if self.marks[node] in (FURNITURE, HEADER, NAMED) else owners[parent]
+            enclosed[node] = self.marks[parent] == ARTICLE or enclosed[parent] and shape.tags[node] != ARTICLE
+            named = shape.marks[node] == FRAME
+            if owners[node] == node and owners[parent] in kinds and (named or shape.tags[node] in _FRAME_TAGS):
+                kinds[node] = shape.labels[node] if named or shape.tags[node] == ARTICLE else node
+        fresh, ranks = Counter(), dict.fromkeys(kinds.values(), BODY)
+        for owner, slot in zip(owners, self.slots):
+            fresh[kinds.get(owner)] += slot.fresh
+        best = max(ranks, key=fresh.__getitem__)
+        if not best or fresh[best] <= _SHARE_OTHERWISE * (fresh[best] + fresh[0]):
+            return set()
+        several = False
+        for block, fixed in zip(self.blocks, constant):
+            if not fixed and (kind := kinds.get(owners[block.node])) in (0, best):
+                ranks[kind] = min(ranks[kind], block.rank)
+                several |= kind == best and self.slots[block.node].pages > 1
+        first, *others = frames = [node for node, kind in kinds.items() if kind == best]
+        is_body = enclosed[first] and ("widget" in shape.labels[first] or shape.tags[first] == ARTICLE and not others)
+        is_all = several and ranks[0] == BODY and shape.tags[first] == "form"
+        found = set()
+        for node in frames if ranks[best] < ranks[0] or is_all or is_body else ():
+            while node and node not in found:
+                found.add(node)
+                node = owners[shape.parents[node]]
+        return found
+
+    def _is_reprint(self, article: _Article, constant: list[bool]) -> bool:
         """Whether what looks like the article is constant because the pages are copies of it."""
-        blocks, fixed = self.blocks[self.spans[article]], constant[self.spans[article]]
+        blocks, fixed = self.blocks[article.blocks], constant[article.blocks]
         prose, fixed_prose = (sum(block.prose for block in own) for own in (blocks, compress(blocks, fixed)))
         headings = [is_fixed for block, is_fixed in zip(blocks, fixed) if block.rank <= 1]
-        signs = (self.marks[article] == ARTICLE, bool(headings) and all(headings), 2 * fixed_prose > prose)
+        signs = (self.marks[article.node] == ARTICLE, bool(headings) and all(headings), 2 * fixed_prose > prose)
         return sum(signs) >= 2 or 0 < fixed_prose == prose
 
     def _furniture(self, scope: int, marks: tuple[str, ...], fresh: list[float]) -> list[int]:
@@ -107,8 +162,8 @@ class _Reading:
             node += 1
         return found
 
-    def _find_article(self, constant: list[bool]) -> int:
-        """The article's element, by the new text and the highest varying headings below each node."""
+    def _find_article(self, constant: list[bool]) -> _Article:
+        """Where the article is, by the new text and the highest varying headings below each node."""
         shape, weights, eligible = self.shape, [slot.fresh for slot in self.slots], [not fixed for fixed in constant]
         for node in self._furniture(0, (FURNITURE, HEADER, NAMED), self._totals("fresh")):
             weights[node : shape.ends[node]] = [0] * (shape.ends[node] - node)
@@ -123,9 +178,31 @@ class _Reading:
         much, led = _SHARE_IF_MARKED * weights[0], rank <= 1 and headlines[0] == 1
         marked = [node for node, mark in enumerate(self.marks) if mark == ARTICLE]
         if marked := [node for node in marked if weights[node] > much or headlines[node] and rank <= 1]:
-            return max(marked, key=lambda node: (led and headlines[node], weights[node]))
-        mains = (node for node, mark in enumerate(self.marks) if mark == MAIN and weights[node])
-        return self._narrowed(max(mains, key=weights.__getitem__, default=0), weights, headlines, led)
+            best = max(marked, key=lambda node: (led and headlines[node], weights[node]))
+            if led and not headlines[best]:
+                headline = next(place for place, own in enumerate(self.blocks) if eligible[place] and own.rank == rank)
+                return self._under_headline(best, headline, self._narrowed(0, weights, headlines, led))
+        else:
+            mains = (node for node, mark in enumerate(self.marks) if mark == MAIN and weights[node])
+            best = self._narrowed(max(mains, key=weights.__getitem__, default=0), weights, headlines, led)
+        return _Article(best, self.spans[best])
+
+    def _under_headline(self, marked: int, headline: int, scope: int) -> _Article:
+        """The article where the element `marked` as one lacks the page's headline, whose own text lies in `scope`.
+
+        That element is a teaser beside the scope, or the body or one of the entries below the headline. It is
+        all of the article if the headline may just be the site's name.
+        """
+        shape, spans, title = self.shape, self.spans, self.blocks[headline]
+        opening, is_own = self.blocks[spans[marked].start], title.rank == TITLED or self.slots[title.node].pages > 1
+        if not scope < marked < shape.ends[scope]:
+            return _Article(node := scope if is_own or opening.links else marked, spans[node])
+        siblings = (node for node in shape.children[shape.parents[marked]] if self.marks[node] == ARTICLE)
+        entries = [node for node in siblings if node == marked or not self.blocks[spans[node].start].links]
+        continues = headline < spans[marked].start and (opening.rank == BODY or len(entries) > 1)
+        if continues and (is_own or spans[scope] != spans[0]):
+            return _Article(scope, slice(headline, spans[entries[-1]].stop))
+        return _Article(marked, spans[marked])
 
     def _narrowed(self, scope: int, weights: list[float], headlines: list[int], led: bool) -> int:
         """Step down for as long as one child holds the article. `led` says that the page has a single headline."""
@@ -145,13 +222,13 @@ class _Reading:
             scope = best
         return scope
 
-    def _content(self, article: int, constant: list[bool]) -> list[bool]:
+    def _content(self, found: _Article, constant: list[bool]) -> list[bool]:
         """For each block of the page, whether it is the article's own text."""
-        prose, fresh, shown = self._totals("prose"), self._totals("fresh"), [False] * len(self.blocks)
-        self._fill(shown, article, True)
+        article, prose, fresh = found.node, self._totals("prose"), self._totals("fresh")
+        shown = [found.blocks.start <= place < found.blocks.stop for place in range(len(self.blocks))]
         if self.blocks[first := self.spans[article].start].rank == BODY and self._best_rank(article) > 1:
-            # The headline may stand just outside the element that is marked as the article.
-            shown[:first] = [block.rank == TITLED for block in self.blocks[:first]]
+            # The headline may stand just outside the element that holds the article's text.
+            shown[:first] = [self._is_headline_of(article, place) for place in range(first)]
         # Only where the article is no part of the page but all of it, a header in it is the site's.
         whole = self.spans[article] == self.spans[0]
         for node in self._furniture(article, (FURNITURE, HEADER) if whole else (FURNITURE,), fresh):
@@ -167,6 +244,13 @@ class _Reading:
         labels = self._labels(article, content, [own and not link for own, link in zip(shown, linking)])
         return [varies or own and label for varies, own, label in zip(content, shown, labels)]
 
+    def _is_headline_of(self, article: int, place: int) -> bool:
+        """Whether a block is quoted by the page's title, or is a heading right above that is not the site's name."""
+        block, parents = self.blocks[place], self.shape.parents
+        above = place + 1 == self.spans[article].start and parents[block.node] == parents[article]
+        outranks = above and block.rank < self._best_rank(article)
+        return block.rank == TITLED or outranks and (block.rank > 1 or self.slots[block.node].pages > 1)
+
     def _menus(self, article: int, prose: list[float]) -> list[bool]:
         """The links and headings of nodes that hold several links and next to no words on the host's pages."""
         links, inside = self._totals("links"), [False] * len(prose)
@@ -197,7 +281,10 @@ class _Reading:
         return threads + [node for node in named if not belongs(node)]
 
     def _is_thread(self, node: int, content: list[bool]) -> bool:
-        """Whether an element lists brief records under bylines that differ between pages and do not count up."""
+        """Whether an element lists brief records under bylines that differ between pages and do not count up.
+
+        Where the markup speaks for the records, by naming them or by marking the article, only wording makes a byline.
+        """
         records = [child for child in self.shape.children[node] if self.shape.children[child]]
         for number, record in enumerate(records, 1):
             first = self.spans[record].start
@@ -205,7 +292,8 @@ class _Reading:
             varies = content[first] and self.slots[self.blocks[first].node].pages > 1
             brief = self.shape.tags[record] in ("div", ARTICLE) and len(said) in (1, 2)
             signed = self.blocks[first].rank == BODY and not re.search(rf"[.?!:]$|^(\w+ )?{number}\b", byline)
-            if not (varies and brief and signed):
+            vouched = "." in self.shape.labels[record] or self.marks[self.shape.parents[node]] == ARTICLE
+            if not (varies and brief and signed) or vouched and not _BYLINE.search(byline):
                 return False
         loose = (child for child in self.shape.children[node] if not self.shape.children[child])
         return bool(records) and not any(any(content[self.spans[leaf]]) for leaf in loose)

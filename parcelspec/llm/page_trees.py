@@ -28,7 +28,10 @@ HEADINGS = {"h1": 1, "h2": 2, "h3": 3, "h4": 4, "h5": 5, "h6": 6}
 BLOCKS = LAYOUT.union(HEADINGS, "address blockquote br caption dd dt figcaption hr legend li p pre summary".split())
 EMPTY = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
 UNSHOWN = "iframe noscript script style svg template textarea title".split()
-CONTROLS = ("button", "select")
+# Controls, and media whose text shows only where they cannot be played.
+MUTED = ("audio", "button", "canvas", "datalist", "select", "video")
+# The elements whose footer is a credit that belongs to them.
+QUOTING = ("blockquote", "figure")
 # The elements that a start tag ends, besides a paragraph.
 ENDS = {
     "li": ("li",),
@@ -44,17 +47,21 @@ FURNITURE_KINDS = frozenset(
 )
 # Words by which pages commonly name what surrounds an article, and words that only say how or where it stands.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies reply share sharing sidebar signup sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment commentlist comments consent cookie "
+    "cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "promo related replies reply share sharing sidebar signup sponsor sponsored subscribe toolbar topbar widget".split()
 )
 BOX_WORDS = frozenset(
     "area articles bar block bottom box buttons container inner item left links list panel posts right section slot "
     "thread top unit wrap wrapper".split()
 )
+# Furniture after which themes also name the frame around everything, as in "right-sidebar" or "sticky-footer".
+FRAME_WORDS = frozenset("footer menu nav navbar navigation sidebar".split())
 
 # The marks of a node. `FURNITURE` is so by definition, and `NAMED` only by its class or id.
 PLAIN, ARTICLE, MAIN, HEADER, FURNITURE, NAMED = "-", "article", "main", "header", "furniture", "named"
+# Named in a way that fits both furniture and a frame around the article.
+FRAME = "frame"
 # The ranks of a block besides the levels of headings: the heading that the page's title quotes, and all other text.
 TITLED, BODY = 0, 7
 LEAF = "#"
@@ -70,6 +77,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" and "tag-cookies" say nothing of what the element itself is.
 _QUALIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
+_PART_OF_COMMENT = re.compile(r"(?<=comment)[-_]*(?:author|body|content|meta|text)\b", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
 _SAYS_SOMETHING = re.compile(r"[^\W_]|[.!?]\s*\Z")
@@ -199,10 +207,10 @@ class _Builder:
             self.end_block()
             while tag != "br" and self._open[self._open[-1].block].tag in ("p", *ENDS.get(tag, ())):
                 self._close(self._open[-1].block)
-        if tag in EMPTY or attributes.endswith("/") and "href" not in attributes:
+        if tag in EMPTY or attributes.endswith("/") and not _ends_in_bare_value(attributes):
             return
         _, depth, block, leaf, rank, within = self._open[-1]
-        if tag in CONTROLS or attributes and _is_hidden(attributes):
+        if tag in MUTED or attributes and _is_hidden(attributes):
             within |= {"muted"}
         if is_block:
             label, mark = _describe(tag, attributes, within)
@@ -212,6 +220,8 @@ class _Builder:
                 depth, leaf = depth + 1, f"{LEAF} {PLAIN}"
             if mark in (ARTICLE, MAIN):
                 within |= {mark}
+            elif tag in QUOTING:
+                within |= {"quotation"}
         elif tag == "a" and "href" in attributes.lower():
             within |= {"link"}
             self._links += 1
@@ -263,6 +273,12 @@ def _values(attributes: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
 
 
+def _ends_in_bare_value(attributes: str) -> bool:
+    """Whether a final slash belongs to a value without quotes, as in `href=/news/`, and so closes nothing."""
+    last = attributes.rsplit(maxsplit=1)[-1]
+    return "=" in last and last[-2] not in "\"'"
+
+
 def _is_hidden(attributes: str) -> bool:
     values = _values(attributes) if _MAY_HIDE.search(attributes) else {}
     return "hidden" in values or "style" in values and bool(_INVISIBLE.search(values["style"]))
@@ -284,17 +300,23 @@ def _describe(tag: str, attributes: str, within: frozenset[str]) -> tuple[str, s
         return ARTICLE, FURNITURE if ARTICLE in within else ARTICLE
     if MAIN in (tag, role):
         return MAIN, MAIN
+    if tag == "footer" and "quotation" in within:
+        return label, PLAIN
     if tag in FURNITURE_KINDS or role in FURNITURE_KINDS:
         return label, FURNITURE
     if tag == HEADER:
         return label, HEADER if within.isdisjoint((ARTICLE, MAIN)) else PLAIN
-    return label, NAMED if names and tag not in HEADINGS and _names_furniture(names) else PLAIN
+    return label, _mark_by_names(names) if names and tag not in HEADINGS else PLAIN
 
 
-def _names_furniture(names: str) -> bool:
+def _mark_by_names(names: str) -> str:
     """A compound name says what a thing is by its last telling word: "user-comments" are comments, "ad-hoc" no ad."""
-    for name in _QUALIFIER.sub("", names).split():
-        telling = [word for word in map(str.lower, _NAME_WORD.findall(name)) if word not in BOX_WORDS]
-        if telling and telling[-1] in FURNITURE_WORDS:
-            return True
-    return False
+    mark = PLAIN
+    for name in _PART_OF_COMMENT.sub("", _QUALIFIER.sub("", names)).split():
+        words = list(map(str.lower, _NAME_WORD.findall(name)))
+        telling = next((word for word in reversed(words) if word not in BOX_WORDS), None)
+        if telling == "widget" or telling in FRAME_WORDS and telling != words[0]:
+            mark = FRAME
+        elif telling in FURNITURE_WORDS:
+            return NAMED
+    return mark

@@ -167,6 +167,54 @@ def test_an_article_keeps_what_only_looks_like_furniture(spark, opening):
     assert_texts(spark, cases)
 
 
+# Layouts of common site builders, with the fields that each must give. `t` to `w` are titles, `a` to `c` paragraphs.
+SITE_BUILDERS = {
+    "<form><article><h2>{t}</h2><p>{a}<p>{b}</article><div>Imprint</div></form>": "tab",
+    "<form><div><h2>{t}</h2><p>{a}<p>{b}</div><div>Imprint</div></form>": "tab",
+    "<article class=page><article class=post><h2>{t}</h2><p>{a}<p>{b}</article></article>": "tab",
+    "<article><h1>{t}</h1><article class=body><p>{a}<p>{b}</article></article>": "tab",
+    "<div class=layout-right-sidebar><div><h2>{t}</h2><p>{a}<p>{b}</div><div class=sidebar><p>{c}</div></div>": "tab",
+    "<div class=content-sidebar-wrap><article><h2>{t}</h2><p>{a}<p>{b}</article><aside><p>{c}</aside></div>": "tab",
+    "<div class='widget Blog'><div class=post><h3>{t}</h3><div class=post-body>{a}<br><br>{b}</div></div></div>": "tab",
+    "<article><h1>{t}</h1><div class=text-widget><p>{a}</div><div class=text-widget><p>{b}</div></article>": "tab",
+    "<nav><a href=/>Home</a> <a href=/a>About</a><div><h2>{t}</h2><p>{a}<p>{b}</div>": "tab",
+    "<header>The Site<article><h2>{t}</h2><p>{a}<p>{b}</article>": "tab",
+    "<main><h1>{t}</h1><article><h2>{u}</h2><p>{a}</article><article><h2>{v}</h2><p>{b}</article></main>": "tuavb",
+    "<main><header><h1>{t}</h1><p>{a}</p></header><article><p>{b}<p>{c}</article><div>{u}</div></main>": "tabc",
+    "<div><h1>{t}</h1><article><p>{a}<p>{b}</article></div>": "tab",
+    "<div><h1>{u}</h1></div><div><p>{v}</div><article><h2>{t}</h2><p>{a}<p>{b}</article>": "tab",
+    "<div><h1>{t}</h1><p>{a}<p>{b}</div><div><article><h3><a href=x>{u}</a></h3><p>{c}</article></div>": "tab",
+    "<article><h1>{t}</h1><p>{a}</p><div><div><b>{u}</b><p>{b}</div><div><b>{v}</b><p>{c}</div></div>": "taubvc",
+    "<div><h1>{t}</h1><p>{a}</p><div><div class=card>{u}<p>{b}</div><div class=card>{v}<p>{c}</div></div>": "taubvc",
+    "<article><h1>{t}</h1><p>{a}<blockquote><p>{b}</p><footer>{u}</footer></blockquote><footer>{v}</footer>": "tabu",
+    "<article><h1>{t}</h1><p>{a}</p><video src=x>Cannot play {u}</video><p>{b}</article>": "tab",
+    "<article><h1>{t}</h1><p>{a}<div class=ad data-src=/ads/>{u}</div><p>{b}</article>": "tab",
+    "<div><h1>{t}</h1><p>{a}</p><ol class=commentlist><li><p>{b}<li><p>{c}</ol></div>": "ta",
+    "<div><h1>{t}</h1><p>{a}</p><div class=comment-body><p>{b}</div><div class=commentText>{c}</div></div>": "ta",
+    "<article><h1>{t}</h1><section><article><p>{a}</article><article><p>{b}</article></section></article>": "t",
+    "<article><h1>{t}</h1><img src=x><div class=entry-footer>{a}</div></article>": "t",
+    "<div><h2>{t}</h2><p>{u}</div><div class=right-sidebar><h2>{v}</h2><p>{a}<p>{b}</div>": "tu",
+    "<aside><h3>{v}</h3><p>{a}</aside><div class=sidebar><h3>{w}</h3><p>{b}</div><div class=site-footer>{c}": "",
+}
+# The same for layouts that one page alone leaves in doubt.
+SEEN_ON_SEVERAL_PAGES = {
+    "<form><div><span>{t}</span><p>{a}<p>{b}</div></form>": "tab",
+    "<article><h1>{t}</h1><p>{a}</p><div><div>{u} wrote<p>{b}</div><div>{v} wrote<p>{c}</div></div></article>": "ta",
+    "<div class=widget><h3>{t}</h3><div>{a}<br>{b}</div></div><div class=widget><h3>About</h3>Just me.</div>": "tab",
+}
+
+
+@pytest.mark.parametrize("pages", [1, 2, 10])
+def test_an_article_is_found_whole_in_frames_that_are_marked_like_furniture(spark, pages):
+    random, cases = Random(pages), []
+    layouts = SITE_BUILDERS | SEEN_ON_SEVERAL_PAGES if pages > 1 else SITE_BUILDERS
+    for host, (layout, wanted) in [*enumerate(layouts.items())] * pages:
+        fields = {name: prose(random, 4)[:-1] for name in "tuvw"} | {name: prose(random, 35) for name in "abc"}
+        html = f"<div><a href=/>Home</a> | <a href=/about>About</a></div>{layout.format(**fields)}"
+        cases.append((f"http://{host}.example", html, "\n".join(map(fields.get, wanted))))
+    assert_texts(spark, cases)
+
+
 def test_a_constant_goes_from_two_pages_on_unless_it_is_a_stock_phrase(spark):
     random, cases = Random(3), []
     hosts = {pages: ["Subscribe today."] * pages for pages in (2, 3, 4, 5, 6, 40)}

@@ -12,6 +12,7 @@ encoding, so no place is reached twice. Bytes are held as Latin-1 characters, as
 
 from __future__ import annotations
 
+import sys
 from array import array
 from base64 import b64decode
 from collections.abc import Mapping
@@ -26,6 +27,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from parcelspec.llm.batches import chunks, per_text, release_memory
 from parcelspec.llm.characters import offsets, strings
@@ -36,13 +39,16 @@ _PAIRS_REMEMBERED = 1 << 18
 _ROWS_DECODED_AT_ONCE = 256
 # Stands before a word's first token, and for the token that is shorter than a single byte.
 _NO_TOKEN = -1
+# A code point that Unicode will never assign.
+_UNASSIGNED = "\uffff"
 
 
 class BytePairCodec:
     """Encodes and decodes by `ranks`, which are also the ids, with the results of the `tiktoken` library.
 
     Each match of `pattern` is encoded by itself. There are no special tokens, so their names are plain text.
-    The ranks travel with the tasks, each of which builds its own automaton. Nothing is shuffled.
+    The pattern takes the `_newest_characters` for unassigned, as the library's does. The ranks travel with
+    the tasks, each of which builds its own automaton. Nothing is shuffled.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = WORD_PATTERN) -> None:
@@ -51,7 +57,7 @@ class BytePairCodec:
         if len(set(ranks.values())) < len(ranks) or min(ranks.values()) < 0:
             raise ValueError("ranks must be distinct and not negative")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._pattern = pattern
+        self._pattern, self._newest = pattern, _newest_characters()
 
     @classmethod
     def from_file(cls, path: str | Path | None = None, pattern: str = WORD_PATTERN) -> BytePairCodec:
@@ -60,7 +66,7 @@ class BytePairCodec:
         return cls({b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, pattern)
 
     def __getstate__(self) -> dict:
-        return {"_ranks": self._ranks, "_pattern": self._pattern}
+        return {"_ranks": self._ranks, "_pattern": self._pattern, "_newest": self._newest}
 
     def encode(self, text: Column | str) -> Column:
         """Each whole text's ids, however long it or any of its words is. A null or empty text has none."""
@@ -85,11 +91,11 @@ class BytePairCodec:
         """`encode` for an Arrow array without nulls."""
         distinct, uses, firsts = distinct_pieces(texts, word_cuts if self._pattern == WORD_PATTERN else None)
         words_of, encode_word = regex.compile(self._pattern).finditer, self._search.encode
-        ids, ends = array("i"), array("i", [0])
+        ids, ends, masks = array("i"), array("i", [0]), dict.fromkeys(map(ord, self._newest), _UNASSIGNED)
         for rows in chunks(distinct):
             for piece in strings(distinct[rows]):
-                for word in words_of(piece):
-                    ids.extend(encode_word(word[0].encode().decode("latin-1")))
+                for word in words_of(piece if piece.isascii() else piece.translate(masks)):
+                    ids.extend(encode_word(piece[word.start() : word.end()].encode().decode("latin-1")))
                 ends.append(len(ids))
         encoded = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
         parts = [pa.ListArray.from_arrays(bounds, own) for _, own, bounds in lay_out(texts, encoded, uses, firsts)]
@@ -129,6 +135,15 @@ def little_endian(ids: Column | str) -> Column:
     return packed(ids)
 
 
+@cache
+def _newest_characters() -> str:
+    """The letters and digits that `regex` knows, but the compiled tokenizer libraries' Unicode tables do not yet."""
+    runs = r"[\p{L}\p{N}]+"
+    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    unknown = Split(Regex(runs), "removed").pre_tokenize_str("".join(regex.findall(runs, every)))
+    return "".join(run for run, _ in unknown)
+
+
 def _flat_ids(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().fill_null(-1).to_numpy(), offsets(lists.value_lengths().fill_null(0).to_numpy())
 

@@ -3,7 +3,7 @@
 import os
 from base64 import b64decode
 from functools import cache
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 from random import Random
 
@@ -64,6 +64,18 @@ def test_public_vocabularies_give_the_ids_of_the_library(name, pattern):
     assert encoded(codec, texts) == list(map(library(name, pattern).encode_ordinary, texts))
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    """Ranks that join any byte to a letter or digit before it show in the ids where the pattern has cut."""
+    pairs = (before + bytes([byte]) for before in (b"a", b"1") for byte in range(256))
+    ranks = SINGLE_BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    # The planes beyond these hold no letters or digits.
+    points = map(chr, [*range(0xD800), *range(0xE000, 0x40000)])
+    texts = ["".join(f"a{point} 1{point} " for point in some) for some in batched(points, 512)]
+    theirs = tiktoken.Encoding("cuts", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    found = encoded(BytePairCodec(ranks), texts)
+    assert [text[1] for text, ids in zip(texts, found, strict=True) if ids != theirs.encode_ordinary(text)] == []
+
+
 def test_very_long_words_are_encoded_whole():
     texts = ["a" * 100_001, "-" * 50_003, " " * 20_000 + "x", "".join(Random(1).choices("theranéß語", k=100_000))]
     assert encoded(BytePairCodec.from_file(), texts) == list(map(library().encode_ordinary, texts))

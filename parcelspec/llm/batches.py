@@ -1,12 +1,14 @@
 """Applying array code to whole texts, a bounded amount of text at a time."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -57,6 +59,18 @@ def per_text(
     return F.arrow_udf(of_texts, result).asNondeterministic()(whole_text(text))
 
 
+def kept_by_workers(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size, which a worker then keeps from task to task with all that it caches."""
+
+    class WithItsCode:
+        """A plain broadcast would name the object's classes, which the executors need not have installed."""
+
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithItsCode())
+
+
 def per_document(docs: DataFrame, findings: Column) -> DataFrame:
     """`doc_id` beside the fields of a struct, for every row."""
     return docs.select("doc_id", findings.alias("found")).select("doc_id", "found.*")

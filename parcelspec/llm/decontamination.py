@@ -17,10 +17,11 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelspec.llm.batches import per_text
+from parcelspec.llm.batches import kept_by_workers, per_text
 from parcelspec.llm.characters import Characters, ranges, strings
 from parcelspec.llm.qgrams import PatternIndex
 from parcelspec.operators.joins import skew_join
@@ -81,7 +82,7 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
         if number:
             hits = rows.select("digest", found.alias("earlier")).where(F.size("earlier") > 0)
             stored.append(stage(hits.distinct(), "block-matches"))
-        found = per_text("row.text", block.search, f"matches {_MATCHES}")["matches"]
+        found = _searched("row.text", kept_by_workers(docs.sparkSession, block))
     matched = rows.withColumn("matches", found)
     if stored:
         by_text = reduce(DataFrame.union, stored).groupBy("digest")
@@ -91,6 +92,10 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     return matched.select("row", F.sort_array("matches").alias("matches"))
 
 
+def _searched(text: str, block: Broadcast) -> Column:
+    return per_text(text, lambda texts: block.value.search(texts), f"matches {_MATCHES}")["matches"]
+
+
 def _joined(matches: Column) -> Column:
     """Overlapping matches of one item as one, for an item whose pieces lie in several blocks."""
 
@@ -138,7 +143,7 @@ def _pieces(texts: pa.Array, matching: Matching) -> list[list[list[str]]]:
 
 @dataclass
 class _Block:
-    """Some pieces with their items. Each task builds their indexes, which are far larger than they are."""
+    """Some pieces with their items. Each worker builds their indexes, which are far larger, once for all its tasks."""
 
     item_ids: list[int | None]
     pieces: list[str]

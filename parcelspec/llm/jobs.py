@@ -93,14 +93,16 @@ def token_file_contents(spark: SparkSession, source: str) -> DataFrame:
     return stored_tokens(table(spark, source, "documents"))
 
 
-def stored_tokens(docs: DataFrame, output: str | None = None, order: str = "doc_id") -> DataFrame:
+def stored_tokens(
+    docs: DataFrame, output: str | None = None, order: str = "doc_id", n_files: int | None = None
+) -> DataFrame:
     """Write token files to `output` and read back each document's place, length and checksum.
 
     Without an output folder the files last only as long as the application.
     """
     spark = docs.sparkSession
     output = output or scratch_folder(spark, "tokens")
-    write_tokens(docs, output, Encoder(), production.TOKEN_LAYOUT, order)
+    write_tokens(docs, output, Encoder(), production.TOKEN_LAYOUT, order, n_files)
     return read_tokens(spark, output).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "file")
 
 

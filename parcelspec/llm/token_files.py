@@ -34,6 +34,8 @@ from parcelspec.llm.pieces import CHUNK_BYTES
 from parcelspec.llm.tokenizing import Encoder
 from parcelspec.storage.files import Files, literal
 
+# How much text goes into one file, and so how much work a lost task repeats.
+TEXT_BYTES_PER_FILE = 512 << 20
 _MANIFEST = "shard int, file string, n_documents long, n_tokens long, n_sequences long"
 
 
@@ -45,12 +47,21 @@ class Layout:
     padding_id: int = 0
 
 
-def write_tokens(docs: DataFrame, folder: str, encoder: Encoder, layout: Layout, order: str = "doc_id") -> DataFrame:
+def files_needed(docs: DataFrame, text_bytes_per_file: int = TEXT_BYTES_PER_FILE) -> int:
+    """The number of files among which the texts come to at most that size on average. This reads the texts."""
+    (size,) = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    return -(-size // text_bytes_per_file)
+
+
+def write_tokens(
+    docs: DataFrame, folder: str, encoder: Encoder, layout: Layout, order: str = "doc_id", n_files: int | None = None
+) -> DataFrame:
     """Encode every row, by the column `order`, into a folder that all executors reach and that holds no output yet.
 
-    Returns the `manifest`. There is one file per shuffle partition that has rows. A null or empty text
-    is just the end id, and a long one runs on through as many sequences as it needs. Tied rows are all
-    written, by id and then by their texts' hashes; nulls come last. No rows give no files.
+    Returns the `manifest`. Each range of rows is a file. The ranges are the session's shuffle partitions, unless
+    `n_files`, by default `files_needed(docs)`, is more. A null or empty text is just the end id, and a long one
+    runs on through as many sequences as it needs. Tied rows are all written, by id and then by their texts'
+    hashes; nulls come last. No rows give no files.
     """
     spark = docs.sparkSession
     files = Files(spark, folder)
@@ -58,8 +69,11 @@ def write_tokens(docs: DataFrame, folder: str, encoder: Encoder, layout: Layout,
     names = list(dict.fromkeys([order, "doc_id"]))
     rows = docs.withColumn("doc_id", F.col("doc_id").cast("long")).select(*names, whole_text("text").alias("text"))
     keys = [*map(F.asc_nulls_last, names), F.xxhash64("text")]
+    n_files = files_needed(rows) if n_files is None else n_files
+    # Spark merges small ranges only as long as it is not told their number.
+    number = [n_files] if n_files > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
     # Ranging last by where a row came from spreads even the copies of a single row.
-    ranged = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*keys, "origin")
+    ranged = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*number, *keys, "origin")
     write = partial(_write_shard, folder=files.qualified(folder), encoder=encoder, layout=layout)
     ranged.drop("origin").sortWithinPartitions(*keys).mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
     return manifest(spark, folder)

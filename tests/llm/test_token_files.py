@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from parcelspec.llm.token_files import Layout, TokenFile, read_tokens, write_tokens
+from parcelspec.llm.token_files import Layout, TokenFile, files_needed, read_tokens, write_tokens
 from parcelspec.llm.tokenizing import DEFAULT_VOCABULARY, Encoder
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -67,6 +67,14 @@ def test_sequences_are_read_at_random_from_the_mapped_file(spark, tmp_path):
     assert pa.ipc.open_stream(after_magic).read_all().num_rows == shard.n_sequences
 
 
+def test_a_large_corpus_gets_more_files_than_there_are_shuffle_partitions(spark, tmp_path):
+    docs = documents(spark, [(n, "né " * 25) for n in range(400)] + [(400, None)])
+    assert [files_needed(docs, size) for size in (2000, 1999, 40_000)] == [20, 21, 1]
+    shards = write_tokens(docs, str(tmp_path), Encoder(), LAYOUT, n_files=files_needed(docs, 2000)).collect()
+    assert len(shards) == 20 and max(shard.n_documents for shard in shards) <= 21
+    assert [row.doc_id for row in read_tokens(spark, str(tmp_path)).orderBy("start").collect()] == list(range(401))
+
+
 def test_a_file_left_by_a_lost_task_does_not_count(spark, tmp_path):
     (tmp_path / "tokens-000000-0123456789ab.arrow").write_bytes(b"ARROW1 cut off, made up for the test")
     write_tokens(documents(spark, [(1, None)]), str(tmp_path), Encoder(), LAYOUT)

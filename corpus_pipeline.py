@@ -20,6 +20,7 @@ from parcelspec.llm.decontamination import decontaminate
 from parcelspec.llm.jobs import stored_tokens, table
 from parcelspec.llm.mixing import mix, training_order
 from parcelspec.llm.simhash import drop_near_duplicates
+from parcelspec.llm.token_files import files_needed
 from parcelspec.llm.tokenizing import Encoder
 from parcelspec.session import start_session
 from parcelspec.storage.scratch import stage
@@ -75,7 +76,8 @@ def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, output:
     A null or empty text is just the end id, and null ids are written like any other. Without `output` the files
     last only as long as the application.
     """
-    return stored_tokens(training_order(docs, production.mixture().seed), output, "position")
+    # The texts are measured before they are ordered, as that would shuffle them once more.
+    return stored_tokens(training_order(docs, production.mixture().seed), output, "position", files_needed(docs))
 
 
 STAGES = [

@@ -36,6 +36,8 @@ _BYLINE = re.compile(
 )
 # Furniture that pages put around their article, by design or by leaving it unclosed.
 _FRAME_TAGS = ("article", "form", "header", "nav")
+# The label of an element that is named as an article's body.
+_BODY_LABEL = re.compile(r"\w+\.(article|entry|post|story)?(body|content|text)", re.IGNORECASE)
 
 
 class Slot(NamedTuple):
@@ -217,11 +219,19 @@ class _Reading:
             is_part = shape.tags[best] == "section" or "." in shape.labels[best]
             has_twin = is_part and any(shape.labels[node] == shape.labels[best] for node in beside)
             has_twin |= loose > 0 and not headlines[best] and shape.labels[best] == shape.labels[scope]
+            has_twin |= headlines[best] > 0 and any(node > best and self._continues(node) for node in beside)
             if weights[best] <= needed or has_twin or shape.tags[best].startswith((LEAF, *_LISTS)):
                 break
             scope = best
         return scope
 
+    def _continues(self, node: int) -> bool:
+        """Whether an element after the headline's is named as the body, or opens a further part of the main content."""
+        opening = self.blocks[self.spans[node].start]
+        headed = opening.rank != BODY and not opening.links and opening.digest not in self.slots[opening.node].constants
+        in_main = self.marks[self.shape.parents[node]] == MAIN
+        return headed and in_main or bool(_BODY_LABEL.fullmatch(self.shape.labels[node]))
+
     def _content(self, found: _Article, constant: list[bool]) -> list[bool]:
         """For each block of the page, whether it is the article's own text."""
         article, prose, fresh = found.node, self._totals("prose"), self._totals("fresh")
@@ -245,11 +255,12 @@ class _Reading:
         return [varies or own and label for varies, own, label in zip(content, shown, labels)]
 
     def _is_headline_of(self, article: int, place: int) -> bool:
-        """Whether a block is quoted by the page's title, or is a heading right above that is not the site's name."""
+        """Whether a block before the article heads it. On a lone page, a top heading may be the site's name."""
         block, parents = self.blocks[place], self.shape.parents
         above = place + 1 == self.spans[article].start and parents[block.node] == parents[article]
-        outranks = above and block.rank < self._best_rank(article)
-        return block.rank == TITLED or outranks and (block.rank > 1 or self.slots[block.node].pages > 1)
+        if block.rank <= 1:
+            return block.rank == TITLED or self.slots[block.node].pages > 1
+        return above and block.rank < self._best_rank(article)
 
     def _menus(self, article: int, prose: list[float]) -> list[bool]:
         """The links and headings of nodes that hold several links and next to no words on the host's pages."""
@@ -273,8 +284,12 @@ class _Reading:
                 break
         places = list(compress(range(len(text)), text))
         paragraph = max((self.blocks[place].prose for place in places), default=0)
+        headed = any(self.blocks[place].rank <= 1 for place in places)
 
         def belongs(node: int) -> bool:
+            if places and not headed and self.spans[node].start < places[0]:
+                # The headline may stand in a banner.
+                return self._best_rank(node) <= (1 if self.marks[article] in (ARTICLE, MAIN) else TITLED)
             amid = places and places[0] < self.spans[node].start < places[-1]
             return amid and (fresh[node] > paragraph or self._best_rank(node) != BODY)
 

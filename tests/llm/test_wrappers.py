@@ -182,6 +182,9 @@ SITE_BUILDERS = {
     "<main><h1>{t}</h1><article><h2>{u}</h2><p>{a}</article><article><h2>{v}</h2><p>{b}</article></main>": "tuavb",
     "<main><header><h1>{t}</h1><p>{a}</p></header><article><p>{b}<p>{c}</article><div>{u}</div></main>": "tabc",
     "<div><h1>{t}</h1><article><p>{a}<p>{b}</article></div>": "tab",
+    "<article><div class=hero-banner><h1>{t}</h1></div><p>{a}<p>{b}</article>": "tab",
+    "<div><div class=intro><h1>{t}</h1><p>{a}<p>{b}</div><div class=story-body><p>{c}</div></div>": "tabc",
+    "<main><div><h1>{t}</h1><p>{a}<p>{b}</div><div><h2>{u}</h2><p>{c}</div></main>": "tabuc",
     "<div><h1>{u}</h1></div><div><p>{v}</div><article><h2>{t}</h2><p>{a}<p>{b}</article>": "tab",
     "<div><h1>{t}</h1><p>{a}<p>{b}</div><div><article><h3><a href=x>{u}</a></h3><p>{c}</article></div>": "tab",
     "<article><h1>{t}</h1><p>{a}</p><div><div><b>{u}</b><p>{b}</div><div><b>{v}</b><p>{c}</div></div>": "taubvc",
@@ -198,6 +201,8 @@ SITE_BUILDERS = {
 }
 # The same for layouts that one page alone leaves in doubt.
 SEEN_ON_SEVERAL_PAGES = {
+    "<header><p>The Site<h1>{t}</h1></header><main><p>{a}<p>{b}</main>": "tab",
+    "<header><h1>The Site</h1><p>{u}</header><main><p>{a}<p>{b}</main>": "ab",
     "<form><div><span>{t}</span><p>{a}<p>{b}</div></form>": "tab",
     "<article><h1>{t}</h1><p>{a}</p><div><div>{u} wrote<p>{b}</div><div>{v} wrote<p>{c}</div></div></article>": "ta",
     "<div class=widget><h3>{t}</h3><div>{a}<br>{b}</div></div><div class=widget><h3>About</h3>Just me.</div>": "tab",

@@ -219,18 +219,35 @@ class _Reading:
             is_part = shape.tags[best] == "section" or "." in shape.labels[best]
             has_twin = is_part and any(shape.labels[node] == shape.labels[best] for node in beside)
             has_twin |= loose > 0 and not headlines[best] and shape.labels[best] == shape.labels[scope]
-            has_twin |= headlines[best] > 0 and any(node > best and self._continues(node) for node in beside)
+            has_twin |= headlines[best] > 0 and self._is_continued(best, beside)
             if weights[best] <= needed or has_twin or shape.tags[best].startswith((LEAF, *_LISTS)):
                 break
             scope = best
         return scope
 
-    def _continues(self, node: int) -> bool:
-        """Whether an element after the headline's is named as the body, or opens a further part of the main content."""
-        opening = self.blocks[self.spans[node].start]
-        headed = opening.rank != BODY and not opening.links and opening.digest not in self.slots[opening.node].constants
-        in_main = self.marks[self.shape.parents[node]] == MAIN
-        return headed and in_main or bool(_BODY_LABEL.fullmatch(self.shape.labels[node]))
+    def _is_continued(self, lead: int, beside: list[int]) -> bool:
+        """Whether an element after the headline's is named as the body, or opens a further part of the article."""
+        span, in_main = self.spans[lead], self.marks[self.shape.parents[lead]] == MAIN
+        headline = min(range(span.start, span.stop), key=lambda place: self.blocks[place].rank)
+
+        def continues(node: int) -> bool:
+            first = self.blocks[self.spans[node].start]
+            headed = first.rank != BODY and not first.links and first.digest not in self.slots[first.node].constants
+            is_body = bool(_BODY_LABEL.fullmatch(self.shape.labels[node]))
+            return is_body or headed and (in_main or self._is_section(node, headline))
+
+        return any(continues(node) for node in beside if node > lead)
+
+    def _is_section(self, node: int, headline: int) -> bool:
+        """Whether the host's pages each bring new text in an element, under a heading one level below the headline.
+
+        A heading that is a byline or quotes the headline opens comments instead.
+        """
+        first, slots = self.spans[node].start, self.slots[node : self.shape.ends[node]]
+        heading, wording = self.blocks[first], self.texts[first]
+        is_new = self.slots[heading.node].pages > 1 and sum(2 * slot.fresh - slot.prose for slot in slots) > 0
+        is_comment = _BYLINE.search(wording) or self.texts[headline] in wording
+        return is_new and heading.rank == max(self.blocks[headline].rank, 1) + 1 and not is_comment
 
     def _content(self, found: _Article, constant: list[bool]) -> list[bool]:
         """For each block of the page, whether it is the article's own text."""

@@ -206,6 +206,13 @@ SEEN_ON_SEVERAL_PAGES = {
     "<form><div><span>{t}</span><p>{a}<p>{b}</div></form>": "tab",
     "<article><h1>{t}</h1><p>{a}</p><div><div>{u} wrote<p>{b}</div><div>{v} wrote<p>{c}</div></div></article>": "ta",
     "<div class=widget><h3>{t}</h3><div>{a}<br>{b}</div></div><div class=widget><h3>About</h3>Just me.</div>": "tab",
+    "<div><div><h1>{t}</h1><p>{a}<p>{b}</div><div><h2>{u}</h2><p>{c}</div></div>": "tabuc",
+    "<div><div><h2>{t}</h2><p>{a}<p>{b}</div><div><h3>{u}</h3><p>{v}</div></div>": "tabuv",
+    "<div><div><h1>{t}</h1><p>{a}<p>{b}</div><div><h2>Tip of the day</h2><p>{c}</div></div>": "tab",
+    "<div><div><h1>{t}</h1><p>{a}<p>{b}</div><div><h2><a href=x>{u}</a></h2><p>{c}</div></div>": "tab",
+    "<div><div><h1>{t}</h1><p>{a}<p>{b}</div><div><h4>{u}</h4><p>{c}</div></div>": "tab",
+    "<div><div><h1>{t}</h1><p>{a}<p>{b}</div><div><h2>{u} wrote</h2><p>{c}</div></div>": "tab",
+    "<div><div><h1>{t}</h1><p>{a}<p>{b}</div><div><h2>Thoughts on {t}</h2><p>{c}</div></div>": "tab",
 }
 
 
@@ -239,6 +246,14 @@ def test_a_nameless_slot_that_rotates_a_few_texts_is_template(spark):
     assert_rows(found.select("text"), [("\n".join(story),) for story in stories])
 
 
+def test_a_headed_box_that_rotates_a_few_texts_is_no_section_of_the_article(spark):
+    random = Random(6)
+    offers = [f"<h2>{prose(random, 3)}</h2><p>{prose(random, 30)}" for _ in range(3)]
+    stories = [[prose(random, 20) for _ in "abc"] for _ in range(12)]
+    pages = [f"<div><h1>{a}</h1><p>{b}<p>{c}</div><div>{offers[n % 3]}" for n, (a, b, c) in enumerate(stories)]
+    assert_texts(spark, [("http://a.example", html, "\n".join(story)) for html, story in zip(pages, stories)])
+
+
 def test_slots_and_constants_match_a_plain_tally(spark):
     random = Random(5)
     cells = [

@@ -63,9 +63,7 @@ class TableView:
             rows = rows.where(cells.contains(F.lower(F.lit(word))))
         for name, wanted in self.filters.items():
             if not isinstance(wanted, Between):
-                values = wanted if isinstance(wanted, Collection) and not isinstance(wanted, str) else [wanted]
-                values = [] if wanted in (None, "") else values
-                kind = rows.schema[name].dataType
+                values, kind = chosen_values(wanted), rows.schema[name].dataType
                 rows = rows.where(F.col(name).isin([F.lit(value).cast(kind) for value in values])) if values else rows
                 continue
             if wanted.low is not None:
@@ -79,6 +77,13 @@ class TableView:
         return sort_keys([*chosen.values(), *(name for name in rows.columns if name not in chosen)])
 
 
+def chosen_values(choice: object) -> list:
+    """One value or several as a list. None and empty text choose nothing; 0 and False are values like any other."""
+    if isinstance(choice, Collection) and not isinstance(choice, str):
+        return list(choice)
+    return [] if choice in (None, "") else [choice]
+
+
 def sort_keys(order: Sequence[str]) -> list[Column]:
     """Column names, with `-` in front for descending, as sort keys that put nulls last."""
     return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in order]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from parcelspec.columns import MEASURES, NORMAL_UNIT, PUBLISHED_MEASURES, SHIPMENT, UNIT
 from parcelspec.functions.arithmetic import AMOUNT, percentage, total
 from parcelspec.functions.text import dollar_label, percent_label
+from parcelspec.operators.browsing import chosen_values
 from parcelspec.operators.distributions import bin_center
 from parcelspec.operators.ranking import page_of, smallest
 
@@ -28,11 +29,11 @@ HISTOGRAM_BIN = Decimal("0.1")
 _FINAL_MEASURES = tuple(f"{measure} AS final_{measure}" for measure in MEASURES)
 
 
-def chosen(rows: DataFrame, **choices: Collection | str | None) -> DataFrame:
+def chosen(rows: DataFrame, **choices: object) -> DataFrame:
     """Filter columns to a value or a list of values. As on the dashboard, choosing nothing means all."""
     for column, choice in choices.items():
-        if choice:
-            rows = rows.where(F.col(column).isin([choice] if isinstance(choice, str) else list(choice)))
+        if values := chosen_values(choice):
+            rows = rows.where(F.col(column).isin(values))
     return rows
 
 

@@ -117,3 +117,11 @@ def test_choosing_nothing_means_all(spark):
     rows = frame(spark, "sku string, week int", [("A", 1), ("A", 2), ("AB", 1)])
     assert_rows(views.chosen(rows, sku="", week=[]), rows.collect())
     assert_rows(views.chosen(rows, sku="A", week=[1, 1, 7]), [("A", 1)])
+
+
+def test_a_single_number_or_day_is_a_choice_even_if_it_is_zero(spark):
+    first, second = (0, date(2025, 6, 2)), (23, date(2025, 6, 8))
+    rows = frame(spark, "week int, day date", [first, second, (None, None)])
+    assert_rows(views.chosen(rows, week=0), [first])
+    assert_rows(views.chosen(rows, week=23), [second])
+    assert_rows(views.chosen(rows, week=None, day=date(2025, 6, 2)), [first])

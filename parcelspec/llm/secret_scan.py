@@ -26,8 +26,8 @@ from parcelspec.llm.ordinary_tokens import LEVELS_PER_BIT, Evidence
 from parcelspec.llm.randomness import infer_encoding, p_value
 from parcelspec.storage.scratch import stage
 
-# Known shapes, in the order in which equal starts are listed. Each pattern's group is the secret, which
-# must have at least the given length.
+# Known shapes, in the order in which equal starts are listed. A span is the whole match, so that of an
+# assignment begins with the name. It counts if the pattern's group has at least the given length.
 PATTERNS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
@@ -80,7 +80,7 @@ def _scan(texts: pa.Array, evidence: Evidence, rate: float, significance: float)
     for kind, (pattern, least) in enumerate(PATTERNS.values()):
         for row, match in _matches(texts, pattern):
             if len(match[1]) >= least:
-                findings[row].append((match.start(1), kind, match.end(1), None, None))
+                findings[row].append((match.start(), kind, match.end(), None, None))
     chars = Characters(texts)
     starts, ends, levels = evidence.of_tokens(chars.codes)
     rows, strata = owners(chars.bounds).take(starts), (2 * np.log2(ends - starts)).astype(np.int64)

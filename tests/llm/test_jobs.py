@@ -105,7 +105,7 @@ def test_secret_spans_list_and_digest_the_patterns_matches(spark, source):
     }
     for doc in rows_of(source, "documents"):
         spans = [
-            (*match.span(group), kind)
+            (*match.span(), kind)
             for kind, (shape, group, least) in shapes.items()
             for match in re.finditer(shape, doc["text"], re.ASCII)
             if len(match[group]) >= least

@@ -51,16 +51,22 @@ def test_random_tokens_get_their_encoding_and_honest_p_values(encoding):
 def test_patterns_take_leftmost_matches_and_drop_short_ones(spark):
     digest = "ab" * 12
     texts = {
-        "😀 API_Key' : \"s3cr.t==\" and Passwd=short": [("assign", "s3cr.t==")],
-        f"token = {digest}": [("assign", digest), ("hex", digest)],
+        "😀 API_Key' : \"s3cr.t==\" and Passwd=short": [("assign", "API_Key' : \"s3cr.t==")],
+        f"token = {digest}": [("assign", f"token = {digest}"), ("hex", digest)],
         "secret=token = abcdefgh": [],
-        "secret=token=abc": [("assign", "token=abc")],
+        "secret=token=abc": [("assign", "secret=token=abc")],
         "toKen=abcdefgh password\t=abcdefgh": [],
         f"x{'AKIA' * 5}! AKIA{'B' * 15} g{digest[1:]}g": [("access", "AKIA" * 5)],
     }
     assert secrets_in(spark, list(texts)) == list(texts.values())
 
 
+def test_an_assignment_spans_name_and_value_and_only_the_value_must_be_long(spark):
+    texts = [(1, f"é my_token: 'AKIA{'B' * 16}'"), (2, "password = abcde"), (3, "password = abcdef")]
+    found = find_secrets(documents(spark, texts)).selectExpr("doc_id", "inline(spans)")
+    assert_rows(found, [(1, "assign", 5, 33), (1, "access", 13, 33), (3, "assign", 0, 17)])
+
+
 def test_random_keys_are_found_among_long_words_and_names(spark):
     random = Random(1)
     keys = [key(random, encoding, length) for encoding in randomness.ENCODINGS for length in (32, 44) * 10]

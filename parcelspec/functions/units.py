@@ -23,7 +23,7 @@ SPELLINGS = (
     ("(?s)^ACE.*", "EA"),
 )
 
-# Most rows carry a normal code already, and one match spares them all the replacements.
+# But for case and padding most rows carry a normal code or a bare unit word, and need no replacements.
 ALREADY_NORMAL = r"^(EA|CS|PK)(_\d+)?\z"
 
 
@@ -32,4 +32,6 @@ def normal_uom(code: str = "uom_code") -> Column:
     spelling = f"upper({code})"
     for pattern, replacement in SPELLINGS:
         spelling = f"regexp_replace({spelling}, r'{pattern}', '{replacement}')"
-    return F.expr(f"IF({code} RLIKE r'{ALREADY_NORMAL}', {code}, {spelling})")
+    plain = f"upper(trim({code}))"
+    words = " ".join(f"WHEN {plain} = '{word}' THEN '{short}'" for word, short in ABBREVIATIONS.items())
+    return F.expr(f"CASE WHEN {plain} RLIKE r'{ALREADY_NORMAL}' THEN {plain} {words} ELSE {spelling} END")

@@ -10,6 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelspec.columns import MEASURES, UNIT
 from parcelspec.functions.arithmetic import total
 from parcelspec.plans import publishing
 from parcelspec.plans.run import WeeklyRun
@@ -35,18 +36,27 @@ def weekly_batch(
     once more, just start it again: datasets are replaced whole and logs take each date once.
     """
     run, outputs = WeeklyRun(spark, source, settings), Outputs(spark, output)
-    with outputs.journal("weekly_batch", run_date=settings.run_date):
-        run.tables.check(*FEEDS, "cost_log", "prediction_log")
+
+    def load() -> None:
         if drop is not None:
             load_statements(spark, drop, outputs, settings.run_date)
         run.usps_weekly = run.usps_weekly.unionByName(dropped_rows(outputs))
 
-        logs = (publishing.open_prediction_history, publishing.open_cost_log, publishing.open_change_log)
-        opening = (partial(step, run, outputs) for step in logs)
-        side_by_side(spark, [partial(run.keep, "single_unit_lines", "preferred_figures"), *opening])
+    def predict() -> None:
+        # Only figures per unit are drawn from the cleaned shipments, so they need not carry their parcels along.
+        run.cleaned = run.cleaned.select(*UNIT, "uom_norm", *MEASURES)
         run.keep("cleaned", "sold")
         run.keep("predictions")
 
+    with outputs.journal("weekly_batch", run_date=settings.run_date):
+        run.tables.check(*FEEDS, "cost_log", "prediction_log")
+        # A few statement files leave most cores idle, so scratch tables that don't depend on them are made meanwhile.
+        run.single_unit_lines = run.single_unit_lines.drop("order_number")
+        side_by_side(spark, [load, partial(run.keep, "single_unit_lines", "preferred_figures")])
+
+        logs = (publishing.open_prediction_history, publishing.open_cost_log, publishing.open_change_log)
+        side_by_side(spark, [predict, *(partial(step, run, outputs) for step in logs)])
+
         steps = {
             "compliance_report": publishing.publish_compliance,
             "catalog_upload_export": publishing.publish_upload,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from parcelspec.columns import MEASURES, PARCEL, SIDES
 from parcelspec.functions.arithmetic import AMOUNT_SQL
 from parcelspec.operators.parsing import computed_once
+from parcelspec.rules.carriers import PACKED
 
 # What a UPS line can leave to the box.
 UPS_GAPS = {"nothing": (), "weight": ("weight",), "size": SIDES, "both": MEASURES}
@@ -35,31 +36,45 @@ def _largest(fields: Sequence[str], among: str, name: str) -> str:
     return f"max(struct({', '.join(fields)})) FILTER (WHERE {among}) AS {name}"
 
 
-def _ups_finalists(from_box: Sequence[str]) -> Iterator[str]:
-    """For each gap, the best UPS line that has it and the best box to fill it."""
+def _ups_finalists(among: str = "kind = 'ups'") -> Iterator[str]:
+    """The best UPS line with a weight and the best without. One that lacks a size loses to any that has it."""
     standing = ("-dims_source AS trust", "inv_date", "tran_date", *MEASURES)
+    yield _largest(standing, f"{among} AND NOT lacks_weight", "weighed")
+    yield _largest(standing, f"{among} AND lacks_weight", "unweighed")
+
+
+def _box_finalists(from_box: Sequence[str]) -> Iterator[str]:
+    """For each gap of a UPS line, the best box to fill it. Spark computes only those that are read."""
     for gap, lacking in UPS_GAPS.items():
-        has_gap = f"lacks_weight = {'weight' in lacking} AND lacks_height = {'height' in lacking}"
-        yield _largest(standing, f"kind = 'ups' AND {has_gap}", f"line_lacking_{gap}")
         yield _largest((*lacking, *from_box), "kind = 'box'", f"box_for_{gap}")
 
 
 def _best_ups_line(from_box: Sequence[str]) -> Column:
     """The best of the completed finalists. Its `trust` is null for a parcel without UPS lines."""
-    completed = []
-    for gap, lacking in UPS_GAPS.items():
-        fields = (
-            f"box_for_{gap}.{name}" if name in (*lacking, *from_box) else f"line_lacking_{gap}.{name}"
-            for name in ("trust", "inv_date", "tran_date", *MEASURES, *from_box)
-        )
-        completed.append(f"struct({', '.join(fields)})")
-    return F.expr(f"greatest({', '.join(completed)})")
+
+    def completed(line: str, gap: str) -> str:
+        taken = (*UPS_GAPS[gap], *from_box)
+        # Boxes are compared by weight first, so the best one for all measures has the best weight too.
+        box = "box_for_both" if taken == ("weight",) else f"box_for_{gap}"
+        names = ("trust", "inv_date", "tran_date", *MEASURES, *from_box)
+        return f"struct({', '.join(f'{box if name in taken else line}.{name}' for name in names)})"
+
+    finalists = (
+        f"IF({line}.trust = -{PACKED}, {completed(line, without_size)}, {completed(line, with_size)})"
+        for line, with_size, without_size in (("weighed", "nothing", "size"), ("unweighed", "weight", "both"))
+    )
+    return F.expr(f"greatest({', '.join(finalists)})")
+
+
+def _days(inv_date: str, tran_date: str) -> str:
+    """Two days as one number that sorts as the pair does; null without either. A day takes 32 bits."""
+    return f"shiftleft(bigint(unix_date({inv_date})), 32) + (unix_date({tran_date}) + {1 << 31}L)"
 
 
 def ups_shipments(lines: DataFrame, boxes: DataFrame) -> DataFrame:
     """Each parcel's best UPS line: the most trusted size, then the latest, then the largest."""
     from_box = ["order_number"]
-    parcels = _per_parcel(list(_ups_finalists(from_box)), ups=lines, box=boxes)
+    parcels = _per_parcel([*_ups_finalists(), *_box_finalists(from_box)], ups=lines, box=boxes)
     return (
         computed_once(parcels, best=_best_ups_line(from_box))
         .select(*PARCEL, "best.*")
@@ -68,29 +83,37 @@ def ups_shipments(lines: DataFrame, boxes: DataFrame) -> DataFrame:
     )
 
 
+def _line_finalists() -> Iterator[str]:
+    """UPS's finalists, and per measure the other carriers' newest value and the newest days that lack it."""
+    yield from _ups_finalists()
+    for name in MEASURES:
+        yield _largest(("days", name), "kind = 'other'", f"own_{name}")
+        yield f"max(days) FILTER (WHERE lacks_{name}) AS gap_{name}"
+
+
 def newest_billing(fedex: DataFrame, ups: DataFrame, usps: DataFrame, boxes: DataFrame) -> DataFrame:
     """Each parcel's newest invoice that has a shipping day, with the largest measures billed on it.
 
     Takes the three carriers' lines. Each measure has three contenders, compared by date and then by
     size: the FedEx and USPS lines' own value, the box's value where they lack it, and the best UPS line.
     """
-    days = ("inv_date", "tran_date")
-    maxima = list(_ups_finalists(from_box=()))
-    contests = {}
-    for name in MEASURES:
-        maxima += [
-            _largest((*days, name), "kind = 'other'", f"own_{name}"),
-            _largest(days, f"kind = 'other' AND lacks_{name}", f"gap_{name}"),
-            f"max({name}) FILTER (WHERE kind = 'box') AS box_{name}",
-        ]
-        from_box = f"struct(gap_{name}.inv_date, gap_{name}.tran_date, box_{name} AS {name})"
-        from_ups = f"IF(ups.tran_date IS NULL, NULL, struct(ups.inv_date, ups.tran_date, ups.{name}))"
-        contests[name] = F.expr(f"greatest(own_{name}, {from_box}, {from_ups})")
+    boxed = [f"max({side}) FILTER (WHERE kind = 'box') AS box_{side}" for side in ("length", "width")]
+    maxima = [*_line_finalists(), *_box_finalists(from_box=()), *boxed]
     others = fedex.unionByName(usps).where("tran_date IS NOT NULL")
-    parcels = _per_parcel(maxima, other=others, ups=ups, box=boxes)
-    decided = computed_once(computed_once(parcels, ups=_best_ups_line(from_box=())), **contests)
-    return decided.where("weight.inv_date IS NOT NULL").selectExpr(
-        "weight.tran_date", "weight.inv_date", *PARCEL, *(f"{name}.{name}" for name in MEASURES)
+    others = others.withColumn("days", F.expr(_days("inv_date", "tran_date")))
+    parcels = computed_once(_per_parcel(maxima, other=others, ups=ups, box=boxes), ups=_best_ups_line(from_box=()))
+    dated = parcels.withColumn("ups_days", F.expr(_days("ups.inv_date", "ups.tran_date")))
+    dated = dated.withColumn("days", F.greatest("own_weight.days", "ups_days"))
+    contests = (
+        f"""greatest(IF(own_{name}.days = days, own_{name}.{name}, NULL), IF(gap_{name} = days, {from_box}, NULL),
+            IF(ups_days = days, ups.{name}, NULL)) AS {name}"""
+        for name, from_box in zip(MEASURES, ("box_for_both.weight", "box_for_size.height", "box_length", "box_width"))
+    )
+    return dated.where("days IS NOT NULL").selectExpr(
+        f"date_from_unix_date(int((days & {(1 << 32) - 1}L) - {1 << 31}L)) AS tran_date",
+        "date_from_unix_date(int(shiftright(days, 32))) AS inv_date",
+        *PARCEL,
+        *contests,
     )
 
 

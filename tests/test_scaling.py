@@ -147,3 +147,8 @@ def test_the_weekly_run_stays_in_the_jvm_and_forces_nothing_into_one_task(large,
     run = WeeklyRun(large, messy)
     for step in ("single_unit_shipments", "newest", "history", "metrics", "proposed_changes", "shipment_costs"):
         assert not re.search("Python|Cartesian|Broadcast|SinglePartition", plan_of(getattr(run, step))), step
+
+
+def test_a_parcel_carries_few_finalists_through_its_shuffle(large, messy):
+    """Two UPS lines, two boxes, and the other carriers' value for each of the four measures."""
+    assert plan_of(WeeklyRun(large, messy).newest).count("partial_max(struct(") == 8

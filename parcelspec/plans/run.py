@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from parcelspec.rules import (
     sales,
 )
 from parcelspec.session import side_by_side
-from parcelspec.settings import DEFAULTS, Settings
+from parcelspec.settings import DEFAULTS, Period, Settings, covering, spanning
 from parcelspec.sources.tables import Source, open_tables
 from parcelspec.storage.scratch import stage, stage_all
 
@@ -215,3 +216,32 @@ class WeeklyRun:
     @cached_property
     def logged_changes(self) -> DataFrame:
         return changes.logged_changes(self.tables["prediction_log"])
+
+
+def joint_runs(spark: SparkSession, source: Source, settings: Sequence[Settings]) -> list[WeeklyRun]:
+    """A run for each of a few settings, whose newest invoices are all found now, in one pass over the feeds.
+
+    The look-backs of nearby dates mostly overlap. So each row is marked with the runs that it counts for,
+    and is parsed and shuffled once for all of them.
+    """
+    tables = open_tables(spark, source)
+    tables.check(*INVOICE_TABLES, "packed_boxes", "shipping_lines")
+    runs = [WeeklyRun(spark, tables, own) for own in settings]
+    courier, ordered = [own.courier_period for own in settings], [own.order_period for own in settings]
+
+    def marked(lines: DataFrame, periods: Sequence[Period]) -> DataFrame:
+        return lines.withColumn("runs", covering(periods, "inv_date")).where("runs > 0")
+
+    def postal_lines(table: str, periods: Sequence[Period]) -> DataFrame:
+        return marked(carriers.usps_lines(postal.transactions(tables[table])), periods)
+
+    fedex = marked(carriers.fedex_lines(tables["fedex_invoices"], spanning(courier)), courier)
+    ups = marked(carriers.ups_lines(tables["ups_invoices"], spanning(courier)), courier)
+    monthly = postal_lines("usps_monthly", [own.postal_monthly_period for own in settings])
+    weekly = postal_lines("usps_weekly", [own.postal_weekly_period for own in settings])
+    billed = billing.newest_billing(fedex, ups, monthly.unionByName(weekly), runs[0].boxes, len(runs))
+    lines = orders.single_unit_lines(tables["shipping_lines"], spanning(ordered), ordered)
+    newest = stage(orders.newest_shipments(billed, lines, by_run=True), "newest")
+    for place, run in enumerate(runs):
+        run.newest = newest.where(F.col("run") == place).drop("run")
+    return runs

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from parcelspec.columns import MEASURES, UNIT
 from parcelspec.functions.arithmetic import total
 from parcelspec.plans import publishing
-from parcelspec.plans.run import WeeklyRun
+from parcelspec.plans.run import WeeklyRun, joint_runs
 from parcelspec.rules import catalog, costs, orders
 from parcelspec.session import side_by_side
 from parcelspec.settings import DEFAULTS, Settings
@@ -22,6 +23,9 @@ from parcelspec.sources.schemas import FEEDS
 from parcelspec.sources.tables import Source, open_tables
 from parcelspec.streaming.drop_folder import DropFolder, dropped_rows, load_statements
 
+# Replayed dates that share a pass over the feeds. Each widens its rows, and a stop loses the whole pass.
+DATES_PER_PASS = 4
+
 
 def weekly_batch(
     spark: SparkSession,
@@ -207,10 +211,12 @@ def past_runs_replay(
     tables, stored = open_tables(spark, source), Outputs(spark, output).replayed_runs()
     days = sorted(set(run_dates) or {settings.run_date - timedelta(weeks=back) for back in range(3)})
 
-    def replay(day: date) -> None:
-        run = WeeklyRun(spark, tables, replace(settings, run_date=day, ignore_later_invoices=True))
+    def replay(run: WeeklyRun) -> None:
+        day = run.settings.run_date
         stored.overwrite(run.modal_boxes.withColumn("run_date", F.lit(day)), str(day))
 
     finished = {} if redo else stored.parts()
-    side_by_side(spark, (partial(replay, day) for day in days if str(day) not in finished), at_once=4)
+    pending = (replace(settings, run_date=day, ignore_later_invoices=True) for day in days if str(day) not in finished)
+    for together in batched(pending, DATES_PER_PASS):
+        side_by_side(spark, (partial(replay, run) for run in joint_runs(spark, tables, together)))
     return stored.read([str(day) for day in days])

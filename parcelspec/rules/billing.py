@@ -83,25 +83,33 @@ def ups_shipments(lines: DataFrame, boxes: DataFrame) -> DataFrame:
     )
 
 
-def _line_finalists() -> Iterator[str]:
+def _line_finalists(among: str = "true") -> Iterator[str]:
     """UPS's finalists, and per measure the other carriers' newest value and the newest days that lack it."""
-    yield from _ups_finalists()
+    yield from _ups_finalists(f"kind = 'ups' AND {among}")
     for name in MEASURES:
-        yield _largest(("days", name), "kind = 'other'", f"own_{name}")
-        yield f"max(days) FILTER (WHERE lacks_{name}) AS gap_{name}"
+        yield _largest(("days", name), f"kind = 'other' AND {among}", f"own_{name}")
+        yield f"max(days) FILTER (WHERE lacks_{name} AND {among}) AS gap_{name}"
 
 
-def newest_billing(fedex: DataFrame, ups: DataFrame, usps: DataFrame, boxes: DataFrame) -> DataFrame:
+def newest_billing(fedex: DataFrame, ups: DataFrame, usps: DataFrame, boxes: DataFrame, runs: int = 0) -> DataFrame:
     """Each parcel's newest invoice that has a shipping day, with the largest measures billed on it.
 
     Takes the three carriers' lines. Each measure has three contenders, compared by date and then by
     size: the FedEx and USPS lines' own value, the box's value where they lack it, and the best UPS line.
+
+    With a number of `runs`, a line counts for those whose bit is set in its column `runs`, and the result
+    has a row per parcel and `run`. Lines and boxes are still shuffled only once.
     """
     boxed = [f"max({side}) FILTER (WHERE kind = 'box') AS box_{side}" for side in ("length", "width")]
-    maxima = [*_line_finalists(), *_box_finalists(from_box=()), *boxed]
+    by_run = (f"struct({run} AS run, {', '.join(_line_finalists(f'bit_get(runs, {run}) = 1'))})" for run in range(runs))
+    lines = [f"array({', '.join(by_run)}) AS by_run"] if runs else _line_finalists()
+    maxima = [*lines, *_box_finalists(from_box=()), *boxed]
     others = fedex.unionByName(usps).where("tran_date IS NOT NULL")
     others = others.withColumn("days", F.expr(_days("inv_date", "tran_date")))
-    parcels = computed_once(_per_parcel(maxima, other=others, ups=ups, box=boxes), ups=_best_ups_line(from_box=()))
+    parcels = _per_parcel(maxima, other=others, ups=ups, box=boxes)
+    if runs:
+        parcels = parcels.selectExpr("*", "inline(by_run)")
+    parcels = computed_once(parcels, ups=_best_ups_line(from_box=()))
     dated = parcels.withColumn("ups_days", F.expr(_days("ups.inv_date", "ups.tran_date")))
     dated = dated.withColumn("days", F.greatest("own_weight.days", "ups_days"))
     contests = (
@@ -114,6 +122,7 @@ def newest_billing(fedex: DataFrame, ups: DataFrame, usps: DataFrame, boxes: Dat
         "date_from_unix_date(int(shiftright(days, 32))) AS inv_date",
         *PARCEL,
         *contests,
+        *(["run"] if runs else []),
     )
 
 

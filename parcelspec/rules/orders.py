@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspec.columns import INVOICE, MEASURES, PARCEL, SHIPMENT, UNIT
@@ -25,22 +27,28 @@ def packed_lines(shipping_lines: DataFrame) -> DataFrame:
     return goods.where(has_text("tracking_number")).withColumn("units", F.expr("quantity / uom_quantity"))
 
 
-def single_sku_orders(shipping_lines: DataFrame, period: Period) -> DataFrame:
-    """The orders whose lines of the period name exactly one SKU. Fee lines without a SKU don't count."""
-    return (
-        shipping_lines.where(period.covers("order_date"))
-        .groupBy("order_number")
-        .agg((F.min("sku") == F.max("sku")).alias("one_sku"))
-        .where("one_sku")
-        .select("order_number")
-    )
+def single_sku_orders(shipping_lines: DataFrame, period: Period, runs: Sequence[Period] = ()) -> DataFrame:
+    """The orders whose lines of the period name exactly one SKU. Fee lines without a SKU don't count.
+
+    `runs` are parts of the period to judge apart. A column `runs` then has a bit for each in which this holds.
+    """
+
+    def just_one(sku: Column) -> Column:
+        return F.min(sku) == F.max(sku)
+
+    orders = shipping_lines.where(period.covers("order_date")).groupBy("order_number")
+    if not runs:
+        return orders.agg(just_one(F.col("sku")).alias("one_sku")).where("one_sku").select("order_number")
+    named = (F.when(part.covers("order_date"), F.col("sku")) for part in runs)
+    bits = sum(F.when(just_one(sku), 1 << run).otherwise(0) for run, sku in enumerate(named))
+    return orders.agg(bits.alias("runs")).where("runs > 0")
 
 
-def single_unit_lines(shipping_lines: DataFrame, period: Period) -> DataFrame:
-    """The one-unit lines of single-SKU orders, whatever the line's own date. Repeats are kept."""
-    orders = single_sku_orders(shipping_lines, period)
-    return skew_join(one_unit_lines(shipping_lines), orders, ["order_number"], "left_semi").select(
-        "order_number", "fulfillment_number", *PARCEL, *UNIT, "uom_quantity", "estimated_cost"
+def single_unit_lines(shipping_lines: DataFrame, period: Period, runs: Sequence[Period] = ()) -> DataFrame:
+    """The one-unit lines of `single_sku_orders`, with any `runs`, whatever the line's own date. Repeats are kept."""
+    orders = single_sku_orders(shipping_lines, period, runs)
+    return skew_join(one_unit_lines(shipping_lines), orders, ["order_number"], "inner" if runs else "left_semi").select(
+        *orders.columns, "fulfillment_number", *PARCEL, *UNIT, "uom_quantity", "estimated_cost"
     )
 
 
@@ -68,14 +76,17 @@ def single_unit_shipments(invoice_totals: DataFrame, lines: DataFrame) -> DataFr
     )
 
 
-def newest_shipments(newest_billing: DataFrame, lines: DataFrame) -> DataFrame:
+def newest_shipments(newest_billing: DataFrame, lines: DataFrame, by_run: bool = False) -> DataFrame:
     """One row per parcel, SKU and normal unit, with what the parcel's newest invoice billed.
 
     Measures belong to the parcel and not to the line, so the newest invoice is chosen before the join.
     What is left to choose here is the spelling of the unit: the smallest, then the smallest quantity.
+    `by_run` makes that choice for each `run` of the invoices, among the lines that have it in their `runs`.
     """
-    units = lines.dropna(subset=list(UNIT)).select(*PARCEL, *UNIT, "uom_quantity")
-    billed = skew_join(units, newest_billing, PARCEL).withColumn("uom_norm", normal_uom())
-    return first_per_key(billed, SHIPMENT, ["uom_code", "uom_quantity"]).select(
-        *SHIPMENT, "uom_code", "uom_quantity", "tran_date", "inv_date", *MEASURES
+    billed = skew_join(lines.dropna(subset=list(UNIT)), newest_billing, PARCEL).withColumn("uom_norm", normal_uom())
+    key = SHIPMENT
+    if by_run:
+        billed, key = billed.where("bit_get(runs, run) = 1"), (*SHIPMENT, "run")
+    return first_per_key(billed, key, ["uom_code", "uom_quantity"]).select(
+        *key, "uom_code", "uom_quantity", "tran_date", "inv_date", *MEASURES
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from decimal import Decimal
@@ -30,6 +31,17 @@ class Period:
         return F.expr(f"{column} >= DATE '{self.first}'{upper_limit}")
 
 
+def spanning(periods: Sequence[Period]) -> Period:
+    """The shortest period that holds all of these."""
+    ends = [period.last for period in periods]
+    return Period(min(period.first for period in periods), None if None in ends else max(ends))
+
+
+def covering(periods: Sequence[Period], column: str) -> Column:
+    """Which of a few periods cover a day, as a number with one bit for each; the first has the lowest."""
+    return sum(F.when(period.covers(column), 1 << place).otherwise(0) for place, period in enumerate(periods))
+
+
 @dataclass(frozen=True)
 class Settings:
     """What a run depends on besides its tables. Jobs never read the clock, so any run can be repeated.

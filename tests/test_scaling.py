@@ -1,6 +1,7 @@
 """Properties of the plans that only matter on large tables, provoked on small ones."""
 
 import re
+from datetime import date
 from decimal import Decimal
 from unittest.mock import patch
 
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from parcelspec.operators.distributions import replace_outliers
 from parcelspec.operators.ranking import number_rows
-from parcelspec.plans import extract, model
-from parcelspec.plans.run import INVOICE_TABLES, WeeklyRun
+from parcelspec.plans import extract, model, weekly
+from parcelspec.plans.run import INVOICE_TABLES, WeeklyRun, joint_runs
 from parcelspec.rules import catalog
 from parcelspec.session import configured
+from parcelspec.settings import Settings
 from tests.comparing import assert_rows
 from tests.making import write_tables
 
@@ -152,3 +154,23 @@ def test_the_weekly_run_stays_in_the_jvm_and_forces_nothing_into_one_task(large,
 def test_a_parcel_carries_few_finalists_through_its_shuffle(large, messy):
     """Two UPS lines, two boxes, and the other carriers' value for each of the four measures."""
     assert plan_of(WeeklyRun(large, messy).newest).count("partial_max(struct(") == 8
+
+
+def test_replayed_dates_share_one_scan_of_each_feed(spark, messy):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        with patch.object(DataFrameWriter, "parquet", recorded):
+            weekly.past_runs_replay(spark, messy)
+    assert ["".join(plans).count(f"{table}.parquet") for table in (*INVOICE_TABLES, "packed_boxes")] == [1] * 5
+
+
+def test_runs_that_share_a_pass_find_what_each_finds_alone(spark, messy):
+    settings = [Settings(run_date=date(2025, 5, 31), ignore_later_invoices=True), Settings()]
+    for run in joint_runs(spark, messy, settings):
+        assert_rows(run.newest, alone := WeeklyRun(spark, messy, run.settings).newest.collect())
+        assert alone

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parcelspec.functions.arithmetic import AMOUNT_SQL
@@ -38,32 +38,45 @@ def backfill(
     return _join_stretches(filled, key, columns, name)
 
 
-def apportion(rows: DataFrame, key: Sequence[str], amount: str, share: str, name: str) -> DataFrame:
+def apportion(
+    rows: DataFrame, key: Sequence[str], amount: str, share: str, name: str, size: str | None = None
+) -> DataFrame:
     """Split each key's `amount` over its rows by their `share`, in cents that add up to it exactly.
 
     Each row gets the step by which it moves the rounded running total, which is less than a cent from
     its due. A key's shares must add up to 1, and its rows must differ in something else than these.
+
+    `size` may name a column with the number of the key's rows, which is dropped. It changes no result,
+    but then a key's only row is not shuffled at all, and only keys too long for a window are totalled by lots.
     """
-    identity = [column for column in rows.columns if rows.schema[column].dataType.typeName() != "double"]
+    columns = [column for column in rows.columns if column != size]
+    identity = [column for column in columns if rows.schema[column].dataType.typeName() != "double"]
     exact, due = "DECIMAL(34, 18)", f"{share} * {amount}"
     # A due of whole cents must stay whole, or the last digit of a double could move it by a full cent.
     snapped = f"IF(abs({due} - round({due}, 2)) <= 1e-13 * abs({due}), round({due}, 2), {due})"
-    marks = {"_due": F.expr(f"CAST({snapped} AS {exact})"), "_lot": F.pmod(F.xxhash64(*identity), F.lit(LOTS))}
-    dealt = stage(rows.withColumns(marks), "dues")
-    lots = dealt.groupBy(*key, "_lot").agg(F.sum("_due").alias("_due"))
-    by_lot = Window.partitionBy(*key).orderBy("_lot")
-    before = F.sum("_due").over(by_lot.rowsBetween(Window.unboundedPreceding, -1)).cast(exact).alias("_before")
-    lots = lots.select(*key, "_lot", before, F.lead("_lot").over(by_lot).alias("_next"))
-    within = Window.partitionBy(*key, "_lot").orderBy(*identity)
-    running = F.sum("_due").over(within.rowsBetween(Window.unboundedPreceding, 0)).cast(exact)
-    totalled = dealt.join(lots, [*key, "_lot"]).withColumns(
-        {
-            "_total": F.zeroifnull("_before") + running,
-            "_last": F.isnull("_next") & F.isnull(F.lead("_lot").over(within)),
-        }
-    )
-    step = f"CAST(IF(_last, {amount}, round(_total, 2)) - round(_total - _due, 2) AS {AMOUNT_SQL}) AS {name}"
-    return totalled.selectExpr(*rows.columns, step)
+    rows = stage(rows, "shares").withColumn("_lot", F.pmod(F.xxhash64(*identity), F.lit(LOTS)))
+    dealt = rows.withColumn("_due", F.expr(f"CAST({snapped} AS {exact})"))
+
+    def steps(dues: DataFrame, within: WindowSpec, before: Column, ends_key: Column) -> DataFrame:
+        running = F.sum("_due").over(within.rowsBetween(Window.unboundedPreceding, 0)).cast(exact)
+        marks = {"_total": before + running, "_last": ends_key & F.isnull(F.lead("_lot").over(within))}
+        step = f"CAST(IF(_last, {amount}, round(_total, 2)) - round(_total - _due, 2) AS {AMOUNT_SQL}) AS {name}"
+        return dues.withColumns(marks).selectExpr(*columns, step)
+
+    def by_lots(dues: DataFrame) -> DataFrame:
+        lots = dues.groupBy(*key, "_lot").agg(F.sum("_due").alias("_due"))
+        by_lot = Window.partitionBy(*key).orderBy("_lot")
+        before = F.sum("_due").over(by_lot.rowsBetween(Window.unboundedPreceding, -1)).cast(exact).alias("_before")
+        lots = lots.select(*key, "_lot", before, F.lead("_lot").over(by_lot).alias("_next"))
+        within = Window.partitionBy(*key, "_lot").orderBy(*identity)
+        return steps(dues.join(lots, [*key, "_lot"]), within, F.zeroifnull("_before"), F.isnull("_next"))
+
+    if size is None:
+        return by_lots(dealt)
+    alone = rows.where(F.col(size) == 1).selectExpr(*columns, f"CAST({amount} AS {AMOUNT_SQL}) AS {name}")
+    whole_key = Window.partitionBy(*key).orderBy("_lot", *identity)
+    few = steps(dealt.where(F.col(size).between(2, LONGEST_WINDOW)), whole_key, F.lit(0), F.lit(True))
+    return alone.unionByName(few).unionByName(by_lots(dealt.where(F.col(size) > LONGEST_WINDOW)))
 
 
 def _fill_windows(

@@ -14,7 +14,7 @@ from parcelspec.operators.ranking import first_per_key, largest, top_per_key
 from parcelspec.operators.sequences import apportion
 from parcelspec.rules.carriers import fedex_parcels, ups_parcels
 from parcelspec.settings import Period
-from parcelspec.storage.scratch import stage_all
+from parcelspec.storage.scratch import stage
 
 
 def fedex_charges(invoices: DataFrame) -> DataFrame:
@@ -73,21 +73,24 @@ def allocate_freight(charges: DataFrame, packed_lines: DataFrame, modal_boxes: D
     """
     paid = charges.groupBy(*PARCEL).agg(total_or_null("charge").alias("parcel_charge")).dropna()
     contents = packed_lines.groupBy(*PARCEL, "order_number", *UNIT).agg(F.sum("units").alias("units"))
-    weights = modal_boxes.where("weight > 0").select(*UNIT, "weight")
+    # Once staged their size is known, so the contents are not shuffled to meet weights that can be broadcast.
+    weights = stage(modal_boxes.where("weight > 0").select(*UNIT, "weight"), "weights")
     weighed = skew_join(contents, weights, UNIT, "left").withColumn("pounds", F.expr("units * weight"))
-    paid, contents = stage_all(charges=paid, contents=weighed)
+    contents = stage(weighed.drop("weight"), "contents")
     totals = contents.groupBy(*PARCEL).agg(
-        F.expr("IF(count(pounds) = count(*), 'weight', 'units') AS basis"),
+        F.expr("count(*) AS items"),
+        F.expr("count(pounds) = count(*) AS by_weight"),
         F.expr("IF(count(pounds) = count(*), sum(pounds), sum(units)) AS whole"),
     )
-    share = "IF(basis = 'weight', pounds, units) / whole AS share"
-    shares = skew_join(contents, paid.join(totals, list(PARCEL)), PARCEL).selectExpr(
-        *PARCEL, "order_number", *UNIT, "units", "basis", share, "parcel_charge"
+    parcels = stage(paid.join(totals, list(PARCEL), "left"), "parcels")
+    basis, share = "IF(by_weight, 'weight', 'units') AS basis", "IF(by_weight, pounds, units) / whole AS share"
+    shares = skew_join(contents, parcels.where("items IS NOT NULL"), PARCEL).selectExpr(
+        *PARCEL, "order_number", *UNIT, "units", basis, share, "parcel_charge", "items"
     )
-    unmatched = paid.join(totals, list(PARCEL), "left_anti").selectExpr(
-        "*", "'unmatched' AS basis", "1D AS share", "parcel_charge AS allocated"
+    unmatched = parcels.where("items IS NULL").selectExpr(
+        *PARCEL, "parcel_charge", "'unmatched' AS basis", "1D AS share", "parcel_charge AS allocated"
     )
-    allocated = apportion(shares, PARCEL, "parcel_charge", "share", "allocated")
+    allocated = apportion(shares, PARCEL, "parcel_charge", "share", "allocated", size="items")
     return allocated.unionByName(unmatched, allowMissingColumns=True)
 
 

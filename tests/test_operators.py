@@ -136,6 +136,16 @@ def test_an_amount_is_apportioned_to_the_cent_over_a_huge_key(spark):
     assert_rows(totals, [(True, -100, -34, -33), (False, 10_001, 0, 1)])
 
 
+def test_knowing_the_sizes_of_keys_moves_no_cent(spark):
+    sizes = [1, 2, 3, 7, sequences.LONGEST_WINDOW, sequences.LONGEST_WINDOW + 1]
+    shared = [(size, place, "100.01", 1 / size, size) for size in sizes for place in range(size)]
+    # A share that rounds to 1 does not make its row the key's only one.
+    shared += [(0, 0, "-5.55", 1.0, 2), (0, 1, "-5.55", 1e-18, 2)]
+    rows = frame(spark, "key int, id int, amount decimal(18, 2), share double, size int", shared)
+    by_lots = sequences.apportion(rows.drop("size"), ["key"], "amount", "share", "part")
+    assert_rows(sequences.apportion(rows, ["key"], "amount", "share", "part", size="size"), by_lots.collect())
+
+
 def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     random = Random(3)
     chain = random.sample(range(300), 300)

@@ -28,7 +28,7 @@ from parcelspec.functions.units import normal_uom
 from parcelspec.learning.regression import robust_line
 from parcelspec.operators.distributions import quartile, tally, with_positions
 from parcelspec.operators.joins import skew_join
-from parcelspec.storage.scratch import stage, stage_all
+from parcelspec.storage.scratch import stage
 
 FIGURES = (*MEASURES, "charge")
 BASES = ("peers", "contents", "tariff")
@@ -58,6 +58,16 @@ def packed_parcels(boxes: DataFrame) -> DataFrame:
     return _with_known_measures(boxes).groupBy(*PARCEL).agg(*(F.max(n).alias(f"packed_{n}") for n in MEASURES))
 
 
+def lines_of_fuller_parcels(packed_lines: DataFrame, parcels: DataFrame) -> DataFrame:
+    """All lines of those `parcels` that have several, or one of several units. Runs at once.
+
+    No other parcel can hold more than one unit, so no other's contents bear on a score.
+    """
+    filled = packed_lines.groupBy(*PARCEL).agg(F.expr("sum(IF(units > 1, 2, 1)) AS fill"))
+    fuller = filled.where("fill > 1").join(parcels.select(*PARCEL).distinct(), list(PARCEL)).select(*PARCEL)
+    return skew_join(packed_lines, stage(fuller, "fuller-parcels"), PARCEL, "left_semi")
+
+
 def parcel_contents(packed_lines: DataFrame) -> DataFrame:
     """The number of `units` of each product in each parcel. A line that is recorded twice counts once."""
     lines = packed_lines.select(*PARCEL, "order_number", "sku", normal_uom().alias("uom_norm"), "units").distinct()
@@ -69,9 +79,9 @@ def score(parcels: DataFrame, contents: DataFrame, packed: DataFrame) -> DataFra
 
     Each unit has its own spread; how the figures move together is learned from all parcels of a basis.
     An unknown figure counts as usual. `main_cause` is the figure that is furthest out on its own.
+    `parcels` are read many times, so stage them first.
     """
-    parcels, contents, packed = stage_all(billed=parcels, contents=contents, packed=packed)
-    deviations = stage(_with_deviations(parcels, contents, packed), "deviations")
+    deviations = stage(_with_deviations(parcels, stage(contents, "contents"), packed), "deviations")
     covariances = _pooled_covariances(deviations)
     causes = (f"struct(abs(z_{name}) AS size, '{name}' AS figure)" for name in FIGURES)
     scored = _standardised(deviations, covariances).select(

@@ -12,6 +12,7 @@ from parcelspec.rules import archive, catalog, orders, packing
 from parcelspec.settings import DEFAULTS, Settings
 from parcelspec.sinks.outputs import Folder, Outputs
 from parcelspec.sources.tables import Source, open_tables
+from parcelspec.storage.scratch import stage
 
 
 def learned_shipping_weight(
@@ -68,6 +69,6 @@ def learned_carton_sizes(spark: SparkSession, source: Source, carton_count: int
 def invoice_anomaly_scores(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Score each single-unit parcel for likely mis-billing, by weight, sides and charge together."""
     run = WeeklyRun(spark, source, settings)
-    contents = anomalies.parcel_contents(orders.packed_lines(run.tables["shipping_lines"]))
-    billed = anomalies.billed_parcels(run.newest, run.charges)
-    return anomalies.score(billed, contents, anomalies.packed_parcels(run.boxes))
+    billed = stage(anomalies.billed_parcels(run.newest, run.charges), "billed")
+    lines = anomalies.lines_of_fuller_parcels(orders.packed_lines(run.tables["shipping_lines"]), billed)
+    return anomalies.score(billed, anomalies.parcel_contents(lines), anomalies.packed_parcels(run.boxes))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from parcelspec.learning import anomalies
 from parcelspec.operators.distributions import replace_outliers
 from parcelspec.operators.ranking import number_rows
 from parcelspec.plans import extract, model, weekly
@@ -17,7 +18,7 @@ from parcelspec.rules import catalog
 from parcelspec.session import configured
 from parcelspec.settings import Settings
 from tests.comparing import assert_rows
-from tests.making import write_tables
+from tests.making import frame, write_tables
 
 # Nothing is small enough to broadcast, and a few kilobytes already count as skew.
 AS_IF_LARGE = {
@@ -174,3 +175,11 @@ def test_runs_that_share_a_pass_find_what_each_finds_alone(spark, messy):
     for run in joint_runs(spark, messy, settings):
         assert_rows(run.newest, alone := WeeklyRun(spark, messy, run.settings).newest.collect())
         assert alone
+
+
+def test_contents_are_gathered_only_for_scored_parcels_that_can_hold_several_units(spark):
+    needed = [("two lines", 0.5), ("two lines", 0.75), ("repeat", 1.0), ("repeat", 1.0), ("one line", 1.5)]
+    others = [("one unit", 1.0), ("half a unit", 0.5), ("unscored", 3.0)]
+    lines = frame(spark, "tracking_number string, units double", needed + others)
+    scored = lines.where("tracking_number <> 'unscored'").select("tracking_number")
+    assert_rows(anomalies.lines_of_fuller_parcels(lines, scored), needed)
